@@ -13,13 +13,12 @@ EARTH_RADIUS_KM = 6372.8
 def haversine_km(lat1: Column | str, lon1: Column | str, lat2: Column | str, lon2: Column | str) -> Column:
     """The great-circle distance between two points. Null and NaN coordinates carry through."""
     lat1, lon1, lat2, lon2 = map(as_column, (lat1, lon1, lat2, lon2))
-    north_south = _haversine(lat2 - lat1)
-    east_west = _haversine(lon2 - lon1) * F.cos(F.radians(lat1)) * F.cos(F.radians(lat2))
-    # Rounding can push the sum just outside [0, 1]. Clamping alone would turn null and NaN into
+    north, east = lat2 - lat1, lon2 - lon1
+    total = _haversine(north) + _haversine(east) * F.cos(F.radians(lat1)) * F.cos(F.radians(lat2))
+    # Rounding can push the total just outside [0, 1]. Clamping alone would turn null and NaN into
     # distances, so a term that is zero for real coordinates brings them back.
-    clamped = F.least(F.greatest(north_south + east_west, F.lit(0.0)), F.lit(1.0))
-    zero_if_known = F.signum(lat1 + lon1 + lat2 + lon2) * 0.0
-    return F.asin(F.sqrt(clamped)) * (2 * EARTH_RADIUS_KM) + zero_if_known
+    clamped = F.least(F.greatest(total, F.lit(0.0)), F.lit(1.0))
+    return F.asin(F.sqrt(clamped)) * (2 * EARTH_RADIUS_KM) + north * 0.0 * east
 
 
 def unit_vector(latitude: Column | str, longitude: Column | str) -> tuple[Column, Column, Column]:

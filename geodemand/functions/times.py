@@ -140,20 +140,20 @@ def _piece(token: str) -> _Piece:
     if token.isascii() and token.isalpha():
         return _Piece(token, r"\S+?")
     literal = token.strip("'") or "'"
-    return _Piece(token, re.escape(literal), re.escape(literal), len(literal))
+    return _Piece(token, re.escape(literal), re.escape(literal), len(literal.encode()))
 
 
 def _read_by_position(text: Column, pieces: Sequence[_Piece]) -> Column | None:
-    """Read zero-padded text by slicing it, at a third of the cost of Spark's pattern parser.
+    """Read zero-padded text by slicing its bytes, at about half the cost of Spark's pattern parser.
 
     Returns None unless the pattern is a full numeric date and time with an offset.
     """
     if any(piece.padded_shape is None for piece in pieces):
         return None
-    slices, position = {}, 1
+    as_bytes, slices, position = text.cast("binary"), {}, 1
     for piece in pieces:
         if piece in _FIELDS.values():
-            slices[piece.pattern] = F.substring(text, position, piece.padded_width)
+            slices[piece.pattern] = F.substring(as_bytes, position, piece.padded_width).cast("string")
         position += piece.padded_width
     shared_fields = {"yyyy", "M", "d", "m", "s", _OFFSET.pattern}
     if set(slices) == shared_fields | {"H"}:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geodemand.operators.ranking import with_position
+from geodemand.operators.skew import look_up
 
 _SCHEMA = "column_name string, level string, code int"
 
@@ -28,8 +29,8 @@ class CategoryCodes:
         levels = rows.unpivot([], columns, "column_name", "level").dropna().distinct()
         numbered, _ = with_position(levels, ["column_name", "level"], "position")
         starts = numbered.groupBy("column_name").agg(F.min("position").alias("start"))
-        codes = numbered.join(starts, "column_name").selectExpr("column_name", "level", "int(position - start) AS code")
-        codes.write.mode("overwrite").parquet(path)
+        codes = numbered.join(F.broadcast(starts), "column_name")
+        codes.selectExpr("column_name", "level", "int(position - start) AS code").write.mode("overwrite").parquet(path)
         return cls.load(rows.sparkSession, path)
 
     @classmethod
@@ -43,5 +44,5 @@ class CategoryCodes:
         for name, code_name in code_columns.items():
             codes = self.table.where(F.col("column_name") == name).select("level", "code").toDF(name, code_name)
             code = F.coalesce(code_name, F.lit(unseen.get(name, 0))).alias(code_name)
-            rows = rows.join(codes, name, "left").select(*rows.columns, code)
+            rows = look_up(rows, codes, [name], "left").select(*rows.columns, code)
         return rows

@@ -17,13 +17,17 @@ from geodemand.ml.regressor import NeuralRegressionModel, NeuralRegressor
 from geodemand.ml.splitting import TRAIN, VALIDATION, split_by_hash
 from geodemand.operators import demand
 from geodemand.operators.matching import COUNT_KEYS
-from geodemand.storage import materialize, small_table
+from geodemand.operators.skew import look_up
+from geodemand.storage import pin, small_table
 
 CATEGORIES = ("call_type", "station_name")
 INPUTS = ("call_month", *CATEGORIES)
 # The centre and scale with which a supplied network expects the month.
 GIVEN_NUMBERS = {"call_month": (6.5, 3.5)}
 
+# With three inputs, wider layers take longer to train and predict no better.
+HIDDEN_LAYERS = (64, 64)
+
 _CONCURRENT_FITS = 4
 _TRIAL_SCHEMA = (
     "hidden_units int, count_rows bigint, validation_rows bigint, baseline_mse double, train_mse double, "
@@ -47,17 +51,22 @@ class Fit(NamedTuple):
 
     def importances(self) -> DataFrame:
         """All inputs by rank. A level that no training row has is listed with no influence."""
-        levels = self.rows.unpivot([], list(self.model.encoding.categories), "name", "level").dropna()
-        everything = levels.selectExpr("concat(name, '=', level)", "0D")
+        names = [*map(F.lit, self.model.encoding.numbers)]
+        names += [F.concat(F.lit(f"{name}="), name) for name in self.model.encoding.categories]
+        inputs = self.rows.select(F.explode(F.array(*names)).alias("input_name")).dropna().distinct()
         learnt = importance.importances_of_model(self.rows.sparkSession, self.model)
-        return importance.ranked(learnt.union(everything).groupBy("input_name").agg(F.max("importance").alias("importance")))
+        return importance.ranked(inputs.join(learnt, "input_name", "left").fillna(0.0))
 
 
 def fit(counts: DataFrame, inputs: Sequence[str] = INPUTS, **params) -> Fit:
     """Split counts 80 to 20 and fit a network to their `occurrences`. `params` go to `NeuralRegressor`."""
     rows = split_by_hash(counts, ["call_year", *inputs])
     regressor = NeuralRegressor(
-        inputCols=list(inputs), labelCol="occurrences", predictionCol="predicted", validationIndicatorCol="held_out", **params
+        inputCols=list(inputs),
+        labelCol="occurrences",
+        predictionCol="predicted",
+        validationIndicatorCol="held_out",
+        **{"hiddenLayers": HIDDEN_LAYERS, **params},
     )
     return Fit(regressor.fit(rows.withColumn("held_out", F.col("subset") == VALIDATION)), rows)
 
@@ -71,8 +80,8 @@ def answer_requests(requests: DataFrame, model: NeuralRegressionModel, counts: D
     """Append `known`, whether month, type and station are all within the experience of `counts`, and a prediction."""
     flagged = requests
     for name in CATEGORIES:
-        levels = materialize(counts.select(name, F.lit(True).alias(f"has_{name}")).distinct(), "levels")
-        flagged = flagged.join(levels, name, "left")
+        levels = pin(counts.select(name, F.lit(True).alias(f"has_{name}")).distinct(), "levels")
+        flagged = look_up(flagged, levels, [name], "left")
     known = F.expr("(call_month BETWEEN 1 AND 12 AND has_call_type AND has_station_name) IS TRUE AS known")
     flagged = flagged.select(*requests.columns, known)
     return flagged.selectExpr("*", "double(NULL) AS predicted") if counts.isEmpty() else model.transform(flagged)

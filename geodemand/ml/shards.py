@@ -18,9 +18,11 @@ from geodemand.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 LABEL, WEIGHT, HELD_OUT, SCATTER = "_label", "_weight", "_held_out", "_scatter"
+_IDENTITY = "_identity"
 
 EXAMPLES_PER_SHARD = 100_000
-LEAST_SHARDS = 4
+# A small table still gets a few shards, as long as each has enough examples to learn from.
+_USUAL_SHARDS, _LEAST_EXAMPLES_PER_SHARD = 4, 250
 # No task, and no collect, adds up more partial sums than this.
 _FAN_IN = 32
 _SUM_SCHEMA = "shard int, total binary"
@@ -42,9 +44,9 @@ def merge_equal_rows(rows: DataFrame, keys: Sequence[str], keep_labels_apart: bo
     Squared and Poisson losses have the same gradient on the examples as on the rows, so training gets
     no slower as history gets longer. A quantile loss needs `keep_labels_apart`.
     """
-    apart = [F.col(LABEL).alias("_apart")] if keep_labels_apart else []
+    identity = F.xxhash64(*keys, HELD_OUT, *([LABEL] if keep_labels_apart else [])).alias(_IDENTITY)
     scatter = F.expr(f"var_pop({LABEL}) * count(*) AS {SCATTER}")
-    return rows.groupBy(*keys, HELD_OUT, *apart).agg(F.avg(LABEL).alias(LABEL), F.count("*").alias(WEIGHT), scatter)
+    return rows.groupBy(*keys, HELD_OUT, identity).agg(F.avg(LABEL).alias(LABEL), F.count("*").alias(WEIGHT), scatter)
 
 
 class Shards:
@@ -57,10 +59,10 @@ class Shards:
         self, examples: DataFrame, encoding: Encoding, example_count: int, examples_per_shard: int = EXAMPLES_PER_SHARD
     ):
         self._encoding = encoding
-        self.count = max(LEAST_SHARDS, math.ceil(example_count / examples_per_shard))
-        identity = [*encoding.columns, HELD_OUT, LABEL]
-        spread = examples.select(*identity, WEIGHT).repartition(self.count, *identity)
-        self._table = spread.sortWithinPartitions(*identity)
+        few = min(_USUAL_SHARDS, example_count // _LEAST_EXAMPLES_PER_SHARD)
+        self.count = max(1, few, math.ceil(example_count / examples_per_shard))
+        spread = examples.repartition(self.count, _IDENTITY).sortWithinPartitions(_IDENTITY, *encoding.columns)
+        self._table = spread.select(*encoding.columns, HELD_OUT, LABEL, WEIGHT)
 
     def __enter__(self) -> Shards:
         self._table.persist()

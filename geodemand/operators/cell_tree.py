@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from geodemand.functions.geo import unit_vector
+from geodemand.functions.geo import EARTH_RADIUS_KM, unit_vector
+from geodemand.operators.skew import look_up
 from geodemand.storage import materialize
 
 # A cell id packs the level, then the row and column of the cell's corner at the deepest level.
@@ -34,9 +35,10 @@ _ANY_LEVEL = 15
 
 # Keeps sites that rounding in the distance formula could make a tie.
 _ROUNDING_SLACK = 1e-12
-# A cell that is small next to its distance from the sites holds few points, so it may list this many.
+# A cell that lies well clear of all sites holds few points, so it may list more of them.
 _REMOTE_CELL_SITES = 32
-_REMOTE_RADII = 8
+_REMOTE_RADII = 2
+_REMOTE_MARGIN = 5 / EARTH_RADIUS_KM
 # Splitting ends when the open cells list this many candidates per site, as with sites that cannot be told apart.
 _OPEN_CANDIDATES_PER_SITE = 256
 
@@ -70,7 +72,7 @@ def level_mask(level: int) -> int:
 
 def usual_size(names_wanted: int) -> int:
     """The most candidates that a cell near the sites lists, unless they cannot be told apart."""
-    return names_wanted + 2
+    return names_wanted + 3
 
 
 def _cell_id(level, row, col):
@@ -101,7 +103,7 @@ def _on_globe(row):
 
 def _is_settled(level, names_wanted, size, best_closeness):
     """Whether a cell with `size` candidates stays whole. Closeness is a dot product with its centre."""
-    remote = 2 - 2 * best_closeness > (_REMOTE_RADII * _radius(level)) ** 2
+    remote = 2 - 2 * best_closeness > (_REMOTE_RADII * _radius(level) + _REMOTE_MARGIN) ** 2
     return (size <= usual_size(names_wanted)) | (remote & (size <= _REMOTE_CELL_SITES))
 
 
@@ -226,11 +228,11 @@ def _split_cells(pending: DataFrame, level: int, names_wanted: int) -> DataFrame
     for _ in range(names_wanted):
         leaders = materialize(children.where("may_lead").groupBy(*node).agg(nearest), "leaders")
         children = (
-            children.join(leaders, node, "left")
+            look_up(children, leaders, node, "left")
             .withColumn("outdone", F.col("outdone") & F.coalesce(beaten, F.lit(False)))
             .withColumn("may_lead", F.col("may_lead") & (F.col("name") != F.col("leader.name")))
             .drop("leader")
         )
     kept = materialize(children.where(~F.col("outdone")).select(*pending.columns, "cell", "closeness"), "cells")
     settled = _is_settled(level, names_wanted, F.count("*"), F.max("closeness")).alias("settled")
-    return kept.join(materialize(kept.groupBy(*node).agg(settled), "settled"), node)
+    return look_up(kept, materialize(kept.groupBy(*node).agg(settled), "settled"), node)

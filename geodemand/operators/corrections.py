@@ -14,7 +14,7 @@ from geodemand.operators.cleaning import clean_calls
 from geodemand.operators.columns import missing_to_null
 from geodemand.operators.matching import COUNT_KEYS, COUNT_SCHEMA, MATCH_COLUMNS, MATCH_SCHEMA, count_by_month, match_calls
 from geodemand.operators.site_index import SiteIndex
-from geodemand.operators.skew import first_rows
+from geodemand.operators.skew import first_rows, look_up
 from geodemand.sources.tables import FEED_SCHEMA
 from geodemand.sources.versioned import BatchTable, KeyedTable
 from geodemand.storage import materialize
@@ -82,16 +82,17 @@ class StoredCounts:
 
     def load(self, calls: DataFrame) -> None:
         """Match and count a whole call log, in place of what was stored."""
-        version = self.version() + 1
+        version = max(self._matches.version(), self._counts.version()) + 1
         self._matches.replace(_not_from_feed(match_calls(calls, self._stations)), version)
-        self._counts.replace(count_by_month(self._matches.read(version)), version)
+        self._count_loaded_matches()
 
     def apply(self, deliveries: DataFrame) -> None:
         """Rematch the incidents that the deliveries change, and move their calls between the counts."""
+        self._count_loaded_matches()
         version = self.version()
         winners = materialize(winning_deliveries(deliveries, self._matches.read(version)), "deliveries")
         added = self._stations.all_nearest(clean_calls(winners)).select(*MATCH_COLUMNS)
-        removed = self.matches(version).join(winners, "incident_number", "left_semi")
+        removed = look_up(self.matches(version), winners.select("incident_number"), ["incident_number"], "left_semi")
         counts = (
             self.counts(version)
             .union(added.select(*COUNT_KEYS, F.lit(1)))
@@ -112,6 +113,11 @@ class StoredCounts:
         """The monthly counts as of `version`, by default the latest."""
         return self._counts.read(self.version() if version is None else version)
 
+    def _count_loaded_matches(self) -> None:
+        """Finish a load, which may have stopped after writing its matches."""
+        if (version := self._matches.version()) > self._counts.version():
+            self._counts.replace(count_by_month(self.matches(version)), version)
+
 
 def compare_counts(before: DataFrame, after: DataFrame) -> DataFrame:
     """Two tables of monthly counts side by side, with 0 where one has no row."""

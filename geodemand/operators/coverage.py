@@ -46,7 +46,7 @@ def _mean_and_max() -> list[Column]:
 
 def dispatch_order(calls: DataFrame, stations: DataFrame, places: int = 3) -> DataFrame:
     """For each distinct call point, the nearest station names in the order they would be sent."""
-    ranked = SiteIndex(stations, names_wanted=places).ranked(calls.select("latitude", "longitude").distinct())
+    ranked = SiteIndex(stations, names_wanted=places).ranked(call_points(calls).drop("calls"))
     return ranked.selectExpr("latitude", "longitude", "posexplode(ranked) AS (place, station)").selectExpr(
         "latitude", "longitude", "place + 1 AS station_rank", "station.name AS station_name", "station.distance_km"
     )

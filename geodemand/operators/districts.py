@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from geodemand.functions.geo import haversine_km, map_cell
 from geodemand.operators.cleaning import STATION_COLUMNS
 from geodemand.operators.grids import repeat_for_each
+from geodemand.operators.skew import spread_if_small
 from geodemand.storage import materialize, small_table
 
 # The zone totals have one distance per zone and station name.
@@ -77,7 +78,7 @@ def _cell_distances(calls: DataFrame, stations: DataFrame, cells_per_degree: int
     cells = calls.groupBy(*map_cell(cells_per_degree)).agg(F.count("*").alias("calls"))
     centre = [(F.col(axis) + 0.5) / cells_per_degree for axis in _CELL]
     return (
-        repeat_for_each(cells, stations.select(*STATION_COLUMNS))
+        repeat_for_each(spread_if_small(cells, *_CELL), stations.select(*STATION_COLUMNS))
         .groupBy(*_CELL, "calls", F.col("station_name").alias("name"))
         .agg(F.min(haversine_km("station_latitude", "station_longitude", *centre)).alias("km"))
         .groupBy(*_CELL, "calls")

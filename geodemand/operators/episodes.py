@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geodemand.functions.times import DAY_SECONDS
 from geodemand.functions.values import address_key
+from geodemand.operators.skew import look_up
 from geodemand.storage import materialize
 
 
@@ -37,7 +38,7 @@ def call_episodes(clean: DataFrame, gap_seconds: int = DAY_SECONDS) -> DataFrame
     in_runs = linked.where("calls > 1 OR continues OR is_continued").select("address_key", "slot", episode)
 
     return (
-        calls.join(materialize(in_runs, "episode-slots"), ["address_key", "slot"])
+        look_up(calls, materialize(in_runs, "episode-slots"), ["address_key", "slot"])
         .groupBy("address_key", F.timestamp_seconds("episode").alias("first_time"))
         .agg(
             F.timestamp_seconds(F.max("second")).alias("last_time"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from geodemand.functions.geo import EARTH_RADIUS_KM
 from geodemand.operators.proximity import own_cube, with_cubes_in_reach, with_space_position
-from geodemand.operators.skew import first_rows
+from geodemand.operators.skew import first_rows, look_up
 from geodemand.shipping import ship_with_tasks
 from geodemand.storage import materialize
 
@@ -57,16 +57,13 @@ def latest_forerunners(calls: DataFrame, radius_km: float = 0.2, lookback_second
         .sortWithinPartitions("_period", "_cube", F.desc("second"), "incident_number")
         .mapInArrow(functools.partial(_search_blocks, radius_km, lookback_seconds), _FOUND_SCHEMA)
     )
-    return (
-        reports.join(materialize(found, "forerunners"), _SPOT)
-        .selectExpr(
-            "incident_number",
-            "timestamp_seconds(second) AS call_time",
-            "latitude",
-            "longitude",
-            "if(first_number = incident_number, other_number, first_number) AS earlier_incident",
-            "if(first_number = incident_number, other_gap, first_gap) AS gap_seconds",
-        )
+    return look_up(reports, materialize(found, "forerunners"), _SPOT).selectExpr(
+        "incident_number",
+        "timestamp_seconds(second) AS call_time",
+        "latitude",
+        "longitude",
+        "if(first_number = incident_number, other_number, first_number) AS earlier_incident",
+        "if(first_number = incident_number, other_gap, first_gap) AS gap_seconds",
     )
 
 

@@ -9,7 +9,7 @@ from geodemand.functions.geo import haversine_km, in_range
 from geodemand.operators.cleaning import STATION_COLUMNS, clean_calls
 from geodemand.operators.grids import repeat_for_each
 from geodemand.operators.site_index import SiteIndex
-from geodemand.operators.skew import hot_keys, rows_at_minimum
+from geodemand.operators.skew import hot_keys, rows_at_minimum, spread_if_small
 
 LOCAL_RADIUS_KM = 50.0
 
@@ -46,7 +46,7 @@ def with_home_station(points: DataFrame, stations: SiteIndex, radius_km: float =
 
 def call_points(calls: DataFrame) -> DataFrame:
     """The distinct points of some calls, each with its number of `calls`."""
-    return calls.groupBy("latitude", "longitude").agg(F.count("*").alias("calls"))
+    return spread_if_small(calls.groupBy("latitude", "longitude").agg(F.count("*").alias("calls")))
 
 
 def least_distances(clean: DataFrame, stations: SiteIndex) -> DataFrame:
@@ -57,5 +57,5 @@ def least_distances(clean: DataFrame, stations: SiteIndex) -> DataFrame:
 
 def distance_matrix(calls: DataFrame, stations: DataFrame) -> DataFrame:
     """The `distance_km` between every distinct call point and every distinct station."""
-    grid = repeat_for_each(calls.select("latitude", "longitude").distinct(), stations.select(*STATION_COLUMNS))
+    grid = repeat_for_each(call_points(calls).drop("calls"), stations.select(*STATION_COLUMNS))
     return grid.withColumn("distance_km", haversine_km("station_latitude", "station_longitude", "latitude", "longitude"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from geodemand.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
 from geodemand.operators.columns import with_costly_column
-from geodemand.operators.skew import BROADCAST_ROWS, broadcast_if_small
+from geodemand.operators.skew import broadcast_if_small
 
 # Cubes of level l have sides of 2^l km. At the finest level, 18 bits hold a position along an axis.
 _FINEST_LEVEL = -3
@@ -54,15 +54,7 @@ class RangeIndex:
     the few cubes that suit its radius. Other radii are answered too, only more slowly.
     """
 
-    def __init__(
-        self,
-        sites: DataFrame,
-        latitude: str,
-        longitude: str,
-        least_km: float,
-        most_km: float,
-        broadcast_rows: int = BROADCAST_ROWS,
-    ):
+    def __init__(self, sites: DataFrame, latitude: str, longitude: str, least_km: float, most_km: float):
         self._site_columns, self._site_point = sites.columns, (latitude, longitude)
         self._finest, self._coarsest = (
             F.lit(math.floor(math.log2(max(2 * km, 2.0**_FINEST_LEVEL)))) for km in (least_km, most_km)
@@ -73,7 +65,7 @@ class RangeIndex:
             own_cube(F.col("_level")).alias("_cube"),
             *[F.col(axis).alias(f"_site{axis}") for axis in _AXES],
         )
-        self._filed = broadcast_if_small(filed, broadcast_rows)
+        self._filed = broadcast_if_small(filed)
 
     def within(self, points: DataFrame, radius_km: Column) -> DataFrame:
         """One row for each point and site at most `radius_km` apart, with their `distance_km`."""

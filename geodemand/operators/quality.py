@@ -10,7 +10,8 @@ from geodemand.functions.values import NUMBER_PATTERN, address_key, has_text, is
 from geodemand.operators import cleaning
 from geodemand.operators.matching import match_calls
 from geodemand.operators.site_index import SiteIndex
-from geodemand.storage import materialize
+from geodemand.operators.skew import look_up
+from geodemand.storage import materialize, pin
 
 _LOCATION_TEXT = rf"\A\(({NUMBER_PATTERN}),({NUMBER_PATTERN})\)\z"
 
@@ -18,9 +19,9 @@ _LOCATION_TEXT = rf"\A\(({NUMBER_PATTERN}),({NUMBER_PATTERN})\)\z"
 def audit_repeated_numbers(calls: DataFrame, stations: SiteIndex) -> DataFrame:
     """One row per incident number with several clean calls: how they differ and how many get matched."""
     number = "incident_number"
-    repeated = materialize(calls.where(has_text(number)).groupBy(number).count().where("count > 1").drop("count"), "repeats")
-    versions = cleaning.clean_calls(calls.join(repeated, number, "left_semi"))
-    versions = materialize(versions.groupBy(number, "call_type", "call_time", "latitude", "longitude").count(), "versions")
+    repeated = calls.where(has_text(number)).groupBy(number).count().where("count > 1").drop("count")
+    clean = cleaning.clean_calls(look_up(calls, materialize(repeated, "repeats"), [number], "left_semi"))
+    versions = materialize(clean.groupBy(number, "call_type", "call_time", "latitude", "longitude").count(), "versions")
     summary = versions.groupBy(number).agg(
         F.sum("count").alias("calls"),
         F.count("*").alias("versions"),
@@ -71,16 +72,16 @@ def recover_points(calls: DataFrame) -> DataFrame:
         calls.where(~has_point).select("incident_number", "address", "address_key", _point_in_text().alias("stated")),
         "lacking-points",
     )
+    needed = pin(lacking.where(F.isnull("stated")).select("address_key").distinct(), "addresses")
     usual = materialize(
-        calls.where(has_point)
-        .join(lacking.where(F.isnull("stated")), "address_key", "left_semi")
+        look_up(calls.where(has_point), needed, ["address_key"], "left_semi")
         .groupBy("address_key", "latitude", "longitude")
         .agg((-F.count("*")).alias("rarity"))
         .groupBy("address_key")
         .agg(F.min(F.struct("rarity", "latitude", "longitude")).alias("usual")),
         "usual-points",
     )
-    return lacking.join(usual, "address_key", "left").selectExpr(
+    return look_up(lacking, usual, ["address_key"], "left").selectExpr(
         "incident_number",
         "address",
         "coalesce(stated.latitude, usual.latitude) AS latitude",

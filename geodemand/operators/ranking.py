@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geodemand.operators.skew import look_up
 from geodemand.storage import materialize, pin, small_table
 
 SORTABLE_ROWS = 100_000
@@ -36,7 +37,7 @@ def values_at_ranks(
 ) -> DataFrame:
     """Append to each `wanted` row the `value` that stands at its `rank` in its group of `rows`.
 
-    `wanted` has the `keys`, a `rank` counted from 1 in rising order, and `group_rows`, the size of the
+    `wanted` is a stored table with the `keys`, a `rank` counted from 1 in rising order, and `group_rows`, the size of the
     group. `buckets` are ever finer roundings of the value that keep its order. While a group is too
     large to sort, a histogram over the next rounding narrows the search to the one bucket that holds
     the rank. `rows` is read once per step, so it should be cheap to read.
@@ -54,7 +55,7 @@ def values_at_ranks(
 
 def _narrow(rows: DataFrame, path: list[str], step: str, wanted: DataFrame) -> DataFrame:
     """Find the value of `step` that holds each rank, and restate the rank within it."""
-    histogram = rows.join(wanted, path, "left_semi").groupBy(*path, step).agg(F.count("*").alias("group_rows"))
+    histogram = look_up(rows, wanted, path, "left_semi").groupBy(*path, step).agg(F.count("*").alias("group_rows"))
     running = Window.partitionBy(*path).orderBy(step).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     histogram = histogram.withColumn("_before", F.sum("group_rows").over(running) - F.col("group_rows"))
     return (

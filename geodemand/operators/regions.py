@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geodemand.functions.geo import map_cell
+from geodemand.operators.skew import look_up
 from geodemand.shipping import ship_with_tasks
-from geodemand.storage import materialize
+from geodemand.storage import materialize, pin
 
 ship_with_tasks(__name__)
 
@@ -44,17 +45,17 @@ def label_regions(cells: DataFrame) -> DataFrame:
         .join(cells.selectExpr("part AS b"), "b", "left_semi")
     )
     tile_cells = _FIRST_TILE_CELLS
-    while not (links := materialize(links, "links")).isEmpty():
+    while not (links := pin(links, "links")).isEmpty():
         tiled = links.withColumns({"tile": _tile("a", tile_cells), "other_tile": _tile("b", tile_cells)})
         inside = tiled.where("tile = other_tile").groupBy("tile")
-        merges = materialize(inside.applyInArrow(_merge_linked_parts, "part bigint, root bigint"), "merges")
+        merges = pin(inside.applyInArrow(_merge_linked_parts, "part bigint, root bigint"), "merges")
         cells = _follow(cells, "part", merges)
         crossing = tiled.where("tile <> other_tile").select("a", "b")
         links = _follow(_follow(crossing, "a", merges), "b", merges).distinct()
         tile_cells *= _TILE_GROWTH
 
     regions = cells.groupBy("part").agg(F.count("*").alias("region_cells"), F.sum("calls").alias("region_calls"))
-    return cells.join(materialize(regions, "regions"), "part").selectExpr(
+    return look_up(cells, pin(regions, "regions"), ["part"]).selectExpr(
         "cell_row",
         "cell_col",
         "calls",
@@ -71,7 +72,8 @@ def _tile(cell_id: str, tile_cells: int) -> Column:
 
 def _follow(table: DataFrame, part: str, merges: DataFrame) -> DataFrame:
     """Replace each part in a column by the part it was merged into."""
-    return table.join(merges.toDF(part, "root"), part, "left").withColumn(part, F.coalesce("root", part)).drop("root")
+    merged = look_up(table, merges.toDF(part, "root"), [part], "left")
+    return merged.withColumn(part, F.coalesce("root", part)).drop("root")
 
 
 def _merge_linked_parts(links: pa.Table) -> pa.Table:

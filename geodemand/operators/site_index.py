@@ -12,6 +12,7 @@ from geodemand.functions.geo import haversine_km
 from geodemand.operators import cell_tree
 from geodemand.operators.cleaning import STATION_COLUMNS
 from geodemand.operators.columns import with_costly_column
+from geodemand.operators.skew import broadcast_if_small
 
 BROADCAST_SITES = 5_000
 
@@ -22,10 +23,10 @@ _FIRST_NEAREST = "int(array_position(_distances, distance_km)) - 1"
 class SiteIndex:
     """Finds the nearest sites for rows that have a finite `latitude` and `longitude`.
 
-    A lookup is an equi-join on a map cell, which lists the two or three sites that can be nearest there.
+    A lookup is an equi-join on a map cell, which lists the few sites that can be nearest there.
     Up to `broadcast_sites` sites, the cells are built in memory and broadcast, so the rows are not
-    shuffled. Beyond that they are built and joined as a table. Either way the rows may be a stream,
-    distance has no limit, and without sites no row comes back.
+    shuffled. Beyond that they are built as a table, which is shuffled if it is too large to broadcast.
+    Either way the rows may be a stream, distance has no limit, and without sites no row comes back.
 
     `columns` names the sites' name, latitude and longitude. `names_wanted` is the length of the lists
     that `ranked` gives. With `per`, every row is answered once for each value of that site column.
@@ -47,6 +48,7 @@ class SiteIndex:
             leaves = F.broadcast(leaves)
         else:
             leaves, self._levels = cell_tree.cover_many_sites(sites, names_wanted)
+            leaves = broadcast_if_small(leaves)
         self._leaves = leaves.toDF("_cell", "_kind", "_candidates")
 
     def nearest(self, rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Per-key operations that hold up when one key has a large share of the rows."""
+"""Keeping work evenly spread, also when one key has a large share of the rows."""
 
 from __future__ import annotations
 
@@ -7,27 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geodemand.storage import estimated_bytes
+from geodemand.storage import input_bytes
 
-HOT_KEY_ROWS = 200_000
+HOT_KEY_ROWS = 50_000
+ONE_TASK_BYTES = 8 << 20
 BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 10 << 20
 
-_ONE_TASK_BYTES = 8 << 20
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _MOST_HOT_KEYS = 10_000
+_SALTS_PER_CORE = 4
+_WORTH_SPREADING_BYTES = 2 << 20
 
 
-def hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS, one_task_bytes: int = _ONE_TASK_BYTES) -> list:
-    """The commonest values of `key` that have about `hot_rows` rows or more, judged from a sample.
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The commonest values of `key` that have about `HOT_KEY_ROWS` rows or more, judged from a sample.
 
     The answer only steers how work is spread: a key that is missed makes one task longer and changes
     no result. A table that fits one task is not looked at.
     """
-    if estimated_bytes(rows) <= one_task_bytes:
+    if input_bytes(rows) <= ONE_TASK_BYTES:
         return []
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
     seen = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
-    commonest = seen.where(F.col("count") >= fraction * hot_rows).orderBy(F.desc("count"))
+    commonest = seen.where(F.col("count") >= fraction * HOT_KEY_ROWS).orderBy(F.desc("count"))
     return [row[key] for row in commonest.take(_MOST_HOT_KEYS)]
 
 
@@ -56,6 +59,29 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
 
 
-def broadcast_if_small(table: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a join side for broadcast if it has at most `most_rows` rows, and for a shuffle join if not."""
-    return table.hint("broadcast" if table.limit(most_rows + 1).count() <= most_rows else "merge")
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows`, which may be skewed, with a stored `table` that has few rows per key.
+
+    The table is broadcast if its size allows. If not, `rows` is scanned for hot keys, which are salted.
+    """
+    if input_bytes(table) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(keys), how)
+    key_hash = F.xxhash64(*keys)
+    if not (hot := hot_keys(rows.withColumn("_hash", key_hash), "_hash")):
+        return rows.join(table, list(keys), how)
+    salts = F.when(key_hash.isin(*hot), _SALTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal the rows of a small input to all cores before costly work. A large input is spread already."""
+    if _WORTH_SPREADING_BYTES <= input_bytes(rows) <= ONE_TASK_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Count a join side, and mark it for a broadcast if it has few rows and for a shuffle join if not."""
+    return table.hint("broadcast" if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else "merge")

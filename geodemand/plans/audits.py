@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from geodemand.operators import cleaning, quality
 from geodemand.plans.inputs import Inputs
@@ -13,13 +12,13 @@ from geodemand.storage import scratch_folder
 def quarantine_rejected_calls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The logged calls that cleaning drops, with their faults.
 
-    One pass writes whole rows to `outcome=clean` and `outcome=rejected` under `<out_dir>/validated_calls`.
+    One pass writes whole rows to `rejected=false` and `rejected=true` under `<out_dir>/validated_calls`.
     """
     path = f"{out_dir or scratch_folder(spark, 'quarantine')}/validated_calls"
-    checked = cleaning.with_faults(Inputs(spark, data_dir).table("call_log"))
-    checked = checked.withColumn("outcome", F.when(cleaning.has_fault(), "rejected").otherwise("clean"))
-    checked.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("outcome").parquet(path)
-    rejected = spark.read.schema(checked.schema).parquet(path).where("outcome = 'rejected'")
+    checked = cleaning.with_faults(Inputs(spark, data_dir).calls())
+    checked = checked.withColumn("rejected", cleaning.has_fault())
+    checked.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("rejected").parquet(path)
+    rejected = spark.read.schema(checked.schema).parquet(path).where("rejected")
     return rejected.select("incident_number", "call_type", "datetime_text", *cleaning.FAULTS)
 
 
@@ -32,7 +31,7 @@ def repeated_incident_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_calls_and_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, why the number of matches differs from the number of logged calls."""
     inputs = Inputs(spark, data_dir)
-    return quality.reconcile(inputs.table("call_log"), inputs.station_index)
+    return quality.reconcile(inputs.calls(), inputs.station_index)
 
 
 def recover_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,4 +42,4 @@ def recover_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 def dropped_station_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How matches would shift if stations with a gap in an unused column were not dropped."""
     inputs = Inputs(spark, data_dir)
-    return quality.compare_with_dropped_stations(inputs.table("call_log"), inputs.table("city_map"))
+    return quality.compare_with_dropped_stations(inputs.calls(), inputs.table("city_map"))

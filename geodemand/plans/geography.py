@@ -25,7 +25,7 @@ def min_distance_per_incident(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick station for each call location, at most 50 metres farther than the nearest.
 
-    The station is looked up once per location, by map cell. Measuring the cell's two or three
+    The station is looked up once per location, by map cell. Measuring the cell's few
     candidates costs so little that the allowance goes unused: the answer is the nearest station itself.
     """
     inputs = Inputs(spark, data_dir)

@@ -34,10 +34,11 @@ def load_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_call_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The records in the call CSV files. Malformed lines go, with their file, to `<out_dir>/malformed_lines`."""
     out_dir = out_dir or scratch_folder(spark, "scan")
-    folder = Inputs(spark, data_dir).files("call_lines")
-    malformed = call_files.read_call_lines(spark, folder, keep=["file_id"]).where(F.col("kind") == MALFORMED)
-    malformed.select("file_id", "line").write.mode("overwrite").parquet(f"{out_dir}/malformed_lines")
-    return call_files.records(call_files.read_call_lines(spark, folder, keep=["file_id"]))
+    lines = call_files.read_call_lines(spark, Inputs(spark, data_dir).files("call_lines"))
+    lines = lines.withColumn("file_id", F.col("file").cast("bigint"))
+    malformed = lines.where(F.col("kind") == MALFORMED).select("file_id", "line")
+    malformed.write.mode("overwrite").parquet(f"{out_dir}/malformed_lines")
+    return call_files.records(lines).select("file_id", *CALL_COLUMNS)
 
 
 def infer_call_file_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geodemand.operators import cleaning, matching
 from geodemand.operators.site_index import SiteIndex
+from geodemand.operators.skew import spread_if_small
 from geodemand.sources.line_tables import unpack_lines
 from geodemand.sources.map_file import read_city_map
 from geodemand.sources.tables import MAP_COLUMNS, read_table
@@ -41,9 +42,13 @@ class Inputs:
         """The stations, ready for nearest-neighbour joins."""
         return SiteIndex(self.stations())
 
+    def calls(self) -> DataFrame:
+        """The call log, ready to be parsed on all cores."""
+        return spread_if_small(self.table("call_log"))
+
     def clean_calls(self) -> DataFrame:
         """The clean calls of the log."""
-        return cleaning.clean_calls(self.table("call_log"))
+        return cleaning.clean_calls(self.calls())
 
     def local_calls(self) -> DataFrame:
         """The clean calls that lie in or around the city, with their home station."""
@@ -51,7 +56,7 @@ class Inputs:
 
     def matches(self) -> DataFrame:
         """The matches of the log's calls to the stations."""
-        return matching.match_calls(self.table("call_log"), self.station_index)
+        return matching.match_calls(self.calls(), self.station_index)
 
     def counts(self) -> DataFrame:
         """The monthly counts, computed once so that they can be read many times."""

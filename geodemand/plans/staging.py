@@ -104,7 +104,7 @@ def reuse_or_rebuild_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "stages")
 
     def match_on_new_map() -> DataFrame:
-        return matching.match_calls(inputs.table("call_log"), SiteIndex(inputs.new_stations()))
+        return matching.match_calls(inputs.calls(), SiteIndex(inputs.new_stations()))
 
     def run(run_no: int, match: Callable[[], DataFrame], force: bool) -> DataFrame:
         counts = run_stages(spark, folder, match, force).counts
@@ -146,7 +146,7 @@ def refresh_stages_from_feed(spark: SparkSession, data_dir: str, out_dir: str |
     """The monthly counts before and after the feed is applied to the matches and counts stored in `out_dir`."""
     inputs = Inputs(spark, data_dir)
     stored = StoredCounts(spark, out_dir or scratch_folder(spark, "stages"), inputs.station_index)
-    stored.load(inputs.table("call_log"))
+    stored.load(inputs.calls())
     before = stored.counts()
     stored.apply(inputs.table("call_feed"))
     return compare_counts(before, stored.counts())

@@ -29,7 +29,7 @@ def stream_ingest_call_files(spark: SparkSession, data_dir: str, count: int = IN
     job = FileIngest(spark, folder)
     for lines in instalments(Inputs(spark, data_dir).table("call_lines"), F.col("file_id"), count):
         drain(job.writer(read_call_file_stream(spark, unpack_lines(lines, f"{folder}/landing"))))
-    return job.summary()
+    return job.summary().withColumn("file", F.col("file").cast("bigint")).withColumnRenamed("file", "file_id")
 
 
 def stream_match_calls(spark: SparkSession, data_dir: str, count: int = INSTALMENTS) -> DataFrame:
@@ -68,6 +68,6 @@ def stream_model_refresh(spark: SparkSession, data_dir: str, count: int = INSTAL
     """Train on the call log, retrain as the feed arrives, and list each candidate model and its verdict."""
     inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "model-refresh")
     job = ModelRefresh(spark, folder, inputs.station_index)
-    job.start_from(inputs.table("call_log"))
+    job.start_from(inputs.calls())
     replay_feed(inputs.table("call_feed"), f"{folder}/landing", job.writer, count)
     return job.trials()

@@ -2,31 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geodemand.functions.values import is_number, parse_number
 from geodemand.operators.columns import MissingColumnError
+from geodemand.sources.line_tables import file_label
 from geodemand.sources.strict_csv import HEADER, RECORD, header_names, split_files
 from geodemand.sources.tables import CALL_COLUMNS
 
-# Files may lie in `file_id=<id>` folders; elsewhere their id is null.
-TEXT_SCHEMA = "value string, file_id bigint, piece bigint"
-
 # A word by which each call column is recognised in a header, used to say which one a short header lacks.
 _HEADER_WORDS = ("address", "type", "time", "latitude", "longitude", "location", "number")
 
 
-def split_call_files(text: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Split call files from a batch or streaming text reader, as `strict_csv.split_files` does."""
-    return split_files(text, CALL_COLUMNS, keep)
+def split_call_files(text: DataFrame) -> DataFrame:
+    """Split call files from a batch or streaming text reader, as `split_files` does, and note each line's `file`."""
+    return split_files(text, CALL_COLUMNS, [file_label()])
 
 
-def read_call_lines(spark: SparkSession, path: str, keep: Sequence[str] = ()) -> DataFrame:
-    """The header, record and malformed lines of a call file or a folder of them."""
-    return split_call_files(spark.read.schema(TEXT_SCHEMA).text(path), keep)
+def read_call_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The split lines of a call file, or of all files below a folder."""
+    return split_call_files(spark.read.text(path, recursiveFileLookup=True))
 
 
 def with_numeric_point(records: DataFrame) -> DataFrame:

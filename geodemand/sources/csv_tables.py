@@ -10,7 +10,14 @@ from geodemand.operators.columns import missing_to_null
 # A value may hold line breaks, so a file cannot be read in splits. Its size is bounded instead.
 ROWS_PER_FILE = 1_000_000
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Quotes are doubled, and no other character is special or trimmed.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def write_csv(table: DataFrame, folder: str, single_file: bool = False) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LINES_PER_PIECE = 250_000
@@ -30,3 +30,9 @@ def unpack_lines(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER
         .text(folder)
     )
     return folder
+
+
+def file_label() -> Column:
+    """The `file` that a row was read from: its id if it is a piece from `unpack_lines`, else its path."""
+    file_id = "substring_index(substring_index(_metadata.file_path, '/file_id=', -1), '/', 1)"
+    return F.expr(f"if(contains(_metadata.file_path, '/file_id='), {file_id}, _metadata.file_path) AS file")

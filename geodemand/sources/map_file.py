@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geodemand.operators.columns import normalize_headers, require_columns
 from geodemand.sources.call_files import records
-from geodemand.sources.strict_csv import header_names, split_files
+from geodemand.sources.strict_csv import HEADER, header_names, split_files
 
 REQUIRED_MAP_COLUMNS = ("city_feature", "common_name", "latitude", "longitude")
 
@@ -18,9 +19,13 @@ def read_city_map(spark: SparkSession, path: str, required: Sequence[str] = REQU
 
     Fails, naming them, if `required` columns are absent. Malformed lines are left out.
     """
-    text = spark.read.text(path)
-    first_line = text.select("value").first()
-    names = [name.lower() for name in normalize_headers(header_names(first_line.value if first_line else ""))]
+    text = spark.read.text(path, recursiveFileLookup=True)
+    header = (text.first() or [""])[0]
+    names = [name.lower() for name in normalize_headers(header_names(header))]
     require_columns(names, required, "The city map")
+
     fields = [name if name in ("latitude", "longitude") else f"field_{place}" for place, name in enumerate(names)]
-    return records(split_files(text, fields)).toDF(*names)
+    lines = split_files(text, fields)
+    if len(text.inputFiles()) > 1 and not lines.where((F.col("kind") == HEADER) & (F.col("line") != header)).isEmpty():
+        raise ValueError(f"The headers differ between the files in {path}.")
+    return records(lines).toDF(*names)

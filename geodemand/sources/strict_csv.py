@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import csv
 import functools
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import csv as arrow_csv
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -23,32 +23,31 @@ from geodemand.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-HEADER, RECORD, MALFORMED = "header", "record", "malformed"
+HEADER, RECORD, EMPTY, MALFORMED = "header", "record", "empty", "malformed"
 
 # A field is wholly in quotes, with inner ones doubled, or has no quote and no comma.
 _FIELD = r'(?:"(?:[^"]|"")*"|[^",]*)'
 
 
-def split_files(text: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def split_files(text: DataFrame, fields: Sequence[str], keep: Sequence[Column] = ()) -> DataFrame:
     """Like `split_lines`, for files straight from Spark's batch or streaming text reader.
 
-    Line 1 of each file is its header, whatever it says. `keep` may name partition columns and `file`,
-    the file's path.
+    Line 1 of each file is its header, whatever it says. The `keep` columns may use file metadata.
     """
     opening_split = F.expr("if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path), NULL) AS opening_split")
-    kept = [F.col("_metadata.file_path").alias(name) if name == "file" else name for name in keep]
-    lines = text.select(*kept, F.col("value").alias("line"), opening_split)
-    return _map_lines(lines, fields, keep, lambda batches: _split_batches(fields, _flag_first_lines(batches)))
+    lines = text.select(*keep, F.col("value").alias("line"), opening_split)
+    return _map_lines(lines, fields, len(keep), lambda batches: _split_batches(fields, _flag_first_lines(batches)))
 
 
 def split_lines(lines: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Split a table of `line` and `is_header` into text `fields`.
 
-    The result has the `keep` columns, the line's `kind` (header, record or malformed), the `line` itself
-    unless it is a record, and the fields. Empty fields are null, and so are all fields of a line that
-    is not well formed. Empty lines below the header give no row.
+    The result has the `keep` columns, the line's `kind` (header, record, empty or malformed), the `line`
+    itself unless it is a record, and the fields. Empty fields are null, and so are all fields of a line
+    that is not well formed.
     """
-    return _map_lines(lines.select(*keep, "line", "is_header"), fields, keep, functools.partial(_split_batches, fields))
+    lines = lines.select(*keep, "line", "is_header")
+    return _map_lines(lines, fields, len(keep), functools.partial(_split_batches, fields))
 
 
 def header_names(line: str) -> list[str]:
@@ -56,9 +55,9 @@ def header_names(line: str) -> list[str]:
     return next(csv.reader([line]), [])
 
 
-def _map_lines(lines: DataFrame, fields: Sequence[str], keep: Sequence[str], split) -> DataFrame:
+def _map_lines(lines: DataFrame, fields: Sequence[str], kept_columns: int, split: Callable) -> DataFrame:
     added = [StructField(name, StringType()) for name in ("kind", "line", *fields)]
-    return lines.mapInArrow(split, StructType([*lines.schema.fields[: len(keep)], *added]))
+    return lines.mapInArrow(split, StructType([*lines.schema.fields[:kept_columns], *added]))
 
 
 def _flag_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,11 +73,10 @@ def _flag_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def _split_batches(fields: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shape = rf"\A{_FIELD}(?:,{_FIELD}){{{len(fields) - 1}}}\z"
     for batch in batches:
-        batch = batch.filter(pc.or_(batch["is_header"], pc.not_equal(batch["line"], "")))
         line, is_header = batch["line"], batch["is_header"]
         raw = line.cast(pa.large_binary())
         well_formed = pc.match_substring_regex(raw, shape)
-        kind = pc.if_else(is_header, HEADER, pc.if_else(well_formed, RECORD, MALFORMED))
+        kind = pc.case_when(pc.make_struct(is_header, pc.equal(line, ""), well_formed), HEADER, EMPTY, RECORD, MALFORMED)
         row_no = pc.if_else(well_formed, pc.subtract(pc.cumulative_sum(well_formed.cast(pa.int64())), 1), None)
         values = _parse(raw.filter(well_formed), fields).take(row_no)
         result = batch.drop_columns(["line", "is_header"]).append_column("kind", kind)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from geodemand.operators.skew import look_up
 from geodemand.storage import complete_subfolders, small_table
 
 CHANGES_PER_SNAPSHOT = 32
@@ -29,17 +30,18 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store a batch, in place of an earlier attempt at it."""
-        rows.select(*StructType.fromDDL(self._schema).names).write.mode("overwrite").parquet(self._path(batch))
+        rows.select(*StructType.fromDDL(self._schema).names).write.mode("overwrite").parquet(self.path(batch))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of some batches, or of all finished ones, with their `batch` number."""
         schema = f"{self._schema}, batch bigint"
-        paths = [self._path(batch) for batch in (self.batches() if batches is None else batches)]
+        paths = [self.path(batch) for batch in (self.batches() if batches is None else batches)]
         if not paths:
             return small_table(self._spark, [], schema)
         return self._spark.read.schema(schema).option("basePath", self._folder).parquet(*paths)
 
-    def _path(self, batch: int) -> str:
+    def path(self, batch: int) -> str:
+        """The folder of a batch."""
         return f"{self._folder}/batch={batch}"
 
 
@@ -73,7 +75,7 @@ class KeyedTable:
         if not changes:
             return rows
         changed = self._changes.read(changes)
-        untouched = rows.join(changed, self._keys, "left_anti")
+        untouched = look_up(rows, changed.select(*self._keys), self._keys, "left_anti")
         if len(changes) > 1:
             age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch")))
             changed = changed.withColumn("_age", age).where("_age = 1")

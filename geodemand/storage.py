@@ -47,15 +47,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """Spark's own estimate of a table's size, which costs no job."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Tell whether a file or folder exists."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+def input_bytes(table: DataFrame) -> int:
+    """The size of the files and in-memory rows that a table is computed from. This costs no job."""
+    leaves = table._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(place).stats().sizeInBytes())) for place in range(leaves.size()))
 
 
 def completed_at(spark: SparkSession, folder: str) -> int | None:

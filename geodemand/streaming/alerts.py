@@ -10,6 +10,7 @@ from geodemand.operators.corrections import ARRIVAL, ARRIVAL_SCHEMA, winning_del
 from geodemand.operators.matching import with_home_station
 from geodemand.operators.ranking import values_at_ranks
 from geodemand.operators.site_index import SiteIndex
+from geodemand.operators.skew import look_up
 from geodemand.sources.versioned import KeyedTable
 from geodemand.storage import materialize, pin
 from geodemand.streaming.batch_job import BatchJob
@@ -55,7 +56,7 @@ class DemandAlerts(BatchJob):
 
         displaced = before.join(winners, "incident_number", "left_semi")
         touched = pin(winners.unionByName(displaced).select(*_GROUP).distinct(), "months")
-        members = self._firsts.read(batch_no).join(touched, _GROUP, "left_semi")
+        members = look_up(self._firsts.read(batch_no), touched, _GROUP, "left_semi")
         unchanged = self._alerts.read(batch_no - 1).join(touched, _GROUP, "left_anti")
         self._alerts.replace(unchanged.unionByName(self._broken_records(members)), batch_no)
 

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from geodemand.functions.times import calendar_fields
 from geodemand.operators.cleaning import FAULTS, has_fault, incident_columns, with_faults
-from geodemand.sources.call_files import TEXT_SCHEMA, split_call_files, with_numeric_point
-from geodemand.sources.strict_csv import MALFORMED, RECORD
+from geodemand.sources.call_files import split_call_files, with_numeric_point
+from geodemand.sources.strict_csv import EMPTY, MALFORMED, RECORD
 from geodemand.sources.tables import CALL_COLUMNS, CALL_SCHEMA
 from geodemand.streaming.replay import BYTES_PER_BATCH
 
@@ -18,7 +18,7 @@ CLEAN, REJECTED = "clean", "rejected"
 
 def read_call_file_stream(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """The text of the call files that land in `folder`, as a stream."""
-    return spark.readStream.schema(TEXT_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch).text(folder)
+    return spark.readStream.option("maxBytesPerTrigger", bytes_per_batch).text(folder, recursiveFileLookup=True)
 
 
 class FileIngest:
@@ -32,7 +32,7 @@ class FileIngest:
 
     def writer(self, text: DataFrame) -> DataStreamWriter:
         """The job over a stream from `read_call_file_stream`, ready to be given a trigger and started."""
-        lines = with_faults(with_numeric_point(split_call_files(text, keep=["file_id", "file"])))
+        lines = with_faults(with_numeric_point(split_call_files(text).where(F.col("kind") != EMPTY)))
         outcome = F.when(F.col("kind") != RECORD, F.col("kind")).when(has_fault(), REJECTED).otherwise(CLEAN)
         return (
             lines.withColumns({**calendar_fields("call_time"), "outcome": outcome})
@@ -44,16 +44,16 @@ class FileIngest:
 
     def incidents(self) -> DataFrame:
         """The clean calls loaded so far."""
-        return self._lines().where(F.col("outcome") == CLEAN).select("file_id", "call_time", *incident_columns())
+        return self._lines().where(F.col("outcome") == CLEAN).select("file", "call_time", *incident_columns())
 
     def quarantine(self) -> DataFrame:
         """The rejected records, with their fields and faults, and the malformed lines, with their text."""
         set_aside = self._lines().where(F.col("outcome").isin(REJECTED, MALFORMED))
-        return set_aside.select("file_id", "file", "outcome", "line", *CALL_COLUMNS, *FAULTS)
+        return set_aside.select("file", "outcome", "line", *CALL_COLUMNS, *FAULTS)
 
     def summary(self) -> DataFrame:
         """Per file, what became of its lines and the time that its clean calls span."""
-        return self._lines().groupBy("file_id").agg(
+        return self._lines().groupBy("file").agg(
             F.expr(f"count_if(outcome = '{CLEAN}') AS clean_calls"),
             F.expr(f"count_if(outcome = '{REJECTED}') AS rejected_records"),
             F.expr(f"count_if(outcome = '{MALFORMED}') AS malformed_lines"),
@@ -63,5 +63,5 @@ class FileIngest:
 
     def _lines(self) -> DataFrame:
         derived = [*(f"{name} boolean" for name in FAULTS), *(f"{name} int" for name in calendar_fields("call_time"))]
-        schema = ["file_id bigint, file string, line string", CALL_SCHEMA, "call_time timestamp", *derived, "outcome string"]
+        schema = ["file string, line string", CALL_SCHEMA, "call_time timestamp", *derived, "outcome string"]
         return self._spark.read.schema(", ".join(schema)).parquet(f"{self._folder}/lines")

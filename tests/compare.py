@@ -1,7 +1,11 @@
-"""Comparing Spark results with DuckDB's, regardless of row order."""
+"""Comparing Spark results with those of DuckDB or of brute force, regardless of row order."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+from collections.abc import Iterable
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -17,7 +21,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         connection.execute("SET enable_progress_bar = false")
         for name in SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def ask(data_dir: str, query: str):
@@ -44,3 +48,28 @@ def _canonical(table: DataFrame | pa.Table) -> pa.Table:
     table = pa.table(columns, table.column_names)
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
+
+
+def rows_of(table: DataFrame) -> list[tuple]:
+    """The rows as tuples, in an order that ignores how they were stored."""
+    return in_order(map(tuple, table.collect()))
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Sort rows that may hold None."""
+    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+
+
+def plan_of(table: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        table.explain("formatted")
+    return text.getvalue()
+
+
+def distances_km(points: np.ndarray, sites: np.ndarray) -> np.ndarray:
+    """The distance from every point to every site, both given as rows of latitude and longitude."""
+    points, sites = np.asarray(points, float)[:, None], np.asarray(sites, float)[None]
+    halves = np.sin(np.radians(points - sites) / 2) ** 2
+    total = halves[..., 0] + halves[..., 1] * np.cos(np.radians(sites[..., 0])) * np.cos(np.radians(points[..., 0]))
+    return 2 * 6372.8 * np.arcsin(np.sqrt(np.clip(total, 0, 1)))

@@ -38,6 +38,7 @@ from geodemand.ml.connections import Connections, Wiring, check_parameter_count
 from geodemand.ml.network import Encoding, Loss, Network
 from geodemand.ml.shards import HELD_OUT, LABEL, SCATTER, WEIGHT, Shards, merge_equal_rows
 from geodemand.operators.skew import first_rows
+from geodemand.sources.editions import SUCCESS_MARKER, current_edition, new_edition
 from geodemand.sources.tables import WEIGHT_SCHEMA
 from geodemand.storage import materialize
 
@@ -234,6 +235,17 @@ class NeuralRegressionModel(Model, HasPredictionCol, MLReadable, MLWritable):
         return _ModelReader()
 
 
+def publish_model(spark: SparkSession, model: NeuralRegressionModel, target: str) -> None:
+    """Save a model as the new edition of `target`."""
+    model.write().session(spark).save(new_edition(spark, target))
+
+
+def published_model(spark: SparkSession, target: str) -> NeuralRegressionModel:
+    """Load the model that was last published to `target`."""
+    folder = current_edition(spark, target, f"metadata/{SUCCESS_MARKER}")
+    return NeuralRegressionModel.read().session(spark).load(folder)
+
+
 class _ModelWriter(MLWriter):
     """Saves the connections, whose input nodes name the category levels, beside the usual metadata."""
 

@@ -37,20 +37,16 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 def rows_at_minimum(rows: DataFrame, key: str, value: str, hot: Sequence = ()) -> DataFrame:
     """Keep the rows whose `value` is the smallest of their `key`, ties and repeats included.
 
-    This takes one shuffle. The minima of the `hot` keys are aggregated beforehand, so their rows can be
-    filtered where they lie, and those that tie are spread over many tasks.
+    Rows are shuffled once, except those of the `hot` keys. Their few minima are aggregated and
+    broadcast, so that the rows themselves can be filtered where they lie.
     """
-    columns, group = rows.columns, [key]
+    is_hot = F.col(key).isin(*hot)
+    ordinary = rows.where(F.isnull(key) | ~is_hot) if hot else rows
+    with_minimum = ordinary.withColumn("_minimum", F.min(value).over(Window.partitionBy(key)))
     if hot:
-        minima = rows.where(F.col(key).isin(*hot)).groupBy(key).agg(F.min(value).alias("_hot_minimum"))
-        rows = (
-            rows.join(F.broadcast(minima), key, "left")
-            .where(F.isnull("_hot_minimum") | (F.col(value) == F.col("_hot_minimum")))
-            .withColumn("_salt", F.when(F.isnotnull("_hot_minimum"), F.spark_partition_id()))
-        )
-        group.append("_salt")
-    rows = rows.withColumn("_minimum", F.min(value).over(Window.partitionBy(*group)))
-    return rows.where(F.col(value) == F.col("_minimum")).select(*columns)
+        minima = rows.where(is_hot).groupBy(key).agg(F.min(value).alias("_minimum"))
+        with_minimum = with_minimum.unionByName(rows.where(is_hot).join(F.broadcast(minima), key))
+    return with_minimum.where(F.col(value) == F.col("_minimum")).drop("_minimum")
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1) -> DataFrame:

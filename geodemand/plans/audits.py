@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geodemand.operators import cleaning, quality
 from geodemand.plans.inputs import Inputs
-from geodemand.storage import scratch_folder
+from geodemand.sources.editions import new_edition
+from geodemand.storage import output_path
 
 
 def quarantine_rejected_calls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -14,10 +15,10 @@ def quarantine_rejected_calls(spark: SparkSession, data_dir: str, out_dir: str |
 
     One pass writes whole rows to `rejected=false` and `rejected=true` under `<out_dir>/validated_calls`.
     """
-    path = f"{out_dir or scratch_folder(spark, 'quarantine')}/validated_calls"
+    path = new_edition(spark, output_path(spark, out_dir, "validated_calls"))
     checked = cleaning.with_faults(Inputs(spark, data_dir).calls())
     checked = checked.withColumn("rejected", cleaning.has_fault())
-    checked.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("rejected").parquet(path)
+    checked.write.partitionBy("rejected").parquet(path)
     rejected = spark.read.schema(checked.schema).parquet(path).where("rejected")
     return rejected.select("incident_number", "call_type", "datetime_text", *cleaning.FAULTS)
 

@@ -49,7 +49,8 @@ def run_from_files(
 
     def match() -> DataFrame:
         stations = SiteIndex(cleaning.stations(read_city_map(spark, f"{data_folder}/{map_file}")))
-        lines = materialize(call_files.read_call_lines(spark, f"{data_folder}/{calls_file}"), "call-lines")
+        lines = call_files.read_call_lines(spark, f"{data_folder}/{calls_file}")
+        lines = materialize(lines.drop("file", "address", "report_location"), "call-lines")
         call_files.require_call_columns(lines)
         return match_calls(call_files.records(lines), stations)
 

@@ -12,9 +12,10 @@ from geodemand.operators import cleaning
 from geodemand.plans.inputs import Inputs
 from geodemand.sources import call_files
 from geodemand.sources.csv_tables import read_csv, write_csv
+from geodemand.sources.editions import new_edition
 from geodemand.sources.strict_csv import MALFORMED, split_lines
 from geodemand.sources.tables import CALL_COLUMNS, CALL_SCHEMA
-from geodemand.storage import scratch_folder
+from geodemand.storage import output_path
 
 CITY_ZONE = "America/Los_Angeles"
 
@@ -33,11 +34,10 @@ def load_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_call_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The records in the call CSV files. Malformed lines go, with their file, to `<out_dir>/malformed_lines`."""
-    out_dir = out_dir or scratch_folder(spark, "scan")
     lines = call_files.read_call_lines(spark, Inputs(spark, data_dir).files("call_lines"))
     lines = lines.withColumn("file_id", F.col("file").cast("bigint"))
     malformed = lines.where(F.col("kind") == MALFORMED).select("file_id", "line")
-    malformed.write.mode("overwrite").parquet(f"{out_dir}/malformed_lines")
+    malformed.write.parquet(new_edition(spark, output_path(spark, out_dir, "malformed_lines")))
     return call_files.records(lines).select("file_id", *CALL_COLUMNS)
 
 
@@ -52,7 +52,7 @@ def export_calls_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, single_file: bool = False
 ) -> DataFrame:
     """Export the call log to `<out_dir>/call_log.csv`, in place of an older export, and read it back."""
-    target = f"{out_dir or scratch_folder(spark, 'export')}/call_log.csv"
+    target = output_path(spark, out_dir, "call_log.csv")
     write_csv(Inputs(spark, data_dir).table("call_log"), target, single_file)
     return read_csv(spark, target, CALL_SCHEMA)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,24 +12,28 @@ from geodemand.ml.adadelta import continue_training
 from geodemand.ml.codes import CategoryCodes
 from geodemand.ml.demand_model import CATEGORIES, GIVEN_NUMBERS
 from geodemand.ml.evaluation import regression_metrics
-from geodemand.ml.regressor import NeuralRegressionModel
-from geodemand.ml.splitting import split_exactly
+from geodemand.ml.regressor import publish_model, published_model
+from geodemand.ml.splitting import USUAL_RATIOS, split_exactly
 from geodemand.operators.demand import count_by_hour_of_week
 from geodemand.operators.matching import COUNT_KEYS, count_by_month
 from geodemand.plans.inputs import Inputs
-from geodemand.storage import materialize, scratch_folder, small_table
+from geodemand.sources.editions import new_edition
+from geodemand.sources.versioned import BatchTable
+from geodemand.storage import materialize, output_path, small_table
+
+FORECAST_SCHEMA = "forecast_year int, call_month int, call_type string, station_name string, predicted double"
 
 
 def encode_categoricals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The monthly counts with codes for type and station. The code lists are kept in `<out_dir>/codes`."""
     counts = Inputs(spark, data_dir).counts()
-    codes = CategoryCodes.fit(counts, f"{out_dir or scratch_folder(spark, 'encoding')}/codes")
+    codes = CategoryCodes.fit(counts, output_path(spark, out_dir, "codes"))
     return codes.encode(counts, {"call_type": "type_code", "station_name": "station_code"})
 
 
-def split_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly counts, split exactly 80 to 20 into training and validation rows."""
-    return split_exactly(count_by_month(Inputs(spark, data_dir).matches()), COUNT_KEYS)
+def split_monthly_counts(spark: SparkSession, data_dir: str, ratios: Mapping[str, float] = USUAL_RATIOS) -> DataFrame:
+    """The monthly counts in named subsets of exact sizes; by default 80% for training and 20% for validation."""
+    return split_exactly(count_by_month(Inputs(spark, data_dir).matches()), COUNT_KEYS, ratios)
 
 
 def train_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,21 +54,20 @@ def variable_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the demand model, save it as `<out_dir>/model`, and answer the forecast requests from that copy."""
-    inputs, path = Inputs(spark, data_dir), f"{out_dir or scratch_folder(spark, 'demand')}/model"
+    inputs, path = Inputs(spark, data_dir), output_path(spark, out_dir, "model")
     counts = inputs.counts()
-    demand_model.fit(counts).model.write().overwrite().save(path)
-    return demand_model.answer_requests(inputs.table("forecast_requests"), NeuralRegressionModel.load(path), counts)
+    publish_model(spark, demand_model.fit(counts).model, path)
+    return demand_model.answer_requests(inputs.table("forecast_requests"), published_model(spark, path), counts)
 
 
 def forecast_next_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Forecast next year's calls per month, type and station, replacing that year in `<out_dir>/forecasts`."""
-    inputs, path = Inputs(spark, data_dir), f"{out_dir or scratch_folder(spark, 'demand')}/forecasts"
-    counts = inputs.counts()
+    inputs = Inputs(spark, data_dir)
+    counts, forecasts = inputs.counts(), BatchTable(spark, output_path(spark, out_dir, "forecasts"), FORECAST_SCHEMA)
     year = (counts.agg(F.max("call_year")).first()[0] or 0) + 1
-    forecast = demand_model.expected_demand(counts, inputs.stations()).select(F.lit(year).alias("forecast_year"), "*")
-    forecast.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("forecast_year").parquet(path)
-    saved = spark.read.schema(forecast.schema).parquet(path)
-    return saved.where(F.col("forecast_year") == year).select(*forecast.columns)
+    expected = demand_model.expected_demand(counts, inputs.stations())
+    forecasts.write(expected.withColumn("forecast_year", F.lit(year)), batch=year)
+    return forecasts.read([year]).drop("batch")
 
 
 def backtest_latest_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +87,8 @@ def demand_upper_bounds(spark: SparkSession, data_dir: str, quantile: float = 0.
 def cross_validate_demand_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict each year's counts from the other years. The error of each year goes to `<out_dir>/fold_errors`."""
     scored = materialize(demand_model.cross_validate(Inputs(spark, data_dir).counts()), "folds")
-    path = f"{out_dir or scratch_folder(spark, 'demand')}/fold_errors"
-    regression_metrics(scored, ["call_year"]).write.mode("overwrite").parquet(path)
+    path = new_edition(spark, output_path(spark, out_dir, "fold_errors"))
+    regression_metrics(scored, ["call_year"]).write.parquet(path)
     return scored
 
 
@@ -91,7 +96,7 @@ def tune_demand_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Compare demand models of three sizes on one split, and save the best as `<out_dir>/model`."""
     trials, best = demand_model.compare_sizes(Inputs(spark, data_dir).counts())
     if best:
-        best.write().overwrite().save(f"{out_dir or scratch_folder(spark, 'demand')}/model")
+        publish_model(spark, best, output_path(spark, out_dir, "model"))
     return trials
 
 
@@ -131,5 +136,5 @@ def given_network_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def continue_network_training(spark: SparkSession, data_dir: str, out_dir: str | None = None, steps: int = 20) -> DataFrame:
     """The supplied network after `steps` ADADELTA steps. A rerun continues from `<out_dir>/training_state`."""
-    inputs, folder = Inputs(spark, data_dir), f"{out_dir or scratch_folder(spark, 'network')}/training_state"
+    inputs, folder = Inputs(spark, data_dir), output_path(spark, out_dir, "training_state")
     return continue_training(inputs.table("net_weights"), inputs.counts(), GIVEN_NUMBERS, CATEGORIES, "occurrences", folder, steps)

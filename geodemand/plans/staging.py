@@ -14,7 +14,7 @@ from geodemand.operators.site_index import SiteIndex
 from geodemand.plans.inputs import Inputs
 from geodemand.sources.stages import Stage, register_tables, saved_stage
 from geodemand.sources.tables import CALL_COLUMNS
-from geodemand.storage import materialize, scratch_folder
+from geodemand.storage import output_path, scratch_folder
 
 # Each year is an observation of its own, but the year is no input to the model.
 TRAINING_COLUMNS = ("occurrences", "call_month", "call_type", "station_name")
@@ -84,14 +84,13 @@ def run_stages(
 
 def match_nearest_station(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give each incident its nearest station, save the matches as `<out_dir>/matches.csv` and read them back."""
-    path = f"{out_dir or scratch_folder(spark, 'stages')}/matches.csv"
+    path = output_path(spark, out_dir, "matches.csv")
     return saved_stage(spark, path, matching.MATCH_SCHEMA, Inputs(spark, data_dir).matches).table
 
 
 def monthly_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count matches per year, month, type and station, save them as `<out_dir>/counts.csv`, and drop the year."""
-    path = f"{out_dir or scratch_folder(spark, 'stages')}/counts.csv"
-    inputs = Inputs(spark, data_dir)
+    inputs, path = Inputs(spark, data_dir), output_path(spark, out_dir, "counts.csv")
     counts = saved_stage(spark, path, matching.COUNT_SCHEMA, lambda: matching.count_by_month(inputs.matches()))
     return counts.table.select(*TRAINING_COLUMNS)
 
@@ -110,8 +109,7 @@ def reuse_or_rebuild_stages(spark: SparkSession, data_dir: str) -> DataFrame:
         counts = run_stages(spark, folder, match, force).counts
         return counts.table.select(F.lit(run_no).alias("run_no"), F.lit(counts.reused).alias("reused"), *TRAINING_COLUMNS)
 
-    before_rebuild = materialize(run(1, inputs.matches, False).union(run(2, match_on_new_map, False)), "earlier-counts")
-    return before_rebuild.union(run(3, match_on_new_map, True))
+    return run(1, inputs.matches, False).union(run(2, match_on_new_map, False)).union(run(3, match_on_new_map, True))
 
 
 def resume_stages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -37,9 +37,9 @@ def records(lines: DataFrame) -> DataFrame:
 
 def require_call_columns(lines: DataFrame) -> None:
     """Fail, naming what is absent, if the header of any call file has too few columns."""
-    unsplit = lines.where((F.col("kind") == HEADER) & F.isnull(F.coalesce(*CALL_COLUMNS)) & (F.trim("line") != ""))
+    headers = lines.where((F.col("kind") == HEADER) & (F.trim("line") != ""))
     commas = F.regexp_count(F.regexp_replace("line", '"[^"]*"', ""), F.lit(","))
-    if short := unsplit.where(commas + 1 < len(CALL_COLUMNS)).select("line").first():
+    if short := headers.where(commas + 1 < len(CALL_COLUMNS)).select("line").first():
         found = [name.strip().lower() for name in header_names(short.line)]
         absent = [name for name, word in zip(CALL_COLUMNS, _HEADER_WORDS) if not any(word in text for text in found)]
         raise MissingColumnError(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from geodemand.operators.columns import missing_to_null
+from geodemand.sources.editions import current_edition, new_edition
 
 # A value may hold line breaks, so a file cannot be read in splits. Its size is bounded instead.
 ROWS_PER_FILE = 1_000_000
@@ -20,20 +21,22 @@ _DIALECT = {
 }
 
 
-def write_csv(table: DataFrame, folder: str, single_file: bool = False) -> None:
-    """Write a table in place of what `folder` held. Every file has a header; missing values are empty fields.
+def write_csv(table: DataFrame, target: str, single_file: bool = False) -> str:
+    """Write a table as the new edition of `target`, which replaces what that held, and return its folder.
 
-    `single_file` sends all rows through one task, and is meant for handing small tables to other tools.
+    Every file has a header, and missing values are empty fields. `single_file` sends all rows through
+    one task, and is meant for handing small tables to other tools.
     """
-    rows = missing_to_null(table)
+    rows, folder = missing_to_null(table), new_edition(table.sparkSession, target)
     writer = rows.repartition(1).write if single_file else rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
-    writer.options(**_DIALECT, lineSep="\n").mode("overwrite").csv(folder)
+    writer.options(**_DIALECT, lineSep="\n").csv(folder)
+    return folder
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read what `write_csv` wrote. A header or a value that does not fit `schema` fails the job."""
+def read_csv(spark: SparkSession, target: str, schema: StructType | str) -> DataFrame:
+    """Read what `write_csv` last wrote. A header or a value that does not fit `schema` fails the job."""
     reader = spark.read.options(**_DIALECT, lineSep="\n", multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.schema(schema).csv(folder)
+    return reader.schema(schema).csv(current_edition(spark, target))
 
 
 def read_any_csv(spark: SparkSession, path: str) -> DataFrame:

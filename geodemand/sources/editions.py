@@ -1,0 +1,38 @@
+"""Replacing a saved result without deleting anything.
+
+Every write to a target goes to a new folder `<target>/edition=<n>`, and readers take the last edition
+whose write finished. So the switch is atomic on any file system, a failed write leaves the old result
+in place, running readers are not disturbed, and a mistyped target destroys nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from geodemand.storage import modification_times
+
+SUCCESS_MARKER = "_SUCCESS"
+EDITIONS = "edition=*"
+
+
+def new_edition(spark: SparkSession, target: str) -> str:
+    """The folder to write to in order to replace `target`."""
+    last = last_started(spark, target)
+    return f"{target}/edition={int(last.rpartition('=')[2]) + 1 if last else 1:06}"
+
+
+def last_started(spark: SparkSession, target: str) -> str | None:
+    """The newest edition of `target`, finished or not."""
+    return max(modification_times(spark, target, EDITIONS), default=None)
+
+
+def current_edition(spark: SparkSession, target: str, marker: str = SUCCESS_MARKER) -> str:
+    """The newest edition of `target` that has the `marker` of a finished write."""
+    if finished := modification_times(spark, target, f"{EDITIONS}/{marker}"):
+        return max(finished).removesuffix(f"/{marker}")
+    raise FileNotFoundError(f"Nothing has been saved completely in {target}.")
+
+
+def finished_at(spark: SparkSession, edition: str | None) -> int | None:
+    """When an edition's write finished, in epoch milliseconds; None if it never did."""
+    return edition and max(modification_times(spark, edition, SUCCESS_MARKER).values(), default=None)

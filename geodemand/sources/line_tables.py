@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LINES_PER_PIECE = 250_000
+from geodemand.storage import input_bytes
 
+# Pieces are as long as it takes to give every core a few, within these limits.
+_PIECE_LINES = range(10_000, 1_000_000)
+_STORED_BYTES_PER_LINE, _PIECES_PER_CORE = 32, 4
 
-def unpack_lines(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> str:
+
+def unpack_lines(lines: DataFrame, folder: str, lines_per_piece: int | None = None) -> str:
     """Add the files held in `file_id`, `line_no` and `line_text` to `folder`, and return that folder.
 
     A file becomes `file_id=<id>/piece=<n>/`. Long files are cut into pieces, each under a copy of the
@@ -16,7 +20,8 @@ def unpack_lines(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER
     """
     if "file_id" not in lines.columns:
         lines = lines.withColumn("file_id", F.lit(0))
-    lines = lines.selectExpr("file_id", f"greatest(line_no, 0) div {lines_per_piece} AS piece", "line_no", "line_text")
+    piece = f"greatest(line_no, 0) div {lines_per_piece or _piece_length(lines)} AS piece"
+    lines = lines.selectExpr("file_id", piece, "line_no", "line_text")
     pieces = lines.groupBy("file_id", "piece").agg(F.expr("max(line_text) FILTER (WHERE line_no = 1) AS header"))
     header = F.coalesce(F.max("header").over(Window.partitionBy("file_id")), F.lit(""))
     (
@@ -32,6 +37,11 @@ def unpack_lines(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER
     return folder
 
 
+def _piece_length(lines: DataFrame) -> int:
+    pieces = _PIECES_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism
+    return min(max(input_bytes(lines) // _STORED_BYTES_PER_LINE // pieces, _PIECE_LINES.start), _PIECE_LINES.stop)
+
+
 def file_label() -> Column:
     """The `file` that a row was read from: its id if it is a piece from `unpack_lines`, else its path."""
     file_id = "substring_index(substring_index(_metadata.file_path, '/file_id=', -1), '/', 1)"

@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from geodemand.sources.csv_tables import read_csv, write_csv
-from geodemand.storage import completed_at
+from geodemand.sources.editions import finished_at, last_started
 
 _log = logging.getLogger(__name__)
 
 
 class Stage(NamedTuple):
-    """A saved table, where it lies, and whether this run found it there."""
+    """A saved table, the folder of its files, and whether this run found it there."""
 
     table: DataFrame
-    path: str
+    edition: str
     reused: bool
 
 
@@ -33,17 +33,18 @@ def saved_stage(
 ) -> Stage:
     """Read the stage at `path`, first building and saving it unless it can be reused.
 
-    It is reused if the run is not forced, its write finished, and it is no older than the stage it is
-    `built_from`. The last rule catches a forced run that stopped between two stages.
+    It is reused if the run is not forced, its last write finished, and it is no older than the stage it
+    is `built_from`. The last rule catches a forced run that stopped between two stages.
     """
-    saved_at = completed_at(spark, path)
+    edition = last_started(spark, path)
+    saved_at = finished_at(spark, edition)
     reused = not force and saved_at is not None
     if reused and built_from:
-        reused = built_from.reused and saved_at >= completed_at(spark, built_from.path)
+        reused = built_from.reused and saved_at >= finished_at(spark, built_from.edition)
     _log.info("%s the stage at %s", "Reusing" if reused else "Building", path)
     if not reused:
-        write_csv(build().select(*StructType.fromDDL(schema).names), path)
-    return Stage(read_csv(spark, path, schema), path, reused)
+        edition = write_csv(build().select(*StructType.fromDDL(schema).names), path)
+    return Stage(read_csv(spark, path, schema), edition, reused)
 
 
 def register_tables(tables: Mapping[str, DataFrame]) -> None:

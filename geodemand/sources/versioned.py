@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from geodemand.operators.skew import look_up
-from geodemand.storage import complete_subfolders, small_table
+from geodemand.sources.editions import EDITIONS, SUCCESS_MARKER, new_edition
+from geodemand.storage import modification_times, small_table
 
 CHANGES_PER_SNAPSHOT = 32
 
@@ -26,23 +27,28 @@ class BatchTable:
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, in rising order."""
-        return sorted(int(name.removeprefix("batch=")) for name in complete_subfolders(self._spark, self._folder))
+        return sorted(self._current_editions())
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        """Store a batch, in place of an earlier attempt at it."""
-        rows.select(*StructType.fromDDL(self._schema).names).write.mode("overwrite").parquet(self.path(batch))
+        """Store a batch, which replaces any earlier one of that number."""
+        rows.select(*StructType.fromDDL(self._schema).names).write.parquet(self.next_folder(batch))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of some batches, or of all finished ones, with their `batch` number."""
         schema = f"{self._schema}, batch bigint"
-        paths = [self.path(batch) for batch in (self.batches() if batches is None else batches)]
-        if not paths:
+        folders = [folder for batch, folder in self._current_editions().items() if batches is None or batch in batches]
+        if not folders:
             return small_table(self._spark, [], schema)
-        return self._spark.read.schema(schema).option("basePath", self._folder).parquet(*paths)
+        return self._spark.read.schema(schema).option("basePath", self._folder).parquet(*folders).drop("edition")
 
-    def path(self, batch: int) -> str:
-        """The folder of a batch."""
-        return f"{self._folder}/batch={batch}"
+    def next_folder(self, batch: int) -> str:
+        """Where the next write of a batch goes."""
+        return new_edition(self._spark, f"{self._folder}/batch={batch}")
+
+    def _current_editions(self) -> dict[int, str]:
+        markers = modification_times(self._spark, self._folder, f"batch=*/{EDITIONS}/{SUCCESS_MARKER}")
+        folders = sorted(marker.rpartition("/")[0] for marker in markers)
+        return {int(folder.split("/")[-2].removeprefix("batch=")): folder for folder in folders}
 
 
 class KeyedTable:

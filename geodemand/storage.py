@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
@@ -14,7 +15,6 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SMALL_TABLE_ROWS = 10_000
-_SUCCESS_MARKER = "_SUCCESS"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -22,6 +22,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """Where a job keeps its output `name`: in `out_dir` if the caller gave one, else in scratch space."""
+    return f"{out_dir or scratch_folder(spark, 'output')}/{name}"
+
+
 def materialize(table: DataFrame, label: str) -> DataFrame:
     """Write `table` to scratch space and read it back.
 
@@ -53,16 +58,11 @@ def input_bytes(table: DataFrame) -> int:
     return sum(int(str(leaves.apply(place).stats().sizeInBytes())) for place in range(leaves.size()))
 
 
-def completed_at(spark: SparkSession, folder: str) -> int | None:
-    """When the write to `folder` finished, in epoch milliseconds; None if it never did."""
-    file_system, marker = _locate(spark, f"{folder}/{_SUCCESS_MARKER}")
-    return file_system.getFileStatus(marker).getModificationTime() if file_system.exists(marker) else None
-
-
-def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the folders in `folder` whose write finished."""
-    file_system, markers = _locate(spark, f"{folder}/*/{_SUCCESS_MARKER}")
-    return sorted(status.getPath().getParent().getName() for status in file_system.globStatus(markers) or [])
+def modification_times(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The paths below `folder` that match a glob pattern, with their times in epoch milliseconds."""
+    literal_folder = re.sub(r"[*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, paths = _locate(spark, f"{literal_folder}/{pattern}")
+    return {found.getPath().toString(): found.getModificationTime() for found in file_system.globStatus(paths) or []}
 
 
 def _locate(spark: SparkSession, path: str):

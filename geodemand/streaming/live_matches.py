@@ -3,40 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from geodemand.operators.cleaning import clean_calls
 from geodemand.operators.site_index import SiteIndex
+from geodemand.sources.versioned import BatchTable
+from geodemand.streaming.batch_job import BatchJob
 
 _SCHEMA = (
     "delivery_id bigint, station_name string, incident_number string, call_type string, call_time timestamp, "
     "distance_km double"
 )
-_KEY = ["delivery_id", "station_name"]
 
 
-class LiveMatches:
-    """Appends one row per clean delivery and nearest station name to a table in `folder`.
+class LiveMatches(BatchJob):
+    """Appends one row per clean delivery and nearest station name. Redeliveries add nothing, however late."""
 
-    By default a redelivery is recognised however late it comes, which takes one state entry per row. If
-    the feed promises to keep arrival order within a `redelivery_horizon`, such as "2 days", older
-    entries are dropped.
-    """
+    def __init__(self, spark: SparkSession, folder: str, stations: SiteIndex):
+        super().__init__(folder)
+        self._stations, self._matches = stations, BatchTable(spark, f"{folder}/matches", _SCHEMA)
 
-    def __init__(self, spark: SparkSession, folder: str, stations: SiteIndex, redelivery_horizon: str | None = None):
-        self._spark, self._folder, self._stations, self._horizon = spark, folder, stations, redelivery_horizon
-
-    def writer(self, deliveries: DataFrame) -> DataStreamWriter:
-        """The job over a stream of deliveries, ready to be given a trigger and started."""
-        columns = [*_KEY, "incident_number", "call_type", "call_time", "distance_km"]
-        matched = self._stations.all_nearest(clean_calls(deliveries)).select(*columns, "received_at")
-        if self._horizon:
-            once = matched.withWatermark("received_at", self._horizon).dropDuplicatesWithinWatermark(_KEY)
-        else:
-            once = matched.dropDuplicates(_KEY)
-        sink = once.select(*columns).writeStream.format("parquet")
-        return sink.options(path=f"{self._folder}/matches", checkpointLocation=f"{self._folder}/checkpoint")
+    def process(self, batch: DataFrame, batch_no: int) -> None:
+        # Ids mostly rise, so Parquet statistics let this range skip the files of nearly all earlier batches.
+        first, last = batch.select(F.min("delivery_id"), F.max("delivery_id")).first()
+        earlier = self._matches.read().where((F.col("batch") < batch_no) & F.col("delivery_id").between(first, last))
+        arrived = self._stations.all_nearest(clean_calls(batch)).withColumn("batch", F.lit(batch_no))
+        *values, _ = earlier.columns
+        first_seen = earlier.union(arrived.select(*earlier.columns)).groupBy(*values).agg(F.min("batch").alias("batch"))
+        self._matches.write(first_seen.where(F.col("batch") == batch_no), batch_no)
 
     def matches(self) -> DataFrame:
         """The rows appended so far."""
-        return self._spark.read.schema(_SCHEMA).parquet(f"{self._folder}/matches")
+        return self._matches.read().drop("batch")

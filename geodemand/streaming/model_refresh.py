@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geodemand.ml import demand_model
-from geodemand.ml.regressor import NeuralRegressionModel
+from geodemand.ml.regressor import NeuralRegressionModel, publish_model, published_model
 from geodemand.ml.splitting import TRAIN, VALIDATION
 from geodemand.operators.corrections import StoredCounts
 from geodemand.operators.site_index import SiteIndex
@@ -66,7 +66,7 @@ class ModelRefresh(BatchJob):
                 incumbent_mse = demand_model.Fit(incumbent, held_out).metrics().first().mse
             if published := incumbent_mse is None or validation.mse < incumbent_mse:
                 version += 1
-                candidate.model.write().overwrite().save(self._model_path(version))
+                publish_model(self._spark, candidate.model, self._model_path(version))
             sizes = [train[name] + validation[name] for name in ("count_rows", "total_occurrences")]
             errors = (demand_model.baseline_mse(train, validation), validation.mse, incumbent_mse)
             trials.append((trial_no, *sizes, validation.count_rows, *errors, published, version))
@@ -76,7 +76,7 @@ class ModelRefresh(BatchJob):
         return self.trials().agg(F.max("serving_version")).first()[0] or 0
 
     def _load(self, version: int) -> NeuralRegressionModel | None:
-        return NeuralRegressionModel.load(self._model_path(version)) if version else None
+        return published_model(self._spark, self._model_path(version)) if version else None
 
     def _model_path(self, version: int) -> str:
         return f"{self._folder}/models/version={version}"

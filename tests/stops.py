@@ -18,7 +18,7 @@ def stopped_at_write(number: int):
         attempts.append(batch)
         if len(attempts) == number:
             unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-            unmarked.mode("overwrite").parquet(table.path(batch))
+            unmarked.parquet(table.next_folder(batch))
             raise RuntimeError("stopped on purpose")
         write(table, rows, batch)
 

@@ -5,6 +5,7 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from geodemand.operators.columns import MissingColumnError
 from geodemand.sources import call_files
@@ -77,10 +78,20 @@ def test_any_text_and_number_survive_an_export(spark, tmp_path):
 
 def test_an_export_replaces_the_old_one_and_has_a_header_in_every_file(spark, tmp_path):
     numbers = spark.range(0, 9, numPartitions=3).selectExpr("id", "'' AS note")
-    write_csv(numbers, str(tmp_path))
-    assert [path.read_text().split()[0] for path in part_files(tmp_path)] == ["id,note"] * 3
-    write_csv(numbers.where("id IN (1, 8)"), str(tmp_path), single_file=True)
-    assert [sorted(path.read_text().split()) for path in part_files(tmp_path)] == [["1,", "8,", "id,note"]]
+    first = write_csv(numbers, str(tmp_path))
+    assert [path.read_text().split()[0] for path in part_files(first)] == ["id,note"] * 3
+    second = write_csv(numbers.where("id IN (1, 8)"), str(tmp_path), single_file=True)
+    assert [sorted(path.read_text().split()) for path in part_files(second)] == [["1,", "8,", "id,note"]]
+    assert rows_of(read_csv(spark, str(tmp_path), numbers.schema)) == [(1, None), (8, None)]
+
+
+def test_a_failed_export_leaves_the_old_one_and_other_files_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    write_csv(spark.range(2), str(tmp_path))
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        write_csv(spark.range(9).selectExpr("1 div (id - 8) AS id"), str(tmp_path))
+    assert rows_of(read_csv(spark, str(tmp_path), "id bigint")) == [(0,), (1,)]
+    assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
 def test_names_and_types_of_an_unknown_file_are_inferred(spark, tmp_path):

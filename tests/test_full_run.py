@@ -1,6 +1,8 @@
 from geodemand.__main__ import main
 from geodemand.ml.regressor import NeuralRegressionModel
 from geodemand.plans import full_run, sql
+from geodemand.sources.csv_tables import read_any_csv
+from geodemand.sources.editions import current_edition
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 # Made-up files in the layout that cities publish.
@@ -27,7 +29,8 @@ def test_plain_files_become_stages_a_model_and_reports(spark, tmp_path, capsys):
 
     rerun = full_run.run_from_files(spark, str(tmp_path), calls_file="not read", force=False, maxEpochs=1)
     assert rows_of(rerun.stages.counts.table) == [(2011, 11, "Aid", "01", 2), (2011, 12, "Fire", "02", 1)]
-    assert (tmp_path / "model_metrics.csv/_SUCCESS").exists() and (tmp_path / "model_importances.csv/_SUCCESS").exists()
+    for report, column in [("model_metrics.csv", "rmse"), ("model_importances.csv", "importance")]:
+        assert column in read_any_csv(spark, current_edition(spark, f"{tmp_path}/{report}")).columns
 
 
 def test_the_model_from_archived_files_is_trained_on_their_counts(spark, small_city):
@@ -51,4 +54,4 @@ def test_the_model_from_archived_files_is_trained_on_their_counts(spark, small_c
 def test_a_job_runs_from_the_command_line(spark, odd_city, tmp_path):
     main(["job", "monthly_counts", odd_city, "--out-dir", str(tmp_path), "--result", f"{tmp_path}/result"], spark)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), run_sql(odd_city, sql.statement("monthly_counts")))
-    assert (tmp_path / "counts.csv/_SUCCESS").exists()
+    assert current_edition(spark, f"{tmp_path}/counts.csv")

@@ -64,9 +64,9 @@ def skewed(spark, settings, everything_is_large):
 
 def test_copies_of_a_hot_key_are_spread_over_tasks(skewed):
     assert skew.hot_keys(skewed, "key") == [0]
-    plain, salted = (skew.rows_at_minimum(skewed, "key", "value", hot) for hot in ([], [0]))
-    assert rows_of(salted) == rows_of(plain)
-    assert largest_task_share(salted) < 0.15 < 0.4 < largest_task_share(plain)
+    plain, spread = (skew.rows_at_minimum(skewed, "key", "value", hot) for hot in ([], [0]))
+    assert rows_of(spread) == rows_of(plain)
+    assert largest_task_share(spread) < 0.15 < 0.4 < largest_task_share(plain)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -22,7 +22,7 @@ def run(spark, tmp_path):
 
 
 def files_of(stage):
-    return {path.name: path.stat().st_mtime_ns for path in Path(stage.path).iterdir()}
+    return {path.name: path.stat().st_mtime_ns for path in Path(stage.edition).iterdir()}
 
 
 def test_an_unforced_run_neither_recomputes_nor_rewrites(spark, tmp_path, run):
@@ -47,7 +47,7 @@ def test_a_restart_rebuilds_only_the_stage_whose_write_failed(run, monkeypatch):
 
 
 def test_counts_older_than_their_matches_are_not_reused(run):
-    os.utime(Path(run("old", force=True).counts.path, "_SUCCESS"), (1, 1))
+    os.utime(Path(run("old", force=True).counts.edition, "_SUCCESS"), (1, 1))
     assert [stage.reused for stage in run("new", force=False)] == [True, False]
 
 

@@ -49,7 +49,13 @@ class Progress(NamedTuple):
     train_loss: float
     validation_loss: float | None
 
+    @property
+    def score(self) -> float:
+        """The loss by which weights are judged."""
+        return self.train_loss if self.validation_loss is None else self.validation_loss
+
     def scaled(self, factor: float) -> Progress:
+        """The same losses in other units."""
         return Progress(self.epochs, self.train_loss * factor, self.validation_loss and self.validation_loss * factor)
 
 
@@ -82,7 +88,7 @@ def train(
         history.append(Progress(epochs, *means))
         _log.info("%s", history[-1])
 
-        score = means[1] if weights[1] else means[0]
+        score = history[-1].score
         if lowest - score > schedule.tolerance * abs(score):
             stalled = 0
         else:

@@ -60,10 +60,9 @@ class Connections:
         depth = pc.max(self._rows["layer_no"]).as_py() or 1
         layers = [self._rows.filter(pc.field("layer_no") == layer_no) for layer_no in range(1, depth + 1)]
 
-        inputs = sorted(layers[0]["from_node"].unique().to_pylist())
-        levels = {name: [node[len(name) + 1 :] for node in inputs if node.startswith(f"{name}=")] for name in categories}
-        self.encoding = Encoding(dict(numbers), levels)
-        nodes = [self.encoding.input_names, *(sorted(layer["to_node"].unique().to_pylist()) for layer in layers[:-1]), [OUTPUT]]
+        inputs = _distinct(layers[0]["from_node"])
+        self.encoding = Encoding(dict(numbers), {name: _levels(inputs, name) for name in categories})
+        nodes = [self.encoding.input_names, *(_distinct(layer["to_node"]) for layer in layers[:-1]), [OUTPUT]]
 
         places, parameter_count = [], 0
         for layer, below, above in zip(layers, nodes, nodes[1:]):
@@ -91,6 +90,14 @@ def check_parameter_count(count: int) -> None:
         raise ValueError(f"A network may have {MOST_PARAMETERS:,} parameters at most.")
 
 
+def _distinct(names: pa.ChunkedArray) -> list[str]:
+    return sorted(names.unique().to_pylist())
+
+
+def _levels(input_names: Sequence[str], column: str) -> list[str]:
+    return [name.removeprefix(f"{column}=") for name in input_names if name.startswith(f"{column}=")]
+
+
 def _texts(values: Sequence[str]) -> pa.Array:
     return pa.array(values, pa.string())
 

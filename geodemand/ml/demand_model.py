@@ -2,37 +2,28 @@
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from geodemand.ml import importance
 from geodemand.ml.evaluation import regression_metrics
 from geodemand.ml.regressor import NeuralRegressionModel, NeuralRegressor
-from geodemand.ml.splitting import TRAIN, VALIDATION, split_by_hash
+from geodemand.ml.splitting import VALIDATION, split_by_hash
 from geodemand.operators import demand
-from geodemand.operators.matching import COUNT_KEYS
 from geodemand.operators.skew import look_up
 from geodemand.storage import pin, small_table
 
 CATEGORIES = ("call_type", "station_name")
 INPUTS = ("call_month", *CATEGORIES)
-# The centre and scale with which a supplied network expects the month.
-GIVEN_NUMBERS = {"call_month": (6.5, 3.5)}
-
 # With three inputs, wider layers take longer to train and predict no better.
 HIDDEN_LAYERS = (64, 64)
+# The centre and scale with which a supplied network expects the month.
+GIVEN_NUMBERS = {"call_month": (6.5, 3.5)}
 
-_CONCURRENT_FITS = 4
-_TRIAL_SCHEMA = (
-    "hidden_units int, count_rows bigint, validation_rows bigint, baseline_mse double, train_mse double, "
-    "validation_mse double, chosen boolean"
-)
+_HISTORY_SCHEMA = "epochs int, train_loss double, validation_loss double, kept boolean"
 
 
 class Fit(NamedTuple):
@@ -45,18 +36,32 @@ class Fit(NamedTuple):
         """The rows with the model's `predicted` value."""
         return self.model.transform(self.rows)
 
+    def validation_rows(self) -> DataFrame:
+        """The rows that the model was not trained on."""
+        return self.rows.where(F.col("subset") == VALIDATION)
+
     def metrics(self) -> DataFrame:
         """The model's errors on each subset."""
         return regression_metrics(self.scored(), ["subset"])
 
+    def metrics_by_subset(self) -> dict[str, Row]:
+        """The one or two rows of `metrics`, by subset."""
+        return {row.subset: row for row in self.metrics().collect()}
+
     def importances(self) -> DataFrame:
         """All inputs by rank. A level that no training row has is listed with no influence."""
-        names = [*map(F.lit, self.model.encoding.numbers)]
+        names = [F.lit(name) for name in self.model.encoding.numbers]
         names += [F.concat(F.lit(f"{name}="), name) for name in self.model.encoding.categories]
         inputs = self.rows.select(F.explode(F.array(*names)).alias("input_name")).dropna().distinct()
         learnt = importance.importances_of_model(self.rows.sparkSession, self.model)
         return importance.ranked(inputs.join(learnt, "input_name", "left").fillna(0.0))
 
+    def history(self) -> DataFrame:
+        """The errors as training went, and at which point the weights were `kept`."""
+        best = min(self.model.history, key=lambda entry: entry.score, default=None)
+        entries = [(*entry, entry is best) for entry in self.model.history]
+        return small_table(self.rows.sparkSession, entries, _HISTORY_SCHEMA)
+
 
 def fit(counts: DataFrame, inputs: Sequence[str] = INPUTS, **params) -> Fit:
     """Split counts 80 to 20 and fit a network to their `occurrences`. `params` go to `NeuralRegressor`."""
@@ -71,17 +76,11 @@ def fit(counts: DataFrame, inputs: Sequence[str] = INPUTS, **params) -> Fit:
     return Fit(regressor.fit(rows.withColumn("held_out", F.col("subset") == VALIDATION)), rows)
 
 
-def given_model(connections: DataFrame) -> NeuralRegressionModel:
-    """The demand model that a supplied table of connections describes."""
-    return NeuralRegressionModel.from_connections(connections, GIVEN_NUMBERS, CATEGORIES).setPredictionCol("predicted")
-
-
 def answer_requests(requests: DataFrame, model: NeuralRegressionModel, counts: DataFrame) -> DataFrame:
-    """Append `known`, whether month, type and station are all within the experience of `counts`, and a prediction."""
+    """Append a prediction, and whether the month is valid and the type and station are `known` from `counts`."""
     flagged = requests
     for name in CATEGORIES:
-        levels = pin(counts.select(name, F.lit(True).alias(f"has_{name}")).distinct(), "levels")
-        flagged = look_up(flagged, levels, [name], "left")
+        flagged = _flag_members(flagged, pin(counts.select(name).distinct(), "levels"))
     known = F.expr("(call_month BETWEEN 1 AND 12 AND has_call_type AND has_station_name) IS TRUE AS known")
     flagged = flagged.select(*requests.columns, known)
     return flagged.selectExpr("*", "double(NULL) AS predicted") if counts.isEmpty() else model.transform(flagged)
@@ -97,68 +96,30 @@ def expected_demand(counts: DataFrame, stations: DataFrame, **params) -> DataFra
     return model.transform(wanted.selectExpr("explode(sequence(1, 12)) AS call_month", *CATEGORIES))
 
 
-def predict_latest_year(counts: DataFrame, **params) -> DataFrame:
-    """The latest year's counts, `predicted` by a model that saw only earlier years. Empty if there are none."""
-    *earlier, latest = _years(counts) or [None]
-    if not earlier:
-        return counts.limit(0).withColumn("predicted", F.lit(0.0))
-    model = fit(counts.where(F.col("call_year") < latest), **params).model
-    return model.transform(counts.where(F.col("call_year") == latest))
-
+def predict_hours_of_week(hourly_counts: DataFrame, **params) -> DataFrame:
+    """Fit a network to counts by station, weekday and hour, and append their `subset` and prediction."""
+    slot = ["week_day", "hour_of_day"]
+    # As text they are categories: midnight follows hour 23, and Sunday is not seven Mondays.
+    as_text = hourly_counts.withColumns({name: F.col(name).cast("string") for name in slot})
+    scored = fit(as_text, ["station_name", *slot], **params).scored()
+    return scored.withColumns({name: F.col(name).cast("int") for name in slot})
 
-def with_prior_year(rows: DataFrame, counts: DataFrame) -> DataFrame:
-    """Append `prior_occurrences`: the count of the same month, type and station a year earlier, or 0."""
-    prior = counts.selectExpr("call_year + 1 AS call_year", *INPUTS, "occurrences AS prior_occurrences")
-    return rows.join(prior, list(COUNT_KEYS), "left").fillna(0, ["prior_occurrences"])
 
-
-def cross_validate(counts: DataFrame, **params) -> DataFrame:
-    """Every count with a `baseline`, the mean of the other years, and as `predicted` from those years alone."""
-    totals = counts.groupBy("call_year").agg(F.count("*").alias("rows"), F.sum("occurrences").alias("calls")).collect()
-    if len(totals) < 2:
-        return counts.limit(0).withColumns({"baseline": F.lit(0.0), "predicted": F.lit(0.0)})
-    all_rows, all_calls = sum(total.rows for total in totals), sum(total.calls for total in totals)
-
-    def leave_out(total) -> DataFrame:
-        model = fit(counts.where(F.col("call_year") != total.call_year), **params).model
-        baseline = F.lit((all_calls - total.calls) / (all_rows - total.rows))
-        return model.transform(counts.where(F.col("call_year") == total.call_year).withColumn("baseline", baseline))
-
-    return functools.reduce(lambda left, right: left.union(right), _concurrently(counts.sparkSession, leave_out, totals))
-
-
-def compare_sizes(
-    counts: DataFrame, sizes: Sequence[int] = (16, 64, 200), **params
-) -> tuple[DataFrame, NeuralRegressionModel | None]:
-    """Train two hidden layers of each size on one split. Returns their errors and the best model, if any."""
-    spark, sizes = counts.sparkSession, sorted(sizes)
-
-    def try_size(size: int):
-        trained = fit(counts, hiddenLayers=[size, size], **params)
-        return trained.model, {row.subset: row for row in trained.metrics().collect()}
-
-    models, metrics = zip(*_concurrently(spark, try_size, sizes))
-    if len(metrics[0]) < 2:
-        return small_table(spark, [], _TRIAL_SCHEMA), None
-    best = min(range(len(sizes)), key=lambda place: metrics[place][VALIDATION].mse)
-    train, validation = metrics[0][TRAIN], metrics[0][VALIDATION]
-    shared = (train.count_rows + validation.count_rows, validation.count_rows, baseline_mse(train, validation))
-    trials = [(size, *shared, errors[TRAIN].mse, errors[VALIDATION].mse, size == sizes[best]) for size, errors in zip(sizes, metrics)]
-    return small_table(spark, trials, _TRIAL_SCHEMA), models[best]
-
-
-def baseline_mse(train, validation) -> float:
-    """From two rows of metrics, the validation error of always predicting the training mean."""
-    train_mean, validation_mean = (row.total_occurrences / row.count_rows for row in (train, validation))
-    return validation.target_variance + (validation_mean - train_mean) ** 2
+def given_model(connections: DataFrame) -> NeuralRegressionModel:
+    """The demand model that a supplied table of connections describes."""
+    return NeuralRegressionModel.from_connections(connections, GIVEN_NUMBERS, CATEGORIES).setPredictionCol("predicted")
 
 
-def _years(counts: DataFrame) -> list[int]:
-    return sorted(row.call_year for row in counts.select("call_year").distinct().collect())
+def with_unknown_inputs(requests: DataFrame, model: NeuralRegressionModel) -> DataFrame:
+    """Append `unknown_inputs`: how many of a row's categories switch on no input node of the model."""
+    flagged = requests
+    for name, levels in model.encoding.categories.items():
+        flagged = _flag_members(flagged, small_table(requests.sparkSession, zip(levels), f"{name} string"))
+    unknown = " + ".join(f"int(has_{name} IS NULL)" for name in model.encoding.categories)
+    return flagged.select(*requests.columns, F.expr(unknown).alias("unknown_inputs"))
 
 
-def _concurrently(spark: SparkSession, task: Callable, items: Iterable) -> list:
-    """Run independent fits side by side, since one alone leaves most of a cluster idle."""
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(task), item) for item in items]
-        return [future.result() for future in started]
+def _flag_members(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """For the one column of `members`, append `has_<column>`: true if the row's value is there, else null."""
+    (name,) = members.columns
+    return look_up(rows, members.withColumn(f"has_{name}", F.lit(True)), [name], "left")

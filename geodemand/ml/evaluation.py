@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from geodemand.ml.splitting import TRAIN, VALIDATION
+
 
 def regression_metrics(
     scored: DataFrame, by: Sequence[str], label: str = "occurrences", prediction: str = "predicted"
 ) -> DataFrame:
-    """Per group, in one pass: its size, the label's total and variance, and the usual errors.
+    """Per group, in one pass: its size, the label's total, mean and variance, and the usual errors.
 
     `r2` is null where all labels are equal.
     """
@@ -19,9 +21,16 @@ def regression_metrics(
     totals = scored.groupBy(*by).agg(
         F.count("*").alias("count_rows"),
         F.sum(label).alias(f"total_{label}"),
+        F.avg(label).alias("target_mean"),
         F.var_pop(label).alias("target_variance"),
         F.avg(error).alias("mean_error"),
         F.avg(F.abs(error)).alias("mae"),
         F.avg(error * error).alias("mse"),
     )
     return totals.selectExpr("*", "sqrt(mse) AS rmse", "1 - try_divide(mse, target_variance) AS r2")
+
+
+def baseline_mse(by_subset: Mapping[str, Row]) -> float:
+    """From the metrics of both subsets, the validation error of always predicting the training mean."""
+    train, validation = by_subset[TRAIN], by_subset[VALIDATION]
+    return validation.target_variance + (validation.target_mean - train.target_mean) ** 2

@@ -1,19 +1,23 @@
-"""How much each input matters to a network, judged by its weights (Gedeon, 1997).
+"""How much each input matters to a network.
 
-A connection's share is its absolute weight over all absolute weights into the same node, biases aside.
-An input's importance is the sum, over all paths to the output, of the product of the shares.
+Judged by the weights (Gedeon, 1997), a connection's share is its absolute weight over all absolute
+weights into the same node, biases aside. An input's importance is the sum, over all paths to the
+output, of the product of the shares. `shuffled_errors` judges by the predictions instead.
 """
 
 from __future__ import annotations
 
 import functools
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geodemand.ml.connections import BIAS, OUTPUT
+from geodemand.ml.evaluation import regression_metrics
 from geodemand.ml.regressor import NeuralRegressionModel
+from geodemand.operators.columns import union_all
 from geodemand.operators.ranking import with_position
 from geodemand.storage import pin, small_table
 
@@ -64,3 +68,27 @@ def ranked(importances: DataFrame) -> DataFrame:
         "column_importance",
         F.expr("int(position + 1) AS importance_rank"),
     )
+
+
+def shuffled_errors(model: NeuralRegressionModel, rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+    """Per input column, the model's error when that column is shuffled among the rows (Breiman, 2001).
+
+    Unlike weight shares, this does not favour columns with many levels. Rows are put in a ring by a
+    hash of their `keys`, and each takes the value of the next.
+    """
+    columns = model.encoding.columns
+    ring, count = with_position(rows.withColumn("_lot", F.hash(*keys)), ["_lot", *keys], "position")
+    donors = ring.select(F.pmod(F.col("position") - 1, count).alias("position"), F.struct(*columns).alias("donor"))
+    paired = ring.join(donors, "position")
+    variants = [paired.withColumn("source_column", F.lit(None))]
+    variants += [paired.withColumns({name: F.col("donor")[name], "source_column": F.lit(name)}) for name in columns]
+    scored = model.transform(union_all(variants))
+    errors = pin(regression_metrics(scored, ["source_column"], label, model.getPredictionCol()), "errors")
+    unshuffled = errors.where(F.isnull("source_column")).select("mse").scalar()
+    return errors.where(F.isnotnull("source_column")).select(
+        "source_column",
+        "count_rows",
+        unshuffled.alias("mse"),
+        F.col("mse").alias("shuffled_mse"),
+        F.try_divide("mse", unshuffled).alias("error_factor"),
+    )

@@ -85,8 +85,8 @@ class Network:
     def layers(self) -> list[np.ndarray]:
         """Views of the parameters, one matrix per layer."""
         shapes = [(inputs + 1, outputs) for inputs, outputs in itertools.pairwise(self.sizes)]
-        ends = itertools.accumulate(rows * columns for rows, columns in shapes)
-        return [self.parameters[end - rows * columns : end].reshape(rows, columns) for end, (rows, columns) in zip(ends, shapes)]
+        ends = np.cumsum([rows * columns for rows, columns in shapes])
+        return [part.reshape(shape) for part, shape in zip(np.split(self.parameters, ends[:-1]), shapes)]
 
     def output(self, inputs: Encoded, row_by_row: bool = False) -> np.ndarray:
         """The output for each row. `row_by_row` is slower, but even its last bit ignores the other rows."""

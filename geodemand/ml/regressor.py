@@ -197,7 +197,9 @@ class NeuralRegressionModel(Model, HasPredictionCol, MLReadable, MLWritable):
     gives the logarithm of the prediction.
     """
 
-    def __init__(self, encoding: Encoding, network: Network, log_output: bool = False, history: Sequence[Progress] = ()):
+    def __init__(
+        self, encoding: Encoding, network: Network, log_output: bool = False, history: Sequence[Progress] = ()
+    ):
         super().__init__()
         self.encoding, self.network, self.log_output, self.history = encoding, network, log_output, list(history)
 
@@ -225,7 +227,8 @@ class NeuralRegressionModel(Model, HasPredictionCol, MLReadable, MLWritable):
             output = network.output(distinct, row_by_row=True)
             return pa.array((np.exp(output) if log_output else output)[of_row])
 
-        return dataset.withColumn(self.getPredictionCol(), F.arrow_udf(predict, "double")(*map(quoted, encoding.columns)))
+        prediction = F.arrow_udf(predict, "double")(*map(quoted, encoding.columns))
+        return dataset.withColumn(self.getPredictionCol(), prediction)
 
     def write(self) -> MLWriter:
         return _ModelWriter(self)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from geodemand.functions.geo import EARTH_RADIUS_KM, unit_vector
+from geodemand.operators.columns import union_all
 from geodemand.operators.skew import look_up
 from geodemand.storage import materialize
 
@@ -199,7 +200,7 @@ def cover_many_sites(sites: DataFrame, names_wanted: int) -> Cover:
         if is_last:
             break
     candidates = F.sort_array(F.collect_list(F.struct("name", "latitude", "longitude", "copies")))
-    leaves = functools.reduce(lambda left, right: left.union(right), finished).groupBy("cell", "kind")
+    leaves = union_all(finished).groupBy("cell", "kind")
     return Cover(materialize(leaves.agg(candidates.alias("candidates")), "cover"), range(1, level + 1))
 
 

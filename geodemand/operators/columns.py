@@ -67,6 +67,11 @@ def missing_to_null(table: DataFrame, names: Sequence[str] | None = None) -> Dat
     return table.withColumns(cleaned)
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more tables with the same columns."""
+    return functools.reduce(lambda left, right: left.union(right), tables)
+
+
 def with_costly_column(table: DataFrame, name: str, value: Column) -> DataFrame:
     """Append a column that is computed once per row.
 

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from geodemand.functions.values import has_text
 from geodemand.operators.cleaning import clean_calls
 from geodemand.operators.columns import missing_to_null
-from geodemand.operators.matching import COUNT_KEYS, COUNT_SCHEMA, MATCH_COLUMNS, MATCH_SCHEMA, count_by_month, match_calls
+from geodemand.operators.matching import (
+    COUNT_KEYS,
+    COUNT_SCHEMA,
+    MATCH_COLUMNS,
+    MATCH_SCHEMA,
+    count_by_month,
+    match_calls,
+)
 from geodemand.operators.site_index import SiteIndex
 from geodemand.operators.skew import first_rows, look_up
 from geodemand.sources.tables import FEED_SCHEMA

@@ -106,5 +106,9 @@ def map_change_effects(local: DataFrame, new_stations: SiteIndex) -> DataFrame:
     return (
         new_stations.nearest(old)
         .groupBy("old_station", F.col("station_name").alias("new_station"))
-        .agg(F.count("*").alias("calls"), F.avg("old_km").alias("mean_old_km"), F.avg("distance_km").alias("mean_new_km"))
+        .agg(
+            F.count("*").alias("calls"),
+            F.avg("old_km").alias("mean_old_km"),
+            F.avg("distance_km").alias("mean_new_km"),
+        )
     )

@@ -59,9 +59,14 @@ def weekly_profile(matches: DataFrame) -> DataFrame:
         .groupBy("station_name")
         .agg(F.expr("map_from_entries(collect_list(struct(slot, count))) AS by_slot"), F.sum("count").alias("total"))
     )
-    slots = with_each_hour_of_week(by_station)
-    return slots.withColumn("matches", F.expr("coalesce(by_slot[week_day * 24 + hour_of_day], 0)")).selectExpr(
-        "station_name", "week_day", "hour_of_day", "int(week_day >= 6) AS weekend", "matches", "matches / total AS share"
+    in_slot = F.expr("coalesce(by_slot[week_day * 24 + hour_of_day], 0)")
+    return with_each_hour_of_week(by_station).select(
+        "station_name",
+        "week_day",
+        "hour_of_day",
+        F.expr("int(week_day >= 6) AS weekend"),
+        in_slot.alias("matches"),
+        (in_slot / F.col("total")).alias("share"),
     )
 
 

@@ -11,15 +11,17 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geodemand.functions.geo import haversine_km, map_cell
 from geodemand.operators.cleaning import STATION_COLUMNS
 from geodemand.operators.grids import repeat_for_each
 from geodemand.operators.skew import spread_if_small
+from geodemand.operators.transport import share_out
 from geodemand.storage import materialize, small_table
 
 # The zone totals have one distance per zone and station name.
@@ -29,7 +31,14 @@ _CELL = ["cell_row", "cell_col"]
 # Costs are whole micrometres in the solver, so that its comparisons are exact.
 _UNITS_PER_KM = 1e9
 _TIE_KM = 1e-7
-_NO_WAY = np.iinfo(np.int64).max // 4
+
+
+class _Zones(NamedTuple):
+    """Per zone: its id, its calls, and their mean distance to each station name."""
+
+    ids: np.ndarray
+    calls: np.ndarray
+    mean_km: np.ndarray
 
 
 def draw_districts(
@@ -46,75 +55,83 @@ def draw_districts(
     """
     if load_factor <= 1:
         raise ValueError("The load factor must be above 1.")
-    cells = materialize(_cell_distances(calls, stations, cells_per_degree), "cell-distances")
-    zone, zone_count, dealt = F.expr("xxhash64(slice(sort_array(options), 1, 2).name)"), 0, None
+    cells = materialize(_zoned_cells(calls, stations, cells_per_degree), "zoned-cells")
+    zones = _sum_zones(cells)
+    if not len(zones.ids):
+        return _deal(cells, [])
+    cap = math.ceil(Fraction(load_factor) * int(zones.calls.sum()) / zones.mean_km.shape[1])
+
     while True:
-        zoned = cells.withColumn("zone", zone)
-        zones, supply, total_km = _zone_totals(zoned)
-        if len(zones) == zone_count:
-            return _deal(zoned, []) if dealt is None else dealt
-        zone_count = len(zones)
-        cap = math.ceil(Fraction(load_factor) * int(supply.sum()) / total_km.shape[1])
-        flow, prices = share_out(supply, np.rint(total_km / supply[:, None] * _UNITS_PER_KM).astype(np.int64), cap)
+        flow, prices = share_out(zones.calls, np.rint(zones.mean_km * _UNITS_PER_KM).astype(np.int64), cap)
         prices = prices / _UNITS_PER_KM
-
-        ends = flow.cumsum(axis=1)
-        shares = [(zones[z], name, ends[z, name] - flow[z, name], ends[z, name]) for z, name in np.argwhere(flow)]
-        dealt = _deal(zoned, shares)
-        priced = F.expr(f"zip_with(options.km, array({', '.join(f'{price!r}D' for price in prices.tolist())}), (a, b) -> a + b)")
+        dealt, priced = _deal(cells, _stretches(zones, flow)), _with_prices(cells, prices)
         dealt_km, priced_km = (
             dealt.selectExpr("calls * distance_km AS dealt_km", "0D AS priced_km")
-            .union(cells.select(F.lit(0.0), F.col("calls") * F.array_min(priced)))
+            .union(priced.selectExpr("0D", "calls * array_min(priced_km)"))
             .selectExpr("sum(dealt_km)", "sum(priced_km)")
             .first()
         )
         if dealt_km <= (1 + tolerance) * (priced_km - cap * prices.sum()):
             return dealt
-        zone = F.xxhash64(zone, _cheapest_places(priced))
+
+        preferences = f"transform(priced_km, km -> km <= array_min(priced_km) + {_TIE_KM})"
+        split = priced.withColumn("zone", F.expr(f"xxhash64(zone, {preferences})")).drop("priced_km")
+        cells, zone_count = materialize(split, "zoned-cells"), len(zones.ids)
+        zones = _sum_zones(cells)
+        # If no zone splits, every cell got a name that it prefers, which is optimal.
+        if len(zones.ids) == zone_count:
+            return dealt
 
 
-def _cell_distances(calls: DataFrame, stations: DataFrame, cells_per_degree: int) -> DataFrame:
-    """Each cell's `calls` and its `options`: the `km` to every station `name`, in the order of names."""
+def _zoned_cells(calls: DataFrame, stations: DataFrame, cells_per_degree: int) -> DataFrame:
+    """Each cell's `calls`, its `options` as `name, km` in the order of names, and a `zone` by its nearest three."""
     cells = calls.groupBy(*map_cell(cells_per_degree)).agg(F.count("*").alias("calls"))
     centre = [(F.col(axis) + 0.5) / cells_per_degree for axis in _CELL]
+    nearest = "transform(slice(sort_array(options.km), 1, 3), km -> array_position(options.km, km))"
     return (
         repeat_for_each(spread_if_small(cells, *_CELL), stations.select(*STATION_COLUMNS))
         .groupBy(*_CELL, "calls", F.col("station_name").alias("name"))
         .agg(F.min(haversine_km("station_latitude", "station_longitude", *centre)).alias("km"))
         .groupBy(*_CELL, "calls")
-        .agg(F.expr("transform(sort_array(collect_list(struct(name, km))), o -> struct(o.km, o.name)) AS options"))
+        .agg(F.expr("sort_array(collect_list(struct(name, km))) AS options"))
+        .withColumn("zone", F.expr(f"xxhash64({nearest})"))
     )
 
 
-def _cheapest_places(priced: Column) -> Column:
-    """Flags for the options that tie for the lowest priced distance."""
-    lowest = F.array(F.array_min(priced))
-    return F.transform(lowest, lambda least: F.transform(priced, lambda km: km <= least + _TIE_KM))
+def _with_prices(cells: DataFrame, prices: np.ndarray) -> DataFrame:
+    """Append `priced_km`: each option's distance plus the price of its name."""
+    return cells.withColumn("priced_km", F.zip_with("options.km", F.lit(prices), lambda km, price: km + price))
 
 
-def _zone_totals(zoned: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The zone ids, their calls, and the total distance of their calls to each name."""
+def _sum_zones(cells: DataFrame) -> _Zones:
     totals = (
-        zoned.selectExpr("zone", "calls", "posexplode(options.km) AS (place, km)")
+        cells.selectExpr("zone", "calls", "posexplode(options.km) AS (place, km)")
         .groupBy("zone", "place")
-        .agg(F.sum("calls").alias("calls"), F.expr("sum(calls * km) AS km"))
+        .agg(F.sum("calls").alias("calls"), F.expr("sum(calls * km) / sum(calls) AS mean_km"))
         .limit(MOST_ZONE_DISTANCES + 1)
         .toArrow()
         .sort_by([("zone", "ascending"), ("place", "ascending")])
     )
     if len(totals) > MOST_ZONE_DISTANCES:
         raise ValueError("There are too many stations to balance together; draw districts region by region.")
-    zone, place, calls, km = (column.to_numpy() for column in totals.columns)
-    return zone[place == 0], calls[place == 0], km.reshape(-1, place.max(initial=0) + 1)
+    zone, place, calls, mean_km = (column.to_numpy() for column in totals.columns)
+    return _Zones(zone[place == 0], calls[place == 0], mean_km.reshape(-1, place.max(initial=0) + 1))
 
 
-def _deal(zoned: DataFrame, shares: list[tuple]) -> DataFrame:
+def _stretches(zones: _Zones, flow: np.ndarray) -> list[tuple]:
+    """Each name's share of a zone as a start and an end among that zone's calls."""
+    ends = flow.cumsum(axis=1)
+    starts = ends - flow
+    return [(zones.ids[zone], place, starts[zone, place], ends[zone, place]) for zone, place in np.argwhere(flow)]
+
+
+def _deal(cells: DataFrame, stretches: list[tuple]) -> DataFrame:
     """Lay each zone's calls end to end, cell by cell, and give each name its stretch of that line."""
-    stretches = small_table(zoned.sparkSession, shares, "zone bigint, place int, share_start bigint, share_end bigint")
+    shares = small_table(cells.sparkSession, stretches, "zone bigint, place int, share_start bigint, share_end bigint")
     line = Window.partitionBy("zone").orderBy(*_CELL).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        zoned.withColumn("cell_end", F.sum("calls").over(line))
-        .join(stretches, "zone")
+        cells.withColumn("cell_end", F.sum("calls").over(line))
+        .join(shares, "zone")
         .selectExpr(
             *_CELL,
             "options[place].name AS station_name",
@@ -123,38 +140,3 @@ def _deal(zoned: DataFrame, shares: list[tuple]) -> DataFrame:
         )
         .where("calls > 0")
     )
-
-
-def share_out(supply: np.ndarray, cost: np.ndarray, cap: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cheapest whole flows from zones to names that take at most `cap` each, and the names' prices.
-
-    Zones start at their cheapest name. Excess then moves along the cheapest chain of hand-overs that
-    ends at a name with room. A name's price is the cost of that chain.
-    """
-    names = np.arange(cost.shape[1])
-    flow = np.zeros_like(cost)
-    flow[np.arange(len(supply)), cost.argmin(axis=1)] = supply
-    hand_over_cost = np.full((len(names), len(names)), _NO_WAY)
-    hand_over_zone = np.zeros_like(hand_over_cost)
-    chain = names
-    while True:
-        for name in chain:
-            zones = np.flatnonzero(flow[:, name])
-            extra = cost[zones] - cost[zones, name, None]
-            hand_over_cost[name] = extra.min(axis=0, initial=_NO_WAY)
-            hand_over_zone[name] = zones[extra.argmin(axis=0)] if len(zones) else 0
-        load = flow.sum(axis=0)
-        prices, successor = np.where(load < cap, 0, _NO_WAY), np.full(len(names), -1)
-        while (cheaper := ((offers := hand_over_cost + prices).min(axis=1) < prices) & (load >= cap)).any():
-            prices[cheaper], successor[cheaper] = offers.min(axis=1)[cheaper], offers.argmin(axis=1)[cheaper]
-        if load.max() <= cap:
-            return flow, prices
-
-        chain = [load.argmax()]
-        while successor[chain[-1]] >= 0:
-            chain.append(successor[chain[-1]])
-        givers, takers = chain[:-1], chain[1:]
-        zones = hand_over_zone[givers, takers]
-        amount = min(load[chain[0]] - cap, cap - load[chain[-1]], flow[zones, givers].min())
-        flow[zones, givers] -= amount
-        flow[zones, takers] += amount

@@ -39,10 +39,8 @@ def latest_forerunners(calls: DataFrame, radius_km: float = 0.2, lookback_second
     takes the first unless that is its own. For the same reason only two numbers per spot need to take
     part. These are sorted into blocks of space and time, and searched backwards until two are found.
     """
-    reports = materialize(
-        calls.select("incident_number", F.unix_seconds("call_time").alias("second"), "latitude", "longitude").distinct(),
-        "reports",
-    )
+    reports = calls.withColumn("second", F.unix_seconds("call_time")).select("incident_number", *_SPOT)
+    reports = materialize(reports.distinct(), "reports")
     level = F.lit(max(0, round(math.log2(radius_km * _BLOCK_WIDTH))))
     period_seconds = max(1, lookback_seconds) * _BLOCK_WIDTH
     own_period = F.floor(F.col("second") / period_seconds)

@@ -6,6 +6,9 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from geodemand.operators.skew import core_count
 
 INLINE_MEMBERS = 2_000
 
@@ -20,11 +23,11 @@ def repeat_for_each(rows: DataFrame, members: DataFrame, inline_members: int = I
     members = members.distinct()
     head = members.select(F.to_json(F.struct("*"))).take(inline_members + 1)
     if len(head) <= inline_members:
-        constant = F.from_json(F.lit(f"[{','.join(row[0] for row in head)}]"), f"array<{members.schema.simpleString()}>")
-        return rows.select("*", F.inline(constant))
+        as_json = F.lit(f"[{','.join(row[0] for row in head)}]")
+        return rows.select("*", F.inline(F.from_json(as_json, ArrayType(members.schema))))
 
     blocks = math.ceil(members.count() / inline_members)
-    lanes = rows.sparkSession.sparkContext.defaultParallelism
+    lanes = core_count(rows)
     return (
         _tiled(rows, "_lane", lanes, "_block", blocks)
         .join(_tiled(members, "_block", blocks, "_lane", lanes).hint("merge"), ["_lane", "_block"])

@@ -58,4 +58,5 @@ def least_distances(clean: DataFrame, stations: SiteIndex) -> DataFrame:
 def distance_matrix(calls: DataFrame, stations: DataFrame) -> DataFrame:
     """The `distance_km` between every distinct call point and every distinct station."""
     grid = repeat_for_each(call_points(calls).drop("calls"), stations.select(*STATION_COLUMNS))
-    return grid.withColumn("distance_km", haversine_km("station_latitude", "station_longitude", "latitude", "longitude"))
+    distance = haversine_km("station_latitude", "station_longitude", "latitude", "longitude")
+    return grid.withColumn("distance_km", distance)

@@ -40,7 +40,8 @@ def with_cubes_in_reach(positions: DataFrame, radius_km: Column, level: Column)
     for axis in _AXES:
         steps = f"sequence(floor(({axis} - _reach) / _side), floor(({axis} + _reach) / _side))"
         reached = reached.withColumn(f"{axis}_step", F.expr(f"explode({steps})"))
-    return reached.select(*positions.columns, _cube_id(level, *[F.col(f"{axis}_step") for axis in _AXES]).alias("_cube"))
+    cube = _cube_id(level, *[F.col(f"{axis}_step") for axis in _AXES])
+    return reached.select(*positions.columns, cube.alias("_cube"))
 
 
 def _cube_id(level: Column, x: Column, y: Column, z: Column) -> Column:

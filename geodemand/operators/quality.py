@@ -5,15 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geodemand.functions.geo import in_range
 from geodemand.functions.times import calendar_fields
 from geodemand.functions.values import NUMBER_PATTERN, address_key, has_text, is_finite
 from geodemand.operators import cleaning
-from geodemand.operators.matching import match_calls
+from geodemand.operators.matching import LOCAL_RADIUS_KM, match_calls, with_home_station
 from geodemand.operators.site_index import SiteIndex
-from geodemand.operators.skew import look_up
+from geodemand.operators.skew import first_rows, look_up
 from geodemand.storage import materialize, pin
 
 _LOCATION_TEXT = rf"\A\(({NUMBER_PATTERN}),({NUMBER_PATTERN})\)\z"
+# Common slips in entering a point, each with the latitude and longitude that undo it.
+_SLIPS = {
+    "swapped": "longitude, latitude",
+    "longitude sign": "latitude, -longitude",
+    "latitude sign": "-latitude, longitude",
+}
 
 
 def audit_repeated_numbers(calls: DataFrame, stations: SiteIndex) -> DataFrame:
@@ -97,6 +104,25 @@ def _point_in_text() -> Column:
     return F.when(F.col("report_location").rlike(_LOCATION_TEXT), point)
 
 
+def diagnose_far_points(clean: DataFrame, stations: SiteIndex) -> DataFrame:
+    """The points that pass cleaning but are not local, with the slip that would explain each.
+
+    Matching has no distance limit, so such calls count at `counted_station`, whichever station lies
+    on their side of the city. Undoing the `cause` would put them near `likely_station`.
+    """
+    point = ["latitude", "longitude"]
+    far = stations.nearest(clean.select(*point)).where(~in_range(*point) | (F.col("distance_km") > LOCAL_RADIUS_KM))
+    far = far.groupBy(*point, F.col("station_name").alias("counted_station")).agg(F.count("*").alias("calls"))
+    far = materialize(far, "far-points").select(F.struct("*").alias("stated"), *point)
+
+    repairs = ", ".join(f"'{cause}', {undone}" for cause, undone in _SLIPS.items())
+    repaired = far.selectExpr("stated", f"stack({len(_SLIPS)}, {repairs}) AS (cause, latitude, longitude)")
+    unexplained = far.selectExpr("stated", "if(latitude = 0 AND longitude = 0, 'placeholder', 'unknown') AS cause")
+    guesses = with_home_station(repaired, stations).unionByName(unexplained, allowMissingColumns=True)
+    best = first_rows(guesses, ["stated"], [F.asc_nulls_last("distance_km"), "cause"])
+    return best.select("stated.*", "cause", F.col("station_name").alias("likely_station"))
+
+
 def compare_with_dropped_stations(calls: DataFrame, city_map: DataFrame) -> DataFrame:
     """Each station's matches now, and if stations with a gap in an unused column were kept."""
     complete, located = cleaning.stations(city_map), cleaning.located_stations(city_map)

@@ -37,10 +37,10 @@ def values_at_ranks(
 ) -> DataFrame:
     """Append to each `wanted` row the `value` that stands at its `rank` in its group of `rows`.
 
-    `wanted` is a stored table with the `keys`, a `rank` counted from 1 in rising order, and `group_rows`, the size of the
-    group. `buckets` are ever finer roundings of the value that keep its order. While a group is too
-    large to sort, a histogram over the next rounding narrows the search to the one bucket that holds
-    the rank. `rows` is read once per step, so it should be cheap to read.
+    `wanted` is a stored table with the `keys`, a `rank` counted from 1 in rising order, and `group_rows`,
+    the size of the group. `buckets` are ever finer roundings of the value that keep its order. While a
+    group is too large to sort, a histogram over the next rounding narrows the search to the one bucket
+    that holds the rank. `rows` is read once per step, so it should be cheap to read.
     """
     kept, path = [name for name in wanted.columns if name not in ("rank", "group_rows")], list(keys)
     for level, bucket in enumerate(buckets):

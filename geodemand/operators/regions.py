@@ -67,7 +67,8 @@ def label_regions(cells: DataFrame) -> DataFrame:
 
 
 def _tile(cell_id: str, tile_cells: int) -> Column:
-    return F.expr(f"{cell_id} div {_ROW_STEP} div {tile_cells} * {_ROW_STEP} + {cell_id} % {_ROW_STEP} div {tile_cells}")
+    row, col = f"{cell_id} div {_ROW_STEP}", f"{cell_id} % {_ROW_STEP}"
+    return F.expr(f"({row}) div {tile_cells} * {_ROW_STEP} + ({col}) div {tile_cells}")
 
 
 def _follow(table: DataFrame, part: str, merges: DataFrame) -> DataFrame:

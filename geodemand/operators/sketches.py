@@ -28,7 +28,9 @@ def distinct_addresses(matches: DataFrame, log2_registers: int = 14) -> DataFram
     )
 
 
-def distance_percentiles(local: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.001) -> DataFrame:
+def distance_percentiles(
+    local: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.001
+) -> DataFrame:
     """Estimate percentiles of the home distance per call type, each off by at most `rank_error` in rank."""
     estimates = F.percentile_approx("distance_km", [percent / 100 for percent in percents], math.ceil(1 / rank_error))
     by_type = local.groupBy("call_type").agg(F.count("*").alias("calls"), estimates.alias("estimates"))

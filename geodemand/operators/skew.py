@@ -65,16 +65,21 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     key_hash = F.xxhash64(*keys)
     if not (hot := hot_keys(rows.withColumn("_hash", key_hash), "_hash")):
         return rows.join(table, list(keys), how)
-    salts = F.when(key_hash.isin(*hot), _SALTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism).otherwise(1)
+    salts = F.when(key_hash.isin(*hot), _SALTS_PER_CORE * core_count(rows)).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def core_count(table: DataFrame) -> int:
+    """The number of tasks that the table's cluster runs at once."""
+    return table.sparkSession.sparkContext.defaultParallelism
+
+
 def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal the rows of a small input to all cores before costly work. A large input is spread already."""
     if _WORTH_SPREADING_BYTES <= input_bytes(rows) <= ONE_TASK_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+        return rows.repartition(core_count(rows), *keys)
     return rows
 
 

@@ -1,0 +1,54 @@
+"""An exact solver for the small transportation problem that is left once cells are summed into zones."""
+
+from __future__ import annotations
+
+import numpy as np
+
+_NO_WAY = np.iinfo(np.int64).max // 4
+
+
+def share_out(supply: np.ndarray, cost: np.ndarray, cap: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cheapest whole flows from zones to names that take at most `cap` each, and the names' prices.
+
+    `cost` has a whole number per zone and name, and the names must have room to spare. Zones start at
+    their cheapest name. Excess then moves along the cheapest chain of hand-overs that ends at a name
+    with room. A name's price is the cost of its chain.
+    """
+    name_count = cost.shape[1]
+    flow = np.zeros_like(cost)
+    flow[np.arange(len(supply)), cost.argmin(axis=1)] = supply
+    # The least extra cost at which one name can hand a call to another, and the zone of that call.
+    hand_over_cost = np.full((name_count, name_count), _NO_WAY)
+    hand_over_zone = np.zeros_like(hand_over_cost)
+    changed_names = range(name_count)
+    while True:
+        for name in changed_names:
+            zones = np.flatnonzero(flow[:, name])
+            extra = cost[zones] - cost[zones, name, None]
+            hand_over_cost[name] = extra.min(axis=0, initial=_NO_WAY)
+            hand_over_zone[name] = zones[extra.argmin(axis=0)] if len(zones) else 0
+        load = flow.sum(axis=0)
+        prices, successor = _cheapest_chains(hand_over_cost, is_full=load >= cap)
+        if load.max() <= cap:
+            return flow, prices
+
+        chain = [load.argmax()]
+        while successor[chain[-1]] >= 0:
+            chain.append(successor[chain[-1]])
+        givers, takers = chain[:-1], chain[1:]
+        zones = hand_over_zone[givers, takers]
+        amount = min(load[chain[0]] - cap, cap - load[chain[-1]], flow[zones, givers].min())
+        flow[zones, givers] -= amount
+        flow[zones, takers] += amount
+        changed_names = chain
+
+
+def _cheapest_chains(hand_over_cost: np.ndarray, is_full: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By Bellman-Ford, each name's cost of reaching one with room, and the next name on the way or -1."""
+    cost, successor = np.where(is_full, _NO_WAY, 0), np.full(len(is_full), -1)
+    while True:
+        offers = hand_over_cost + cost
+        cheaper = is_full & (offers.min(axis=1) < cost)
+        if not cheaper.any():
+            return cost, successor
+        cost[cheaper], successor[cheaper] = offers[cheaper].min(axis=1), offers[cheaper].argmin(axis=1)

@@ -40,6 +40,12 @@ def recover_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.recover_points(Inputs(spark, data_dir).table("call_log"))
 
 
+def misplaced_call_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of clean calls that lie far from the city, where they are counted, and what went wrong."""
+    inputs = Inputs(spark, data_dir)
+    return quality.diagnose_far_points(inputs.clean_calls(), inputs.station_index)
+
+
 def dropped_station_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How matches would shift if stations with a gap in an unused column were not dropped."""
     inputs = Inputs(spark, data_dir)

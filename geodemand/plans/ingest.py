@@ -68,8 +68,8 @@ def parse_call_times(
 
 def calendar_features(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
     """For every logged call, the seven calendar fields of its time on the clock of `zone`."""
-    calls = cleaning.with_call_time(Inputs(spark, data_dir).table("call_log").select("incident_number", "datetime_text"))
-    return calls.withColumns(calendar_fields("call_time", zone)).drop("call_time")
+    calls = Inputs(spark, data_dir).table("call_log").select("incident_number", "datetime_text")
+    return cleaning.with_call_time(calls).withColumns(calendar_fields("call_time", zone)).drop("call_time")
 
 
 def calendar_features_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geodemand.ml import demand_model, importance
+from geodemand.ml import demand_model, importance, selection
 from geodemand.ml.adadelta import continue_training
 from geodemand.ml.codes import CategoryCodes
 from geodemand.ml.demand_model import CATEGORIES, GIVEN_NUMBERS
@@ -19,7 +19,7 @@ from geodemand.operators.matching import COUNT_KEYS, count_by_month
 from geodemand.plans.inputs import Inputs
 from geodemand.sources.editions import new_edition
 from geodemand.sources.versioned import BatchTable
-from geodemand.storage import materialize, output_path, small_table
+from geodemand.storage import materialize, output_path
 
 FORECAST_SCHEMA = "forecast_year int, call_month int, call_type string, station_name string, predicted double"
 
@@ -52,6 +52,17 @@ def variable_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand_model.fit(Inputs(spark, data_dir).counts()).importances()
 
 
+def shuffled_input_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the demand model, and show how its validation error grows when month, type or station is shuffled."""
+    fit = demand_model.fit(Inputs(spark, data_dir).counts())
+    return importance.shuffled_errors(fit.model, fit.validation_rows(), COUNT_KEYS, "occurrences")
+
+
+def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the demand model, and give its mean squared errors as training went, to see why it stopped."""
+    return demand_model.fit(count_by_month(Inputs(spark, data_dir).matches())).history()
+
+
 def predict_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the demand model, save it as `<out_dir>/model`, and answer the forecast requests from that copy."""
     inputs, path = Inputs(spark, data_dir), output_path(spark, out_dir, "model")
@@ -73,20 +84,20 @@ def forecast_next_year(spark: SparkSession, data_dir: str, out_dir: str | None =
 def backtest_latest_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest year's counts beside those of the year before and a prediction from the earlier years."""
     counts = Inputs(spark, data_dir).counts()
-    tested = demand_model.with_prior_year(demand_model.predict_latest_year(counts), counts)
+    tested = selection.with_prior_year(selection.predict_latest_year(counts), counts)
     return tested.select(*COUNT_KEYS, "occurrences", "prior_occurrences", "predicted")
 
 
 def demand_upper_bounds(spark: SparkSession, data_dir: str, quantile: float = 0.9) -> DataFrame:
     """The latest year's counts beside the level that, judging by earlier years, they stay within nine times in ten."""
-    tested = demand_model.predict_latest_year(Inputs(spark, data_dir).counts(), loss="quantile", quantile=quantile)
+    tested = selection.predict_latest_year(Inputs(spark, data_dir).counts(), loss="quantile", quantile=quantile)
     # A quantile of counts that start at 1 is itself a whole number from 1.
     return tested.selectExpr(*COUNT_KEYS, "occurrences", "greatest(round(predicted), 1D) AS upper_bound")
 
 
 def cross_validate_demand_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict each year's counts from the other years. The error of each year goes to `<out_dir>/fold_errors`."""
-    scored = materialize(demand_model.cross_validate(Inputs(spark, data_dir).counts()), "folds")
+    scored = materialize(selection.cross_validate(Inputs(spark, data_dir).counts()), "folds")
     path = new_edition(spark, output_path(spark, out_dir, "fold_errors"))
     regression_metrics(scored, ["call_year"]).write.parquet(path)
     return scored
@@ -94,7 +105,7 @@ def cross_validate_demand_model(spark: SparkSession, data_dir: str, out_dir: str
 
 def tune_demand_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare demand models of three sizes on one split, and save the best as `<out_dir>/model`."""
-    trials, best = demand_model.compare_sizes(Inputs(spark, data_dir).counts())
+    trials, best = selection.compare_sizes(Inputs(spark, data_dir).counts())
     if best:
         publish_model(spark, best, output_path(spark, out_dir, "model"))
     return trials
@@ -102,11 +113,7 @@ def tune_demand_model(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def hourly_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each station's yearly matches by weekday and hour, and give every count with its prediction."""
-    counts = count_by_hour_of_week(Inputs(spark, data_dir).matches())
-    slot = ["week_day", "hour_of_day"]
-    # As text they are categories: midnight follows hour 23, and Sunday is not seven Mondays.
-    trained = demand_model.fit(counts.withColumns({name: F.col(name).cast("string") for name in slot}), ["station_name", *slot])
-    return trained.scored().withColumns({name: F.col(name).cast("int") for name in slot})
+    return demand_model.predict_hours_of_week(count_by_hour_of_week(Inputs(spark, data_dir).matches()))
 
 
 def score_with_given_network(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,27 +121,29 @@ def score_with_given_network(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     model = demand_model.given_model(inputs.table("net_weights"))
     scored = model.transform(inputs.table("forecast_requests"))
-    for name, levels in model.encoding.categories.items():
-        known = small_table(spark, [(level, 1) for level in levels], f"{name} string, known_{name} int")
-        scored = scored.join(known, name, "left")
-    unknown = " + ".join(f"int(known_{name} IS NULL)" for name in CATEGORIES)
-    return scored.selectExpr("request_id", f"{unknown} AS unknown_inputs", "predicted")
+    return demand_model.with_unknown_inputs(scored, model).select("request_id", "unknown_inputs", "predicted")
 
 
 def evaluate_given_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplied network's errors against the monthly counts, per year and over all years."""
     inputs = Inputs(spark, data_dir)
     scored = demand_model.given_model(inputs.table("net_weights")).transform(count_by_month(inputs.matches()))
-    metrics = regression_metrics(scored.withColumn("period", F.expr("explode(array(string(call_year), 'all'))")), ["period"])
+    periods = F.expr("explode(array(string(call_year), 'all'))")
+    metrics = regression_metrics(scored.withColumn("period", periods), ["period"])
     return metrics.select("period", "count_rows", "mean_error", "mae", "mse", "rmse", "r2")
 
 
 def given_network_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The importance of each input of the supplied network, from its weights."""
-    return importance.with_column_totals(importance.importances_of_connections(Inputs(spark, data_dir).table("net_weights")))
+    connections = Inputs(spark, data_dir).table("net_weights")
+    return importance.with_column_totals(importance.importances_of_connections(connections))
 
 
-def continue_network_training(spark: SparkSession, data_dir: str, out_dir: str | None = None, steps: int = 20) -> DataFrame:
+def continue_network_training(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, steps: int = 20
+) -> DataFrame:
     """The supplied network after `steps` ADADELTA steps. A rerun continues from `<out_dir>/training_state`."""
-    inputs, folder = Inputs(spark, data_dir), output_path(spark, out_dir, "training_state")
-    return continue_training(inputs.table("net_weights"), inputs.counts(), GIVEN_NUMBERS, CATEGORIES, "occurrences", folder, steps)
+    inputs, state_folder = Inputs(spark, data_dir), output_path(spark, out_dir, "training_state")
+    return continue_training(
+        inputs.table("net_weights"), inputs.counts(), GIVEN_NUMBERS, CATEGORIES, "occurrences", state_folder, steps
+    )

@@ -1,5 +1,6 @@
 WITH slots AS (
-    SELECT station_name, isodow(call_time) AS week_day, hour(call_time) AS hour_of_day, count(*) AS n FROM matches GROUP BY ALL
+    SELECT station_name, isodow(call_time) AS week_day, hour(call_time) AS hour_of_day, count(*) AS n
+    FROM matches GROUP BY ALL
 )
 SELECT station_name, week_day::INT AS week_day, hour_of_day::INT AS hour_of_day, (week_day >= 6)::INT AS weekend,
     coalesce(n, 0) AS matches, coalesce(n, 0) / total AS share

@@ -1,5 +1,8 @@
 WITH
-reports AS (SELECT DISTINCT incident_number, call_time, latitude, longitude, epoch(call_time)::BIGINT AS second FROM local_calls),
+reports AS (
+    SELECT DISTINCT incident_number, call_time, latitude, longitude, epoch(call_time)::BIGINT AS second
+    FROM local_calls
+),
 earlier AS (SELECT *, unnest([second // 600, second // 600 + 1]) AS slot FROM reports)
 SELECT r.incident_number, r.call_time, r.latitude, r.longitude, e.incident_number AS earlier_incident,
     (r.second - e.second)::INT AS gap_seconds

@@ -4,6 +4,7 @@ WITH choices AS (
     WHERE city_feature <> '' AND common_name <> '' AND isfinite(f.latitude) AND isfinite(f.longitude)
     GROUP BY call_id, city_feature
 )
-SELECT city_feature, nearest.name AS common_name, count(*) AS calls, avg(nearest.km) AS mean_km, max(nearest.km) AS max_km
+SELECT city_feature, nearest.name AS common_name, count(*) AS calls, avg(nearest.km) AS mean_km,
+    max(nearest.km) AS max_km
 FROM choices
 GROUP BY ALL

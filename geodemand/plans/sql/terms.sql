@@ -6,7 +6,8 @@ file_lines AS NOT MATERIALIZED (
             nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
             FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)
         ] END AS fields,
-        [if(regexp_full_match(field, ' *[+-]?[0-9]+(\.[0-9]+)? *'), trim(field)::DOUBLE, NULL) FOR field IN fields] AS numbers
+        [if(regexp_full_match(field, ' *[+-]?[0-9]+(\.[0-9]+)? *'), trim(field)::DOUBLE, NULL) FOR field IN fields]
+            AS numbers
     FROM (
         SELECT 'calls' AS archive, file_id, line_no, line_text FROM call_lines
         UNION ALL
@@ -37,12 +38,13 @@ map_records AS NOT MATERIALIZED (
 
 -- The calls of the log, the files and the feed, with their time and whether they are clean.
 calls_with_time_parts AS NOT MATERIALIZED (
-    SELECT *,
+    SELECT *, upper(trim(datetime_text, ' ')) AS text,
+        -- Slash text is rewritten in the order of dash text, and only it may have AM or PM.
         regexp_extract(
             if(
                 contains(datetime_text, '/'),
-                regexp_replace(upper(trim(datetime_text, ' ')), '^(\d\d?)/(\d\d?)/(\d{4}) ([\d:]+) ([AP]M) |^', '\3-\1-\2T\4\5 '),
-                regexp_replace(upper(trim(datetime_text, ' ')), '[AP]M', '?')
+                regexp_replace(text, '^(\d\d?)/(\d\d?)/(\d{4}) ([\d:]+) ([AP]M) |^', '\3-\1-\2T\4\5 '),
+                regexp_replace(text, '[AP]M', '?')
             ),
             '^(\d{4})-(\d\d?)-(\d\d?)T(\d\d?):([0-5]?\d):([0-5]?\d)([AP]M)? (?:Z|([+-])(\d\d)(?::?([0-5]\d))?)(?: |$)',
             ['y', 'mo', 'd', 'h', 'mi', 's', 'half', 'sign', 'oh', 'om']
@@ -52,7 +54,8 @@ calls_with_time_parts AS NOT MATERIALIZED (
         UNION ALL BY NAME
         SELECT 'files' AS source, * FROM call_records
         UNION ALL BY NAME
-        SELECT DISTINCT 'feed' AS source, * REPLACE (make_timestamp(epoch_us(received_at)) AS received_at) FROM call_feed
+        SELECT DISTINCT 'feed' AS source, * REPLACE (make_timestamp(epoch_us(received_at)) AS received_at)
+        FROM call_feed
     )
 ),
 timed_calls AS NOT MATERIALIZED (
@@ -87,7 +90,8 @@ last_deliveries AS (
 
 -- The fire stations of both editions of the map.
 located_stations AS NOT MATERIALIZED (
-    SELECT *, common_name AS station_name, coalesce(address <> '' AND website <> '' AND map_location <> '', false) AS is_complete
+    SELECT *, common_name AS station_name,
+        coalesce(address <> '' AND website <> '' AND map_location <> '', false) AS is_complete
     FROM (SELECT 'old' AS edition, * FROM city_map UNION ALL BY NAME SELECT 'new' AS edition, * FROM map_records)
     WHERE city_feature = 'Fire Stations' AND common_name <> '' AND isfinite(latitude) AND isfinite(longitude)
 ),

@@ -107,7 +107,7 @@ def reuse_or_rebuild_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def run(run_no: int, match: Callable[[], DataFrame], force: bool) -> DataFrame:
         counts = run_stages(spark, folder, match, force).counts
-        return counts.table.select(F.lit(run_no).alias("run_no"), F.lit(counts.reused).alias("reused"), *TRAINING_COLUMNS)
+        return counts.table.selectExpr(f"{run_no} AS run_no", f"{counts.reused} AS reused", *TRAINING_COLUMNS)
 
     return run(1, inputs.matches, False).union(run(2, match_on_new_map, False)).union(run(3, match_on_new_map, True))
 

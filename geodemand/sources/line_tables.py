@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geodemand.operators.skew import core_count
 from geodemand.storage import input_bytes
 
 # Pieces are as long as it takes to give every core a few, within these limits.
@@ -38,7 +39,7 @@ def unpack_lines(lines: DataFrame, folder: str, lines_per_piece: int | None = No
 
 
 def _piece_length(lines: DataFrame) -> int:
-    pieces = _PIECES_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism
+    pieces = _PIECES_PER_CORE * core_count(lines)
     return min(max(input_bytes(lines) // _STORED_BYTES_PER_LINE // pieces, _PIECE_LINES.start), _PIECE_LINES.stop)
 
 

@@ -76,7 +76,8 @@ def _split_batches(fields: Sequence[str], batches: Iterator[pa.RecordBatch]) ->
         line, is_header = batch["line"], batch["is_header"]
         raw = line.cast(pa.large_binary())
         well_formed = pc.match_substring_regex(raw, shape)
-        kind = pc.case_when(pc.make_struct(is_header, pc.equal(line, ""), well_formed), HEADER, EMPTY, RECORD, MALFORMED)
+        conditions = pc.make_struct(is_header, pc.equal(line, ""), well_formed)
+        kind = pc.case_when(conditions, HEADER, EMPTY, RECORD, MALFORMED)
         row_no = pc.if_else(well_formed, pc.subtract(pc.cumulative_sum(well_formed.cast(pa.int64())), 1), None)
         values = _parse(raw.filter(well_formed), fields).take(row_no)
         result = batch.drop_columns(["line", "is_header"]).append_column("kind", kind)
@@ -94,6 +95,9 @@ def _parse(lines: pa.Array, fields: Sequence[str]) -> pa.Table:
         arrow_csv.ReadOptions(column_names=fields, skip_rows=1, block_size=len(content) + 1, use_threads=False),
         arrow_csv.ParseOptions(ignore_empty_lines=False),
         arrow_csv.ConvertOptions(
-            column_types=dict.fromkeys(fields, pa.string()), null_values=[""], strings_can_be_null=True, check_utf8=False
+            column_types=dict.fromkeys(fields, pa.string()),
+            null_values=[""],
+            strings_can_be_null=True,
+            check_utf8=False,
         ),
     )

@@ -31,7 +31,8 @@ _ARRIVAL_BUCKETS = (
 
 def monthly_records(local: DataFrame) -> DataFrame:
     """The most local calls that each station had in each calendar month of any one year."""
-    return local.groupBy(*_GROUP).count().groupBy("station_name", "call_month").agg(F.max("count").alias("record_calls"))
+    monthly = local.groupBy(*_GROUP).count()
+    return monthly.groupBy("station_name", "call_month").agg(F.max("count").alias("record_calls"))
 
 
 class DemandAlerts(BatchJob):

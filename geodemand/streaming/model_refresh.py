@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from geodemand.ml import demand_model
+from geodemand.ml.evaluation import baseline_mse
 from geodemand.ml.regressor import NeuralRegressionModel, publish_model, published_model
 from geodemand.ml.splitting import TRAIN, VALIDATION
 from geodemand.operators.corrections import StoredCounts
@@ -54,23 +55,24 @@ class ModelRefresh(BatchJob):
         return self._load(self._serving_version())
 
     def _run_trial(self, trial_no: int) -> None:
-        """A model is saved before the row that announces it, so readers never meet a half-saved one."""
+        """Without both training and validation rows there is nothing to judge, and the trial has no row."""
         candidate = demand_model.fit(self._stored.counts(), **self._params)
-        metrics = {row.subset: row for row in candidate.metrics().collect()}
-        trials = []
-        if len(metrics) == 2:
-            train, validation, version = metrics[TRAIN], metrics[VALIDATION], self._serving_version()
-            incumbent_mse = None
-            if incumbent := self._load(version):
-                held_out = candidate.rows.where(F.col("subset") == VALIDATION)
-                incumbent_mse = demand_model.Fit(incumbent, held_out).metrics().first().mse
-            if published := incumbent_mse is None or validation.mse < incumbent_mse:
-                version += 1
-                publish_model(self._spark, candidate.model, self._model_path(version))
-            sizes = [train[name] + validation[name] for name in ("count_rows", "total_occurrences")]
-            errors = (demand_model.baseline_mse(train, validation), validation.mse, incumbent_mse)
-            trials.append((trial_no, *sizes, validation.count_rows, *errors, published, version))
-        self._trials.write(small_table(self._spark, trials, _TRIAL_SCHEMA), trial_no)
+        metrics = candidate.metrics_by_subset()
+        verdicts = [(trial_no, *self._judge(candidate, metrics))] if metrics.keys() == {TRAIN, VALIDATION} else []
+        self._trials.write(small_table(self._spark, verdicts, _TRIAL_SCHEMA), trial_no)
+
+    def _judge(self, candidate: demand_model.Fit, metrics: dict[str, Row]) -> tuple:
+        """A better model is saved before the row that announces it, so readers never meet a half-saved one."""
+        train, validation, version = metrics[TRAIN], metrics[VALIDATION], self._serving_version()
+        incumbent_mse = None
+        if incumbent := self._load(version):
+            incumbent_mse = demand_model.Fit(incumbent, candidate.validation_rows()).metrics().first().mse
+        published = incumbent_mse is None or validation.mse < incumbent_mse
+        if published:
+            version += 1
+            publish_model(self._spark, candidate.model, self._model_path(version))
+        sizes = [train[name] + validation[name] for name in ("count_rows", "total_occurrences")]
+        return *sizes, validation.count_rows, baseline_mse(metrics), validation.mse, incumbent_mse, published, version
 
     def _serving_version(self) -> int:
         return self.trials().agg(F.max("serving_version")).first()[0] or 0

@@ -12,7 +12,9 @@ from geodemand.operators.site_index import SiteIndex
 from geodemand.sources.versioned import BatchTable, KeyedTable
 from geodemand.streaming.batch_job import BatchJob
 
-_DELIVERY_SCHEMA = "delivery_id bigint, received_at timestamp, incident_number string, station_name string, second bigint"
+_DELIVERY_SCHEMA = (
+    "delivery_id bigint, received_at timestamp, incident_number string, station_name string, second bigint"
+)
 _LOAD_SCHEMA = "station_name string, window_start timestamp, deliveries bigint, incidents bigint"
 _WINDOW = ["station_name", "window_start"]
 
@@ -35,7 +37,8 @@ class StationLoad(BatchJob):
         late_after_seconds: int = DAY_SECONDS,
     ):
         super().__init__(folder)
-        self._stations, self._window_seconds, self._slide_seconds = stations, window_seconds, slide_seconds
+        self._stations, self._window_seconds = stations, window_seconds
+        self._windows = F.window(F.timestamp_seconds("second"), f"{window_seconds} seconds", f"{slide_seconds} seconds")
         self._is_late = F.col("received_at") > F.timestamp_seconds(F.col("second") + late_after_seconds)
         self._local = BatchTable(spark, f"{folder}/deliveries", _DELIVERY_SCHEMA)
         self._late = BatchTable(spark, f"{folder}/late", _DELIVERY_SCHEMA)
@@ -52,13 +55,12 @@ class StationLoad(BatchJob):
             return
         # Parquet statistics let this range skip the files of all but the most recent batches.
         in_reach = F.col("second").between(first - self._window_seconds, last + self._window_seconds)
-        window = F.window(F.timestamp_seconds("second"), f"{self._window_seconds} seconds", f"{self._slide_seconds} seconds")
         recounted = (
             self._local.read()
             .where(in_reach & ~self._is_late)
             .groupBy("delivery_id", "incident_number", "station_name", "second")
             .agg(F.max("batch").alias("batch"))
-            .withColumn("window", window)
+            .withColumn("window", self._windows)
             .groupBy("station_name", F.col("window.start").alias("window_start"))
             .agg(
                 F.count("*").alias("deliveries"),
@@ -74,4 +76,5 @@ class StationLoad(BatchJob):
 
     def late_deliveries(self) -> DataFrame:
         """The local deliveries that came too late to be counted, each once."""
-        return self._late.read().withColumn("call_time", F.timestamp_seconds("second")).drop("second", "batch").distinct()
+        late = self._late.read().withColumn("call_time", F.timestamp_seconds("second"))
+        return late.drop("second", "batch").distinct()

@@ -32,7 +32,7 @@ def ask(data_dir: str, query: str):
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require the same column names, types and rows, with doubles equal to nine digits."""
     actual, expected = _canonical(actual), _canonical(expected)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert len(actual) == len(expected)
     for name in actual.column_names:
         if pa.types.is_floating(actual[name].type):
@@ -44,7 +44,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def _canonical(table: DataFrame | pa.Table) -> pa.Table:
     table = table.toArrow() if isinstance(table, DataFrame) else table
-    columns = [column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns]
+    without_zone = pa.timestamp("us")
+    columns = [column.cast(without_zone) if pa.types.is_timestamp(column.type) else column for column in table.columns]
     table = pa.table(columns, table.column_names)
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])

@@ -17,28 +17,7 @@ import pyarrow.parquet as pq
 
 from geodemand.sources.tables import SCHEMAS
 
-_ARROW_TYPES = {
-    "string": pa.string(),
-    "double": pa.float64(),
-    "int": pa.int32(),
-    "bigint": pa.int64(),
-    "timestamp": pa.timestamp("us", "UTC"),
-}
-
-STATIONS = [
-    ("West", 0.0, -0.015625),
-    ("East", 0.0, 0.015625),
-    ("East", 0.0, 0.015625),
-    ("East Annex", 0.0, 0.015625),
-    ("007", 0.031, 0.004),
-    ("007", -0.042, -0.009),
-    (' Quay, "Old" ', 10.003, 179.994),
-    ("Back\\slash", 10.011, -179.985),
-    ("\U0001f692 Engine", 89.981, 21.0),
-    ("Ｆull Width", 89.973, -117.0),
-    ("Remote", -33.5, 18.25),
-]
-TYPES = ["Aid", "Aid", "Aid", "aid", "Aid ", "0412", 'Code "4"', "Café", "Café", "\U0001f525", "Ａ", "a=b"]
+_ARROW_TYPES = ["Aid", "Aid", "Aid", "aid", "Aid ", "0412", 'Code "4"', "Caf\u00e9", "Cafe\u0301", "\U0001f525", "Ａ", "a=b"]
 ADDRESSES = ["1 Hot St", " 1 HOT ST ", "2 Elm Av", "3 Åsk St", 'Rear, "B" \\', "a\r\nb\rc\n", "#9", " ", "", None]
 ODD_POINTS = [
     (0.0, 0.0),
@@ -50,6 +29,7 @@ ODD_POINTS = [
     (179.994, 10.003),
     (0.002, 360.001),
     (-45.0, 100.0),
+    (-33.4, -18.2),
     (None, 0.0),
     (math.nan, 0.0),
     (0.0, math.inf),
@@ -73,7 +53,17 @@ ODD_TIMES = [
     "2020-11-01T09:30:00 -0030",
 ]
 ODD_LOCATIONS = [None, "", "( 0.01 ,-0.02 )", "(+1,2)", "(1e1, 2)", "(1, 2) ", "(1, 2)\n", "(1., 2)"]
-DAMAGED_LINES = ["", " ", "a,b,c", ",,,,,,", ",,,,,,,", 'a,"b,c,d,e,f,g', 'a,b"c,d,e,f,g,h', '"a"x,b,c,d,e,f,g', '"",""""," ",1,2,f,g']
+ODD_LINES = [
+    "",
+    " ",
+    "a,b,c",
+    ",,,,,,",
+    ",,,,,,,",
+    'a,"b,c,d,e,f,g',
+    'a,b"c,d,e,f,g,h',
+    '"a"x,b,c,d,e,f,g',
+    '"",""""," ",1,2,f,g',
+]
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> str:
@@ -130,7 +120,8 @@ def _call(chance: random.Random, instant: datetime) -> tuple:
     point = chance.choices([_point(chance), (0.001, 0.012), chance.choice(ODD_POINTS)], [6, 3, 2])[0]
     readable = [f"{instant:%m/%d/%Y %I:%M:%S %p} +0000", f"{instant - timedelta(hours=8):%Y-%m-%dT%H:%M:%S} -0800"]
     time = chance.choice(readable if chance.random() < 0.9 else ODD_TIMES)
-    number = chance.choices([f"F{chance.randrange(900)}", "F0", chance.choice(["f0", "007", " ", "", None])], [13, 6, 1])[0]
+    odd_number = chance.choice(["f0", "007", " ", "", None])
+    number = chance.choices([f"F{chance.randrange(900)}", "F0", odd_number], [13, 6, 1])[0]
     call_type = chance.choice(TYPES if chance.random() < 0.97 else ["", None])
     return chance.choice(ADDRESSES), call_type, time, *point, chance.choice(ODD_LOCATIONS), number
 
@@ -141,7 +132,7 @@ def _calls(chance: random.Random, count: int) -> list[tuple]:
 
 
 def _city_map(chance: random.Random) -> list[tuple]:
-    others = [map_row(f"Place {chance.randrange(25)}", *_point(chance), chance.choice(["Parks", "parks"])) for _ in range(40)]
+    others = [map_row(f"Place {chance.randrange(25)}", *_point(chance), kind) for kind in ["Parks", "parks"] * 20]
     return [
         *(map_row(*station) for station in STATIONS),
         map_row("No Website", 0.001, 0.011, website=None),
@@ -174,7 +165,7 @@ def _call_lines(chance: random.Random) -> list[tuple]:
     first_lines = {-4: header, 1: "", 2: _csv_line(call_row("F1", 0.0, 0.0)), 3: None, 1 << 40: header}
     rows = [(9, 1, header), (10, 2, "")]
     for file_id, first_line in first_lines.items():
-        body = [*map(_csv_line, _calls(chance, 50)), *DAMAGED_LINES, header, _csv_line(call_row("F1", " +0.01 ", "0,1"))]
+        body = [*map(_csv_line, _calls(chance, 50)), *ODD_LINES, header, _csv_line(call_row("F1", " +0.01 ", "0,1"))]
         chance.shuffle(body)
         rows += [(file_id, line_no, text) for line_no, text in enumerate([first_line, *body], 1) if text is not None]
     return [*rows, (1, 5_000_000, _csv_line(call_row("F2", 0.0, 0.01)))]
@@ -183,7 +174,7 @@ def _call_lines(chance: random.Random) -> list[tuple]:
 def _map_lines(city_map: Sequence[tuple]) -> list[tuple]:
     header = 'Map Location, Latitude ,LONGITUDE,Website,Address,"Common Name",City Feature'
     edition = [*city_map[1:], map_row("West", 0.004, -0.02), map_row("Opened", 10.02, 179.97)]
-    return list(enumerate([header, *(_csv_line(row[::-1]) for row in edition), *DAMAGED_LINES], 1))
+    return list(enumerate([header, *(_csv_line(row[::-1]) for row in edition), *ODD_LINES], 1))
 
 
 def _weights(chance: random.Random, names: Sequence[str]) -> list[tuple]:

@@ -12,7 +12,8 @@ def gradient_of(weights, counts):
     """Backpropagation one row and one connection at a time."""
     gradient = Counter()
     for row in counts.itertuples():
-        inputs = {"call_month": (row.call_month - 6.5) / 3.5, f"call_type={row.call_type}": 1, f"station_name={row.station_name}": 1}
+        month = (row.call_month - 6.5) / 3.5
+        inputs = {"call_month": month, f"call_type={row.call_type}": 1, f"station_name={row.station_name}": 1}
         sums, values = Counter(), {}
         for (layer, source, target), weight in sorted(weights.items()):
             value = inputs.get(source, 0) if layer == 1 else max(sums[layer - 1, source], 0)

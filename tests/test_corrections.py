@@ -38,7 +38,8 @@ def test_the_merged_log_is_the_same_after_a_stop_repeats_and_reordering(spark, o
         log.merge(feed.where(part))
     expected = run_sql(odd_city, sql.statement("merge_feed_into_log"))
     assert_same_rows(log.calls().select(*CALL_COLUMNS, "delivery_id"), expected)
-    assert log.unnumbered().count() == len(ask(odd_city, "FROM deliveries WHERE coalesce(incident_number, '') = ''")) > 0
+    unnumbered = ask(odd_city, "FROM deliveries WHERE coalesce(incident_number, '') = ''")
+    assert log.unnumbered().count() == len(unnumbered) > 0
 
 
 def test_stored_counts_agree_with_their_matches_whenever_an_update_stops(spark, odd_city, inputs, tmp_path):
@@ -52,5 +53,6 @@ def test_stored_counts_agree_with_their_matches_whenever_an_update_stops(spark,
 
     stored.apply(feed.where("year(received_at) >= 2020"))
     stored.apply(feed)
-    assert_same_rows(compare_counts(before, stored.counts()), run_sql(odd_city, sql.statement("refresh_stages_from_feed")))
+    expected = run_sql(odd_city, sql.statement("refresh_stages_from_feed"))
+    assert_same_rows(compare_counts(before, stored.counts()), expected)
     assert_same_rows(stored.counts(), count_by_month(stored.matches()))

@@ -30,7 +30,8 @@ def part_files(folder):
 
 def test_only_well_quoted_lines_with_the_right_number_of_fields_are_records(spark):
     chance = random.Random(2)
-    lines = [garbled(chance, ['"', '""', ",", ",", "a", " ", "\\", "é", "﻿", "\0", "#", "NA"], 9) for _ in range(20_000)]
+    alphabet = ['"', '""', ",", ",", "a", " ", "\\", "é", "\ufeff", "\0", "#", "NA"]
+    lines = [garbled(chance, alphabet, 9) for _ in range(20_000)]
     lines.append(f'a,"{"long, " * 400_000}",c')
 
     def expected(line):
@@ -68,9 +69,10 @@ def test_long_archived_files_are_unpacked_in_pieces_under_their_header(spark, tm
 
 def test_any_text_and_number_survive_an_export(spark, tmp_path):
     chance, schema = random.Random(3), "a string, b double, c string"
-    alphabet = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "0", "#", "'", "é", "﻿", " ", "\0", "null"]
-    rows = [(garbled(chance, alphabet, 5), chance.gauss() * 10 ** chance.randint(-30, 30), garbled(chance, alphabet, 5)) for _ in range(20_000)]
-    rows += [("x,\n" * 50_000, 5e-324, None), (None, None, None), ("a", None, "c"), ("", math.nan, ""), ("", math.inf, "")]
+    alphabet = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "0", "#", "'", "é", "\ufeff", "\u2028", "\0", "null"]
+    numbers = [chance.gauss() * 10 ** chance.randint(-30, 30) for _ in range(20_000)]
+    rows = [(garbled(chance, alphabet, 5), number, garbled(chance, alphabet, 5)) for number in [*numbers, None]]
+    rows += [("x,\n" * 50_000, 5e-324, None), (None, None, None), ("", math.nan, ""), ("", math.inf, "")]
     write_csv(small_table(spark, rows, schema), str(tmp_path))
     expected = [(a or None, b if b and math.isfinite(b) else None, c or None) for a, b, c in rows]
     assert rows_of(read_csv(spark, str(tmp_path), schema)) == in_order(expected)
@@ -102,9 +104,10 @@ def test_names_and_types_of_an_unknown_file_are_inferred(spark, tmp_path):
 
 
 def test_the_map_may_have_other_columns_and_a_byte_order_mark(spark, tmp_path):
-    (tmp_path / "map.csv").write_text("﻿Longitude,Zip.Code, Common Name ,City Feature,Latitude\n2,01,007,Parks,x\n")
-    (row,) = read_city_map(spark, str(tmp_path)).collect()
-    assert row.asDict() == {"longitude": 2, "zip.code": "01", "common_name": "007", "city_feature": "Parks", "latitude": None}
+    (tmp_path / "map.csv").write_text("\ufeffLongitude,Zip.Code, Common Name ,City Feature,Latitude\n2,01,007,Parks,x\n")
+    city_map = read_city_map(spark, str(tmp_path))
+    assert city_map.columns == ["longitude", "zip.code", "common_name", "city_feature", "latitude"]
+    assert rows_of(city_map) == [(2.0, "01", "007", "Parks", None)]
 
 
 def test_a_map_without_a_required_column_is_refused_by_name(spark, tmp_path):

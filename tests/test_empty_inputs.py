@@ -33,7 +33,14 @@ def test_no_calls_give_no_rows(spark, city_without_calls, job):
 
 @pytest.mark.parametrize(
     "job",
-    ["scan_call_files", "stream_ingest_call_files", "stream_station_load", "zero_filled_monthly_counts", "station_reach"],
+    [
+        "scan_call_files",
+        "station_reach",
+        "stream_ingest_call_files",
+        "stream_match_calls",
+        "stream_station_load",
+        "zero_filled_monthly_counts",
+    ],
 )
 def test_stated_job_without_calls(spark, city_without_calls, job):
     assert_same_rows(jobs()[job](spark, city_without_calls), run_sql(city_without_calls, sql.statement(job)))

@@ -40,6 +40,7 @@ def search_all_pairs(reports):
 )
 def test_forerunners_equal_a_search_of_all_pairs(spark, settings, reports):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
-    calls = small_table(spark, [(n, datetime.fromtimestamp(second, UTC), *point) for n, second, *point in reports * 2], SCHEMA)
+    rows = [(number, datetime.fromtimestamp(second, UTC), *point) for number, second, *point in reports]
+    calls = small_table(spark, rows * 2, SCHEMA)
     found = latest_forerunners(calls).withColumn("call_time", F.unix_seconds("call_time"))
     assert rows_of(found) == list(search_all_pairs(reports))

@@ -22,8 +22,8 @@ Libraries,Central,20.3,10.3
 def test_plain_files_become_stages_a_model_and_reports(spark, tmp_path, capsys):
     (tmp_path / "911.csv").write_text(CALLS)
     (tmp_path / "city_map.csv").write_text(CITY_MAP)
-    question = "SELECT max(incident_number) FROM matches"
-    main(["train", str(tmp_path), "--calls-file", "911.csv", "--save-model", f"{tmp_path}/model", "--sql", question], spark)
+    outputs = ["--save-model", f"{tmp_path}/model", "--sql", "SELECT max(incident_number) FROM matches"]
+    main(["train", str(tmp_path), "--calls-file", "911.csv", *outputs], spark)
     assert "|F3 " in capsys.readouterr().out
     assert "call_type=Aid" in NeuralRegressionModel.load(f"{tmp_path}/model").encoding.input_names
 
@@ -47,8 +47,8 @@ def test_the_model_from_archived_files_is_trained_on_their_counts(spark, small_c
     scored = full_run.demand_model_from_files(spark, small_city)
     assert_same_rows(scored.drop("subset", "predicted"), run_sql(small_city, sql.with_terms(counts_of_files)))
     train, validation = (scored.where(scored.subset == name).toPandas() for name in ("train", "validation"))
-    errors = [((guess - validation.occurrences) ** 2).mean() for guess in (validation.predicted, train.occurrences.mean())]
-    assert errors[0] <= 0.75 * errors[1]
+    baseline_mse = ((train.occurrences.mean() - validation.occurrences) ** 2).mean()
+    assert ((validation.predicted - validation.occurrences) ** 2).mean() <= 0.75 * baseline_mse
 
 
 def test_a_job_runs_from_the_command_line(spark, odd_city, tmp_path):

@@ -27,5 +27,6 @@ def test_known_distances_in_both_directions(spark):
 
 
 def test_unknown_coordinates_give_no_distance(spark):
-    (of_null, _), (of_nan, _), (of_infinity, _) = measure(spark, [(value, 1.0, 2.0, 3.0) for value in (None, math.nan, math.inf)])
+    pairs = [(value, 1.0, 2.0, 3.0) for value in (None, math.nan, math.inf)]
+    of_null, of_nan, of_infinity = (there for there, _ in measure(spark, pairs))
     assert of_null is None and math.isnan(of_nan) and math.isnan(of_infinity)

@@ -10,7 +10,7 @@ from geodemand.operators.site_index import SiteIndex
 from geodemand.plans.inputs import Inputs
 from geodemand.sources.tables import CALL_SCHEMA, MAP_SCHEMA
 from geodemand.storage import small_table
-from tests.compare import plan_of, rows_of
+from tests.compare import in_order, plan_of, rows_of
 from tests.odd_city import call_row, map_row
 
 STATIONS = [map_row("A", 0.0, 0.0), map_row("B", 0.0, 2.0), map_row("C", 10.0, 10.0)]
@@ -44,7 +44,7 @@ def test_ties_and_repeats_stay_and_only_the_closest_call_of_a_number_is_matched(
 
 def test_each_year_keeps_its_own_count(matches):
     counts = rows_of(count_by_month(matches).drop("call_year"))
-    assert counts == [(1, "Aid", "A", 2), (1, "Aid", "A", 2), (1, "Aid", "B", 1), (1, "Aid", "C", 2), (3, "Medic", "B", 1)]
+    assert counts == [(1, "Aid", "A", 2)] * 2 + [(1, "Aid", "B", 1), (1, "Aid", "C", 2), (3, "Medic", "B", 1)]
 
 
 def test_matching_scans_five_columns_once_and_shuffles_once_without_python(spark, tiny_city):
@@ -82,4 +82,4 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, skewed, how):
 def test_a_grid_has_every_row_with_every_distinct_member(spark, inline_members):
     members = [('"quoted"\n', 0.1), ("\U0001f692", -1e-300), ("007", 1 / 3), ("007", 1 / 3), ("", 2.0), (None, None)]
     grid = repeat_for_each(spark.range(4), small_table(spark, members, "name string, value double"), inline_members)
-    assert sorted(rows_of(grid), key=str) == sorted([(row, *member) for row in range(4) for member in set(members)], key=str)
+    assert rows_of(grid) == in_order((row, *member) for row in range(4) for member in set(members))

@@ -6,9 +6,12 @@ import numpy as np
 import pytest
 
 from geodemand.ml.demand_model import INPUTS
-from geodemand.ml.regressor import NeuralRegressionModel
+from geodemand.ml.regressor import published_model
 from geodemand.operators.matching import COUNT_KEYS
 from geodemand.plans import models
+from geodemand.sources.editions import current_edition
+from geodemand.sources.versioned import BatchTable
+from geodemand.storage import small_table
 from tests.compare import ask, rows_of
 
 KEYS = list(COUNT_KEYS)
@@ -53,8 +56,15 @@ def test_validation_metrics_cover_all_counts(spark, small_city, counts):
     assert metrics.r2["validation"] >= 0.5 and (metrics.mae <= metrics.rmse).all()
 
 
+def test_the_history_shows_that_the_best_weights_were_kept(spark, tiny_city):
+    history = models.training_history(spark, tiny_city).toPandas()
+    assert history.epochs[0] == 0 and (history.epochs.diff().dropna() > 0).all()
+    assert list(history.validation_loss[history.kept]) == [history.validation_loss.min()]
+
+
 def test_every_input_gets_a_share_and_a_rank(spark, odd_city):
-    names = ask(odd_city, "SELECT DISTINCT unnest(['call_month', 'call_type=' || call_type, 'station_name=' || station_name]) AS name FROM counts")
+    inputs = "['call_month', 'call_type=' || call_type, 'station_name=' || station_name]"
+    names = ask(odd_city, f"SELECT DISTINCT unnest({inputs}) AS name FROM counts")
     ranked = models.variable_importance(spark, odd_city).toPandas().sort_values("importance_rank")
     assert sorted(ranked.input_name) == sorted(names.name)
     assert list(ranked.importance_rank) == list(range(1, len(names) + 1)) and ranked.importance.is_monotonic_decreasing
@@ -68,21 +78,24 @@ def test_predictions_for_requests_follow_the_observed_means(spark, small_city, c
     assert sorted(answers.request_id) == sorted(ask(small_city, "FROM forecast_requests").request_id)
     seen = answers.call_type.isin(counts.call_type) & answers.station_name.isin(counts.station_name)
     assert (answers.known == (seen & answers.call_month.between(1, 12))).all() and np.isfinite(answers.predicted).all()
-    observed = answers.drop_duplicates(list(INPUTS)).merge(counts.groupby(list(INPUTS)).occurrences.mean().reset_index())
+    means = counts.groupby(list(INPUTS)).occurrences.mean().reset_index()
+    observed = answers.drop_duplicates(list(INPUTS)).merge(means)
     assert observed.predicted.corr(observed.occurrences) >= 0.7
 
 
 def test_the_forecast_matches_history_with_its_zeros_and_replaces_only_its_year(spark, small_city, counts, tmp_path):
-    year, path = counts.call_year.max() + 1, f"{tmp_path}/forecasts"
-    older = spark.range(year - 1, year + 1).selectExpr("int(id) AS forecast_year", "-1D AS predicted")
-    older.write.partitionBy("forecast_year").parquet(path)
+    year, saved = int(counts.call_year.max()) + 1, BatchTable(spark, f"{tmp_path}/forecasts", models.FORECAST_SCHEMA)
+    for older_year in (year - 1, year):
+        saved.write(small_table(spark, [(older_year, 1, "Aid", "A", -1.0)], models.FORECAST_SCHEMA), older_year)
     forecast = models.forecast_next_year(spark, small_city, str(tmp_path)).toPandas()
-    assert rows_of(spark.read.parquet(path).where("predicted < 0").select("forecast_year")) == [(year - 1,)]
+    assert rows_of(saved.read().where("predicted < 0").select("forecast_year")) == [(year - 1,)]
+    assert (forecast.forecast_year == year).all()
     assert len(forecast) == 12 * counts.call_type.nunique() * ask(small_city, "FROM stations").station_name.nunique()
 
     month_no = counts.call_year * 12 + counts.call_month
     years = (month_no.max() - month_no.min() + 1) / 12
-    means = forecast.merge(counts.groupby(list(INPUTS)).occurrences.sum().reset_index(), how="left").occurrences.fillna(0) / years
+    totals = counts.groupby(list(INPUTS)).occurrences.sum().reset_index()
+    means = forecast.merge(totals, how="left").occurrences.fillna(0) / years
     assert forecast.predicted.sum() == pytest.approx(means.sum(), rel=0.25)
     assert ((forecast.predicted - means) ** 2).mean() <= means.var() / 2
 
@@ -110,7 +123,8 @@ def test_each_year_is_predicted_from_the_others(spark, small_city, counts, tmp_p
     folds = models.cross_validate_demand_model(spark, small_city, str(tmp_path)).toPandas()
     assert_same_counts(folds, counts)
     assert error_ratio(folds, folds.baseline) <= 0.5
-    reported = dict(spark.read.parquet(f"{tmp_path}/fold_errors").select("call_year", "mse").collect())
+    report = spark.read.parquet(current_edition(spark, f"{tmp_path}/fold_errors"))
+    reported = dict(report.select("call_year", "mse").collect())
     for year, fold in folds.groupby("call_year"):
         np.testing.assert_allclose(fold.baseline, counts[counts.call_year != year].occurrences.mean())
         assert reported[year] == pytest.approx(((fold.predicted - fold.occurrences) ** 2).mean())
@@ -121,12 +135,13 @@ def test_tuning_saves_the_size_with_the_lowest_validation_error(spark, small_cit
     assert list(trials.hidden_units) == [16, 64, 200] and (trials.count_rows == len(counts)).all()
     (chosen,) = trials[trials.chosen].itertuples()
     assert chosen.validation_mse == trials.validation_mse.min() <= chosen.baseline_mse / 2
-    assert NeuralRegressionModel.load(f"{tmp_path}/model").network.sizes[1:3] == [chosen.hidden_units] * 2
+    assert published_model(spark, f"{tmp_path}/model").network.sizes[1:3] == [chosen.hidden_units] * 2
 
 
 def test_the_hourly_model_learns_from_a_complete_grid(spark, small_city):
     scored = models.hourly_demand_model(spark, small_city).toPandas()
-    busy = ask(small_city, "SELECT call_year, station_name, isodow(call_time), hour(call_time), count(*) FROM matches GROUP BY ALL")
+    slot = "call_year, station_name, isodow(call_time), hour(call_time)"
+    busy = ask(small_city, f"SELECT {slot}, count(*) FROM matches GROUP BY ALL")
     assert len(scored) == busy.call_year.nunique() * busy.station_name.nunique() * 168
     assert sorted(scored[scored.occurrences > 0].iloc[:, :5].to_numpy().tolist()) == sorted(busy.to_numpy().tolist())
     assert validation_error_ratio(scored, ["station_name", "week_day", "hour_of_day"]) <= 0.8

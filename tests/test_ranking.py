@@ -25,7 +25,8 @@ def test_values_at_ranks_equal_those_of_a_sort(spark, sortable_rows):
     ranks = [("lone", 1), *(("hot", rank) for rank in (1, 2, 100, 250, 251, 499, 500))]
     wanted = [(key, rank, rank, len(values[key])) for key, rank in ranks]
     wanted = small_table(spark, wanted, "key string, asked int, rank bigint, group_rows bigint")
-    found = values_at_ranks(rows, ["key"], "value", wanted, [F.floor("value"), F.expr("floor(value * 10)")], sortable_rows)
+    buckets = [F.floor("value"), F.expr("floor(value * 10)")]
+    found = values_at_ranks(rows, ["key"], "value", wanted, buckets, sortable_rows)
     assert rows_of(found) == in_order((key, rank, sorted(values[key])[rank - 1]) for key, rank in ranks)
 
 
@@ -37,8 +38,8 @@ def test_an_exact_split_has_the_asked_sizes_however_rows_are_stored(spark):
 
 
 def test_a_hash_split_keeps_old_rows_in_place_and_follows_its_seed(spark):
-    few, many, reseeded = (rows_of(split_by_hash(spark.range(n), ["id"], seed=seed)) for n, seed in [(900, 0), (2500, 0), (900, 1)])
-    assert few == many[:900] != reseeded
+    few, many = (rows_of(split_by_hash(spark.range(count), ["id"])) for count in (900, 2500))
+    assert few == many[:900] != rows_of(split_by_hash(spark.range(900), ["id"], seed=1))
     assert abs(sum(subset == "train" for _, subset in many) - 2000) <= 100
 
 
@@ -50,7 +51,8 @@ def test_split_counts_are_the_monthly_counts_in_the_ratio_80_to_20(spark, odd_ci
 
 def test_saved_codes_give_unseen_texts_one_extra_code(spark, tmp_path):
     schema = "name string, kind string"
-    CategoryCodes.fit(small_table(spark, [("\U0001f692", "x"), ("Ａ", None), ("10", "x"), ("9", "x")], schema), str(tmp_path))
+    rows = [("\U0001f692", "x"), ("Ａ", None), ("10", "x"), ("9", "x")]
+    CategoryCodes.fit(small_table(spark, rows, schema), str(tmp_path))
     later = small_table(spark, [("\U0001f692", "x"), ("9", "y"), ("new", None)], schema)
     encoded = CategoryCodes.load(spark, str(tmp_path)).encode(later, {"name": "name_code", "kind": "kind_code"})
     assert rows_of(encoded.select("name_code", "kind_code")) == [(1, 1), (3, 0), (4, 1)]

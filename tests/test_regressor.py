@@ -48,13 +48,15 @@ def test_gradients_equal_finite_differences(name):
     def total(at):
         return loss.value(Network(sizes, at).output(inputs), label).sum()
 
-    differences = [(total(parameters + nudge) - total(parameters - nudge)) / 2e-6 for nudge in np.eye(len(parameters)) * 1e-6]
+    nudges = np.eye(len(parameters)) * 1e-6
+    differences = [(total(parameters + nudge) - total(parameters - nudge)) / 2e-6 for nudge in nudges]
     gradient = Network(sizes, parameters).gradient(inputs, lambda output: loss.slope(output, label))
     np.testing.assert_allclose(gradient, differences, rtol=1e-5, atol=1e-6)
 
 
 def test_the_planted_signal_is_learnt_and_the_best_weights_are_kept(model, planted):
-    metrics = {row.held_out: row for row in regression_metrics(model.transform(planted), ["held_out"], "label", "prediction").collect()}
+    table = regression_metrics(model.transform(planted), ["held_out"], "label", "prediction")
+    metrics = {row.held_out: row for row in table.collect()}
     assert metrics[True].r2 > 0.99
     best = min(model.history, key=lambda entry: entry.validation_loss)
     assert best[1:] == pytest.approx((metrics[False].mse, metrics[True].mse), rel=1e-3)
@@ -92,7 +94,8 @@ def test_weights_depend_neither_on_partitioning_nor_on_held_out_labels(planted):
 
 
 def test_rare_levels_beyond_the_limit_count_as_unknown(spark):
-    rows = small_table(spark, [("a", 1.0)] * 3 + [("b", 5.0)] * 2 + [("c", 9.0), ("d", 9.0), ("e", None)], "x string, label double")
+    labelled = [("a", 1.0)] * 3 + [("b", 5.0)] * 2 + [("c", 9.0), ("d", 9.0), ("e", None)]
+    rows = small_table(spark, labelled, "x string, label double")
     model = NeuralRegressor(hiddenLayers=[16], maxLevels=2, maxEpochs=300).fit(rows)
     assert model.encoding.input_names == ["x=a", "x=b"]
     predictions = dict(model.transform(rows).select("x", "prediction").collect())
@@ -106,6 +109,13 @@ def test_importances_from_memory_and_from_the_connections_agree(spark, planted):
     assert in_memory.agg(F.sum("importance")).first()[0] == pytest.approx(1)
 
 
+def test_shuffling_raises_the_error_for_all_but_the_useless_column(model, planted):
+    errors = importance.shuffled_errors(model, planted.where("held_out"), ["label"], "label")
+    factors = dict(errors.select("source_column", "error_factor").collect())
+    assert factors.pop("useless") < 1.5 and factors.keys() == {"month", "type", "station"}
+    assert min(factors.values()) > 10
+
+
 def test_sums_over_many_shards_are_added_up_in_steps(spark):
     rows = spark.range(400).selectExpr("id AS x", f"double(id) AS {shards.LABEL}", f"false AS {shards.HELD_OUT}")
     with shards.Shards(shards.merge_equal_rows(rows, ["x"]), Encoding({"x": (0, 1)}, {}), 400, 10) as spread:

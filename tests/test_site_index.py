@@ -68,10 +68,12 @@ def test_too_many_sites_to_broadcast_give_the_same_names(spark, monkeypatch):
 
 
 def test_ties_give_the_smallest_name_or_all_sites(spark):
-    index = SiteIndex(small_table(spark, [("b", 0.0, 0.0), ("a", 0.0, 2.0), ("b", 0.0, 0.0), ("c", 9.0, 9.0)], SITE_SCHEMA))
+    sites = [("b", 0.0, 0.0), ("a", 0.0, 2.0), ("b", 0.0, 0.0), ("c", 9.0, 9.0)]
+    index = SiteIndex(small_table(spark, sites, SITE_SCHEMA))
     point = small_table(spark, [(1, 0.0, 1.0)], POINT_SCHEMA)
     assert rows_of(index.nearest(point).select("station_name")) == [("a",)]
-    assert rows_of(index.all_nearest(point).select("station_name", "first_match")) == [("a", True), ("b", False), ("b", False)]
+    tied = index.all_nearest(point).select("station_name", "first_match")
+    assert rows_of(tied) == [("a", True), ("b", False), ("b", False)]
 
 
 @pytest.mark.parametrize("layout", ["city", "pole", "date line"])

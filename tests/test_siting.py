@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings, strategies
 
-from geodemand.operators.districts import share_out
+from geodemand.operators.transport import share_out
 from geodemand.plans import geography
 from tests.compare import ask, distances_km, rows_of
 from tests.odd_city import call_row, map_row, write_tables
@@ -18,7 +18,7 @@ def city(request):
 
 def test_new_sites_equal_a_greedy_search_over_all_pairs(spark, city):
     calls = ask(city, "SELECT latitude, longitude, km FROM local_calls").to_numpy()
-    places = ask(city, "SELECT DISTINCT latitude, longitude FROM city_map WHERE isfinite(latitude + longitude) ORDER BY ALL")
+    places = ask(city, "SELECT DISTINCT latitude, longitude FROM city_map ORDER BY ALL").dropna()
     to_places, expected = distances_km(calls[:, :2], places), []
     cost = distances_km(calls[:, :2], ask(city, "SELECT latitude, longitude FROM stations")).min(axis=1, keepdims=True)
     for pick_no in range(1, 6):
@@ -54,12 +54,14 @@ def lower_bound(calls, km, cap):
 
 
 def test_districts_share_out_every_cell_under_the_cap_at_nearly_the_least_distance(spark, city):
-    cells = ask(city, "SELECT floor(latitude * 256), floor(longitude * 256), count(*) FROM local_calls GROUP BY ALL ORDER BY ALL")
-    cells, stations = cells.to_numpy(), ask(city, "SELECT station_name, latitude, longitude FROM stations")
+    cell = "floor(latitude * 256), floor(longitude * 256)"
+    cells = ask(city, f"SELECT {cell}, count(*) FROM local_calls GROUP BY ALL ORDER BY ALL").to_numpy()
+    stations = ask(city, "SELECT station_name, latitude, longitude FROM stations")
     names = sorted(set(stations.station_name))
     to_sites = distances_km((cells[:, :2] + 0.5) / 256, stations[["latitude", "longitude"]])
     km = np.column_stack([to_sites[:, stations.station_name == name].min(axis=1) for name in names])
-    cap, cell_no = math.ceil(1.5 * cells[:, 2].sum() / len(names)), {(row, col): n for n, (row, col, _) in enumerate(cells)}
+    cap = math.ceil(1.5 * cells[:, 2].sum() / len(names))
+    cell_no = {(row, col): number for number, (row, col, _) in enumerate(cells)}
 
     shares = np.zeros_like(km)
     for row, col, name, calls, distance in geography.balanced_districts(spark, city).collect():

@@ -40,12 +40,12 @@ def test_percentile_estimates_are_within_half_a_percent_in_rank(spark, small_cit
 
 
 def test_frequent_addresses_are_found_among_many_rare_ones(spark):
-    address = "CASE WHEN id % 200 = 0 THEN ' Just ' WHEN id % 251 = 1 THEN 'short' WHEN id % 3 = 0 THEN 'HOT' ELSE string(id) END"
+    address = "if(id % 200 = 0, ' Just ', if(id % 251 = 1, 'short', if(id % 3 = 0, 'HOT', string(id))))"
     found = rows_of(sketches.frequent_addresses(spark.range(300_000).selectExpr(f"{address} AS address")))
     assert found == [("hot", pytest.approx(99_104, abs=300), 300_000), ("just", pytest.approx(1500, abs=300), 300_000)]
 
 
 def test_frequent_addresses_of_a_small_log_are_exact(spark, odd_city):
-    exact = ask(odd_city, "SELECT address_key, count(*) AS n FROM clean_calls WHERE address_key <> '' GROUP BY ALL ORDER BY ALL")
-    expected = [(*row, exact.n.sum()) for row in exact.itertuples(index=False)]
+    exact = ask(odd_city, "SELECT address_key FROM clean_calls").address_key.value_counts()
+    expected = sorted((*row, exact.sum()) for row in exact.items())
     assert rows_of(reports.approx_frequent_addresses(spark, odd_city)) == expected

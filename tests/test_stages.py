@@ -15,8 +15,8 @@ from tests.compare import plan_of, rows_of
 @pytest.fixture
 def run(spark, tmp_path):
     def run_with(station, force):
-        rows = [("007", station, " Aid ", 1, 2020)] * 2
-        return staging.run_stages(spark, str(tmp_path), lambda: storage.small_table(spark, rows, matching.MATCH_SCHEMA), force)
+        matches = storage.small_table(spark, [("007", station, " Aid ", 1, 2020)] * 2, matching.MATCH_SCHEMA)
+        return staging.run_stages(spark, str(tmp_path), lambda: matches, force)
 
     return run_with
 
@@ -34,16 +34,21 @@ def test_an_unforced_run_neither_recomputes_nor_rewrites(spark, tmp_path, run):
 
 def test_a_forced_run_leaves_no_old_rows(run):
     run("old", force=False)
-    assert rows_of(run("new", force=True).summary()) == [("counts", "new", False, 1, 2), ("matches", "new", False, 2, 2)]
+    summary = rows_of(run("new", force=True).summary())
+    assert summary == [("counts", "new", False, 1, 2), ("matches", "new", False, 2, 2)]
 
 
 def test_a_restart_rebuilds_only_the_stage_whose_write_failed(run, monkeypatch):
     count_by_month = matching.count_by_month
+
+    def count_and_fail(matches):
+        return count_by_month(matches).withColumn("occurrences", F.raise_error("lost").cast("bigint"))
+
     with monkeypatch.context() as patch, pytest.raises(PySparkException, match="lost"):
-        failing = F.raise_error("lost").cast("bigint")
-        patch.setattr(matching, "count_by_month", lambda matches: count_by_month(matches).withColumn("occurrences", failing))
+        patch.setattr(matching, "count_by_month", count_and_fail)
         run("first", force=True)
-    assert rows_of(run("second", force=False).summary()) == [("counts", "first", False, 1, 2), ("matches", "first", True, 2, 2)]
+    summary = rows_of(run("second", force=False).summary())
+    assert summary == [("counts", "first", False, 1, 2), ("matches", "first", True, 2, 2)]
 
 
 def test_counts_older_than_their_matches_are_not_reused(run):

@@ -10,7 +10,7 @@ from geodemand.streaming.file_ingest import FileIngest, read_call_file_stream
 from geodemand.streaming.live_counts import LiveCounts
 from geodemand.streaming.live_matches import LiveMatches
 from geodemand.streaming.model_refresh import ModelRefresh
-from geodemand.streaming.replay import drain, read_feed_stream, replay_feed
+from geodemand.streaming.replay import drain, read_feed_stream
 from geodemand.streaming.station_load import StationLoad
 from tests.compare import ask, assert_same_rows, rows_of, run_sql
 from tests.stops import stopped_at_write
@@ -68,18 +68,12 @@ def test_alerts_are_judged_again_when_earlier_deliveries_turn_up(spark, odd_city
 
 def test_redelivered_calls_are_matched_once(spark, odd_city, inputs, deliver, tmp_path):
     job = LiveMatches(spark, str(tmp_path), inputs.station_index)
-    deliver(job, "year(received_at) >= 2020")
-    forget_commit(tmp_path, 0)
+    deliver_awkwardly(deliver, job, writes_per_batch=1)
+    forget_commit(tmp_path, 2)
     deliver(job, "true")
     assert_same_rows(job.matches(), run_sql(odd_city, sql.statement("stream_match_calls")))
 
 
-def test_a_redelivery_horizon_changes_nothing_for_a_feed_in_order(spark, odd_city, inputs, tmp_path):
-    job = LiveMatches(spark, str(tmp_path), inputs.station_index, redelivery_horizon="2 days")
-    replay_feed(inputs.table("call_feed"), f"{tmp_path}/landing", job.writer, 2)
-    assert_same_rows(job.matches(), run_sql(odd_city, sql.statement("stream_match_calls")))
-
-
 def test_each_landed_file_is_loaded_once(spark, tmp_path):
     # Made-up call files: one clean call, one without a time and one line that was cut off.
     content = 'header\na,Aid,2020-01-04T10:00:00 Z,1,2,"(1, 2)",F{0}\na,Aid,,1,2,,R{0}\na,"cut {0}\n'
@@ -89,7 +83,8 @@ def test_each_landed_file_is_loaded_once(spark, tmp_path):
         (landing / f"{number}.csv").write_text(content.format(number))
         drain(job.writer(read_call_file_stream(spark, str(landing))))
         forget_commit(tmp_path, number)
-    assert rows_of(job.incidents().select("incident_number", "week_day", "hour_of_day")) == [("F0", 6, 10), ("F1", 6, 10)]
+    incidents = job.incidents().select("incident_number", "week_day", "hour_of_day")
+    assert rows_of(incidents) == [("F0", 6, 10), ("F1", 6, 10)]
     set_aside = job.quarantine().where("file LIKE '%/1.csv'").select("outcome", "line", "incident_number")
     assert rows_of(set_aside) == [("malformed", 'a,"cut 1', None), ("rejected", None, "R1")]
 

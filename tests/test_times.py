@@ -68,17 +68,18 @@ def test_fields_follow_daylight_saving_of_the_chosen_zone(spark):
     zone = "America/Los_Angeles"
     changes = [datetime(2015, 3, 8, tzinfo=UTC), datetime(2015, 11, 1, tzinfo=UTC), datetime(1969, 12, 31, tzinfo=UTC)]
     instants = [start + timedelta(minutes=30 * step) for start in changes for step in range(96)]
-    table = small_table(spark, enumerate(instants), "place int, time timestamp").withColumns(calendar_fields("time", zone))
-    for row in table.collect():
+    table = small_table(spark, enumerate(instants), "place int, time timestamp")
+    for row in table.withColumns(calendar_fields("time", zone)).collect():
         clock = instants[row.place].astimezone(ZoneInfo(zone))
         assert (row.call_day, row.hour_of_day, row.week_day) == (clock.day, clock.hour, clock.isoweekday())
 
 
 def test_own_formats_are_tried_by_marker_and_read_in_their_zone(spark):
-    formats = [TimeFormat("dots", ".", "dd.MM.yyyy HH:mm[:ss]", "Europe/Berlin"), TimeFormat("words", " ", "d MMM yyyy")]
+    dots = TimeFormat("dots", ".", "dd.MM.yyyy HH:mm[:ss]", "Europe/Berlin")
+    formats = [dots, TimeFormat("words", " ", "d MMM yyyy")]
     noon = int(datetime(2020, 7, 1, 12, tzinfo=UTC).timestamp())
-    expected = {"1.07.2020 14:00": noon, "01.07.2020 14:00:09": noon + 9, "1 Jul 2020": noon - 43_200, "1 Jul. 2020": None}
-    assert seconds_by_text(spark, expected, formats) == expected
+    expected = {"1.07.2020 14:00": noon, "01.07.2020 14:00:09": noon + 9, "1 Jul 2020": noon - 43_200}
+    assert seconds_by_text(spark, [*expected, "1 Jul. 2020"], formats) == {**expected, "1 Jul. 2020": None}
     assert texts(spark, ["1 Jul. 2020"]).select(time_form("text", formats)).first()[0] == "dots"
 
 

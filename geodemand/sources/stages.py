@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from geodemand.sources.csv_tables import read_csv, write_csv
-from geodemand.sources.editions import finished_at, last_started
+from geodemand.sources.editions import current_edition, finished_at, last_started
 
 _log = logging.getLogger(__name__)
 
@@ -36,15 +36,14 @@ def saved_stage(
     It is reused if the run is not forced, its last write finished, and it is no older than the stage it
     is `built_from`. The last rule catches a forced run that stopped between two stages.
     """
-    edition = last_started(spark, path)
-    saved_at = finished_at(spark, edition)
+    saved_at = finished_at(spark, last_started(spark, path))
     reused = not force and saved_at is not None
     if reused and built_from:
         reused = built_from.reused and saved_at >= finished_at(spark, built_from.edition)
     _log.info("%s the stage at %s", "Reusing" if reused else "Building", path)
     if not reused:
-        edition = write_csv(build().select(*StructType.fromDDL(schema).names), path)
-    return Stage(read_csv(spark, path, schema), edition, reused)
+        write_csv(build().select(*StructType.fromDDL(schema).names), path)
+    return Stage(read_csv(spark, path, schema), current_edition(spark, path), reused)
 
 
 def register_tables(tables: Mapping[str, DataFrame]) -> None:

@@ -17,7 +17,28 @@ import pyarrow.parquet as pq
 
 from geodemand.sources.tables import SCHEMAS
 
-_ARROW_TYPES = ["Aid", "Aid", "Aid", "aid", "Aid ", "0412", 'Code "4"', "Caf\u00e9", "Cafe\u0301", "\U0001f525", "Ａ", "a=b"]
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "double": pa.float64(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
+
+STATIONS = [
+    ("West", 0.0, -0.015625),
+    ("East", 0.0, 0.015625),
+    ("East", 0.0, 0.015625),
+    ("East Annex", 0.0, 0.015625),
+    ("007", 0.031, 0.004),
+    ("007", -0.042, -0.009),
+    (' Quay, "Old" ', 10.003, 179.994),
+    ("Back\\slash", 10.011, -179.985),
+    ("\U0001f692 Engine", 89.981, 21.0),
+    ("Ｆull Width", 89.973, -117.0),
+    ("Remote", -33.5, 18.25),
+]
+TYPES = ["Aid", "Aid", "Aid", "aid", "Aid ", "0412", 'Code "4"', "Caf\u00e9", "Cafe\u0301", "\U0001f525", "Ａ", "a=b"]
 ADDRESSES = ["1 Hot St", " 1 HOT ST ", "2 Elm Av", "3 Åsk St", 'Rear, "B" \\', "a\r\nb\rc\n", "#9", " ", "", None]
 ODD_POINTS = [
     (0.0, 0.0),

@@ -104,7 +104,8 @@ def test_names_and_types_of_an_unknown_file_are_inferred(spark, tmp_path):
 
 
 def test_the_map_may_have_other_columns_and_a_byte_order_mark(spark, tmp_path):
-    (tmp_path / "map.csv").write_text("\ufeffLongitude,Zip.Code, Common Name ,City Feature,Latitude\n2,01,007,Parks,x\n")
+    header = "\ufeffLongitude,Zip.Code, Common Name ,City Feature,Latitude"
+    (tmp_path / "map.csv").write_text(f"{header}\n2,01,007,Parks,x\n")
     city_map = read_city_map(spark, str(tmp_path))
     assert city_map.columns == ["longitude", "zip.code", "common_name", "city_feature", "latitude"]
     assert rows_of(city_map) == [(2.0, "01", "007", "Parks", None)]

@@ -21,8 +21,12 @@ def run(spark, tmp_path):
     return run_with
 
 
+def folder_of(stage):
+    return Path(stage.edition.removeprefix("file:"))
+
+
 def files_of(stage):
-    return {path.name: path.stat().st_mtime_ns for path in Path(stage.edition).iterdir()}
+    return {path.name: path.stat().st_mtime_ns for path in folder_of(stage).iterdir()}
 
 
 def test_an_unforced_run_neither_recomputes_nor_rewrites(spark, tmp_path, run):
@@ -52,7 +56,7 @@ def test_a_restart_rebuilds_only_the_stage_whose_write_failed(run, monkeypatch):
 
 
 def test_counts_older_than_their_matches_are_not_reused(run):
-    os.utime(Path(run("old", force=True).counts.edition, "_SUCCESS"), (1, 1))
+    os.utime(folder_of(run("old", force=True).counts) / "_SUCCESS", (1, 1))
     assert [stage.reused for stage in run("new", force=False)] == [True, False]
 
 

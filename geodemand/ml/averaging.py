@@ -29,6 +29,8 @@ _MOMENTUM_DECAY, _SQUARE_DECAY, _GUARD = 0.9, 0.999, 1e-8
 _UPDATES_PER_PASS = 60
 # Input weights start small, so that a rare level stays close to the typical one.
 _INPUT_WEIGHT_SCALE = 0.25
+# Output weights start tiny, so that an untrained network predicts about the mean.
+_OUTPUT_WEIGHT_SCALE = 0.001
 
 
 class Schedule(NamedTuple):
@@ -60,13 +62,14 @@ class Progress(NamedTuple):
 
 
 def initial_network(encoding: Encoding, hidden: Sequence[int], seed: int) -> Network:
-    """Random hidden layers scaled to the number of inputs that are on, and an output of zero."""
+    """Random weights, scaled to the number of inputs that are on, and biases of zero."""
     random = np.random.default_rng(seed)
     sizes, active = [len(encoding.input_names), *hidden], [len(encoding.columns), *hidden]
     layers = [np.zeros((inputs + 1, outputs), np.float32) for inputs, outputs in itertools.pairwise([*sizes, 1])]
-    for layer, fan_in in zip(layers[:-1], active):
+    for layer, fan_in in zip(layers, active):
         layer[:-1] = random.normal(0, math.sqrt(2 / fan_in), layer[:-1].shape)
     layers[0] *= _INPUT_WEIGHT_SCALE
+    layers[-1] *= _OUTPUT_WEIGHT_SCALE
     return Network.from_layers(layers)
 
 
@@ -75,7 +78,9 @@ def train(
 ) -> tuple[Network, list[Progress]]:
     """Train until the held-out loss stops falling, and return the network at its lowest, with the history.
 
-    Without held-out rows the training loss decides. A pass that brings no gain halves the step size.
+    Without held-out rows the training loss decides. A pass that brings no gain halves the step size,
+    and one that diverges is taken back.
+
     `floor` is the part of the summed training and held-out losses that merging equal rows took away.
     """
     epochs_per_pass = math.ceil(_UPDATES_PER_PASS / math.ceil(training_examples / shards.count / schedule.batch_size))
@@ -97,7 +102,8 @@ def train(
             best, lowest = network, score
         if stalled >= schedule.patience or not stretch:
             return best, history
-        network, epochs = Network(network.sizes, (parameters / weights[0]).astype(np.float32)), stretch.stop
+        averaged = Network(network.sizes, (parameters / weights[0]).astype(np.float32))
+        network, epochs = averaged if np.isfinite(averaged.parameters).all() else best, stretch.stop
 
 
 def _measure_and_improve(network: Network, loss: Loss, schedule: Schedule, epochs: range, shard: Shard) -> np.ndarray:

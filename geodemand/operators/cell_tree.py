@@ -72,10 +72,13 @@ def level_mask(level: int) -> int:
 
 
 def usual_size(names_wanted: int) -> int:
-    """The most candidates that a cell near the sites lists, unless they cannot be told apart."""
+    """The most candidates that a cell near the sites lists, unless several share a point."""
     return names_wanted + 3
 
 
+# These helpers are shared by both builders, and take numbers, NumPy arrays or columns alike.
+
+
 def _cell_id(level, row, col):
     return row * _side(0) + col + (level << 2 * _AXIS_BITS)
 
@@ -102,12 +105,26 @@ def _on_globe(row):
     return row <= _side(0) // 2
 
 
+def _is_beaten(level, lead, apart):
+    """Whether a site that has this `lead` in closeness at a cell's centre is nearer in all of the cell."""
+    return lead > _radius(level) * apart + _ROUNDING_SLACK
+
+
 def _is_settled(level, names_wanted, size, best_closeness):
-    """Whether a cell with `size` candidates stays whole. Closeness is a dot product with its centre."""
+    """Whether a cell with candidates at `size` points stays whole. Closeness is a dot product with its centre."""
     remote = 2 - 2 * best_closeness > (_REMOTE_RADII * _radius(level) + _REMOTE_MARGIN) ** 2
     return (size <= usual_size(names_wanted)) | (remote & (size <= _REMOTE_CELL_SITES))
 
 
+class _Sites(NamedTuple):
+    """Distinct sites as arrays, with numbers in place of their kinds, names and points."""
+
+    vectors: np.ndarray
+    kind: np.ndarray
+    name: np.ndarray
+    point: np.ndarray
+
+
 def cover_few_sites(sites: DataFrame, rows: Sequence[Row], names_wanted: int) -> Cover:
     """Build the cover in memory from `rows`, the collected content of a small `sites` table."""
     copies = Counter(sorted(rows))
@@ -115,11 +132,15 @@ def cover_few_sites(sites: DataFrame, rows: Sequence[Row], names_wanted: int) ->
         pa.array([site[position] for site in copies], to_arrow_type(field.dataType))
         for position, field in enumerate(sites.schema)
     )
-    vectors = _unit_vectors(latitude.to_numpy(), longitude.to_numpy())
-    kind_no, name_no = _numbered(site.kind for site in copies), _numbered(site.name for site in copies)
-    cell, site = np.unique(_grow(vectors, kind_no, name_no, names_wanted), axis=1)
+    distinct = _Sites(
+        _unit_vectors(latitude.to_numpy(), longitude.to_numpy()),
+        _numbered(site.kind for site in copies),
+        _numbered(site.name for site in copies),
+        _numbered((site.kind, site.latitude, site.longitude) for site in copies),
+    )
+    cell, site = _grow_tree(distinct, names_wanted)
 
-    starts = np.flatnonzero(_starts_run(cell, kind_no[site]))
+    starts = np.flatnonzero(_starts_run(cell, distinct.kind[site]))
     candidates = pa.StructArray.from_arrays(
         [name, latitude, longitude, pa.array(list(copies.values()), pa.int64())],
         ["name", "latitude", "longitude", "copies"],
@@ -133,43 +154,57 @@ def cover_few_sites(sites: DataFrame, rows: Sequence[Row], names_wanted: int) ->
     return Cover(sites.sparkSession.createDataFrame(pa.table(leaves)), levels or [0])
 
 
-def _grow(vectors: np.ndarray, kind_no: np.ndarray, name_no: np.ndarray, names_wanted: int) -> np.ndarray:
-    """The cell ids and site numbers of all candidates in leaves, as two rows."""
-    site = np.arange(len(vectors))
+def _grow_tree(sites: _Sites, names_wanted: int) -> np.ndarray:
+    """The cell ids and site numbers of all candidates in leaves, as two rows in that order."""
+    is_first_at_point = np.isin(np.arange(len(sites.point)), np.unique(sites.point, return_index=True)[1])
+    site = np.arange(len(sites.point))
     row = col = np.zeros_like(site)
     finished = [np.empty((2, 0), np.int64)]
     for level in range(1, _DEEPEST_LEVEL + 1):
         if not len(site):
             break
-        offsets = np.array(_child_offsets(level))
-        row = (row[:, None] + offsets.repeat(4)).ravel()
-        col = (col[:, None] + np.tile(offsets, 4)).ravel()
-        site = site.repeat(16)
-        closeness = (_unit_vectors(*_centre(level, row, col)) * vectors[site]).sum(axis=1)
-        order = np.lexsort((-closeness, kind_no[site], _cell_id(level, row, col)))
-        order = order[_on_globe(row[order])]
-        row, col, site, closeness = row[order], col[order], site[order], closeness[order]
-        first_of_cell = _starts_run(row, col, kind_no[site])
+        row, col, site, closeness = _child_candidates(sites, level, row, col, site)
+        first_of_cell = _starts_run(row, col, sites.kind[site])
         cell_no = np.cumsum(first_of_cell) - 1
+        kept = ~_is_outdone(sites, level, names_wanted, cell_no, site, closeness)
 
-        outdone, may_lead = np.ones(len(site), bool), np.ones(len(site), bool)
-        for _ in range(names_wanted):
-            leaders = np.flatnonzero(may_lead)
-            leaders = leaders[_starts_run(cell_no[leaders])]
-            leader = np.full(cell_no[-1] + 1, -1)
-            leader[cell_no[leaders]] = leaders
-            leader = leader[cell_no]
-            apart = np.linalg.norm(vectors[site[leader]] - vectors[site], axis=1)
-            outdone &= (leader >= 0) & (closeness[leader] - closeness > _radius(level) * apart + _ROUNDING_SLACK)
-            may_lead &= name_no[site] != name_no[site[leader]]
-
-        sizes = np.bincount(cell_no, ~outdone)
-        is_open = ~outdone & ~_is_settled(level, names_wanted, sizes, closeness[first_of_cell])[cell_no]
-        if level == _DEEPEST_LEVEL or is_open.sum() > _OPEN_CANDIDATES_PER_SITE * len(vectors):
+        sizes = np.bincount(cell_no, kept & is_first_at_point[site])
+        is_open = kept & ~_is_settled(level, names_wanted, sizes, closeness[first_of_cell])[cell_no]
+        if level == _DEEPEST_LEVEL or is_open.sum() > _OPEN_CANDIDATES_PER_SITE * len(sites.point):
             is_open[:] = False
-        finished.append(np.stack([_cell_id(level, row, col), site])[:, ~outdone & ~is_open])
+        finished.append(np.stack([_cell_id(level, row, col), site])[:, kept & ~is_open])
         row, col, site = row[is_open], col[is_open], site[is_open]
-    return np.concatenate(finished, axis=1)
+    candidates = np.concatenate(finished, axis=1)
+    return candidates[:, np.lexsort(candidates[::-1])]
+
+
+def _child_candidates(sites: _Sites, level: int, row: np.ndarray, col: np.ndarray, site: np.ndarray):
+    """Hand each candidate to the 16 children of its cell, and order them by child and falling closeness."""
+    offsets = np.array(_child_offsets(level))
+    row = (row[:, None] + offsets.repeat(4)).ravel()
+    col = (col[:, None] + np.tile(offsets, 4)).ravel()
+    site = site.repeat(16)
+    closeness = (_unit_vectors(*_centre(level, row, col)) * sites.vectors[site]).sum(axis=1)
+    order = np.lexsort((-closeness, sites.kind[site], _cell_id(level, row, col)))
+    order = order[_on_globe(row[order])]
+    return row[order], col[order], site[order], closeness[order]
+
+
+def _is_outdone(
+    sites: _Sites, level: int, names_wanted: int, cell_no: np.ndarray, site: np.ndarray, closeness: np.ndarray
+) -> np.ndarray:
+    """Flag the candidates that are beaten, all over their cell, by each of the names nearest to its centre."""
+    outdone, may_lead = np.ones(len(site), bool), np.ones(len(site), bool)
+    for _ in range(names_wanted):
+        leaders = np.flatnonzero(may_lead)
+        leaders = leaders[_starts_run(cell_no[leaders])]
+        leader_of_cell = np.full(cell_no[-1] + 1, -1)
+        leader_of_cell[cell_no[leaders]] = leaders
+        leader = leader_of_cell[cell_no]
+        apart = np.linalg.norm(sites.vectors[site[leader]] - sites.vectors[site], axis=1)
+        outdone &= (leader >= 0) & _is_beaten(level, closeness[leader] - closeness, apart)
+        may_lead &= sites.name[site] != sites.name[site[leader]]
+    return outdone
 
 
 def _unit_vectors(latitude: np.ndarray, longitude: np.ndarray) -> np.ndarray:
@@ -224,7 +259,7 @@ def _split_cells(pending: DataFrame, level: int, names_wanted: int) -> DataFrame
         )
     )
     apart = F.sqrt(sum((a - b) ** 2 for a, b in zip(vector, unit_vector("leader.latitude", "leader.longitude"))))
-    beaten = F.col("leader.closeness") - F.col("closeness") > _radius(level) * apart + _ROUNDING_SLACK
+    beaten = _is_beaten(level, F.col("leader.closeness") - F.col("closeness"), apart)
     nearest = F.max(F.struct("closeness", "latitude", "longitude", "name")).alias("leader")
     for _ in range(names_wanted):
         leaders = materialize(children.where("may_lead").groupBy(*node).agg(nearest), "leaders")
@@ -235,5 +270,5 @@ def _split_cells(pending: DataFrame, level: int, names_wanted: int) -> DataFrame
             .drop("leader")
         )
     kept = materialize(children.where(~F.col("outdone")).select(*pending.columns, "cell", "closeness"), "cells")
-    settled = _is_settled(level, names_wanted, F.count("*"), F.max("closeness")).alias("settled")
-    return look_up(kept, materialize(kept.groupBy(*node).agg(settled), "settled"), node)
+    settled = _is_settled(level, names_wanted, F.count_distinct("latitude", "longitude"), F.max("closeness"))
+    return look_up(kept, materialize(kept.groupBy(*node).agg(settled.alias("settled")), "settled"), node)

@@ -6,6 +6,8 @@ or in any order, with the same outcome.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,14 +32,29 @@ ARRIVAL = ("received_at", "delivery_id")
 ARRIVAL_SCHEMA = "received_at timestamp, delivery_id bigint"
 
 
-def winning_deliveries(deliveries: DataFrame, stored: DataFrame, last_wins: bool = True) -> DataFrame:
-    """Each number's last delivery in arrival order, or its first, unless `stored` has that one or a better."""
+class Takeover(NamedTuple):
+    """The deliveries that now stand for their incident numbers, and the stored rows that give way to them."""
+
+    winners: DataFrame
+    displaced: DataFrame
+
+
+def challenge(deliveries: DataFrame, stored: KeyedTable, version: int, last_wins: bool = True) -> Takeover:
+    """Take each number's last delivery in arrival order, or its first, unless the table has that one or a better.
+
+    The table is scanned once, and only the rows of the delivered numbers go further.
+    """
+    number, arrival = ["incident_number"], f"struct({', '.join(ARRIVAL)})"
     order = [F.desc(name) if last_wins else F.asc(name) for name in ARRIVAL]
-    best = first_rows(deliveries.where(has_text("incident_number")), ["incident_number"], order)
-    arrival = f"struct({', '.join(ARRIVAL)})"
-    held = stored.where("delivery_id IS NOT NULL").selectExpr("incident_number AS held_number", f"{arrival} AS held")
-    is_beaten = F.expr(f"incident_number = held_number AND held {'>=' if last_wins else '<='} {arrival}")
-    return best.join(held, is_beaten, "left_anti")
+    best = materialize(first_rows(deliveries.where(has_text("incident_number")), number, order), "deliveries")
+    if version < 0:
+        return Takeover(best, stored.read(version))
+
+    held = look_up(stored.read(version, only=best), best.selectExpr(*number, f"{arrival} AS challenger"), number)
+    holds_out = F.expr(f"delivery_id IS NOT NULL AND {arrival} {'>=' if last_wins else '<='} challenger")
+    held = materialize(held.withColumn("holds_out", holds_out).drop("challenger"), "held-rows")
+    unchanged = held.where("holds_out").select(*number)
+    return Takeover(*(look_up(rows, unchanged, number, "left_anti") for rows in (best, held.drop("holds_out"))))
 
 
 def _not_from_feed(rows: DataFrame) -> DataFrame:
@@ -59,7 +76,7 @@ class StoredLog:
         """Upsert deliveries, clean or not. Those without a number are set aside."""
         version = self._calls.version()
         self._set_aside.write(deliveries.where(~has_text("incident_number")), version + 1)
-        self._calls.upsert(winning_deliveries(deliveries, self._calls.read(version)), version + 1)
+        self._calls.upsert(challenge(deliveries, self._calls, version).winners, version + 1)
 
     def calls(self) -> DataFrame:
         """The current calls. `delivery_id` and `received_at` are null for those that no delivery replaced."""
@@ -97,9 +114,9 @@ class StoredCounts:
         """Rematch the incidents that the deliveries change, and move their calls between the counts."""
         self._count_loaded_matches()
         version = self.version()
-        winners = materialize(winning_deliveries(deliveries, self._matches.read(version)), "deliveries")
+        winners, displaced = challenge(deliveries, self._matches, version)
         added = self._stations.all_nearest(clean_calls(winners)).select(*MATCH_COLUMNS)
-        removed = look_up(self.matches(version), winners.select("incident_number"), ["incident_number"], "left_semi")
+        removed = displaced.where("station_name IS NOT NULL")
         counts = (
             self.counts(version)
             .union(added.select(*COUNT_KEYS, F.lit(1)))

@@ -19,14 +19,15 @@ COUNT_KEYS = ("call_year", "call_month", "call_type", "station_name")
 COUNT_SCHEMA = "call_year int, call_month int, call_type string, station_name string, occurrences bigint"
 
 
-def match_calls(calls: DataFrame, stations: SiteIndex) -> DataFrame:
+def match_calls(calls: DataFrame, stations: SiteIndex, keep_ties: bool = True) -> DataFrame:
     """Clean raw calls and pair them with stations at the smallest distance found for their incident number.
 
     The minimum is per number, so of several calls with one number only the closest are matched. Tied
     stations, repeated stations and repeated calls each add a row. A match has its clean call's columns
-    and those of `SiteIndex.all_nearest`.
+    and those of `SiteIndex.all_nearest`. Without `keep_ties`, a call gets only the smallest tied name.
     """
-    pairs = stations.all_nearest(clean_calls(calls))
+    clean = clean_calls(calls)
+    pairs = stations.all_nearest(clean) if keep_ties else stations.nearest(clean)
     return rows_at_minimum(pairs, "incident_number", "distance_km", hot_keys(calls, "incident_number"))
 
 

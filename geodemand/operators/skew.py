@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geodemand.storage import input_bytes
+from geodemand.storage import estimated_bytes, input_bytes
 
 HOT_KEY_ROWS = 50_000
 ONE_TASK_BYTES = 8 << 20
@@ -60,7 +60,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 
     The table is broadcast if its size allows. If not, `rows` is scanned for hot keys, which are salted.
     """
-    if input_bytes(table) <= BROADCAST_BYTES:
+    if estimated_bytes(table) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
     key_hash = F.xxhash64(*keys)
     if not (hot := hot_keys(rows.withColumn("_hash", key_hash), "_hash")):

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from geodemand.operators.skew import look_up
 from geodemand.sources.editions import EDITIONS, SUCCESS_MARKER, new_edition
-from geodemand.storage import modification_times, small_table
+from geodemand.storage import materialize, modification_times, small_table
 
 CHANGES_PER_SNAPSHOT = 32
 
@@ -68,24 +68,32 @@ class KeyedTable:
     ):
         self._snapshots = BatchTable(spark, f"{folder}/snapshots", schema)
         self._changes = BatchTable(spark, f"{folder}/changes", schema)
-        self._keys, self._changes_per_snapshot = list(keys), changes_per_snapshot
+        self._columns, self._keys = StructType.fromDDL(schema).names, list(keys)
+        self._changes_per_snapshot = changes_per_snapshot
 
     def version(self) -> int:
         """The number of the last finished write; -1 before the first."""
         return max([-1, *self._snapshots.batches(), *self._changes.batches()])
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of `version`, by default the latest."""
+    def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The table as of `version`, by default the latest.
+
+        With `only`, a stored table of keys, other rows are dropped at the scan, before any shuffle.
+        """
+
+        def wanted(stored: DataFrame) -> DataFrame:
+            return stored if only is None else look_up(stored, only.select(*self._keys), self._keys, "left_semi")
+
         snapshot, changes = self._parts(self.version() if version is None else version)
-        rows = self._snapshots.read(snapshot).drop("batch")
+        rows = wanted(self._snapshots.read(snapshot)).select(*self._columns)
         if not changes:
             return rows
-        changed = self._changes.read(changes)
+        changed = wanted(self._changes.read(changes))
         untouched = look_up(rows, changed.select(*self._keys), self._keys, "left_anti")
         if len(changes) > 1:
             age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch")))
             changed = changed.withColumn("_age", age).where("_age = 1")
-        return changed.select(*rows.columns).unionByName(untouched)
+        return changed.select(*self._columns).unionByName(untouched)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make `rows` the whole table as of `version`."""
@@ -96,8 +104,9 @@ class KeyedTable:
         if len(self._parts(version - 1)[1]) < self._changes_per_snapshot:
             self._changes.write(rows, version)
         else:
-            untouched = self.read(version - 1).join(rows, self._keys, "left_anti")
-            self.replace(untouched.union(rows.select(*untouched.columns)), version)
+            rows = materialize(rows.select(*self._columns), "changes")
+            untouched = look_up(self.read(version - 1), rows.select(*self._keys), self._keys, "left_anti")
+            self.replace(rows.unionByName(untouched), version)
 
     def _parts(self, version: int) -> tuple[list[int], list[int]]:
         """The snapshot, if any, and the changes after it that make up a version."""

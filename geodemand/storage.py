@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextvars import ContextVar
 
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,10 +19,26 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SMALL_TABLE_ROWS = 10_000
 
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder that every executor can reach. It lasts until the application ends."""
-    return f"{_application_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
+    parent = _block_folder.get() or _application_folder(spark.sparkContext, _shared_folder(spark))
+    return f"{parent}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextlib.contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch folders of a block into one new folder, and remove that when the block ends."""
+    folder = scratch_folder(spark, "block")
+    token = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        file_system, location = _locate(spark.sparkContext, folder)
+        file_system.delete(location, True)
 
 
 def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -58,16 +77,21 @@ def input_bytes(table: DataFrame) -> int:
     return sum(int(str(leaves.apply(place).stats().sizeInBytes())) for place in range(leaves.size()))
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's own estimate of a table's size, which is close for some columns of a stored table."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def modification_times(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
     """The paths below `folder` that match a glob pattern, with their times in epoch milliseconds."""
     literal_folder = re.sub(r"[*?\[\]{}]", r"\\\g<0>", folder)
-    file_system, paths = _locate(spark, f"{literal_folder}/{pattern}")
+    file_system, paths = _locate(spark.sparkContext, f"{literal_folder}/{pattern}")
     return {found.getPath().toString(): found.getModificationTime() for found in file_system.globStatus(paths) or []}
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def _locate(context: SparkContext, path: str):
+    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -80,9 +104,9 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 @functools.cache
-def _application_folder(spark: SparkSession, shared_folder: str) -> str:
+def _application_folder(context: SparkContext, shared_folder: str) -> str:
     """Make a private folder inside the shared one. Only this new folder is removed at exit."""
-    file_system, location = _locate(spark, f"{shared_folder}/geodemand-{uuid.uuid4().hex}")
+    file_system, location = _locate(context, f"{shared_folder}/geodemand-{uuid.uuid4().hex}")
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return location.toString()

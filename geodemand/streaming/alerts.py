@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geodemand.operators.cleaning import clean_calls
-from geodemand.operators.corrections import ARRIVAL, ARRIVAL_SCHEMA, winning_deliveries
+from geodemand.operators.corrections import ARRIVAL, ARRIVAL_SCHEMA, challenge
 from geodemand.operators.matching import with_home_station
 from geodemand.operators.ranking import values_at_ranks
 from geodemand.operators.site_index import SiteIndex
 from geodemand.operators.skew import look_up
 from geodemand.sources.versioned import KeyedTable
-from geodemand.storage import materialize, pin
+from geodemand.storage import pin
 from geodemand.streaming.batch_job import BatchJob
 
 _GROUP = ["station_name", "call_year", "call_month"]
@@ -50,12 +50,10 @@ class DemandAlerts(BatchJob):
         self._alerts = KeyedTable(spark, f"{folder}/alerts", _ALERT_SCHEMA, _GROUP)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        before = self._firsts.read(batch_no - 1)
-        local = with_home_station(clean_calls(batch), self._stations).select(*before.columns)
-        winners = materialize(winning_deliveries(local, before, last_wins=False), "deliveries")
+        local = with_home_station(clean_calls(batch), self._stations).select("incident_number", *_GROUP, *ARRIVAL)
+        winners, displaced = challenge(local, self._firsts, batch_no - 1, last_wins=False)
         self._firsts.upsert(winners, batch_no)
 
-        displaced = before.join(winners, "incident_number", "left_semi")
         touched = pin(winners.unionByName(displaced).select(*_GROUP).distinct(), "months")
         members = look_up(self._firsts.read(batch_no), touched, _GROUP, "left_semi")
         unchanged = self._alerts.read(batch_no - 1).join(touched, _GROUP, "left_anti")

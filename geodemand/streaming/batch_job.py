@@ -7,6 +7,8 @@ import abc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from geodemand.storage import short_lived_scratch
+
 
 class BatchJob(abc.ABC):
     """A streaming job that updates tables in `folder` once per micro-batch.
@@ -21,8 +23,12 @@ class BatchJob(abc.ABC):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job over `stream`, ready to be given a trigger and started."""
-        return stream.writeStream.option("checkpointLocation", self._checkpoint).foreachBatch(self.process)
+        return stream.writeStream.option("checkpointLocation", self._checkpoint).foreachBatch(self._process_and_tidy)
 
     @abc.abstractmethod
     def process(self, batch: DataFrame, batch_no: int) -> None:
         """Bring the tables up to date with one micro-batch."""
+
+    def _process_and_tidy(self, batch: DataFrame, batch_no: int) -> None:
+        with short_lived_scratch(batch.sparkSession):
+            self.process(batch, batch_no)

@@ -27,8 +27,12 @@ CALLS = [
 
 
 @pytest.fixture(scope="module")
-def matches(spark):
-    stations = SiteIndex(cleaning.stations(small_table(spark, STATIONS, MAP_SCHEMA)))
+def stations(spark):
+    return SiteIndex(cleaning.stations(small_table(spark, STATIONS, MAP_SCHEMA)))
+
+
+@pytest.fixture(scope="module")
+def matches(spark, stations):
     return match_calls(small_table(spark, CALLS, CALL_SCHEMA), stations)
 
 
@@ -42,6 +46,11 @@ def test_ties_and_repeats_stay_and_only_the_closest_call_of_a_number_is_matched(
     assert pairs == ["I1A", "I2A", "I2B", "I3A", "I4B", "I5C", "I5C", "I6A"]
 
 
+def test_ties_can_go_to_the_smallest_name_alone(spark, stations):
+    matches = match_calls(small_table(spark, CALLS[1:2], CALL_SCHEMA), stations, keep_ties=False)
+    assert rows_of(matches.select("station_name")) == [("A",)]
+
+
 def test_each_year_keeps_its_own_count(matches):
     counts = rows_of(count_by_month(matches).drop("call_year"))
     assert counts == [(1, "Aid", "A", 2)] * 2 + [(1, "Aid", "B", 1), (1, "Aid", "C", 2), (3, "Medic", "B", 1)]

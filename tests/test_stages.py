@@ -71,6 +71,18 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_a_block_removes_its_own_scratch_tables_and_no_others(spark):
+    def scratch_file():
+        (path,) = storage.materialize(spark.range(0, 5, numPartitions=1), "numbers").inputFiles()
+        return Path(path.removeprefix("file://"))
+
+    outside = scratch_file()
+    with storage.short_lived_scratch(spark):
+        inside = scratch_file()
+        assert inside.exists()
+    assert outside.exists() and not inside.exists()
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

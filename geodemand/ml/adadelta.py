@@ -43,7 +43,7 @@ def continue_training(
     """
     spark = rows.sparkSession
     states = BatchTable(spark, state_folder, _STATE_SCHEMA)
-    done = max([0, *(step for step in states.batches() if step <= steps)])
+    done = max(0, states.latest(steps))
     fresh = connections.withColumns(dict.fromkeys(_STATE_COLUMNS[1:], F.lit(0.0)))
     start = Connections(states.read([done]) if done else fresh, numbers, categories)
     sizes, (weight, square_gradient, square_update) = start.network().sizes, map(start.vector, _STATE_COLUMNS)

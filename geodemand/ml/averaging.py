@@ -103,7 +103,8 @@ def train(
         if stalled >= schedule.patience or not stretch:
             return best, history
         averaged = Network(network.sizes, (parameters / weights[0]).astype(np.float32))
-        network, epochs = averaged if np.isfinite(averaged.parameters).all() else best, stretch.stop
+        network = averaged if np.isfinite(averaged.parameters).all() else best
+        epochs = stretch.stop
 
 
 def _measure_and_improve(network: Network, loss: Loss, schedule: Schedule, epochs: range, shard: Shard) -> np.ndarray:
@@ -123,6 +124,7 @@ def _measure_and_improve(network: Network, loss: Loss, schedule: Schedule, epoch
             updates += 1
             momentum += (1 - _MOMENTUM_DECAY) * (gradient - momentum)
             square += (1 - _SQUARE_DECAY) * (gradient * gradient + _GUARD**2 - square)
+            # Steps shrink to zero over the pass, so that the copies have settled when they are averaged.
             remaining = 1 - (updates - 1) / (len(epochs) * len(batches))
             step = schedule.step_size * remaining * math.sqrt(1 - _SQUARE_DECAY**updates)
             network.parameters[:] -= step * momentum / np.sqrt(square)

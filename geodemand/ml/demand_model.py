@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from geodemand.ml import importance
 from geodemand.ml.evaluation import regression_metrics
-from geodemand.ml.regressor import NeuralRegressionModel, NeuralRegressor
+from geodemand.ml.model import NeuralRegressionModel
+from geodemand.ml.regressor import NeuralRegressor
 from geodemand.ml.splitting import VALIDATION, split_by_hash
 from geodemand.operators import demand
 from geodemand.operators.skew import look_up
@@ -50,11 +51,7 @@ class Fit(NamedTuple):
 
     def importances(self) -> DataFrame:
         """All inputs by rank. A level that no training row has is listed with no influence."""
-        names = [F.lit(name) for name in self.model.encoding.numbers]
-        names += [F.concat(F.lit(f"{name}="), name) for name in self.model.encoding.categories]
-        inputs = self.rows.select(F.explode(F.array(*names)).alias("input_name")).dropna().distinct()
-        learnt = importance.importances_of_model(self.rows.sparkSession, self.model)
-        return importance.ranked(inputs.join(learnt, "input_name", "left").fillna(0.0))
+        return importance.ranked(importance.importances_on_rows(self.model, self.rows))
 
     def history(self) -> DataFrame:
         """The errors as training went, and at which point the weights were `kept`."""

@@ -1,29 +1,26 @@
-"""How much each input matters to a network.
-
-Judged by the weights (Gedeon, 1997), a connection's share is its absolute weight over all absolute
-weights into the same node, biases aside. An input's importance is the sum, over all paths to the
-output, of the product of the shares. `shuffled_errors` judges by the predictions instead.
-"""
+"""How much each input matters to a network."""
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geodemand.ml.connections import BIAS, OUTPUT
 from geodemand.ml.evaluation import regression_metrics
-from geodemand.ml.regressor import NeuralRegressionModel
+from geodemand.ml.model import NeuralRegressionModel
 from geodemand.operators.columns import union_all
 from geodemand.operators.ranking import with_position
 from geodemand.storage import pin, small_table
 
 
 def importances_of_connections(connections: DataFrame) -> DataFrame:
-    """The `importance` of each `input_name` in a table of connections of any size, by one join per layer."""
+    """The `importance` of each `input_name` by weights alone (Gedeon, 1997), with one join per layer.
+
+    A connection's share is its absolute weight over all absolute weights into the same node, biases
+    aside. An input's importance is the sum, over all paths to the output, of the product of the shares.
+    """
     links = connections.where(F.col("from_node") != BIAS)
     inflow = links.groupBy("layer_no", "to_node").agg(F.expr("sum(abs(weight)) AS inflow"))
     shares = links.join(inflow, ["layer_no", "to_node"]).selectExpr(
@@ -41,12 +38,25 @@ def importances_of_connections(connections: DataFrame) -> DataFrame:
     return reached.toDF("input_name", "importance")
 
 
-def importances_of_model(spark: SparkSession, model: NeuralRegressionModel) -> DataFrame:
-    """The `importance` of each `input_name` of a model in memory."""
-    magnitudes = [np.abs(layer[:-1]) for layer in model.network.layers()]
-    shares = [weights / np.where(weights.any(axis=0), weights.sum(axis=0), 1) for weights in magnitudes]
-    importance = functools.reduce(lambda above, layer: layer @ above, reversed(shares))[:, 0]
-    return small_table(spark, zip(model.encoding.input_names, importance), "input_name string, importance double")
+def importances_on_rows(model: NeuralRegressionModel, rows: DataFrame) -> DataFrame:
+    """The `importance` of each `input_name`: its share of how far predictions move without its weights.
+
+    After a short training, the sizes of weights still mostly show their random start. Their effect on
+    the predictions for real rows does not. A null value takes an input's weights out of the sum.
+    """
+    columns, prediction = model.encoding.columns, model.getPredictionCol()
+
+    def without(name: str) -> Column:
+        input_name = F.lit(name) if name in model.encoding.numbers else F.concat(F.lit(f"{name}="), name)
+        values = [F.lit(None).alias(other) if other == name else other for other in columns]
+        return F.struct(input_name.alias("input_name"), *values)
+
+    scored = model.transform(rows.groupBy(*columns).agg(F.count("*").alias("rows")))
+    variants = scored.select("rows", F.col(prediction).alias("with_all"), F.inline(F.array(*map(without, columns))))
+    moved = F.sum(F.col("rows") * F.abs(F.col(prediction) - F.col("with_all"))).alias("moved")
+    effects = pin(model.transform(variants).groupBy("input_name").agg(moved).dropna(), "effects")
+    share = F.coalesce(F.try_divide("moved", effects.agg(F.sum("moved")).scalar()), F.lit(0.0))
+    return effects.select("input_name", share.alias("importance"))
 
 
 def with_column_totals(importances: DataFrame) -> DataFrame:
@@ -73,8 +83,8 @@ def ranked(importances: DataFrame) -> DataFrame:
 def shuffled_errors(model: NeuralRegressionModel, rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     """Per input column, the model's error when that column is shuffled among the rows (Breiman, 2001).
 
-    Unlike weight shares, this does not favour columns with many levels. Rows are put in a ring by a
-    hash of their `keys`, and each takes the value of the next.
+    On held-out rows this tells whether a column helps, and not just whether the model reacts to it.
+    Rows are put in a ring by a hash of their `keys`, and each takes the value of the next.
     """
     columns = model.encoding.columns
     ring, count = with_position(rows.withColumn("_lot", F.hash(*keys)), ["_lot", *keys], "position")

@@ -130,11 +130,17 @@ class Loss:
     quantile: float = 0.5
 
     def value(self, output: np.ndarray, label: np.ndarray) -> np.ndarray:
+        """Each row's loss, which is zero for a perfect prediction."""
         if self.name == "poisson":
-            return np.exp(output) - label * output
-        return (output - label) * (self.slope(output, label) if self.name == "quantile" else output - label)
+            return np.exp(output) - label * (1 + output - np.log(np.where(label > 0, label, 1)))
+        if self.name == "quantile":
+            return (output - label) * self.slope(output, label)
+        return (output - label) ** 2
 
     def slope(self, output: np.ndarray, label: np.ndarray) -> np.ndarray:
+        """The derivative of each row's loss by its output."""
         if self.name == "poisson":
             return np.exp(output) - label
-        return (output >= label) - self.quantile if self.name == "quantile" else 2 * (output - label)
+        if self.name == "quantile":
+            return (output >= label) - self.quantile
+        return 2 * (output - label)

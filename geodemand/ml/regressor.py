@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import (
     HasInputCols,
@@ -19,27 +18,17 @@ from pyspark.ml.param.shared import (
     HasTol,
     HasValidationIndicatorCol,
 )
-from pyspark.ml.util import (
-    DefaultParamsReadable,
-    DefaultParamsReader,
-    DefaultParamsWritable,
-    DefaultParamsWriter,
-    MLReadable,
-    MLReader,
-    MLWritable,
-    MLWriter,
-)
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from geodemand.functions.values import is_finite, quoted
-from geodemand.ml.averaging import Progress, Schedule, initial_network, train
-from geodemand.ml.connections import Connections, Wiring, check_parameter_count
+from geodemand.ml.averaging import Schedule, initial_network, train
+from geodemand.ml.connections import check_parameter_count
+from geodemand.ml.model import NeuralRegressionModel
 from geodemand.ml.network import Encoding, Loss, Network
 from geodemand.ml.shards import HELD_OUT, LABEL, SCATTER, WEIGHT, Shards, merge_equal_rows
 from geodemand.operators.skew import first_rows
-from geodemand.sources.editions import SUCCESS_MARKER, current_edition, new_edition
-from geodemand.sources.tables import WEIGHT_SCHEMA
 from geodemand.storage import materialize
 
 LOSSES = ("squared", "poisson", "quantile")
@@ -67,6 +56,8 @@ class NeuralRegressor(
     `inputCols` defaults to all other columns. Text columns are categories, and the others are numbers,
     which are standardised. Rows flagged by `validationIndicatorCol` are not trained on; they decide when
     to stop and which weights to keep. Rows with a missing label are ignored.
+
+    `loss` is "squared" for the mean, "poisson" for a positive mean of counts, or "quantile".
     """
 
     hiddenLayers = _param("hiddenLayers", "the number of nodes in each hidden layer", TypeConverters.toListInt)
@@ -127,21 +118,21 @@ class NeuralRegressor(
         label = self.getLabelCol()
         flag = self.getValidationIndicatorCol() if self.isDefined("validationIndicatorCol") else None
         others = [name for name in dataset.columns if name not in (label, flag)]
-        inputs, types = self.getInputCols() if self.isDefined("inputCols") else others, dict(dataset.dtypes)
+        inputs = self.getInputCols() if self.isDefined("inputCols") else others
         rows = dataset.where(is_finite(label)).selectExpr(
             *map(quoted, inputs),
             f"double({quoted(label)}) AS {LABEL}",
             f"{quoted(flag) if flag else 'false'} IS TRUE AS {HELD_OUT}",
         )
         examples = materialize(merge_equal_rows(rows, inputs, keep_labels_apart=loss.name == "quantile"), "examples")
-        categories = [name for name in inputs if types[name] == "string"]
+        categories = [name for name in inputs if (name, "string") in dataset.dtypes]
         return examples, [name for name in inputs if name not in categories], categories
 
     def _schedule(self) -> Schedule:
         return Schedule(*map(self.getOrDefault, ("maxEpochs", "stepSize", "batchSize", "patience", "tol", "seed")))
 
 
-def _summarise(examples: DataFrame, numbers: Sequence[str]):
+def _summarise(examples: DataFrame, numbers: Sequence[str]) -> Row:
     """Sizes and scatter of the examples, and the mean and mean square of each number over training rows."""
 
     def moments(name: str) -> str:
@@ -188,91 +179,3 @@ def _in_label_units(network: Network, loss: Loss, centre: float, scale: float) -
         output_layer *= scale
         output_layer[-1] += centre
     return network
-
-
-class NeuralRegressionModel(Model, HasPredictionCol, MLReadable, MLWritable):
-    """A network with the encoding of its inputs. It scores tables and streams without a shuffle.
-
-    `history` has the training and validation loss after every averaging. With `log_output`, the network
-    gives the logarithm of the prediction.
-    """
-
-    def __init__(
-        self, encoding: Encoding, network: Network, log_output: bool = False, history: Sequence[Progress] = ()
-    ):
-        super().__init__()
-        self.encoding, self.network, self.log_output, self.history = encoding, network, log_output, list(history)
-
-    @classmethod
-    def from_connections(
-        cls, table: DataFrame, numbers: Mapping[str, Sequence[float]], categories: Sequence[str]
-    ) -> NeuralRegressionModel:
-        """The model that a table of connections describes; see `Connections`."""
-        connections = Connections(table, numbers, categories)
-        return cls(connections.encoding, connections.network())
-
-    def connections(self, spark: SparkSession) -> DataFrame:
-        """The network as a table of connections."""
-        return Wiring.full(self.encoding, self.network).table(spark, weight=self.network.parameters)
-
-    def setPredictionCol(self, value: str) -> NeuralRegressionModel:
-        """Name the column that `transform` appends."""
-        return self._set(predictionCol=value)
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        encoding, network, log_output = self.encoding, self.network, self.log_output
-
-        def predict(*columns):
-            distinct, of_row = encoding.encode(pa.record_batch(list(columns), encoding.columns)).distinct()
-            output = network.output(distinct, row_by_row=True)
-            return pa.array((np.exp(output) if log_output else output)[of_row])
-
-        prediction = F.arrow_udf(predict, "double")(*map(quoted, encoding.columns))
-        return dataset.withColumn(self.getPredictionCol(), prediction)
-
-    def write(self) -> MLWriter:
-        return _ModelWriter(self)
-
-    @classmethod
-    def read(cls) -> MLReader:
-        return _ModelReader()
-
-
-def publish_model(spark: SparkSession, model: NeuralRegressionModel, target: str) -> None:
-    """Save a model as the new edition of `target`."""
-    model.write().session(spark).save(new_edition(spark, target))
-
-
-def published_model(spark: SparkSession, target: str) -> NeuralRegressionModel:
-    """Load the model that was last published to `target`."""
-    folder = current_edition(spark, target, f"metadata/{SUCCESS_MARKER}")
-    return NeuralRegressionModel.read().session(spark).load(folder)
-
-
-class _ModelWriter(MLWriter):
-    """Saves the connections, whose input nodes name the category levels, beside the usual metadata."""
-
-    def __init__(self, model: NeuralRegressionModel):
-        super().__init__()
-        self._model = model
-
-    def saveImpl(self, path: str) -> None:
-        model = self._model
-        description = {
-            "numbers": model.encoding.numbers,
-            "categories": list(model.encoding.categories),
-            "logOutput": model.log_output,
-            "history": model.history,
-        }
-        model.connections(self.sparkSession).write.parquet(f"{path}/connections")
-        DefaultParamsWriter.saveMetadata(model, path, self.sparkSession, description)
-
-
-class _ModelReader(MLReader):
-    def load(self, path: str) -> NeuralRegressionModel:
-        saved = DefaultParamsReader.loadMetadata(path, self.sparkSession)
-        table = self.sparkSession.read.schema(WEIGHT_SCHEMA).parquet(f"{path}/connections")
-        model = NeuralRegressionModel.from_connections(table, saved["numbers"], saved["categories"])
-        model.log_output, model.history = saved["logOutput"], [Progress(*entry) for entry in saved["history"]]
-        DefaultParamsReader.getAndSetParams(model._resetUid(saved["uid"]), saved)
-        return model

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from geodemand.ml.demand_model import INPUTS, fit
 from geodemand.ml.evaluation import baseline_mse
-from geodemand.ml.regressor import NeuralRegressionModel
+from geodemand.ml.model import NeuralRegressionModel
 from geodemand.ml.splitting import TRAIN, VALIDATION
 from geodemand.operators.columns import union_all
 from geodemand.operators.matching import COUNT_KEYS

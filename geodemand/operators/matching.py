@@ -25,10 +25,12 @@ def match_calls(calls: DataFrame, stations: SiteIndex, keep_ties: bool = True) -
     The minimum is per number, so of several calls with one number only the closest are matched. Tied
     stations, repeated stations and repeated calls each add a row. A match has its clean call's columns
     and those of `SiteIndex.all_nearest`. Without `keep_ties`, a call gets only the smallest tied name.
+    An index with several sets of stations gives a separate matching for each.
     """
     clean = clean_calls(calls)
     pairs = stations.all_nearest(clean) if keep_ties else stations.nearest(clean)
-    return rows_at_minimum(pairs, "incident_number", "distance_km", hot_keys(calls, "incident_number"))
+    hot = hot_keys(calls, "incident_number")
+    return rows_at_minimum(pairs, "incident_number", "distance_km", hot, stations.per_columns)
 
 
 def count_by_month(matches: DataFrame) -> DataFrame:

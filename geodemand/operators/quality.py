@@ -9,6 +9,7 @@ from geodemand.functions.geo import in_range
 from geodemand.functions.times import calendar_fields
 from geodemand.functions.values import NUMBER_PATTERN, address_key, has_text, is_finite
 from geodemand.operators import cleaning
+from geodemand.operators.columns import union_all
 from geodemand.operators.matching import LOCAL_RADIUS_KM, match_calls, with_home_station
 from geodemand.operators.site_index import SiteIndex
 from geodemand.operators.skew import first_rows, look_up
@@ -125,20 +126,19 @@ def diagnose_far_points(clean: DataFrame, stations: SiteIndex) -> DataFrame:
 
 def compare_with_dropped_stations(calls: DataFrame, city_map: DataFrame) -> DataFrame:
     """Each station's matches now, and if stations with a gap in an unused column were kept."""
-    complete, located = cleaning.stations(city_map), cleaning.located_stations(city_map)
-
-    def tagged(table: DataFrame, tag: str) -> DataFrame:
-        return table.select("station_name", F.lit(tag).alias("tag"))
-
+    station_sets = [
+        stations.select(*cleaning.STATION_COLUMNS, F.lit(keeps_all).alias("keeps_all"))
+        for stations, keeps_all in [(cleaning.stations(city_map), False), (cleaning.located_stations(city_map), True)]
+    ]
+    stations = union_all(station_sets)
+    matches = match_calls(calls, SiteIndex(stations, per="keeps_all"))
     return (
-        tagged(located, "located")
-        .union(tagged(complete, "complete"))
-        .union(tagged(match_calls(calls, SiteIndex(complete)), "now"))
-        .union(tagged(match_calls(calls, SiteIndex(located)), "if kept"))
+        stations.selectExpr("station_name", "keeps_all", "false AS is_match")
+        .union(matches.selectExpr("station_name", "keeps_all", "true"))
         .groupBy("station_name")
         .agg(
-            F.expr("count_if(tag = 'complete') = 0 AS dropped"),
-            F.expr("count_if(tag = 'now') AS matches_now"),
-            F.expr("count_if(tag = 'if kept') AS matches_if_kept"),
+            F.bool_and("keeps_all").alias("dropped"),
+            F.expr("count_if(is_match AND NOT keeps_all) AS matches_now"),
+            F.expr("count_if(is_match AND keeps_all) AS matches_if_kept"),
         )
     )

@@ -40,7 +40,7 @@ class SiteIndex:
         per: str | None = None,
         broadcast_sites: int = BROADCAST_SITES,
     ):
-        self._name, self._names_wanted, self._per = columns[0], names_wanted, per
+        self._name, self._names_wanted, self.per_columns = columns[0], names_wanted, [per] if per else []
         sites = sites.select(F.col(per) if per else F.lit(0), *columns).toDF("kind", "name", "latitude", "longitude")
         rows = sites.take(broadcast_sites + 1)
         if len(rows) <= broadcast_sites:
@@ -106,7 +106,7 @@ class SiteIndex:
         return with_costly_column(self._with_distances(rows), "distance_km", F.array_min("_distances"))
 
     def _kept(self, rows: DataFrame) -> list[Column | str]:
-        return [*rows.columns, *([F.col("_kind").alias(self._per)] if self._per else [])]
+        return [*rows.columns, *[F.col("_kind").alias(name) for name in self.per_columns]]
 
 
 @functools.cache

@@ -34,18 +34,18 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in commonest.take(_MOST_HOT_KEYS)]
 
 
-def rows_at_minimum(rows: DataFrame, key: str, value: str, hot: Sequence = ()) -> DataFrame:
-    """Keep the rows whose `value` is the smallest of their `key`, ties and repeats included.
+def rows_at_minimum(rows: DataFrame, key: str, value: str, hot: Sequence = (), per: Sequence[str] = ()) -> DataFrame:
+    """Keep the rows whose `value` is the smallest of their `key` and `per` columns, ties and repeats included.
 
     Rows are shuffled once, except those of the `hot` keys. Their few minima are aggregated and
     broadcast, so that the rows themselves can be filtered where they lie.
     """
     is_hot = F.col(key).isin(*hot)
     ordinary = rows.where(F.isnull(key) | ~is_hot) if hot else rows
-    with_minimum = ordinary.withColumn("_minimum", F.min(value).over(Window.partitionBy(key)))
+    with_minimum = ordinary.withColumn("_minimum", F.min(value).over(Window.partitionBy(key, *per)))
     if hot:
-        minima = rows.where(is_hot).groupBy(key).agg(F.min(value).alias("_minimum"))
-        with_minimum = with_minimum.unionByName(rows.where(is_hot).join(F.broadcast(minima), key))
+        minima = rows.where(is_hot).groupBy(key, *per).agg(F.min(value).alias("_minimum"))
+        with_minimum = with_minimum.unionByName(rows.where(is_hot).join(F.broadcast(minima), [key, *per]))
     return with_minimum.where(F.col(value) == F.col("_minimum")).drop("_minimum")
 
 

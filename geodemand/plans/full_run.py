@@ -50,7 +50,7 @@ def run_from_files(
     def match() -> DataFrame:
         stations = SiteIndex(cleaning.stations(read_city_map(spark, f"{data_folder}/{map_file}")))
         lines = call_files.read_call_lines(spark, f"{data_folder}/{calls_file}")
-        lines = materialize(lines.drop("file", "address", "report_location"), "call-lines")
+        lines = materialize(lines.drop("address", "report_location"), "call-lines")
         call_files.require_call_columns(lines)
         return match_calls(call_files.records(lines), stations)
 
@@ -58,7 +58,7 @@ def run_from_files(
     stages.register(names)
     fit = demand_model.fit(stages.counts.table, **params)
     metrics = pin(fit.metrics(), "metrics")
-    importances = importance.with_column_totals(importance.importances_of_model(spark, fit.model))
+    importances = importance.importances_on_rows(fit.model, fit.rows)
     write_csv(metrics, f"{data_folder}/model_metrics.csv")
     write_csv(importances, f"{data_folder}/model_importances.csv")
     return DemandRun(stages, fit, metrics, importances)

@@ -12,7 +12,7 @@ from geodemand.ml.adadelta import continue_training
 from geodemand.ml.codes import CategoryCodes
 from geodemand.ml.demand_model import CATEGORIES, GIVEN_NUMBERS
 from geodemand.ml.evaluation import regression_metrics
-from geodemand.ml.regressor import publish_model, published_model
+from geodemand.ml.model import publish_model, published_model
 from geodemand.ml.splitting import USUAL_RATIOS, split_exactly
 from geodemand.operators.demand import count_by_hour_of_week
 from geodemand.operators.matching import COUNT_KEYS, count_by_month

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from geodemand.functions.values import is_number, parse_number
 from geodemand.operators.columns import MissingColumnError
 from geodemand.sources.line_tables import file_label
-from geodemand.sources.strict_csv import HEADER, RECORD, header_names, split_files
+from geodemand.sources.strict_csv import HEADER, MALFORMED, RECORD, header_names, split_files
 from geodemand.sources.tables import CALL_COLUMNS
 
 # A word by which each call column is recognised in a header, used to say which one a short header lacks.
 _HEADER_WORDS = ("address", "type", "time", "latitude", "longitude", "location", "number")
+_COMMAS = len(CALL_COLUMNS) - 1
 
 
 def split_call_files(text: DataFrame) -> DataFrame:
@@ -36,14 +37,26 @@ def records(lines: DataFrame) -> DataFrame:
 
 
 def require_call_columns(lines: DataFrame) -> None:
-    """Fail, naming what is absent, if the header of any call file has too few columns."""
-    headers = lines.where((F.col("kind") == HEADER) & (F.trim("line") != ""))
+    """Fail, naming it, if a call file lacks a column.
+
+    That is so if its header is short, other lines are just as short, and none is a record. A header that
+    is merely damaged does no harm, since fields are taken by position.
+    """
     commas = F.regexp_count(F.regexp_replace("line", '"[^"]*"', ""), F.lit(","))
-    if short := headers.where(commas + 1 < len(CALL_COLUMNS)).select("line").first():
-        found = [name.strip().lower() for name in header_names(short.line)]
+    header = F.when(F.col("kind") == HEADER, F.col("line"))
+    shapes = lines.select("file", "kind", commas.alias("commas"), header.alias("header")).distinct()
+    files = shapes.groupBy("file").agg(
+        F.max("header").alias("header"),
+        F.expr(f"max(commas) FILTER (WHERE kind = '{HEADER}') AS header_commas"),
+        F.expr(f"collect_set(commas) FILTER (WHERE kind = '{MALFORMED}' AND commas < {_COMMAS}) AS short_lines"),
+        F.expr(f"bool_or(kind = '{RECORD}') AS has_records"),
+    )
+    is_short = "header <> '' AND array_contains(short_lines, header_commas) AND NOT has_records"
+    if lacking := files.where(is_short).first():
+        found = [name.strip().lower() for name in header_names(lacking.header)]
         absent = [name for name, word in zip(CALL_COLUMNS, _HEADER_WORDS) if not any(word in text for text in found)]
         raise MissingColumnError(
-            f"A call file lacks {', '.join(absent or CALL_COLUMNS[len(found) :])}; it has {', '.join(found)}."
+            f"{lacking.file} lacks {', '.join(absent or CALL_COLUMNS[len(found) :])}; it has {', '.join(found)}."
         )
 
 

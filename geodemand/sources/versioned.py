@@ -6,7 +6,8 @@ and repeating it under the same number is safe. Each table must have one writer
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,9 +26,14 @@ class BatchTable:
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self._spark, self._folder, self._schema = spark, folder, schema
 
-    def batches(self) -> list[int]:
-        """The numbers of the finished batches, in rising order."""
-        return sorted(self._current_editions())
+    def batches(self, among: Iterable[int] | None = None) -> list[int]:
+        """The numbers of the finished batches, of all or `among` some, in rising order."""
+        return sorted(self._current_editions(among))
+
+    def latest(self, at_most: float = math.inf) -> int:
+        """The highest number of a finished batch, or -1. Older batches are not looked into."""
+        started = sorted(map(_batch_number, modification_times(self._spark, self._folder, "batch=*")), reverse=True)
+        return next((batch for batch in started if batch <= at_most and self.batches([batch])), -1)
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store a batch, which replaces any earlier one of that number."""
@@ -36,7 +42,7 @@ class BatchTable:
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of some batches, or of all finished ones, with their `batch` number."""
         schema = f"{self._schema}, batch bigint"
-        folders = [folder for batch, folder in self._current_editions().items() if batches is None or batch in batches]
+        folders = self._current_editions(batches).values()
         if not folders:
             return small_table(self._spark, [], schema)
         return self._spark.read.schema(schema).option("basePath", self._folder).parquet(*folders).drop("edition")
@@ -45,10 +51,14 @@ class BatchTable:
         """Where the next write of a batch goes."""
         return new_edition(self._spark, f"{self._folder}/batch={batch}")
 
-    def _current_editions(self) -> dict[int, str]:
-        markers = modification_times(self._spark, self._folder, f"batch=*/{EDITIONS}/{SUCCESS_MARKER}")
-        folders = sorted(marker.rpartition("/")[0] for marker in markers)
-        return {int(folder.split("/")[-2].removeprefix("batch=")): folder for folder in folders}
+    def _current_editions(self, batches: Iterable[int] | None) -> dict[int, str]:
+        numbers = "*" if batches is None else "{" + ",".join(map(str, batches)) + "}"
+        markers = modification_times(self._spark, self._folder, f"batch={numbers}/{EDITIONS}/{SUCCESS_MARKER}")
+        return {_batch_number(marker): marker.rpartition("/")[0] for marker in sorted(markers)}
+
+
+def _batch_number(path: str) -> int:
+    return int(path.rpartition("/batch=")[2].partition("/")[0])
 
 
 class KeyedTable:
@@ -73,7 +83,7 @@ class KeyedTable:
 
     def version(self) -> int:
         """The number of the last finished write; -1 before the first."""
-        return max([-1, *self._snapshots.batches(), *self._changes.batches()])
+        return max(self._snapshots.latest(), self._changes.latest())
 
     def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table as of `version`, by default the latest.
@@ -85,7 +95,7 @@ class KeyedTable:
             return stored if only is None else look_up(stored, only.select(*self._keys), self._keys, "left_semi")
 
         snapshot, changes = self._parts(self.version() if version is None else version)
-        rows = wanted(self._snapshots.read(snapshot)).select(*self._columns)
+        rows = wanted(self._snapshots.read([snapshot])).select(*self._columns)
         if not changes:
             return rows
         changed = wanted(self._changes.read(changes))
@@ -108,7 +118,7 @@ class KeyedTable:
             untouched = look_up(self.read(version - 1), rows.select(*self._keys), self._keys, "left_anti")
             self.replace(rows.unionByName(untouched), version)
 
-    def _parts(self, version: int) -> tuple[list[int], list[int]]:
-        """The snapshot, if any, and the changes after it that make up a version."""
-        snapshot = [batch for batch in self._snapshots.batches() if batch <= version][-1:]
-        return snapshot, [batch for batch in self._changes.batches() if max([-1, *snapshot]) < batch <= version]
+    def _parts(self, version: int) -> tuple[int, list[int]]:
+        """The snapshot, or -1, and the changes after it that make up a version."""
+        snapshot = self._snapshots.latest(version)
+        return snapshot, self._changes.batches(range(snapshot + 1, version + 1))

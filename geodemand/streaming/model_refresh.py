@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from geodemand.ml import demand_model
 from geodemand.ml.evaluation import baseline_mse
-from geodemand.ml.regressor import NeuralRegressionModel, publish_model, published_model
+from geodemand.ml.model import NeuralRegressionModel, publish_model, published_model
 from geodemand.ml.splitting import TRAIN, VALIDATION
 from geodemand.operators.corrections import StoredCounts
 from geodemand.operators.site_index import SiteIndex
@@ -37,12 +37,12 @@ class ModelRefresh(BatchJob):
 
     def start_from(self, calls: DataFrame) -> None:
         """Count a call log and train the first model on it, unless that has been done."""
-        if not self._trials.batches():
+        if self._trials.latest() < 0:
             self._stored.load(calls)
             self._run_trial(0)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        if batch_no + 1 not in self._trials.batches():
+        if self._trials.latest() <= batch_no:
             self._stored.apply(batch)
             self._run_trial(batch_no + 1)
 

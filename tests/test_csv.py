@@ -125,6 +125,8 @@ def test_map_files_with_different_layouts_are_refused(spark, tmp_path):
 
 
 def test_a_call_file_without_a_column_is_refused_by_name(spark, tmp_path):
-    (tmp_path / "calls.csv").write_text("Address,Type,Datetime,Longitude,ReportLocation,IncidentNumber\n")
+    (tmp_path / "cut_header.csv").write_text("Address,Ty\na,b\na,b,c,1,2,f,g\n")
+    call_files.require_call_columns(call_files.read_call_lines(spark, str(tmp_path)))
+    (tmp_path / "calls.csv").write_text("Address,Type,Datetime,Longitude,ReportLocation,IncidentNumber\na,b,c,2,f,g\n")
     with pytest.raises(MissingColumnError, match="lacks latitude;"):
         call_files.require_call_columns(call_files.read_call_lines(spark, str(tmp_path)))

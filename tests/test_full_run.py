@@ -1,5 +1,5 @@
 from geodemand.__main__ import main
-from geodemand.ml.regressor import NeuralRegressionModel
+from geodemand.ml.model import NeuralRegressionModel
 from geodemand.plans import full_run, sql
 from geodemand.sources.csv_tables import read_any_csv
 from geodemand.sources.editions import current_edition

@@ -8,6 +8,7 @@ from tests.compare import assert_same_rows, plan_of, run_sql
 
 JOBS_WITH_PATHS_FOR_LARGE_TABLES = [
     "demand_rollup",
+    "dropped_station_impact",
     "encode_categoricals",
     "hotspot_regions",
     "merge_feed_into_log",

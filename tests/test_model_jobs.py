@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from geodemand.ml.demand_model import INPUTS
-from geodemand.ml.regressor import published_model
+from geodemand.ml.model import published_model
 from geodemand.operators.matching import COUNT_KEYS
 from geodemand.plans import models
 from geodemand.sources.editions import current_edition
@@ -73,6 +73,13 @@ def test_every_input_gets_a_share_and_a_rank(spark, odd_city):
     np.testing.assert_allclose(ranked.column_importance, ranked.groupby("source_column").importance.transform("sum"))
 
 
+def test_the_commonest_type_and_the_busiest_station_matter_most(spark, small_city, counts):
+    ranked = models.variable_importance(spark, small_city).toPandas().sort_values("importance_rank")
+    leaders = ranked.groupby("source_column").input_name.first()
+    for column in ("call_type", "station_name"):
+        assert leaders[column] == f"{column}={counts.groupby(column).occurrences.sum().idxmax()}"
+
+
 def test_predictions_for_requests_follow_the_observed_means(spark, small_city, counts):
     answers = models.predict_requests(spark, small_city).toPandas()
     assert sorted(answers.request_id) == sorted(ask(small_city, "FROM forecast_requests").request_id)

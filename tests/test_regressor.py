@@ -11,7 +11,7 @@ from geodemand.ml.evaluation import regression_metrics
 from geodemand.ml.network import Encoded, Encoding, Loss, Network
 from geodemand.ml.regressor import LOSSES, NeuralRegressor
 from geodemand.storage import materialize, small_table
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import rows_of
 
 
 @pytest.fixture(scope="module")
@@ -102,11 +102,19 @@ def test_rare_levels_beyond_the_limit_count_as_unknown(spark):
     assert predictions == pytest.approx({"a": 1, "b": 5, "c": 9, "d": 9, "e": 9}, abs=0.3)
 
 
-def test_importances_from_memory_and_from_the_connections_agree(spark, planted):
+def test_weight_shares_of_a_deep_network_equal_a_product_of_matrices(spark, planted):
     model = NeuralRegressor(validationIndicatorCol="held_out", hiddenLayers=[6, 5, 4], maxEpochs=5).fit(planted)
-    in_memory = importance.importances_of_model(spark, model)
-    assert_same_rows(importance.importances_of_connections(model.connections(spark)), in_memory)
-    assert in_memory.agg(F.sum("importance")).first()[0] == pytest.approx(1)
+    magnitudes = [np.abs(layer[:-1]) for layer in model.network.layers()]
+    expected = np.linalg.multi_dot([weights / weights.sum(axis=0) for weights in magnitudes])[:, 0]
+    found = dict(importance.importances_of_connections(model.connections(spark)).collect())
+    assert found == pytest.approx(dict(zip(model.encoding.input_names, expected)))
+
+
+def test_the_useless_column_has_the_least_effect_on_predictions(model, planted):
+    importances = importance.with_column_totals(importance.importances_on_rows(model, planted))
+    by_column = dict(importances.select("source_column", "column_importance").collect())
+    assert sum(by_column.values()) == pytest.approx(1)
+    assert by_column.pop("useless") < min(by_column.values()) / 2
 
 
 def test_shuffling_raises_the_error_for_all_but_the_useless_column(model, planted):

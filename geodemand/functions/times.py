@@ -25,6 +25,10 @@ class TimeFormat(NamedTuple):
     pattern: str
     zone: str = "UTC"
 
+    def tokens(self) -> list[str]:
+        """The pattern's fields, quoted texts and single other characters."""
+        return [match.group() for match in re.finditer(r"'[^']*'|([A-Za-z])\1*|.", self.pattern)]
+
 
 # The two forms in which dispatch systems write the time of a call, in the order they are tried.
 CALL_TIME_FORMATS = (
@@ -32,35 +36,25 @@ CALL_TIME_FORMATS = (
     TimeFormat("dash", "-", "yyyy-MM-dd'T'HH:mm:ss Z"),
 )
 
-
-class _Piece(NamedTuple):
-    """One field or literal of a pattern."""
-
-    pattern: str
-    any_shape: str
-    padded_shape: str | None = None
-    padded_width: int = 0
-
-
-_OFFSET = _Piece("[XXX][X]", r"(?:Z|[+-]\d\d(?::?\d\d)?)", r"[+-](?:0\d|1[0-7])[0-5]\d", 5)
+# For each field, a lenient Spark pattern and the exact shape of the texts that it is allowed to read.
 _FIELDS = {
-    "yyyy": _Piece("yyyy", r"\d{4}", r"\d\d\d\d", 4),
-    "MM": _Piece("M", r"\d\d?", r"\d\d", 2),
-    "dd": _Piece("d", r"\d\d?", r"\d\d", 2),
-    "HH": _Piece("H", r"\d\d?", r"(?:[01]\d|2[0-3])", 2),
-    "hh": _Piece("h", r"\d\d?", r"(?:0[1-9]|1[0-2])", 2),
-    "mm": _Piece("m", r"\d\d?", r"[0-5]\d", 2),
-    "ss": _Piece("s", r"\d\d?", r"[0-5]\d", 2),
-    "a": _Piece("a", "[AP]M", "[AP]M", 2),
-    "Z": _OFFSET,
+    "yyyy": ("yyyy", r"\d{4}"),
+    **{letter * width: (letter, r"\d\d?") for letter in "MdHhms" for width in (1, 2)},
+    "a": ("a", "[AP]M"),
+    "Z": ("[XXX][X]", r"(?:Z|[+-]\d\d(?::?\d\d)?)"),
 }
-_TOKEN = re.compile(r"'[^']*'|([A-Za-z])\1*|.")
 _ZONE_LETTERS = "OVXZxz"
 
 
+def by_marker(text: str, formats: Sequence[TimeFormat], values: Sequence[Column]) -> Column:
+    """The value that belongs to the first format whose marker occurs in column `text`."""
+    first, *others = [(F.contains(text, F.lit(form.marker)), value) for form, value in zip(formats, values)]
+    return functools.reduce(lambda chosen, branch: chosen.when(*branch), others, F.when(*first))
+
+
 def time_form(text: str, formats: Sequence[TimeFormat] = CALL_TIME_FORMATS) -> Column:
     """The name of the first format whose marker occurs in column `text`."""
-    return _by_marker(F.col(text), formats, [F.lit(form.name) for form in formats])
+    return by_marker(text, formats, [F.lit(form.name) for form in formats])
 
 
 def parse_time(text: str, formats: Sequence[TimeFormat] = CALL_TIME_FORMATS, strict: bool = False) -> Column:
@@ -70,7 +64,10 @@ def parse_time(text: str, formats: Sequence[TimeFormat] = CALL_TIME_FORMATS, str
     have one digit, and `Z` stands for any of Z, ±hh, ±hhmm and ±hh:mm. Letter case, outer spaces and
     remarks after a space are ignored. With `strict`, text without any marker fails the job.
     """
-    return _parse_time(text, tuple(formats), strict)
+    instant = by_marker(text, formats, [_read(text, form) for form in formats])
+    if strict:
+        return instant.when(F.isnotnull(text), F.raise_error(F.concat(F.lit("No time format fits: "), text)))
+    return instant
 
 
 def calendar_date(instant: str, zone: str = "UTC") -> Column:
@@ -101,69 +98,20 @@ def _calendar_fields(instant: str, zone: str) -> dict[str, Column]:
     }
 
 
-@functools.cache
-def _parse_time(name: str, formats: tuple[TimeFormat, ...], strict: bool) -> Column:
-    text = F.col(name)
-    instant = _by_marker(text, formats, [_read(text, form) for form in formats])
-    if strict:
-        return instant.when(text.isNotNull(), F.raise_error(F.concat(F.lit("No time format fits: "), text)))
-    return instant
-
-
-def _by_marker(text: Column, formats: Sequence[TimeFormat], values: Sequence[Column]) -> Column:
-    first, *others = [(text.contains(form.marker), value) for form, value in zip(formats, values)]
-    return functools.reduce(lambda chosen, branch: chosen.when(*branch), others, F.when(*first))
-
-
-def _read(text: Column, form: TimeFormat) -> Column:
-    tokens = [match.group() for match in _TOKEN.finditer(form.pattern)]
-    pieces = [_piece(token) for token in tokens]
-    pattern = "".join(piece.pattern for piece in pieces)
-    shape = rf"(?i)\A *({''.join(piece.any_shape for piece in pieces)})(?: |\z)"
+def _read(text: str, form: TimeFormat) -> Column:
+    pattern, shape = ("".join(parts) for parts in zip(*map(_pattern_and_shape, form.tokens())))
+    shape = rf"(?i)\A *({shape})(?: |\z)"
     bare = F.regexp_extract(text, shape, 1)
-    if not any(token[0] in _ZONE_LETTERS for token in tokens):
+    if not any(token[0] in _ZONE_LETTERS for token in form.tokens()):
         bare, pattern = F.concat(bare, F.lit(f" {form.zone}")), f"{pattern} VV"
-    parsed = F.when(text.rlike(shape), F.try_to_timestamp(bare, F.lit(pattern)))
-
-    by_position = _read_by_position(text, pieces)
-    if by_position is None:
-        return parsed
-    padded_shape = rf"\A{''.join(piece.padded_shape for piece in pieces)}\z"
-    return F.when(text.rlike(padded_shape), by_position).otherwise(parsed)
+    return F.when(F.regexp_like(text, F.lit(shape)), F.try_to_timestamp(bare, F.lit(pattern)))
 
 
-def _piece(token: str) -> _Piece:
-    if field := _FIELDS.get(token) or _FIELDS.get(token * 2):
-        return field
+def _pattern_and_shape(token: str) -> tuple[str, str]:
+    if token in _FIELDS:
+        return _FIELDS[token]
     if token in "[]":
-        return _Piece(token, "(?:" if token == "[" else ")?")
+        return token, "(?:" if token == "[" else ")?"
     if token.isascii() and token.isalpha():
-        return _Piece(token, r"\S+?")
-    literal = token.strip("'") or "'"
-    return _Piece(token, re.escape(literal), re.escape(literal), len(literal.encode()))
-
-
-def _read_by_position(text: Column, pieces: Sequence[_Piece]) -> Column | None:
-    """Read zero-padded text by slicing its bytes, at about half the cost of Spark's pattern parser.
-
-    Returns None unless the pattern is a full numeric date and time with an offset.
-    """
-    if any(piece.padded_shape is None for piece in pieces):
-        return None
-    as_bytes, slices, position = text.cast("binary"), {}, 1
-    for piece in pieces:
-        if piece in _FIELDS.values():
-            slices[piece.pattern] = F.substring(as_bytes, position, piece.padded_width).cast("string")
-        position += piece.padded_width
-    shared_fields = {"yyyy", "M", "d", "m", "s", _OFFSET.pattern}
-    if set(slices) == shared_fields | {"H"}:
-        hour = slices["H"].cast("int")
-    elif set(slices) == shared_fields | {"h", "a"}:
-        hour = slices["h"].cast("int") % 12 + F.when(slices["a"] == "PM", 12).otherwise(0)
-    else:
-        return None
-    date = F.concat_ws("-", slices["yyyy"], slices["M"], slices["d"]).try_cast("date")
-    offset = slices[_OFFSET.pattern].cast("int")
-    offset_minutes = (offset / 100).cast("int") * 60 + offset % 100
-    minutes = hour * 60 + slices["m"].cast("int") - offset_minutes
-    return F.timestamp_seconds(F.unix_date(date).cast("long") * DAY_SECONDS + minutes * 60 + slices["s"].cast("int"))
+        return token, r"\S+?"
+    return token, re.escape(token.strip("'") or "'")

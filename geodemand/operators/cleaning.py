@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geodemand.functions.padded_times import packed_digits, time_of_fields, unpacked_fields
 from geodemand.functions.times import CALL_TIME_FORMATS, TimeFormat, calendar_fields, parse_time
 from geodemand.functions.values import has_text, is_finite
 from geodemand.operators.columns import drop_incomplete, rename_columns, with_costly_column
@@ -21,7 +22,11 @@ _NEEDED_OF_A_FACILITY = ("city_feature", "common_name", "latitude", "longitude")
 
 def with_call_time(calls: DataFrame, formats: Sequence[TimeFormat] = CALL_TIME_FORMATS) -> DataFrame:
     """Append `call_time`, parsed from `datetime_text`; null where that is unreadable."""
-    return with_costly_column(calls, "call_time", parse_time("datetime_text", formats))
+    packed = with_costly_column(calls, "_bytes", F.expr("binary(datetime_text)"))
+    packed = with_costly_column(packed, "_digits", packed_digits("datetime_text", "_bytes", formats))
+    fields = unpacked_fields("_digits")
+    instant = F.coalesce(time_of_fields(), parse_time("datetime_text", formats))
+    return with_costly_column(packed.withColumns(fields), "call_time", instant).drop("_bytes", "_digits", *fields)
 
 
 def clean_calls(calls: DataFrame, formats: Sequence[TimeFormat] = CALL_TIME_FORMATS, zone: str = "UTC") -> DataFrame:

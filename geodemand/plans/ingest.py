@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geodemand.functions.times import CALL_TIME_FORMATS, TimeFormat, calendar_fields, parse_time, time_form
+from geodemand.functions.times import CALL_TIME_FORMATS, TimeFormat, calendar_fields, time_form
 from geodemand.operators import cleaning
 from geodemand.plans.inputs import Inputs
 from geodemand.sources import call_files
@@ -61,9 +61,8 @@ def parse_call_times(
     spark: SparkSession, data_dir: str, formats: Sequence[TimeFormat] = CALL_TIME_FORMATS
 ) -> DataFrame:
     """For every logged call, the format that its time text selects and the instant that it names."""
-    form, instant = time_form("datetime_text", formats), parse_time("datetime_text", formats)
-    calls = Inputs(spark, data_dir).table("call_log")
-    return calls.select("incident_number", "datetime_text", form.alias("time_form"), instant.alias("call_time"))
+    calls = Inputs(spark, data_dir).table("call_log").select("incident_number", "datetime_text")
+    return cleaning.with_call_time(calls.withColumn("time_form", time_form("datetime_text", formats)), formats)
 
 
 def calendar_features(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:

@@ -61,10 +61,10 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
-def plan_of(table: DataFrame) -> str:
+def plan_of(table: DataFrame, mode: str = "formatted") -> str:
     """The physical plan as text."""
     with contextlib.redirect_stdout(io.StringIO()) as text:
-        table.explain("formatted")
+        table.explain(mode)
     return text.getvalue()
 
 

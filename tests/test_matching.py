@@ -64,6 +64,12 @@ def test_matching_scans_five_columns_once_and_shuffles_once_without_python(spark
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, settings, tiny_city):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    code = plan_of(count_by_month(Inputs(spark, tiny_city).matches()), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 @pytest.fixture
 def skewed(spark, settings, everything_is_large):
     """Key 0 has half of the rows, and most of them are copies at its minimum."""

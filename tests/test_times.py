@@ -6,7 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from geodemand.functions.times import TimeFormat, calendar_fields, parse_time, time_form
+from geodemand.functions.padded_times import packed_digits, time_of_fields, unpacked_fields
+from geodemand.functions.times import CALL_TIME_FORMATS, TimeFormat, calendar_fields, parse_time, time_form
+from geodemand.operators.cleaning import with_call_time
 from geodemand.storage import small_table
 
 NO_FIELDS = (None,) * 7
@@ -44,13 +46,16 @@ def texts(spark, values):
     return small_table(spark, [(value,) for value in values], "text string")
 
 
-def seconds_by_text(spark, values, *arguments):
-    return dict(texts(spark, values).select("text", F.unix_seconds(parse_time("text", *arguments))).collect())
+def timed(spark, values, formats=CALL_TIME_FORMATS):
+    return with_call_time(texts(spark, values).toDF("datetime_text"), formats).toDF("text", "time")
+
+
+def seconds_by_text(spark, values, formats=CALL_TIME_FORMATS):
+    return dict(timed(spark, values, formats).select("text", F.unix_seconds("time")).collect())
 
 
 def test_calendar_fields_of_readable_and_unreadable_texts(spark):
-    timed = texts(spark, FIELDS_BY_TEXT).withColumn("time", parse_time("text"))
-    rows = timed.select("text", *calendar_fields("time").values()).collect()
+    rows = timed(spark, FIELDS_BY_TEXT).select("text", *calendar_fields("time").values()).collect()
     assert {row[0]: row[1:] for row in rows} == FIELDS_BY_TEXT
 
 
@@ -64,6 +69,22 @@ def test_padded_and_unpadded_texts_name_the_same_instant(spark):
     assert seconds_by_text(spark, expected) == expected
 
 
+def test_the_shortcut_agrees_with_the_pattern_parser_or_stays_silent(spark):
+    chance, sound = random.Random(10), ["02/29/2020 12:59:09 AM -0730", "1900-02-28T23:00:59 +1700"]
+    # Made-up damage: one to three characters of a sound text are replaced.
+    damaged = []
+    for text in map(list, sound * 20_000):
+        for _ in range(chance.randint(1, 3)):
+            text[chance.randrange(len(text))] = chance.choice("00112233456789 \t.+-/:PpeLé")
+        damaged.append("".join(text))
+    table = texts(spark, [*sound, *damaged]).selectExpr("text", "binary(text) AS bytes")
+    packed = table.withColumn("packed", packed_digits("text", "bytes", CALL_TIME_FORMATS))
+    unpacked = packed.withColumns(unpacked_fields("packed"))
+    both = unpacked.select("text", F.unix_seconds(time_of_fields()), F.unix_seconds(parse_time("text"))).collect()
+    assert [text for text, quick, thorough in both if quick not in (None, thorough)] == []
+    assert sum(quick is not None for _, quick, _ in both) > 0.9 * sum(thorough is not None for *_, thorough in both) > 0
+
+
 def test_fields_follow_daylight_saving_of_the_chosen_zone(spark):
     zone = "America/Los_Angeles"
     changes = [datetime(2015, 3, 8, tzinfo=UTC), datetime(2015, 11, 1, tzinfo=UTC), datetime(1969, 12, 31, tzinfo=UTC)]

@@ -28,7 +28,6 @@ from geodemand.ml.connections import check_parameter_count
 from geodemand.ml.model import NeuralRegressionModel
 from geodemand.ml.network import Encoding, Loss, Network
 from geodemand.ml.shards import HELD_OUT, LABEL, SCATTER, WEIGHT, Shards, merge_equal_rows
-from geodemand.operators.skew import first_rows
 from geodemand.storage import materialize
 
 LOSSES = ("squared", "poisson", "quantile")
@@ -92,7 +91,7 @@ class NeuralRegressor(
         facts = _summarise(examples, numbers)
         encoding = Encoding(
             {name: _centre_and_scale(*facts.numbers[place]) for place, name in enumerate(numbers)},
-            _commonest_levels(examples, categories, self.getOrDefault("maxLevels")),
+            {name: _commonest_levels(examples, name, self.getOrDefault("maxLevels")) for name in categories},
         )
         network = initial_network(encoding, self.getOrDefault("hiddenLayers"), self.getSeed())
         check_parameter_count(len(network.parameters))
@@ -159,14 +158,11 @@ def _centre_and_scale(mean: float | None, square: float | None) -> tuple[float,
     return float(np.float32(mean)), float(np.float32(variance**0.5)) if variance > 1e-12 * square else 1.0
 
 
-def _commonest_levels(examples: DataFrame, categories: Sequence[str], most: int) -> dict[str, list[str]]:
-    """Up to `most` levels of each category column among the training rows, in code point order."""
-    if not categories:
-        return {}
-    levels = examples.where(f"NOT {HELD_OUT}").unpivot([WEIGHT], list(categories), "name", "level").dropna()
-    counted = levels.groupBy("name", "level").agg(F.sum(WEIGHT).alias("rows"))
-    kept = first_rows(counted, ["name"], [F.desc("rows"), "level"], most).collect()
-    return {name: sorted(row.level for row in kept if row.name == name) for name in categories}
+def _commonest_levels(examples: DataFrame, column: str, most: int) -> list[str]:
+    """Up to `most` levels of a category column among the training rows, in code point order."""
+    levels = examples.where(f"NOT {HELD_OUT}").selectExpr(f"{quoted(column)} AS level", WEIGHT).dropna()
+    counted = levels.groupBy("level").agg(F.sum(WEIGHT).alias("rows"))
+    return sorted(row.level for row in counted.orderBy(F.desc("rows"), "level").take(most))
 
 
 def _in_label_units(network: Network, loss: Loss, centre: float, scale: float) -> Network:

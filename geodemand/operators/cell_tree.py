@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from geodemand.functions.geo import EARTH_RADIUS_KM, unit_vector
 from geodemand.operators.columns import union_all
-from geodemand.operators.skew import look_up
+from geodemand.operators.skew import core_count, look_up
 from geodemand.storage import materialize
 
 # A cell id packs the level, then the row and column of the cell's corner at the deepest level.
@@ -36,19 +36,24 @@ _ANY_LEVEL = 15
 
 # Keeps sites that rounding in the distance formula could make a tie.
 _ROUNDING_SLACK = 1e-12
+# A cell stays whole with this many candidates beyond the names wanted. Short lists make lookups quick,
+# but take some twenty cells per site, which only pays for few sites.
+_SPARE_OF_FEW_SITES, _SPARE_OF_MANY_SITES = 3, 23
 # A cell that lies well clear of all sites holds few points, so it may list more of them.
 _REMOTE_CELL_SITES = 32
 _REMOTE_RADII = 2
 _REMOTE_MARGIN = 5 / EARTH_RADIUS_KM
 # Splitting ends when the open cells list this many candidates per site, as with sites that cannot be told apart.
 _OPEN_CANDIDATES_PER_SITE = 256
+_OPEN_CANDIDATES_PER_TASK = 500_000
 
 
 class Cover(NamedTuple):
-    """The leaves of a tree, and the levels at which there are any."""
+    """The leaves of a tree, the levels at which there are any, and a length that most lists stay within."""
 
     leaves: DataFrame
     levels: Sequence[int]
+    usual_size: int
 
 
 @functools.cache
@@ -71,11 +76,6 @@ def level_mask(level: int) -> int:
     return _cell_id(level, corner_bits, corner_bits)
 
 
-def usual_size(names_wanted: int) -> int:
-    """The most candidates that a cell near the sites lists, unless several share a point."""
-    return names_wanted + 3
-
-
 # These helpers are shared by both builders, and take numbers, NumPy arrays or columns alike.
 
 
@@ -110,10 +110,10 @@ def _is_beaten(level, lead, apart):
     return lead > _radius(level) * apart + _ROUNDING_SLACK
 
 
-def _is_settled(level, names_wanted, size, best_closeness):
+def _is_settled(level, leaf_size, size, best_closeness):
     """Whether a cell with candidates at `size` points stays whole. Closeness is a dot product with its centre."""
     remote = 2 - 2 * best_closeness > (_REMOTE_RADII * _radius(level) + _REMOTE_MARGIN) ** 2
-    return (size <= usual_size(names_wanted)) | (remote & (size <= _REMOTE_CELL_SITES))
+    return (size <= leaf_size) | (remote & (size <= _REMOTE_CELL_SITES))
 
 
 class _Sites(NamedTuple):
@@ -138,7 +138,8 @@ def cover_few_sites(sites: DataFrame, rows: Sequence[Row], names_wanted: int) ->
         _numbered(site.name for site in copies),
         _numbered((site.kind, site.latitude, site.longitude) for site in copies),
     )
-    cell, site = _grow_tree(distinct, names_wanted)
+    leaf_size = names_wanted + _SPARE_OF_FEW_SITES
+    cell, site = _grow_tree(distinct, names_wanted, leaf_size)
 
     starts = np.flatnonzero(_starts_run(cell, distinct.kind[site]))
     candidates = pa.StructArray.from_arrays(
@@ -151,10 +152,10 @@ def cover_few_sites(sites: DataFrame, rows: Sequence[Row], names_wanted: int) ->
         "candidates": pa.ListArray.from_arrays(np.append(starts, len(site)), candidates.take(site)),
     }
     levels = np.unique(cell >> 2 * _AXIS_BITS).tolist()
-    return Cover(sites.sparkSession.createDataFrame(pa.table(leaves)), levels or [0])
+    return Cover(sites.sparkSession.createDataFrame(pa.table(leaves)), levels or [0], leaf_size)
 
 
-def _grow_tree(sites: _Sites, names_wanted: int) -> np.ndarray:
+def _grow_tree(sites: _Sites, names_wanted: int, leaf_size: int) -> np.ndarray:
     """The cell ids and site numbers of all candidates in leaves, as two rows in that order."""
     is_first_at_point = np.isin(np.arange(len(sites.point)), np.unique(sites.point, return_index=True)[1])
     site = np.arange(len(sites.point))
@@ -169,7 +170,7 @@ def _grow_tree(sites: _Sites, names_wanted: int) -> np.ndarray:
         kept = ~_is_outdone(sites, level, names_wanted, cell_no, site, closeness)
 
         sizes = np.bincount(cell_no, kept & is_first_at_point[site])
-        is_open = kept & ~_is_settled(level, names_wanted, sizes, closeness[first_of_cell])[cell_no]
+        is_open = kept & ~_is_settled(level, leaf_size, sizes, closeness[first_of_cell])[cell_no]
         if level == _DEEPEST_LEVEL or is_open.sum() > _OPEN_CANDIDATES_PER_SITE * len(sites.point):
             is_open[:] = False
         finished.append(np.stack([_cell_id(level, row, col), site])[:, kept & ~is_open])
@@ -223,52 +224,56 @@ def _starts_run(*keys: np.ndarray) -> np.ndarray:
 
 def cover_many_sites(sites: DataFrame, names_wanted: int) -> Cover:
     """Build the cover with joins, one level at a time, for a `sites` table of any size."""
-    distinct = materialize(sites.groupBy(*sites.columns).agg(F.count("*").alias("copies")), "sites")
-    most_open = _OPEN_CANDIDATES_PER_SITE * distinct.count()
-    pending = distinct.withColumns({"row": F.lit(0).cast("long"), "col": F.lit(0).cast("long")})
+    distinct = sites.groupBy(*sites.columns).agg(F.count("*").alias("copies"))
+    distinct = materialize(distinct.withColumns(dict(zip("xyz", unit_vector("latitude", "longitude")))), "sites")
+    site_count = distinct.count()
+    pending, pending_count = distinct.selectExpr("*", "0L AS row", "0L AS col"), site_count
     finished = []
     for level in range(1, _DEEPEST_LEVEL + 1):
-        children = _split_cells(pending, level, names_wanted)
+        tasks = max(core_count(sites), pending_count // _OPEN_CANDIDATES_PER_TASK)
+        children = _split_cells(materialize(pending.repartition(tasks), "open-cells"), level, names_wanted)
         pending = children.where(~F.col("settled")).select(*pending.columns)
-        is_last = level == _DEEPEST_LEVEL or not 0 < pending.count() <= most_open
+        pending_count = pending.count()
+        is_last = level == _DEEPEST_LEVEL or not 0 < pending_count <= _OPEN_CANDIDATES_PER_SITE * site_count
         finished.append(children if is_last else children.where("settled"))
         if is_last:
             break
     candidates = F.sort_array(F.collect_list(F.struct("name", "latitude", "longitude", "copies")))
-    leaves = union_all(finished).groupBy("cell", "kind")
-    return Cover(materialize(leaves.agg(candidates.alias("candidates")), "cover"), range(1, level + 1))
+    leaves = materialize(union_all(finished).groupBy("cell", "kind").agg(candidates.alias("candidates")), "cover")
+    return Cover(leaves, range(1, level + 1), usual_size=names_wanted + _SPARE_OF_MANY_SITES // 2)
 
 
 def _split_cells(pending: DataFrame, level: int, names_wanted: int) -> DataFrame:
     """The candidates of the children of open cells, with whether each child is `settled`."""
-    node = ["cell", "kind"]
-    row, col = F.col("row"), F.col("col")
-    vector = unit_vector("latitude", "longitude")
-    offsets = F.lit(_child_offsets(level))
+    node, row, col = ["cell", "kind"], F.col("row"), F.col("col")
+    centre = unit_vector(*_centre(level, row, col))
     children = (
-        pending.withColumn("row", F.explode(F.transform(offsets, lambda offset: row + offset)))
-        .withColumn("col", F.explode(F.transform(offsets, lambda offset: col + offset)))
+        pending.withColumn("row", F.explode(F.array(*[row + offset for offset in _child_offsets(level)])))
+        .withColumn("col", F.explode(F.array(*[col + offset for offset in _child_offsets(level)])))
         .where(_on_globe(row))
         .withColumns(
             {
                 "cell": _cell_id(level, row, col),
-                "closeness": sum(a * b for a, b in zip(vector, unit_vector(*_centre(level, row, col)))),
+                "closeness": sum(F.col(axis) * part for axis, part in zip("xyz", centre)),
                 "outdone": F.lit(True),
                 "may_lead": F.lit(True),
             }
         )
     )
-    apart = F.sqrt(sum((a - b) ** 2 for a, b in zip(vector, unit_vector("leader.latitude", "leader.longitude"))))
+    apart = F.expr("sqrt(pow(leader.x - x, 2) + pow(leader.y - y, 2) + pow(leader.z - z, 2))")
     beaten = _is_beaten(level, F.col("leader.closeness") - F.col("closeness"), apart)
-    nearest = F.max(F.struct("closeness", "latitude", "longitude", "name")).alias("leader")
+    # With only numbers to keep, Spark finds the leaders by hashing instead of sorting.
+    facts = {"name_hash": F.xxhash64("name"), **{name: F.col(name) for name in ("closeness", "x", "y", "z")}}
+    nearest = F.struct(*[F.max_by(fact, "closeness").alias(name) for name, fact in facts.items()]).alias("leader")
     for _ in range(names_wanted):
         leaders = materialize(children.where("may_lead").groupBy(*node).agg(nearest), "leaders")
         children = (
             look_up(children, leaders, node, "left")
             .withColumn("outdone", F.col("outdone") & F.coalesce(beaten, F.lit(False)))
-            .withColumn("may_lead", F.col("may_lead") & (F.col("name") != F.col("leader.name")))
+            .withColumn("may_lead", F.expr("may_lead AND xxhash64(name) <> leader.name_hash"))
             .drop("leader")
         )
     kept = materialize(children.where(~F.col("outdone")).select(*pending.columns, "cell", "closeness"), "cells")
-    settled = _is_settled(level, names_wanted, F.count_distinct("latitude", "longitude"), F.max("closeness"))
+    points = F.count_distinct("latitude", "longitude")
+    settled = _is_settled(level, names_wanted + _SPARE_OF_MANY_SITES, points, F.max("closeness"))
     return look_up(kept, materialize(kept.groupBy(*node).agg(settled.alias("settled")), "settled"), node)

@@ -42,19 +42,23 @@ class Takeover(NamedTuple):
 def challenge(deliveries: DataFrame, stored: KeyedTable, version: int, last_wins: bool = True) -> Takeover:
     """Take each number's last delivery in arrival order, or its first, unless the table has that one or a better.
 
-    The table is scanned once, and only the rows of the delivered numbers go further.
+    Of the table, only the rows of the delivered numbers go beyond the scan.
     """
     number, arrival = ["incident_number"], f"struct({', '.join(ARRIVAL)})"
     order = [F.desc(name) if last_wins else F.asc(name) for name in ARRIVAL]
-    best = materialize(first_rows(deliveries.where(has_text("incident_number")), number, order), "deliveries")
+    numbered = deliveries.where(has_text("incident_number"))
+    best = materialize(first_rows(numbered, number, order).drop("place"), "deliveries")
     if version < 0:
         return Takeover(best, stored.read(version))
 
-    held = look_up(stored.read(version, only=best), best.selectExpr(*number, f"{arrival} AS challenger"), number)
+    held = stored.read(version, only=best.selectExpr(*number, f"{arrival} AS challenger"))
     holds_out = F.expr(f"delivery_id IS NOT NULL AND {arrival} {'>=' if last_wins else '<='} challenger")
     held = materialize(held.withColumn("holds_out", holds_out).drop("challenger"), "held-rows")
     unchanged = held.where("holds_out").select(*number)
-    return Takeover(*(look_up(rows, unchanged, number, "left_anti") for rows in (best, held.drop("holds_out"))))
+    return Takeover(
+        winners=look_up(best, unchanged, number, "left_anti"),
+        displaced=look_up(held.drop("holds_out"), unchanged, number, "left_anti"),
+    )
 
 
 def _not_from_feed(rows: DataFrame) -> DataFrame:

@@ -15,16 +15,18 @@ from geodemand.functions.geo import EARTH_RADIUS_KM
 from geodemand.operators.proximity import own_cube, with_cubes_in_reach, with_space_position
 from geodemand.operators.skew import first_rows, look_up
 from geodemand.shipping import ship_with_tasks
-from geodemand.storage import materialize
+from geodemand.storage import materialize, pin
 
 ship_with_tasks(__name__)
 
 # Blocks are about this many times as wide as the search, in space and in time.
 _BLOCK_WIDTH = 10
 _SPOT = ["second", "latitude", "longitude"]
-_FOUND_SCHEMA = (
-    "second bigint, latitude double, longitude double, first_number string, first_gap int, "
-    "other_number string, other_gap int"
+_ENTRANTS_PER_SPOT = 3
+_ANSWERED = ["incident_number", *_SPOT, "place"]
+_ANSWER_SCHEMA = (
+    "incident_number string, second bigint, latitude double, longitude double, place int, "
+    "earlier_incident string, gap_seconds int"
 )
 
 
@@ -34,34 +36,43 @@ def latest_forerunners(calls: DataFrame, radius_km: float = 0.2, lookback_second
     A forerunner has another incident number, lies within the radius and is 0 to `lookback_seconds`
     older. The latest wins, then the smallest number.
 
-    Pairs of reports are never listed. All reports of a spot, that is of one point and second, see the
-    same neighbours, so it is enough to find the two best distinct numbers around each spot: a report
-    takes the first unless that is its own. For the same reason only two numbers per spot need to take
-    part. These are sorted into blocks of space and time, and searched backwards until two are found.
+    Pairs of reports are never listed. Reports are sorted into blocks of space and time, and each searches
+    its block backwards until the first hit. At one spot, meaning one point and second, all reports but
+    the one with the smallest number have the same forerunner. So only the first three take part, and
+    any others copy the answer of the third.
     """
     reports = calls.withColumn("second", F.unix_seconds("call_time")).select("incident_number", *_SPOT)
     reports = materialize(reports.distinct(), "reports")
+    entrants = first_rows(reports, _SPOT, ["incident_number"], _ENTRANTS_PER_SPOT)
+    search = functools.partial(_search_blocks, radius_km, lookback_seconds)
+    blocks = _in_sorted_blocks(entrants, radius_km, lookback_seconds)
+    answers = materialize(blocks.mapInArrow(search, _ANSWER_SCHEMA), "forerunners")
+
+    last_entrants = answers.where(F.col("place") == _ENTRANTS_PER_SPOT).withColumnRenamed("incident_number", "last")
+    followers = look_up(reports, pin(last_entrants, "crowded-spots"), _SPOT).where("incident_number > last")
+    return answers.unionByName(followers.drop("last")).select(
+        "incident_number",
+        F.timestamp_seconds("second").alias("call_time"),
+        "latitude",
+        "longitude",
+        "earlier_incident",
+        "gap_seconds",
+    )
+
+
+def _in_sorted_blocks(reports: DataFrame, radius_km: float, lookback_seconds: int) -> DataFrame:
+    """Copy each report to every block where it could be a forerunner. It is `at_home` in one of them."""
     level = F.lit(max(0, round(math.log2(radius_km * _BLOCK_WIDTH))))
     period_seconds = max(1, lookback_seconds) * _BLOCK_WIDTH
     own_period = F.floor(F.col("second") / period_seconds)
     periods = F.sequence(own_period, F.floor((F.col("second") + lookback_seconds) / period_seconds))
-    entrants = with_space_position(first_rows(reports, _SPOT, ["incident_number"], count=2))
-    found = (
-        with_cubes_in_reach(entrants, F.lit(radius_km), level)
+    return (
+        with_cubes_in_reach(with_space_position(reports), F.lit(radius_km), level)
         .withColumn("_period", F.explode(periods))
         .withColumn("at_home", (F.col("_cube") == own_cube(level)) & (F.col("_period") == own_period))
-        .select("_cube", "_period", "at_home", *reports.columns)
+        .select("_cube", "_period", "at_home", *_ANSWERED)
         .repartition("_cube", "_period")
         .sortWithinPartitions("_period", "_cube", F.desc("second"), "incident_number")
-        .mapInArrow(functools.partial(_search_blocks, radius_km, lookback_seconds), _FOUND_SCHEMA)
-    )
-    return look_up(reports, materialize(found, "forerunners"), _SPOT).selectExpr(
-        "incident_number",
-        "timestamp_seconds(second) AS call_time",
-        "latitude",
-        "longitude",
-        "if(first_number = incident_number, other_number, first_number) AS earlier_incident",
-        "if(first_number = incident_number, other_gap, first_gap) AS gap_seconds",
     )
 
 
@@ -79,40 +90,36 @@ def _search_blocks(radius_km: float, lookback_seconds: int, batches: Iterator[pa
 
 
 def _search(rows: pa.RecordBatch, radius_km: float, lookback_seconds: int) -> pa.RecordBatch:
-    """The two best distinct numbers around each spot that has two. Rows come best first within a block."""
+    """Answer the reports that are at home. Within a block, rows come in the order in which they would win."""
     second, latitude, longitude = (rows[name].to_numpy() for name in _SPOT)
     number = rows["incident_number"].dictionary_encode().indices.to_numpy()
     block = np.cumsum(_starts_block(rows))
-    starts_moment = _starts_run(block) | _starts_run(second)
-    moment_start = np.flatnonzero(starts_moment)[np.cumsum(starts_moment) - 1]
+    starts_second = _starts_run(block) | _starts_run(second)
+    first_of_second = np.flatnonzero(starts_second)[np.cumsum(starts_second) - 1]
     starts_number = _starts_run(number)
-    next_number_start = np.append(np.flatnonzero(starts_number), len(rows))[np.cumsum(starts_number)]
-
-    def first_in_reach(spots: np.ndarray, cursor: np.ndarray, barred_number: np.ndarray) -> np.ndarray:
-        found = np.full(len(spots), -1)
-        pending = np.arange(len(spots))
-        while len(pending):
-            row, spot = np.minimum(cursor, len(rows) - 1), spots[pending]
-            in_time = (row == cursor) & (block[row] == block[spot]) & (second[spot] - second[row] <= lookback_seconds)
-            pending, row, spot = pending[in_time], row[in_time], spot[in_time]
-            barred = number[row] == barred_number[pending]
-            hit = ~barred & (_distance_km(latitude[row], longitude[row], latitude[spot], longitude[spot]) <= radius_km)
-            found[pending[hit]] = row[hit]
-            pending, cursor = pending[~hit], np.where(barred, next_number_start[row], row + 1)[~hit]
-        return found
-
-    spots = np.flatnonzero(rows["at_home"].to_numpy(zero_copy_only=False))
-    spots = spots[np.lexsort((latitude[spots], longitude[spots], second[spots]))]
-    spots = spots[_starts_run(second[spots]) | _starts_run(latitude[spots]) | _starts_run(longitude[spots])]
-    first = first_in_reach(spots, moment_start[spots], np.full(len(spots), -1))
-    other = first_in_reach(spots, first + 1, number[first])
-    spots, first, other = spots[other >= 0], first[other >= 0], other[other >= 0]
-
-    found = rows.select(_SPOT).take(spots)
-    for name, row in (("first", first), ("other", other)):
-        found = found.append_column(f"{name}_number", rows["incident_number"].take(row))
-        found = found.append_column(f"{name}_gap", pa.array(second[spots] - second[row], pa.int32()))
-    return found
+    next_other_number = np.append(np.flatnonzero(starts_number), len(rows))[np.cumsum(starts_number)]
+
+    forerunner = np.full(len(rows), -1)
+    asking = np.flatnonzero(rows["at_home"].to_numpy(zero_copy_only=False))
+    tried = first_of_second[asking]
+    while len(asking):
+        in_time = (block[tried] == block[asking]) & (second[asking] - second[tried] <= lookback_seconds)
+        asking, tried = asking[in_time], tried[in_time]
+        is_own = number[tried] == number[asking]
+        is_near = _distance_km(latitude[tried], longitude[tried], latitude[asking], longitude[asking]) <= radius_km
+        hit = is_near & ~is_own
+        forerunner[asking[hit]] = tried[hit]
+        tried = np.where(is_own, next_other_number[tried], tried + 1)
+        goes_on = ~hit & (tried < len(rows))
+        asking, tried = asking[goes_on], tried[goes_on]
+
+    answered = np.flatnonzero(forerunner >= 0)
+    return (
+        rows.select(_ANSWERED)
+        .take(answered)
+        .append_column("earlier_incident", rows["incident_number"].take(forerunner[answered]))
+        .append_column("gap_seconds", pa.array(second[answered] - second[forerunner[answered]], pa.int32()))
+    )
 
 
 def _starts_block(rows: pa.RecordBatch) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from geodemand.functions.geo import haversine_km
 from geodemand.operators import cell_tree
 from geodemand.operators.cleaning import STATION_COLUMNS
-from geodemand.operators.columns import with_costly_column
+from geodemand.operators.columns import drop_incomplete, with_costly_column
 from geodemand.operators.skew import broadcast_if_small
 
 BROADCAST_SITES = 5_000
@@ -28,8 +28,9 @@ class SiteIndex:
     shuffled. Beyond that they are built as a table, which is shuffled if it is too large to broadcast.
     Either way the rows may be a stream, distance has no limit, and without sites no row comes back.
 
-    `columns` names the sites' name, latitude and longitude. `names_wanted` is the length of the lists
-    that `ranked` gives. With `per`, every row is answered once for each value of that site column.
+    `columns` names the sites' name, latitude and longitude; sites that miss one are left out.
+    `names_wanted` is the length of the lists that `ranked` gives. With `per`, every row is answered once
+    for each value of that site column.
     """
 
     def __init__(
@@ -42,14 +43,16 @@ class SiteIndex:
     ):
         self._name, self._names_wanted, self.per_columns = columns[0], names_wanted, [per] if per else []
         sites = sites.select(F.col(per) if per else F.lit(0), *columns).toDF("kind", "name", "latitude", "longitude")
+        sites = drop_incomplete(sites)
         rows = sites.take(broadcast_sites + 1)
         if len(rows) <= broadcast_sites:
-            leaves, self._levels = cell_tree.cover_few_sites(sites, rows, names_wanted)
-            leaves = F.broadcast(leaves)
+            cover = cell_tree.cover_few_sites(sites, rows, names_wanted)
+            leaves = F.broadcast(cover.leaves)
         else:
-            leaves, self._levels = cell_tree.cover_many_sites(sites, names_wanted)
-            leaves = broadcast_if_small(leaves)
+            cover = cell_tree.cover_many_sites(sites, names_wanted)
+            leaves = broadcast_if_small(cover.leaves)
         self._leaves = leaves.toDF("_cell", "_kind", "_candidates")
+        self._levels, self._usual_size = cover.levels, cover.usual_size
 
     def nearest(self, rows: DataFrame) -> DataFrame:
         """Append the nearest site's name and `distance_km`. Ties go to the smallest name."""
@@ -99,7 +102,7 @@ class SiteIndex:
             rows.withColumn("_code", cell_tree.position_code("latitude", "longitude"))
             .withColumn("_mask", F.expr(f"explode(array({masks}))"))
             .join(self._leaves, F.expr("_code & _mask = _cell"))
-            .withColumn("_distances", _candidate_distances(cell_tree.usual_size(self._names_wanted)))
+            .withColumn("_distances", _candidate_distances(self._usual_size))
         )
 
     def _with_least_distance(self, rows: DataFrame) -> DataFrame:

@@ -11,12 +11,13 @@ from geodemand.storage import estimated_bytes, input_bytes
 
 HOT_KEY_ROWS = 50_000
 ONE_TASK_BYTES = 8 << 20
-BROADCAST_ROWS = 200_000
+BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 10 << 20
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _MOST_HOT_KEYS = 10_000
 _SALTS_PER_CORE = 4
+_SURELY_SMALL_BYTES = 512 << 10
 _WORTH_SPREADING_BYTES = 2 << 20
 
 
@@ -50,9 +51,9 @@ def rows_at_minimum(rows: DataFrame, key: str, value: str, hot: Sequence = (), p
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1) -> DataFrame:
-    """Keep the first `count` rows of each key. Spark cuts every group to that size before it shuffles."""
+    """The first `count` rows of each key, with their `place` from 1. Spark cuts groups down before it shuffles."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
+    return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -60,7 +61,9 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 
     The table is broadcast if its size allows. If not, `rows` is scanned for hot keys, which are salted.
     """
-    if estimated_bytes(table) <= BROADCAST_BYTES:
+    size = estimated_bytes(table)
+    # Compressed files can hide many rows, so all but the smallest tables are counted too.
+    if size <= BROADCAST_BYTES and (size <= _SURELY_SMALL_BYTES or _has_few_rows(table)):
         return rows.join(F.broadcast(table), list(keys), how)
     key_hash = F.xxhash64(*keys)
     if not (hot := hot_keys(rows.withColumn("_hash", key_hash), "_hash")):
@@ -85,4 +88,8 @@ def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Count a join side, and mark it for a broadcast if it has few rows and for a shuffle join if not."""
-    return table.hint("broadcast" if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else "merge")
+    return table.hint("broadcast" if _has_few_rows(table) else "merge")
+
+
+def _has_few_rows(table: DataFrame) -> bool:
+    return table.count() <= BROADCAST_ROWS

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geodemand.functions.values import is_number, parse_number
-from geodemand.operators.columns import MissingColumnError
+from geodemand.operators.columns import MissingColumnError, with_costly_column
 from geodemand.sources.line_tables import file_label
 from geodemand.sources.strict_csv import HEADER, MALFORMED, RECORD, header_names, split_files
 from geodemand.sources.tables import CALL_COLUMNS
@@ -28,7 +28,9 @@ def read_call_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def with_numeric_point(records: DataFrame) -> DataFrame:
     """Turn the text of `latitude` and `longitude` into numbers, or into null where it is none."""
-    return records.withColumns({name: parse_number(name) for name in ("latitude", "longitude")})
+    for name in ("latitude", "longitude"):
+        records = with_costly_column(records, name, parse_number(name))
+    return records
 
 
 def records(lines: DataFrame) -> DataFrame:

@@ -23,11 +23,11 @@ def unpack_lines(lines: DataFrame, folder: str, lines_per_piece: int | None = No
         lines = lines.withColumn("file_id", F.lit(0))
     piece = f"greatest(line_no, 0) div {lines_per_piece or _piece_length(lines)} AS piece"
     lines = lines.selectExpr("file_id", piece, "line_no", "line_text")
-    pieces = lines.groupBy("file_id", "piece").agg(F.expr("max(line_text) FILTER (WHERE line_no = 1) AS header"))
-    header = F.coalesce(F.max("header").over(Window.partitionBy("file_id")), F.lit(""))
+    pieces = lines.selectExpr("file_id", "piece", "if(line_no = 1, line_text, '') AS header").distinct()
+    header = F.max("header").over(Window.partitionBy("file_id"))
     (
         lines.where("line_no > 1")
-        .union(pieces.select("file_id", "piece", F.lit(1), header))
+        .union(pieces.select("file_id", "piece", F.lit(1), header).distinct())
         .repartition("file_id", "piece")
         .sortWithinPartitions("file_id", "piece", "line_no")
         .drop("line_no")

@@ -7,6 +7,7 @@ and repeating it under the same number is safe. Each table must have one writer
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -58,7 +59,7 @@ class BatchTable:
 
 
 def _batch_number(path: str) -> int:
-    return int(path.rpartition("/batch=")[2].partition("/")[0])
+    return int(re.findall(r"/batch=(\d+)", path)[-1])
 
 
 class KeyedTable:
@@ -88,22 +89,25 @@ class KeyedTable:
     def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table as of `version`, by default the latest.
 
-        With `only`, a stored table of keys, other rows are dropped at the scan, before any shuffle.
+        `only` is a stored table with one row per wanted key. Rows of other keys are dropped at the scan,
+        and its further columns are appended.
         """
 
         def wanted(stored: DataFrame) -> DataFrame:
-            return stored if only is None else look_up(stored, only.select(*self._keys), self._keys, "left_semi")
+            return stored if only is None else look_up(stored, only, self._keys)
 
         snapshot, changes = self._parts(self.version() if version is None else version)
-        rows = wanted(self._snapshots.read([snapshot])).select(*self._columns)
+        rows = wanted(self._snapshots.read([snapshot])).drop("batch")
         if not changes:
             return rows
         changed = wanted(self._changes.read(changes))
-        untouched = look_up(rows, changed.select(*self._keys), self._keys, "left_anti")
+        if snapshot >= 0:
+            changed = changed if only is None else materialize(changed, "changes")
+            rows = look_up(rows, changed.select(*self._keys), self._keys, "left_anti").select(*rows.columns)
         if len(changes) > 1:
             age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch")))
             changed = changed.withColumn("_age", age).where("_age = 1")
-        return changed.select(*self._columns).unionByName(untouched)
+        return rows.union(changed.select(*rows.columns))
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make `rows` the whole table as of `version`."""

@@ -11,14 +11,14 @@ from geodemand.operators.cleaning import FAULTS, has_fault, incident_columns, wi
 from geodemand.sources.call_files import split_call_files, with_numeric_point
 from geodemand.sources.strict_csv import EMPTY, MALFORMED, RECORD
 from geodemand.sources.tables import CALL_COLUMNS, CALL_SCHEMA
-from geodemand.streaming.replay import BYTES_PER_BATCH
+from geodemand.streaming.replay import BYTES_PER_BATCH, file_stream
 
 CLEAN, REJECTED = "clean", "rejected"
 
 
 def read_call_file_stream(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """The text of the call files that land in `folder`, as a stream."""
-    return spark.readStream.option("maxBytesPerTrigger", bytes_per_batch).text(folder, recursiveFileLookup=True)
+    return file_stream(spark, bytes_per_batch).text(folder, recursiveFileLookup=True)
 
 
 class FileIngest:

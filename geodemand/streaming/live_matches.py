@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geodemand.operators.cleaning import clean_calls
 from geodemand.operators.site_index import SiteIndex
+from geodemand.operators.skew import look_up
 from geodemand.sources.versioned import BatchTable
 from geodemand.streaming.batch_job import BatchJob
 
@@ -27,10 +28,9 @@ class LiveMatches(BatchJob):
         # Ids mostly rise, so Parquet statistics let this range skip the files of nearly all earlier batches.
         first, last = batch.select(F.min("delivery_id"), F.max("delivery_id")).first()
         earlier = self._matches.read().where((F.col("batch") < batch_no) & F.col("delivery_id").between(first, last))
-        arrived = self._stations.all_nearest(clean_calls(batch)).withColumn("batch", F.lit(batch_no))
-        *values, _ = earlier.columns
-        first_seen = earlier.union(arrived.select(*earlier.columns)).groupBy(*values).agg(F.min("batch").alias("batch"))
-        self._matches.write(first_seen.where(F.col("batch") == batch_no), batch_no)
+        unseen = look_up(batch, earlier.select("delivery_id"), ["delivery_id"], "left_anti")
+        matched = self._stations.all_nearest(clean_calls(unseen))
+        self._matches.write(matched.select(*earlier.drop("batch").columns).distinct(), batch_no)
 
     def matches(self) -> DataFrame:
         """The rows appended so far."""

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from geodemand.sources.tables import FEED_SCHEMA
 
@@ -14,9 +14,14 @@ from geodemand.sources.tables import FEED_SCHEMA
 BYTES_PER_BATCH = 8 << 30
 
 
+def file_stream(spark: SparkSession, bytes_per_batch: int = BYTES_PER_BATCH) -> DataStreamReader:
+    """A reader that takes every file that lands. By default Spark skips those modified over a week ago."""
+    return spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
+
+
 def read_feed_stream(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """The deliveries in the Parquet files that land in `folder`, as a stream."""
-    return spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
+    return file_stream(spark, bytes_per_batch).schema(FEED_SCHEMA).parquet(folder)
 
 
 def drain(writer: DataStreamWriter) -> None:

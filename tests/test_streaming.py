@@ -1,5 +1,7 @@
 """Streaming jobs give the same tables when input comes out of order, twice, or around a crash."""
 
+import os
+
 import pytest
 
 from geodemand.ml import demand_model
@@ -79,8 +81,10 @@ def test_each_landed_file_is_loaded_once(spark, tmp_path):
     content = 'header\na,Aid,2020-01-04T10:00:00 Z,1,2,"(1, 2)",F{0}\na,Aid,,1,2,,R{0}\na,"cut {0}\n'
     landing, job = tmp_path / "landing", FileIngest(spark, str(tmp_path))
     landing.mkdir()
-    for number in range(2):
+    # The second file lands later but was last modified years before the first.
+    for number, modified in enumerate([1_700_000_000, 1_000_000_000]):
         (landing / f"{number}.csv").write_text(content.format(number))
+        os.utime(landing / f"{number}.csv", (modified, modified))
         drain(job.writer(read_call_file_stream(spark, str(landing))))
         forget_commit(tmp_path, number)
     incidents = job.incidents().select("incident_number", "week_day", "hour_of_day")

@@ -130,6 +130,17 @@ def test_sums_over_many_shards_are_added_up_in_steps(spark):
         assert spread.total(lambda shard: np.array([1, shard.label.sum()])).tolist() == [40, sum(range(400))]
 
 
+def test_shards_that_are_lost_from_the_cache_come_back_the_same(spark):
+    def fingerprint(shard):
+        return np.array([(shard.number + 1) * shard.label @ np.arange(len(shard.label))])
+
+    rows = spark.range(2000).selectExpr("id AS x", f"double(id) AS {shards.LABEL}", f"false AS {shards.HELD_OUT}")
+    with shards.Shards(shards.merge_equal_rows(rows, ["x"]), Encoding({"x": (0, 1)}, {}), 2000) as spread:
+        before = spread.total(fingerprint)
+        spark.catalog.clearCache()
+        assert spread.count > 1 and spread.total(fingerprint) == before
+
+
 @pytest.mark.parametrize("params", [{"loss": "hinge"}, {"hiddenLayers": []}, {"hiddenLayers": [3000, 3000]}])
 def test_impossible_networks_are_refused(planted, params):
     with pytest.raises(ValueError, match="A network"):

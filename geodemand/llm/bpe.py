@@ -26,11 +26,10 @@ from geodemand.llm.arrays import (
     running_total,
     strings_at,
 )
-from geodemand.llm.columns import WHITE_SPACE, ArrayFunction, in_chunks, text_or_empty, with_fields
+from geodemand.llm.columns import IS_SPACE_BYTE, ArrayFunction, in_chunks, text_or_empty, with_fields
 from geodemand.llm.pair_index import MergeTable, merge_words
 from geodemand.llm.word_cache import MARKS, TOKENIZING_CHUNK_BYTES, WordCache, encode_distinct, encode_without_marks
 
-_IS_SPACE_BYTE = np.isin(np.arange(256), list(WHITE_SPACE.encode()))
 _NEXT_TO_LAST_BYTES_OF_WIDE_SPACES = sorted({c.encode()[-2] for c in map(chr, range(0x80, 0x3001)) if c.isspace()})
 
 
@@ -146,9 +145,9 @@ class Encoder:
 def _cut_before_spaces(texts: pa.Array) -> pa.ListArray:
     """Cut texts where ASCII white space follows a character that is certainly none. No word spans such a cut."""
     data, offsets = bytes_and_offsets(texts)
-    spaces = np.flatnonzero(_IS_SPACE_BYTE[data[2:]]) + 2
+    spaces = np.flatnonzero(IS_SPACE_BYTE[data[2:]]) + 2
     last, next_to_last = data[spaces - 1], data[spaces - 2]
-    may_follow_space = _IS_SPACE_BYTE[last] | (last >= 0x80) & np.isin(next_to_last, _NEXT_TO_LAST_BYTES_OF_WIDE_SPACES)
+    may_follow_space = IS_SPACE_BYTE[last] | (last >= 0x80) & np.isin(next_to_last, _NEXT_TO_LAST_BYTES_OF_WIDE_SPACES)
     is_cut = np.zeros(len(data) + 1, dtype=bool)
     is_cut[spaces[~may_follow_space]] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)

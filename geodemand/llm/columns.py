@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from geodemand.llm.arrays import CHUNK_BYTES, chunk_slices
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
+IS_SPACE_BYTE = np.isin(np.arange(256), list(WHITE_SPACE.encode()))
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
 

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geodemand.llm.bpe import with_round_trip
+from geodemand.llm.columns import single_spaced
 from geodemand.llm.exact_dedup import exact_copies
 from geodemand.llm.language_id import fit_language_model, with_language
 from geodemand.llm.packing import cut_into_pieces, with_places
+from geodemand.llm.quality import fit_quality_model, with_quality
+from geodemand.llm.simhash import near_copies
+from geodemand.llm.substring_dedup import with_duplicates_removed
 from geodemand.llm.tables import BYTE_TOKENIZER, PACKING_TOKENIZER, in_fold, read_corpus_table, tokenizer_path
+from geodemand.llm.warc import write_archive
+from geodemand.storage import output_path
+
+DECISION_SCORE = 0.3
 
 
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -23,6 +31,14 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return packing_layout(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all pages into a WARC archive, fetch each through the capture index, and describe what was read."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    fetched = write_archive(pages, output_path(spark, out_dir, "archive")).read_urls(pages)
+    size, digest = F.length("payload").cast("long"), F.sha2("payload", 256)
+    return fetched.select("page_id", size.alias("payload_bytes"), digest.alias("payload_digest"), "record_type", "refers_to")
+
+
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language and score. A fifth of the documents is held out of training."""
     docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", in_fold(0, 5))
@@ -44,3 +60,30 @@ def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
 def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that is kept of all that equal it but for white space."""
     return exact_copies(read_corpus_table(spark, data_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document has and loses to earlier documents, and a digest of the words that stay."""
+    cleaned = with_duplicates_removed(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    kept = cleaned.select("doc_id", "n_removed", single_spaced().alias("kept"))
+    spaces = F.octet_length("kept") - F.octet_length(F.replace("kept", F.lit(" ")))
+    n_words = F.col("n_removed") + spaces + (F.col("kept") != "").cast("int")
+    return kept.select("doc_id", n_words.alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict. The labels of a fifth of the documents are held out."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = in_fold(0, 5)
+    return _verdicts(with_quality(docs, fit_quality_model(docs, labels.where(~held_out))), held_out)
+
+
+def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and the first document of its group of near copies."""
+    components = near_copies(read_corpus_table(spark, data_dir, "documents"))
+    return components.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def _verdicts(scored: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= DECISION_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

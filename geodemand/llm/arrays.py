@@ -82,6 +82,12 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     return filter_lists(parts, pc.greater(pc.binary_length(parts.flatten()), 0))
 
 
+def letter_runs(texts: pa.Array) -> pa.ListArray:
+    """The words of each text in lower case and without punctuation: runs of letters and their combining marks."""
+    runs = pc.split_pattern_regex(pc.utf8_lower(texts), r"[^\pL\pM]+")
+    return filter_lists(runs, pc.match_substring_regex(runs.flatten(), r"\pL"))
+
+
 def string_hashes(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""
     as_bytes = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)

@@ -14,6 +14,7 @@ from geodemand.llm.quality import fit_quality_model, with_quality
 from geodemand.llm.simhash import near_copies
 from geodemand.llm.substring_dedup import with_duplicates_removed
 from geodemand.llm.tables import BYTE_TOKENIZER, PACKING_TOKENIZER, in_fold, read_corpus_table, tokenizer_path
+from geodemand.llm.toxicity import fit_toxicity_model, with_toxicity
 from geodemand.llm.warc import write_archive
 from geodemand.storage import output_path
 
@@ -78,6 +79,13 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(with_quality(docs, fit_quality_model(docs, labels.where(~held_out))), held_out)
 
 
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict. The labels of a quarter of the documents are held out."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = in_fold(2, 4)
+    return _verdicts(with_toxicity(docs, fit_toxicity_model(docs, labels.where(~held_out))), held_out)
+
+
 def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the first document of its group of near copies."""
     components = near_copies(read_corpus_table(spark, data_dir, "documents"))

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from geodemand.llm.arrays import (
     chunk_slices,
-    filter_lists,
     gram_hashes,
     gram_starts,
+    letter_runs,
     list_offsets,
     run_numbers,
     running_total,
@@ -28,14 +28,13 @@ from geodemand.llm.arrays import (
     string_hashes,
 )
 from geodemand.llm.columns import in_chunks, text_or_empty, with_fields
-from geodemand.llm.sampling import sample_per_label
+from geodemand.llm.sampling import sample_texts
 
 UNDETERMINED = "und"
 SAMPLE_BYTES_PER_LANGUAGE = 4 << 20
 LONGEST_GRAM = 5
 
 _WHOLE_WORD = 0
-_ROW_BYTES = 64
 _UNSEEN_COUNT = 0.1
 _PREDICTION_SCHEMA = "lang_pred string, score double"
 
@@ -91,7 +90,7 @@ class LanguageModel:
         """Each text's summed word scores by language, and last its number of words."""
         tokens = split_words(texts)
         coded_tokens = tokens.flatten().dictionary_encode()
-        words = _letter_runs(coded_tokens.dictionary)
+        words = letter_runs(coded_tokens.dictionary)
         coded_words = words.flatten().dictionary_encode()
         scores = np.column_stack((self._word_scores(coded_words.dictionary), np.ones(len(coded_words.dictionary))))
         return _sum_rows(_sum_rows(scores, coded_words, words), coded_tokens, tokens)
@@ -115,7 +114,7 @@ def fit_language_model(
     null `lang` or no letter teach nothing; without other rows, the model calls every text `und`.
     """
     labelled = docs.select(text_or_empty().alias("text"), F.col("lang").cast("string").alias("label"))
-    sample = sample_per_label(labelled, sample_bytes, F.octet_length("text") + _ROW_BYTES)
+    sample = sample_texts(labelled, sample_bytes)
     partial = sample.mapInArrow(
         lambda batches: _count_features(batches, longest_gram), "label string, length long, feature long, count long"
     )
@@ -144,12 +143,6 @@ def _prediction(model: LanguageModel) -> Column:
     return in_chunks(lambda: model.predict, text_or_empty(), _PREDICTION_SCHEMA)
 
 
-def _letter_runs(texts: pa.Array) -> pa.ListArray:
-    """The words of each text in lower case: runs of letters and their combining marks."""
-    runs = pc.split_pattern_regex(pc.utf8_lower(texts), r"[^\pL\pM]+")
-    return filter_lists(runs, pc.match_substring_regex(runs.flatten(), r"\pL"))
-
-
 def _features(words: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words or of their n-grams between two spaces, and the word that each belongs to."""
     if length == _WHOLE_WORD:
@@ -171,7 +164,7 @@ def _count_features(batches: Iterator[pa.RecordBatch], longest_gram: int) -> Ite
         for label in pc.unique(batch["label"]):
             texts = batch["text"].filter(pc.equal(batch["label"], label))
             for part in chunk_slices(texts):
-                words, counts = pc.value_counts(_letter_runs(texts[part]).flatten()).flatten()
+                words, counts = pc.value_counts(letter_runs(texts[part]).flatten()).flatten()
                 for length in range(longest_gram + 1):
                     features, owners = _features(words, length)
                     places, distinct = pd.factorize(features.view(np.int64))

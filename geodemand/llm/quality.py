@@ -5,11 +5,12 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from geodemand.llm.arrays import lists_at
 from geodemand.llm.boosting import Forest, grow_forest
 from geodemand.llm.columns import in_chunks, text_or_empty
-from geodemand.llm.sampling import labelled_texts
+from geodemand.llm.sampling import labelled_texts, labels_and_weights
 from geodemand.llm.text_statistics import text_statistics
 
 SAMPLE_ROWS_PER_LABEL = 10_000
@@ -32,11 +33,10 @@ def fit_quality_model(
     """
     examples = labelled_texts(docs, labels, label, rows_per_label)
     statistics = in_chunks(lambda: _statistics_lists, text_or_empty(), "array<double>")
-    table = examples.select("label", "weight", statistics.alias("statistics")).toArrow()
-    rows = np.array(table["statistics"].to_pylist()).reshape(len(table), -1 if len(table) else 1)
+    sample = examples.select("label", "label_rows", F.xxhash64("text").alias("hash"), statistics.alias("statistics"))
     # Sums of floats depend on their order, and the order of collected rows depends on the cluster.
-    order = np.lexsort((table["label"].to_numpy(), *rows.T))
-    return grow_forest(rows[order], table["label"].to_numpy()[order], table["weight"].to_numpy()[order], trees, depth, rate)
+    sample = sample.toArrow().sort_by([("label", "ascending"), ("hash", "ascending")])
+    return grow_forest(np.array(sample["statistics"].to_pylist()), *labels_and_weights(sample), trees, depth, rate)
 
 
 def with_quality(docs: DataFrame, model: Forest) -> DataFrame:

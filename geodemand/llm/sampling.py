@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from itertools import chain
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,39 +14,51 @@ from geodemand.storage import materialize
 
 _TICKETS = 1 << 52
 _MARGIN = 2
+_ROW_BYTES = 64
 
 
-def sample_per_label(rows: DataFrame, budget: int, cost: Column) -> DataFrame:
-    """Distinct rows of each `label`, in the order of their hashes, until their `cost` reaches `budget`.
-
-    The row that reaches the budget is the last. The added `weight` is the label's whole cost over the
-    sampled cost. The sample does not depend on how the rows are ordered or partitioned.
-    """
-    ticket = F.pmod(F.xxhash64(*rows.columns), F.lit(_TICKETS))
-    rows = rows.where(F.isnotnull("label")).withColumns({"ticket": ticket, "cost": cost})
-    totals = dict(rows.groupBy("label").agg(F.sum("cost")).collect())
-    shares = {label: _MARGIN * budget / total for label, total in totals.items()}
-    likely = materialize(rows.where(F.col("ticket") < _TICKETS * _by_label(shares)).distinct(), "sample")
-
-    drawn = likely.select("label", "ticket", "cost").toArrow().to_pandas().sort_values("ticket")
-    drawn = drawn[drawn.groupby("label")["cost"].cumsum() - drawn["cost"] < budget].groupby("label")
-    weights = {label: totals[label] / spent for label, spent in drawn["cost"].sum().to_dict().items()}
-    sample = likely.where(F.col("ticket") <= _by_label(drawn["ticket"].max().to_dict()))
-    return sample.withColumn("weight", _by_label(weights).cast("double")).drop("ticket", "cost")
+def sample_texts(rows: DataFrame, bytes_per_label: int) -> DataFrame:
+    """Distinct whole values of `text` for each `label`, until they reach `bytes_per_label`. See `_sample`."""
+    return _sample(rows, "text", bytes_per_label, F.octet_length("text") + _ROW_BYTES)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows_per_label: int) -> DataFrame:
-    """`text`, `label` and `weight` of at most `rows_per_label` documents labelled 0, and as many labelled 1.
+    """`text`, `label` and `label_rows` for at most `rows_per_label` documents labelled 0, and as many labelled 1.
 
-    Other labels, null labels and null ids are ignored. An id with both labels is an example of each, and
-    an id with several texts gives the first in text order. The sampled ids are broadcast, so that only
-    the sampled texts are shuffled.
+    `label_rows` is the size of the class before sampling. Other labels, null labels and null ids are ignored. An
+    id with both labels is an example of each, and an id with several texts gives the first in text order. The
+    sampled ids are broadcast, so that only the sampled texts are shuffled.
     """
     usable = labels.select("doc_id", F.col(label).cast("int").alias("label"))
     usable = usable.where(F.isnotnull("doc_id") & F.col("label").isin(0, 1))
-    chosen = sample_per_label(usable, rows_per_label, F.lit(1))
+    sizes = _by_label(dict(usable.groupBy("label").count().collect())).cast("long")
+    chosen = _sample(usable, "doc_id", rows_per_label, F.lit(1))
     examples = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
-    return examples.groupBy("doc_id", "label", "weight").agg(F.min("text").alias("text")).drop("doc_id")
+    examples = examples.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    return examples.select("text", "label", sizes.alias("label_rows"))
+
+
+def labels_and_weights(sample: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The labels of collected `labelled_texts`, and weights with a mean of 1 that restore the classes' true shares."""
+    labels = sample["label"].to_numpy()
+    weights = sample["label_rows"].to_numpy() / np.bincount(labels)[labels]
+    return labels, weights * len(labels) / max(weights.sum(), 1)
+
+
+def _sample(rows: DataFrame, key: str, budget: int, cost: Column) -> DataFrame:
+    """Distinct rows of each non-null `label`, in the order of the hashes of `key`, until their `cost` reaches `budget`.
+
+    The row that reaches the budget is the last. The sample does not depend on how rows are ordered or
+    partitioned. A first cut by hash leaves about twice the budget, of which only the costs are collected.
+    """
+    ticket = F.pmod(F.xxhash64(key), F.lit(_TICKETS))
+    rows = rows.where(F.isnotnull("label")).withColumns({"ticket": ticket, "cost": cost})
+    shares = {label: _MARGIN * budget / total for label, total in rows.groupBy("label").agg(F.sum("cost")).collect()}
+    likely = materialize(rows.where(F.col("ticket") < _TICKETS * _by_label(shares)).distinct(), "sample")
+    drawn = likely.select("label", "ticket", "cost").toArrow().to_pandas().sort_values("ticket")
+    drawn = drawn[drawn.groupby("label")["cost"].cumsum() - drawn["cost"] < budget]
+    last_tickets = _by_label(drawn.groupby("label")["ticket"].max().to_dict())
+    return likely.where(F.col("ticket") <= last_tickets).drop("ticket", "cost")
 
 
 def _by_label(values: dict) -> Column:

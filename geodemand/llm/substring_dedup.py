@@ -85,11 +85,17 @@ def with_duplicates_removed(docs: DataFrame, window_words: int = WINDOW_WORDS, c
     return cleaned.withColumns(results).drop(same_id, version, spans, rest)
 
 
-def drop_duplicate_passages(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """The documents without their `duplicate_spans`. Those that lose all their words go; blank ones stay."""
+def drop_duplicate_passages(docs: DataFrame, window_words: int = WINDOW_WORDS, length_column: str = "") -> DataFrame:
+    """The documents without their `duplicate_spans`. Those that lose all their words go; blank ones stay.
+
+    If `docs` has the `length_column`, it is set to the number of code points left in each text that is cut.
+    """
     count = free_name(docs, "_removed")
-    cleaned = with_duplicates_removed(docs, window_words, count)
-    return cleaned.where((F.col(count) == 0) | F.col("text").rlike(r"[^ \t-\r]")).drop(count)
+    cleaned, is_whole = with_duplicates_removed(docs, window_words, count), F.col(count) == 0
+    if length_column in docs.columns:
+        left = F.length("text").cast(docs.schema[length_column].dataType)
+        cleaned = cleaned.withColumn(length_column, F.when(is_whole, F.col(length_column)).otherwise(left))
+    return cleaned.where(is_whole | F.col("text").rlike(r"[^ \t-\r]")).drop(count)
 
 
 def _finish(table: DataFrame, label: str) -> DataFrame:

@@ -144,12 +144,12 @@ def _prediction(model: LanguageModel) -> Column:
 
 
 def _features(words: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words or of their n-grams between two spaces, and the word that each belongs to."""
+    """Hashes of the words or of their n-grams, and the word of each. A space, but not alone, marks a word's edge."""
     if length == _WHOLE_WORD:
         return string_hashes(words), np.arange(len(words))
     letters = np.frombuffer(f" {'  '.join(words.to_pylist())} ".encode("utf-32-le"), "<u4")
     offsets = running_total(pc.utf8_length(words).to_numpy() + 2)
-    starts = gram_starts(offsets, length)
+    starts = gram_starts(offsets, length) if length > 1 else np.flatnonzero(letters != ord(" "))
     return gram_hashes(letters, length)[starts], run_numbers(offsets)[starts]
 
 

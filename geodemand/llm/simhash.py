@@ -23,7 +23,7 @@ from geodemand.llm.columns import in_chunks, text_or_empty, text_version
 from geodemand.llm.components import connected_components
 from geodemand.llm.survivors import surviving_documents
 from geodemand.llm.trie_join import spanning_links
-from geodemand.storage import materialize, small_table
+from geodemand.storage import materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -92,10 +92,9 @@ def _trie_members(fingerprints: DataFrame, blocks: int, trie_rows: int) -> DataF
     """Rows (`fingerprint`, `mask`, `prefix`): every close pair shares a sub-trie, and none has over `trie_rows`."""
     members, masks, settled = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0], []
     while True:
-        finer = [(mask, finer) for mask in masks for finer in _finer_masks(mask, blocks)]
-        members = members.join(F.broadcast(small_table(members.sparkSession, finer, "mask long, finer long")), "mask")
-        prefix = F.col("fingerprint").bitwiseAND(F.col("finer"))
-        members = members.select("fingerprint", F.col("finer").alias("mask"), prefix.alias("prefix"))
+        finer = F.expr(f"map({', '.join(f'{mask}L, {_finer_masks(mask, blocks)}' for mask in masks)})")
+        members = members.select("fingerprint", F.explode(finer[F.col("mask")]).alias("mask"))
+        members = members.withColumn("prefix", F.expr("fingerprint & mask"))
         if settled:
             # Two ways of dividing can end in the same mask.
             members = materialize(members.distinct(), "trie-members")
@@ -107,10 +106,10 @@ def _trie_members(fingerprints: DataFrame, blocks: int, trie_rows: int) -> DataF
         members = members.join(crowded, ["mask", "prefix"], "left_semi")
 
 
-def _finer_masks(mask: int, blocks: int) -> list[int]:
-    """Extend a signed mask by each of `blocks` disjoint blocks of its other bits."""
+def _finer_masks(mask: int, blocks: int) -> str:
+    """A SQL array of a signed mask extended by each of `blocks` disjoint blocks of its other bits."""
     open_bits = [bit for bit in (*(1 << place for place in range(63)), -1 << 63) if not mask & bit]
-    return [mask + sum(open_bits[block::blocks]) for block in range(blocks)]
+    return f"array({', '.join(f'{mask + sum(open_bits[block::blocks])}L' for block in range(blocks))})"
 
 
 def _join_tries(budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

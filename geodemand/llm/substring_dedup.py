@@ -5,7 +5,8 @@ Two indexes find those that have, without losing any:
 
 1. Each window of words is represented by its smallest seed, a shorter run of words. Text whose seeds are in no
    other document cannot hold a shared window. The rest is cut into blocks.
-2. All windows of the blocks are indexed, which names for each block the earlier blocks to parse it against.
+2. A block that an earlier document has whole is a single factor. All windows of the other blocks are indexed,
+   which names for each the earlier blocks to parse it against.
 
 The parse compares the words themselves, so a hash collision cannot remove a word.
 """
@@ -19,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from geodemand.llm.arrays import (
     chunk_slices,
@@ -38,8 +40,10 @@ WINDOW_WORDS = 13
 BLOCK_WINDOWS = 256
 
 _BLOCK = ["doc_id", "place"]
-_BLOCK_SCHEMA = pa.schema({"doc_id": pa.int64(), "version": pa.int64(), "start": pa.int64(), "text": pa.string()})
-_SPAN_FIELDS = ("doc_id", "version", "start", "end", "source_id")
+_LONG = pa.int64()
+_BLOCKS = pa.schema({"doc_id": _LONG, "version": _LONG, "start": _LONG, "end": _LONG, "text": pa.string()})
+_FACTORS = pa.schema({"digest": pa.binary(), "doc_id": _LONG, "first_word": _LONG, "end_word": _LONG, "source_id": _LONG})
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def duplicate_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -50,23 +54,15 @@ def duplicate_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFr
     the `text_version`. Rows with the same id are not references for each other, and rows with a null id or
     text take no part.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-    seeds = shared_hashes(texts, functools.partial(_seed_entries, window_words))
-    seeds = _finish(seeds.groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("seeds")), "seeds")
+    blocks = _suspect_blocks(docs.select(F.col("doc_id").cast("long"), "text").dropna(), window_words)
+    firsts = blocks.groupBy("digest", "text").agg(F.min("doc_id").alias("doc_id"))
+    firsts = _finish(firsts.withColumn("place", F.xxhash64("digest")), "first-blocks")
+    factors = _finish(_parse_against_earlier_blocks(firsts, window_words), "factors")
 
-    suspects = texts.join(seeds, "doc_id").withColumn("version", text_version())
-    cut = functools.partial(_cut_blocks, window_words, BLOCK_WINDOWS)
-    blocks = suspects.mapInArrow(cut, "doc_id long, version long, start long, text string")
-    blocks = _finish(blocks.distinct().withColumn("place", F.xxhash64("version", "start")), "blocks")
-
-    pairs = shared_hashes(blocks.select(*_BLOCK, "text"), functools.partial(_window_entries, window_words))
-    pairs = pairs.where(F.col("first_doc_id") < F.col("doc_id")).distinct()
-    sources = blocks.select(F.col("doc_id").alias("first_doc_id"), F.col("place").alias("first_place"), "text")
-    in_order = F.sort_array(F.collect_list(F.struct("first_doc_id", "text"))).alias("references")
-    references = pairs.join(sources, ["first_doc_id", "first_place"]).groupBy(*_BLOCK).agg(in_order)
-    parse = functools.partial(_parse_blocks, window_words)
-    spans = blocks.join(references, _BLOCK).mapInArrow(parse, ", ".join(f"{field} long" for field in _SPAN_FIELDS))
-    return _finish(spans, "spans")
+    copies = blocks.join(firsts.select("digest", F.col("doc_id").alias("source_id")), "digest").where("source_id < doc_id")
+    whole = copies.select("doc_id", "version", "start", "end", "source_id")
+    partial = blocks.join(factors, ["digest", "doc_id"])
+    return whole.union(partial.selectExpr("doc_id", "version", "start + first_word", "start + end_word", "source_id")).distinct()
 
 
 def with_duplicates_removed(docs: DataFrame, window_words: int = WINDOW_WORDS, count: str = "n_removed") -> DataFrame:
@@ -75,7 +71,7 @@ def with_duplicates_removed(docs: DataFrame, window_words: int = WINDOW_WORDS, c
     A word goes with the white space after it; all else stays as it is, and a null text stays null.
     """
     spans = duplicate_spans(docs, window_words).groupBy("doc_id", "version")
-    cuts = materialize(spans.agg(F.collect_list(F.array("start", "end")).alias("spans")), "cuts")
+    cuts = _finish(spans.agg(F.collect_list(F.array("start", "end")).alias("spans")), "cuts")
     same_id, version, spans, rest = (free_name(docs, name) for name in ("_id", "_version", "_spans", "_rest"))
     is_same_row = (F.col("doc_id") == F.col(same_id)) & (text_version() == F.col(version))
     joined = docs.join(cuts.toDF(same_id, version, spans), is_same_row, "left")
@@ -98,11 +94,34 @@ def drop_duplicate_passages(docs: DataFrame, window_words: int = WINDOW_WORDS, l
     return cleaned.where(is_whole | F.col("text").rlike(r"[^ \t-\r]")).drop(count)
 
 
+def _suspect_blocks(texts: DataFrame, window: int) -> DataFrame:
+    """The text around the seeds that several documents share, in blocks with their `digest`."""
+    seeds = shared_hashes(texts, functools.partial(_seed_entries, window))
+    seeds = _finish(seeds.groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("seeds")), "seeds")
+    suspects = texts.join(seeds, "doc_id").withColumn("version", text_version())
+    blocks = suspects.mapInArrow(functools.partial(_cut_blocks, window, BLOCK_WINDOWS), from_arrow_schema(_BLOCKS))
+    return _finish(blocks.withColumn("digest", F.unhex(F.sha2("text", 256))), "blocks")
+
+
+def _parse_against_earlier_blocks(blocks: DataFrame, window: int) -> DataFrame:
+    """The long factors of distinct blocks. A block meets at most two references for each of its windows."""
+    pairs = shared_hashes(blocks.select(*_BLOCK, "text"), functools.partial(_window_entries, window))
+    pairs = pairs.where(F.col("first_doc_id") < F.col("doc_id")).distinct()
+    sources = blocks.select(F.col("doc_id").alias("first_doc_id"), F.col("place").alias("first_place"), "text")
+    in_order = F.sort_array(F.collect_list(F.struct("first_doc_id", "text"))).alias("references")
+    references = pairs.join(sources, ["first_doc_id", "first_place"]).groupBy(*_BLOCK).agg(in_order)
+    return blocks.join(references, _BLOCK).mapInArrow(functools.partial(_parse_blocks, window), from_arrow_schema(_FACTORS))
+
+
 def _finish(table: DataFrame, label: str) -> DataFrame:
-    """Store the result of a phase, and prompt Spark to free its shuffle files, which it does on garbage collection."""
-    stored = materialize(table, label)
-    table.sparkSession._jvm.System.gc()
-    return stored
+    """Store the result of a phase, and have Spark free its shuffle files at once and not at some later time."""
+    settings = table.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLE_FILES)
+    settings.set(_FREE_SHUFFLE_FILES, True)
+    try:
+        return materialize(table, label)
+    finally:
+        settings.set(_FREE_SHUFFLE_FILES, before)
 
 
 def _seed_slack(window: int) -> int:
@@ -146,18 +165,18 @@ def _cut_blocks(window: int, block_windows: int, batches: Iterator[pa.RecordBatc
                 first, last = max(region[0] - _seed_slack(window), 0), min(region[-1], len(words) - window)
                 for start in range(first, last + 1, block_windows):
                     end = min(start + block_windows - 1, last) + window
-                    blocks.append({**row, "start": start, "text": b" ".join(words[start:end])})
-        yield pa.RecordBatch.from_pylist(blocks, _BLOCK_SCHEMA)
+                    blocks.append({**row, "start": start, "end": end, "text": b" ".join(words[start:end])})
+        yield pa.RecordBatch.from_pylist(blocks, _BLOCKS)
 
 
 def _parse_blocks(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in _row_chunks(batches):
-        spans = []
+        factors = []
         for row in rows:
             source_ids, references = zip(*(reference.values() for reference in row["references"]))
             for start, end, source in long_factors(row["text"], references, window):
-                spans.append((row["doc_id"], row["version"], row["start"] + start, row["start"] + end, source_ids[source]))
-        yield pa.record_batch(dict(zip(_SPAN_FIELDS, np.array(spans, np.int64).reshape(-1, len(_SPAN_FIELDS)).T)))
+                factors.append({**row, "first_word": start, "end_word": end, "source_id": source_ids[source]})
+        yield pa.RecordBatch.from_pylist(factors, _FACTORS)
 
 
 def _row_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:

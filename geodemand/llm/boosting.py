@@ -37,11 +37,14 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def grow_forest(rows: np.ndarray, labels: np.ndarray, weights: np.ndarray, trees: int, depth: int, rate: float) -> Forest:
+def grow_forest(
+    rows: np.ndarray, labels: np.ndarray, weights: np.ndarray, trees: int, depth: int, rate: float
+) -> Forest:
     """Fit `trees` trees to the logistic loss by Newton steps. Without rows, every probability is one half."""
     base = float(np.log((weights @ labels + 0.5) / (weights @ (1 - labels) + 0.5)))
     forks = 2**depth - 1
-    forest = Forest(base, np.zeros((trees, forks), np.int64), np.full((trees, forks), np.inf), np.zeros((trees, forks + 1)))
+    features, thresholds = np.zeros((trees, forks), np.int64), np.full((trees, forks), np.inf)
+    forest = Forest(base, features, thresholds, np.zeros((trees, forks + 1)))
     if not len(rows):
         return forest
     edges = np.array([_bin_edges(column) for column in rows.T])

@@ -67,7 +67,8 @@ def with_round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
         return round_trip
 
-    return with_fields(docs, in_chunks(start, text_or_empty(), "ids array<int>, decoded string", TOKENIZING_CHUNK_BYTES))
+    fields = "ids array<int>, decoded string"
+    return with_fields(docs, in_chunks(start, text_or_empty(), fields, TOKENIZING_CHUNK_BYTES))
 
 
 class Vocabulary:
@@ -115,7 +116,8 @@ class Encoder:
         return encode_distinct(_cut_before_spaces(texts), self._encode_stretches)
 
     def _encode_stretches(self, stretches: pa.Array) -> pa.ListArray:
-        return encode_without_marks(stretches, pc.match_substring_regex(stretches, rf"^\s*\pL+[{MARKS}]+$"), self._cache)
+        ends_in_marks = pc.match_substring_regex(stretches, rf"^\s*\pL+[{MARKS}]+$")
+        return encode_without_marks(stretches, ends_in_marks, self._cache)
 
     def _merge(self, stretches: pa.Array) -> pa.ListArray:
         is_one_word = pc.match_substring_regex(stretches, r"^ ?\pL+$").to_pylist()
@@ -166,13 +168,13 @@ def _check_supported(definition: dict) -> None:
     unsupported = {
         "a model other than plain BPE": model["type"] != "BPE" or any(model.get(name) for name in model_options),
         "a normalizer": definition["normalizer"],
-        "a split other than the byte-level one": splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True),
+        "another split into words": splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True),
         "a prefix space": splitter.get("add_prefix_space"),
         "special tokens that hold or depend on white space": any(
             token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"\s", token["content"])
             for token in specials
         ),
-        "special tokens that look like words": any(re.fullmatch(rf"[\w{MARKS}]+", token["content"]) for token in specials),
+        "special tokens like words": any(re.fullmatch(rf"[\w{MARKS}]+", token["content"]) for token in specials),
     }
     if found := [feature for feature, is_used in unsupported.items() if is_used]:
         raise ValueError(f"This tokenizer is not supported, because it has {' and '.join(found)}.")

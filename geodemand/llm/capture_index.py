@@ -73,7 +73,8 @@ def search_index(ranges: DataFrame, folder: str) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         searcher = ShardSearcher(MemberReader(folder))
-        found = (entry for shard, low, high in _tuples(batches) for entry in searcher.entries(shards[shard][2:], low, high))
+        by_range = (searcher.entries(shards[shard][2:], low, high) for shard, low, high in _tuples(batches))
+        found = (entry for entries in by_range for entry in entries)
         for entries in batched(found, _RESULT_ROWS):
             yield pa.record_batch({"entry": list(entries)})
 

@@ -49,7 +49,7 @@ def _decide(docs: DataFrame, filter_bytes: int) -> DataFrame:
     suspects = digests.where(is_suspect)
     precedence = F.struct(-F.col("length"), F.isnull("doc_id"), "doc_id", "version", "row")
     groups = suspects.groupBy("text_sha256").agg(F.min(precedence).alias("best"), F.count("*").alias("group_size"))
-    groups = groups.select("text_sha256", "group_size", F.col("best.doc_id").alias("keep_id"), F.col("best.row").alias("keep_row"))
+    groups = groups.selectExpr("text_sha256", "group_size", "best.doc_id AS keep_id", "best.row AS keep_row")
     # Spark splits the partition of a very large group only in a join of two stored tables.
     compared = suspects.join(materialize(groups, "groups"), "text_sha256")
 

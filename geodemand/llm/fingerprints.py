@@ -145,7 +145,8 @@ def _subtract_and_peel(old: Column, new: Column, width: Column) -> Column:
             return F.sort_array(F.filter(last["found"], lambda lone: lone["count"] == count)["digest"])
 
         decoded = F.size(last["cells"]) == 0
-        return F.struct(decoded.alias("decoded"), side(1).alias("removed"), side(-1).alias("added"), width.alias("width"))
+        fields = {"decoded": decoded, "removed": side(1), "added": side(-1), "width": width}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     difference = F.concat(old, F.transform(new, lambda cell: cell.withField("count", -cell["count"])))
     none = F.array().cast("array<struct<digest long, count int>>")
@@ -164,7 +165,7 @@ def _by_group(values: Column, key: Callable[[Column], Column], summarize: Callab
 
     def summaries(ordered: Column) -> Column:
         places = F.transform(ordered, lambda _, place: place + 1)
-        ends = F.filter(places, lambda end: (end == F.size(ordered)) | (key(F.get(ordered, end)) != key(ordered[end - 1])))
+        ends = F.filter(places, lambda end: ~key(F.get(ordered, end)).eqNullSafe(key(ordered[end - 1])))
 
         def runs(edges: Column) -> Column:
             later = F.slice(edges, 2, F.size(edges))

@@ -37,7 +37,8 @@ def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None
     pages = read_corpus_table(spark, data_dir, "pages")
     fetched = write_archive(pages, output_path(spark, out_dir, "archive")).read_urls(pages)
     size, digest = F.length("payload").cast("long"), F.sha2("payload", 256)
-    return fetched.select("page_id", size.alias("payload_bytes"), digest.alias("payload_digest"), "record_type", "refers_to")
+    described = fetched.withColumns({"payload_bytes": size, "payload_digest": digest})
+    return described.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:

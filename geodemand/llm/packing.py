@@ -58,7 +58,8 @@ def with_places(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     row, slot = free_name(pieces, "_row"), free_name(pieces, "_slot")
     stored = materialize(pieces.withColumn(row, F.monotonically_increasing_id()), "pieces")
     histogram = dict(stored.where(F.col("length").between(1, capacity)).groupBy("length").count().collect())
-    slots = small_table(pieces.sparkSession, _slots(histogram, capacity), _SLOT_SCHEMA).select(F.struct("*").alias(slot))
+    slots = small_table(pieces.sparkSession, _slots(histogram, capacity), _SLOT_SCHEMA)
+    slots = slots.select(F.struct("*").alias(slot))
 
     length, rank, place = F.col("length"), F.col(row), F.col(slot)
     is_its_slot = (length == place["length"]) & (rank >= place["first_rank"]) & (rank < place["end_rank"])

@@ -55,7 +55,9 @@ def near_copies(
     return classified.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"), "component_size")
 
 
-def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def drop_near_copies(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
     """Exactly one row of each component of `near_copies`: that with the smallest id."""
     contested = _classify(docs, shingle_words, max_distance, TRIE_ROWS).where(F.col("component_size") > 1)
     return surviving_documents(docs, contested.withColumn("kept", F.col("first") == _precedence()))
@@ -134,7 +136,8 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     shingles, owners = _shingles(split_words(pc.ascii_lower(texts)), shingle_words)
     as_bytes = shingles.cast(pa.binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxh64_intdigest, as_bytes, repeat(_SEED)), "<u8", len(shingles))
-    histograms = (np.bincount(owners << 8 | byte, minlength=len(texts) << 8) for byte in hashes[:, None].view(np.uint8).T)
+    by_byte = hashes[:, None].view(np.uint8).T
+    histograms = (np.bincount(owners << 8 | byte, minlength=len(texts) << 8) for byte in by_byte)
     ones = np.hstack([histogram.reshape(-1, 256) @ _BITS_OF_BYTE for histogram in histograms])
     is_set = 2 * ones > np.bincount(owners, minlength=len(texts))[:, None]
     return pa.array(np.packbits(is_set, bitorder="little").view("<i8"))
@@ -146,4 +149,5 @@ def _shingles(words: pa.ListArray, length: int) -> tuple[pa.Array, np.ndarray]:
     starts = gram_starts(offsets, length)
     full = pc.binary_join_element_wise(*(flat.take(starts + step) for step in range(length)), " ")
     short = np.flatnonzero((0 < np.diff(offsets)) & (np.diff(offsets) < length))
-    return pa.concat_arrays([full, pc.binary_join(words.take(short), " ")]), np.append(run_numbers(offsets)[starts], short)
+    owners = np.append(run_numbers(offsets)[starts], short)
+    return pa.concat_arrays([full, pc.binary_join(words.take(short), " ")]), owners

@@ -42,7 +42,9 @@ BLOCK_WINDOWS = 256
 _BLOCK = ["doc_id", "place"]
 _LONG = pa.int64()
 _BLOCKS = pa.schema({"doc_id": _LONG, "version": _LONG, "start": _LONG, "end": _LONG, "text": pa.string()})
-_FACTORS = pa.schema({"digest": pa.binary(), "doc_id": _LONG, "first_word": _LONG, "end_word": _LONG, "source_id": _LONG})
+_FACTORS = pa.schema(
+    {"digest": pa.binary(), "doc_id": _LONG, "first_word": _LONG, "end_word": _LONG, "source_id": _LONG}
+)
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -59,10 +61,11 @@ def duplicate_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFr
     firsts = _finish(firsts.withColumn("place", F.xxhash64("digest")), "first-blocks")
     factors = _finish(_parse_against_earlier_blocks(firsts, window_words), "factors")
 
-    copies = blocks.join(firsts.select("digest", F.col("doc_id").alias("source_id")), "digest").where("source_id < doc_id")
+    copies = blocks.join(firsts.selectExpr("digest", "doc_id AS source_id"), "digest").where("source_id < doc_id")
     whole = copies.select("doc_id", "version", "start", "end", "source_id")
     partial = blocks.join(factors, ["digest", "doc_id"])
-    return whole.union(partial.selectExpr("doc_id", "version", "start + first_word", "start + end_word", "source_id")).distinct()
+    partial = partial.selectExpr("doc_id", "version", "start + first_word", "start + end_word", "source_id")
+    return whole.union(partial).distinct()
 
 
 def with_duplicates_removed(docs: DataFrame, window_words: int = WINDOW_WORDS, count: str = "n_removed") -> DataFrame:
@@ -110,7 +113,8 @@ def _parse_against_earlier_blocks(blocks: DataFrame, window: int) -> DataFrame:
     sources = blocks.select(F.col("doc_id").alias("first_doc_id"), F.col("place").alias("first_place"), "text")
     in_order = F.sort_array(F.collect_list(F.struct("first_doc_id", "text"))).alias("references")
     references = pairs.join(sources, ["first_doc_id", "first_place"]).groupBy(*_BLOCK).agg(in_order)
-    return blocks.join(references, _BLOCK).mapInArrow(functools.partial(_parse_blocks, window), from_arrow_schema(_FACTORS))
+    parse = functools.partial(_parse_blocks, window)
+    return blocks.join(references, _BLOCK).mapInArrow(parse, from_arrow_schema(_FACTORS))
 
 
 def _finish(table: DataFrame, label: str) -> DataFrame:
@@ -152,7 +156,8 @@ def _window_entries(window: int, batch: pa.RecordBatch) -> np.ndarray:
     words, offsets = _word_hashes(batch)
     starts = gram_starts(offsets, window)
     row = run_numbers(offsets)[starts]
-    return np.stack((gram_hashes(words, window)[starts].view(np.int64), *(batch[name].to_numpy()[row] for name in _BLOCK)))
+    hashes = gram_hashes(words, window)[starts].view(np.int64)
+    return np.stack((hashes, *(batch[name].to_numpy()[row] for name in _BLOCK)))
 
 
 def _cut_blocks(window: int, block_windows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -78,7 +78,7 @@ def calibrated_model(texts: pa.Array, labels: np.ndarray, weights: np.ndarray) -
     fold = np.arange(len(labels)) % _FOLDS
     by_fold = [trained_on(fold != number).savings(coded.filter(fold == number)) for number in range(_FOLDS)]
     savings, order = pa.concat_arrays(by_fold), np.argsort(fold, kind="stable")
-    fits = {threshold: _fit_curve(_evidence(savings, threshold), labels[order], weights[order]) for threshold in _THRESHOLDS}
+    fits = {least: _fit_curve(_evidence(savings, least), labels[order], weights[order]) for least in _THRESHOLDS}
     threshold = min(fits, key=lambda threshold: fits[threshold][0])
     return ToxicityModel(trained_on(fold >= 0), threshold, fits[threshold][1])
 

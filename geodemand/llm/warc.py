@@ -23,6 +23,7 @@ from geodemand.llm.arrays import CHUNK_BYTES, chunk_slices
 from geodemand.llm.capture_index import BLOCK_LINES, search_index, url_key, write_index
 from geodemand.llm.columns import WHITE_SPACE, text_or_empty
 from geodemand.llm.warc_records import REVISIT_PROFILE, format_record, parse_record
+from geodemand.operators.skew import task_count
 from geodemand.storage import materialize, modification_times
 
 LEAST_REVISIT_BYTES = 100
@@ -33,7 +34,9 @@ _STRETCH_BITS = 18
 _STRING, _LONG = pa.string(), pa.int64()
 _PLACE = pa.struct({"file": _STRING, "offset": _LONG, "length": _LONG})
 _CAPTURES = pa.schema({"url": _STRING, "record_type": _STRING, "shared_id": _STRING, "record": _PLACE})
-_PAGES = pa.schema({"page_id": _LONG, "url": _STRING, "record_type": _STRING, "refers_to": _LONG, "payload": pa.binary()})
+_PAGES = pa.schema(
+    {"page_id": _LONG, "url": _STRING, "record_type": _STRING, "refers_to": _LONG, "payload": pa.binary()}
+)
 
 
 def write_archive(
@@ -95,8 +98,9 @@ class Archive:
         file = F.get_json_object("entry", "$.record.file")
         offset = F.get_json_object("entry", "$.record.offset").cast("long")
         found = search_index(ranges, f"{self.folder}/index").withColumns({"file": file, "offset": offset})
-        in_file_order = found.repartition("file", F.shiftright("offset", _STRETCH_BITS)).sortWithinPartitions("file", "offset")
-        return in_file_order.mapInArrow(functools.partial(_read_pages, f"{self.folder}/records"), from_arrow_schema(_PAGES))
+        by_stretch = found.repartition(task_count(found), "file", F.shiftright("offset", _STRETCH_BITS))
+        read = functools.partial(_read_pages, f"{self.folder}/records")
+        return by_stretch.sortWithinPartitions("file", "offset").mapInArrow(read, from_arrow_schema(_PAGES))
 
 
 def _target_uri(url: Column) -> Column:
@@ -112,10 +116,12 @@ def _plan_records(pages: DataFrame, least_revisit_bytes: int) -> DataFrame:
     pages = pages.select(F.col("page_id").cast("long"), _target_uri(F.col("url")).alias("url"), payload)
     pages = pages.withColumns({"payload_bytes": F.length("payload"), "digest": F.sha2("payload", 256)})
     name = F.md5(F.concat_ws(" ", "digest", "url", "page_id"))
-    pages = pages.withColumn("record_id", F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>"))
+    as_uuid = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    pages = pages.withColumn("record_id", as_uuid)
 
     first = F.min(F.struct(F.isnull("page_id"), "page_id", "url", "record_id")).alias("first")
-    groups = pages.where(F.col("payload_bytes") >= least_revisit_bytes).groupBy("digest").agg(first, F.count("*").alias("copies"))
+    worth_sharing = pages.where(F.col("payload_bytes") >= least_revisit_bytes)
+    groups = worth_sharing.groupBy("digest").agg(first, F.count("*").alias("copies"))
     repeated = groups.where(F.col("copies") > 1).select("digest", "first.page_id", "first.url", "first.record_id")
     repeated = materialize(repeated.toDF("digest", "shared_page", "shared_url", "shared_id"), "payloads")
     is_revisit = F.isnotnull("shared_id") & ~F.col("page_id").eqNullSafe(F.col("shared_page"))
@@ -127,7 +133,9 @@ def _plan_records(pages: DataFrame, least_revisit_bytes: int) -> DataFrame:
     )
 
 
-def _write_files(folder: str, date: str, file_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_files(
+    folder: str, date: str, file_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     pages = (page for batch in batches for part in chunk_slices(batch["payload"]) for page in batch[part].to_pylist())
     for first in pages:
         writer, captures = MemberWriter(folder, ".warc.gz"), []

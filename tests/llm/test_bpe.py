@@ -31,7 +31,8 @@ def test_awkward_mixes_of_spaces_marks_and_special_tokens_get_the_librarys_ids(m
     monkeypatch.setattr(word_cache, "_CACHED_WORDS", 3000)
     chance, encoder = random.Random(5), Encoder(VOCABULARY)
     for _ in range(4):
-        texts = ["".join(chance.choices(AWKWARD, k=chance.randint(0, 12))) for _ in range(2000)] + ["=" * 999, "a" * 1001]
+        texts = ["".join(chance.choices(AWKWARD, k=chance.randint(0, 12))) for _ in range(2000)]
+        texts += ["=" * 999, "a" * 1001]
         assert encoder.encode(pa.array(texts)).to_pylist() == [LIBRARY.encode(text).ids for text in texts]
 
 

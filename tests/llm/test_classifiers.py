@@ -15,7 +15,9 @@ from geodemand.llm.toxicity import calibrated_model, fit_toxicity_model, with_to
 from tests.compare import rows_of
 from tests.llm.corpus import data_dir, documents, odd_rows, prose
 
-CLASSIFIERS = pytest.mark.parametrize(("fit", "score"), [(fit_quality_model, with_quality), (fit_toxicity_model, with_toxicity)])
+CLASSIFIERS = pytest.mark.parametrize(
+    ("fit", "score"), [(fit_quality_model, with_quality), (fit_toxicity_model, with_toxicity)]
+)
 
 
 def test_boosting_learns_an_interaction_and_flat_traversal_equals_a_walk_of_each_tree():
@@ -28,7 +30,8 @@ def test_boosting_learns_an_interaction_and_flat_traversal_equals_a_walk_of_each
     def leaf(row, tree, node=0):
         if node >= 7:
             return forest.leaves[tree, node - 7]
-        return leaf(row, tree, 2 * node + (2 if row[forest.features[tree, node]] > forest.thresholds[tree, node] else 1))
+        goes_right = row[forest.features[tree, node]] > forest.thresholds[tree, node]
+        return leaf(row, tree, 2 * node + (2 if goes_right else 1))
 
     walked = [forest.base + sum(leaf(row, tree) for tree in range(30)) for row in rows[2500:2550]]
     np.testing.assert_allclose(probabilities[:50], sigmoid(np.array(walked)))
@@ -37,7 +40,7 @@ def test_boosting_learns_an_interaction_and_flat_traversal_equals_a_walk_of_each
 def test_statistics_of_a_text_are_its_own():
     statistics = text_statistics(pa.array(["go", "", "go go GO.\n\nx1\nx1", " "])[1:])
     assert all(values[0] == 0 and np.isfinite(values).all() for values in statistics.values())
-    expected = {"words": 5, "lines": 3, "stuttered_word_share": 0.4, "repeated_line_share": 1 / 3, "digit_share": 2 / 16}
+    expected = {"words": 5, "lines": 3, "stuttered_word_share": 0.4, "repeated_line_share": 1 / 3, "digit_share": 1 / 8}
     assert {name: statistics[name][1] for name in expected} == pytest.approx(expected)
 
 

@@ -8,9 +8,16 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 def test_each_stage_removes_what_was_planted_for_it_and_leaves_clean_documents_alone(spark):
     clean = {100 + seed: prose(2000, 100 + seed) for seed in range(4)}
     passage = " ".join(clean[102].split()[500:560])
-    planted = {200: "12 + 34", 201: clean[100].replace(" ", ""), 202: f"{clean[101]} lo", 203: f"{prose(300, 5)} {passage}"}
-    rows = [(doc_id, text, "aa", None, len(text or "")) for doc_id, text in [*odd_rows(), *clean.items(), *planted.items()]]
-    docs = documents(spark, [*rows, (300, prose(99, 6, "sch ün"), "bb", "web", None), (301, prose(99, 7), None, "", 0)], SCHEMA)
+    planted = {
+        200: "12 + 34",
+        201: clean[100].replace(" ", ""),
+        202: f"{clean[101]} lo",
+        203: f"{prose(300, 5)} {passage}",
+    }
+    texts = [*odd_rows(), *clean.items(), *planted.items()]
+    rows = [(doc_id, text, "aa", None, len(text or "")) for doc_id, text in texts]
+    rows += [(300, prose(99, 6, "sch ün"), "bb", "web", None), (301, prose(99, 7), None, "", 0)]
+    docs = documents(spark, rows, SCHEMA)
 
     kept = []
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -19,7 +26,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_leaves_clean_documents_a
         docs = result
         kept.append({row.doc_id: row for row in docs.collect()})
     assert [sorted(planted.keys() - stage) for stage in kept] == [[200], [200, 201], [200, 201, 202], [200, 201, 202]]
-    assert {doc_id: kept[-1][doc_id].text for doc_id in clean} == clean and {None, 19, 20, 21, 300, 301} < kept[-1].keys()
+    assert {doc_id: kept[-1][doc_id].text for doc_id in clean} == clean
+    assert {None, 19, 20, 21, 300, 301} < kept[-1].keys()
     assert (kept[-1][203].text, kept[-1][203].n_chars) == (f"{prose(300, 5)} ", len(prose(300, 5)) + 1)
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, "not read")
     assert pieces.where("piece = 0").count() == docs.count()

@@ -18,7 +18,8 @@ def test_odd_rows_are_judged_as_in_sql_with_a_roomy_or_a_full_filter(spark, smal
 
 def test_the_job_matches_its_statement(spark):
     docs = read_corpus_table(spark, data_dir("sf0.01"), "documents")
-    assert_same_rows(jobs.find_exact_copies(spark, data_dir("sf0.01")), run_corpus_sql(sql.EXACT_COPIES, documents=docs))
+    expected = run_corpus_sql(sql.EXACT_COPIES, documents=docs)
+    assert_same_rows(jobs.find_exact_copies(spark, data_dir("sf0.01")), expected)
 
 
 def test_the_filter_passes_all_repeats_across_partitions_and_few_other_keys(spark):

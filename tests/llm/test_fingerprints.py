@@ -45,7 +45,8 @@ def test_peeling_with_retries_recovers_exactly_the_changed_paragraphs(pairs):
         old, new = paragraphs(row.text), paragraphs(row.new_text)
         assert row.changes.decoded and (row.fingerprint == row["_new"]) == (old == new) and len(row.fingerprint) <= 2048
         assert (len(row.changes.removed), len(row.changes.added)) == ((old - new).total(), (new - old).total())
-        assert digests(old.keys() - new) <= set(row.changes.removed) and digests(new.keys() - old) <= set(row.changes.added)
+        assert digests(old.keys() - new) <= set(row.changes.removed)
+        assert digests(new.keys() - old) <= set(row.changes.added)
         assert row.changes.likeness == pytest.approx((old & new).total() / (old | new).total() if old or new else 1)
     assert {WIDTH, 4 * WIDTH} < {row.changes.width for row in rows}
 

@@ -50,17 +50,20 @@ def test_the_swap_saves_the_bins_that_greedy_filling_wastes_at_any_count():
 def test_cached_words_give_the_ids_of_whole_texts(name):
     texts, library = [text or "" for _, text in odd_rows(500)], Tokenizer.from_file(tokenizer_path(name))
     tokens = LibraryTokens(Path(tokenizer_path(name)).read_text())
-    assert tokens.encode(pa.array(texts)).to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert tokens.encode(pa.array(texts)).to_pylist() == expected
     assert tokens.encode(pa.array(["", " "])[:1]).to_pylist() == [[]]
 
 
 def assert_gapless(placed, capacity):
     for _, sequence in placed.sort_values("offset").groupby("sequence_id"):
-        assert sequence["offset"].tolist() == [0, *sequence["length"].cumsum()[:-1]] and sequence["length"].sum() <= capacity
+        *starts, end = [0, *sequence["length"].cumsum()]
+        assert sequence["offset"].tolist() == starts and end <= capacity
 
 
 def test_odd_documents_are_cut_and_packed_into_the_fewest_sequences(spark, small_batches):
-    rows = [*odd_rows(), (30, "a " * 2047), (31, "a " * 2048), *((100 + seed, prose(seed * 7, seed)) for seed in range(60))]
+    rows = [*odd_rows(), (30, "a " * 2047), (31, "a " * 2048)]
+    rows += [(100 + seed, prose(seed * 7, seed)) for seed in range(60)]
     library, expected = Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER)), []
     for doc_id, text in rows:
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 0]

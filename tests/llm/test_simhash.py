@@ -13,7 +13,8 @@ from tests.llm.corpus import documents, odd_rows, prose
 
 def plain_simhash(text):
     words = (text or "").encode().lower().split()
-    hashes = [xxh64_intdigest(b" ".join(words[start : start + 3]), 42) for start in range(max(len(words) - 2, bool(words)))]
+    shingles = [b" ".join(words[start : start + 3]) for start in range(max(len(words) - 2, bool(words)))]
+    hashes = [xxh64_intdigest(shingle, 42) for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 
@@ -71,9 +72,11 @@ def test_odd_documents_and_near_copies_equal_a_search_of_all_pairs(spark, as_fol
 
     docs = documents(spark, rows)
     found = jobs.find_near_copies(spark, as_folder(documents=docs)).drop("component_size")
-    assert rows_of(found) == in_order((row[0], f"{value:016x}", rows[at][0]) for row, value, at in zip(rows, values, first))
+    expected = [(doc_id, f"{value:016x}", rows[at][0]) for (doc_id, _), value, at in zip(rows, values, first)]
+    assert rows_of(found) == in_order(expected)
     kept = drop_near_copies(docs)
-    assert kept.columns == docs.columns and rows_of(kept.select("doc_id", "text")) == [rows[at] for at in np.unique(first)]
+    assert kept.columns == docs.columns
+    assert rows_of(kept.select("doc_id", "text")) == [rows[at] for at in np.unique(first)]
 
 
 def test_no_documents_give_no_rows(spark):

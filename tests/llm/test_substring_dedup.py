@@ -35,9 +35,11 @@ def borrowing_rows():
     for doc_id in chance.sample(range(100, 999), 120):
         parts = [prose(chance.randint(0, 20), doc_id), " ".join(stock[:30]) * (doc_id % 3 == 0)]
         for length in chance.choices([7, 12, 13, 14, 25, 600], [3, 3, 3, 3, 3, 1], k=3):
-            parts.append(chance.choice([" ", "\n", " \t"]).join(stock[(start := chance.randrange(2400)) : start + length]))
+            space, start = chance.choice([" ", "\n", " \t"]), chance.randrange(2400)
+            parts.append(space.join(stock[start : start + length]))
         rows.append((doc_id, " ".join(chance.sample(parts, len(parts)))))
-    return [*rows, (50, "la " * 900), (51, "la " * 13), (52, "la " * 12), (53, f"{prose(20, 7)} " * 3), (54, prose(30, 3))]
+    repeating_themselves = [(50, "la " * 900), (51, "la " * 13), (52, "la " * 12), (53, f"{prose(20, 7)} " * 3)]
+    return [*rows, *repeating_themselves, (54, prose(30, 3))]
 
 
 def test_odd_and_borrowing_documents_lose_the_words_that_sql_finds(spark, as_folder, small_batches):

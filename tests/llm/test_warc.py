@@ -62,10 +62,12 @@ def test_the_files_are_plain_gzip_in_which_each_payload_stands_once(folder):
 
 def test_a_url_finds_its_captures_across_blocks_and_a_domain_its_hosts(spark, folder):
     archive = Archive(spark, str(folder))
-    urls = small_table(spark, [("http://WWW.example.com:80/0#top",), ("http://example.com/0",), ("http://z.org",)], "url string")
+    wanted = ["http://WWW.example.com:80/0#top", "http://example.com/0", "http://absent.example.org"]
+    urls = small_table(spark, zip(wanted), "url string")
     assert rows_of(archive.read_urls(urls).select("page_id")) == [(page_id,) for page_id in range(0, 400, 12)]
     found = archive.read_domains(small_table(spark, [("example.com",)], "domain string"))
-    assert rows_of(found.select("page_id", "url", F.col("payload").cast("string"))) == [page for page in MANY_PAGES if page[0] % 4 < 3]
+    expected = [page for page in MANY_PAGES if "examples.com" not in page[1]]
+    assert rows_of(found.select("page_id", "url", F.col("payload").cast("string"))) == expected
 
 
 def test_a_lookup_reads_one_directory_and_one_block(spark, folder):
@@ -76,7 +78,8 @@ def test_a_lookup_reads_one_directory_and_one_block(spark, folder):
             self.reads += 1
             return super().read(*place)
 
-    shards, reader, key = sorted(spark.read.parquet(f"{folder}/index/shards").collect()), CountingReader(f"file:{folder}/index"), "com,examples)/7"
+    shards = sorted(spark.read.parquet(f"{folder}/index/shards").collect())
+    reader, key = CountingReader(f"file:{folder}/index"), "com,examples)/7"
     assert len(list(ShardSearcher(reader).entries(shards[-1][2:], key, key))) == 1
     assert reader.reads == 2 and len(shards) > 1
 

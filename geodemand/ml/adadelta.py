@@ -66,5 +66,8 @@ def continue_training(
 
 
 def _weight_and_gradient(network: Network, shard: Shard) -> np.ndarray:
-    gradient = network.gradient(shard.inputs, lambda output: Loss().slope(output, shard.label) * shard.weight)
-    return np.append(shard.weight.sum(), gradient)
+    def gradient(rows: slice) -> np.ndarray:
+        label, weight = shard.label[rows], shard.weight[rows]
+        return network.gradient(shard.inputs.take(rows), lambda output: Loss().slope(output, label) * weight)
+
+    return np.append(shard.weight.sum(), sum(map(gradient, shard.chunks())))

@@ -1,7 +1,8 @@
 """Data-parallel training by model averaging (Zinkevich et al., 2010).
 
 In each pass, every shard improves its own copy of the network with Adam, and the copies are averaged.
-Only parameters travel; the examples stay where they are cached.
+Only parameters travel; the examples stay where they are cached. An update touches only the input weights of
+the levels in its batch, and a level's weights are averaged over the shards that have it.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ _log = logging.getLogger(__name__)
 _MOMENTUM_DECAY, _SQUARE_DECAY, _GUARD = 0.9, 0.999, 1e-8
 # A pass is a Spark job, so it runs as many epochs as it takes to make about this many updates.
 _UPDATES_PER_PASS = 60
+_STEP_SHRINKAGE = 4
 # Input weights start small, so that a rare level stays close to the typical one.
 _INPUT_WEIGHT_SCALE = 0.25
 # Output weights start tiny, so that an untrained network predicts about the mean.
@@ -78,54 +80,86 @@ def train(
 ) -> tuple[Network, list[Progress]]:
     """Train until the held-out loss stops falling, and return the network at its lowest, with the history.
 
-    Without held-out rows the training loss decides. A pass that brings no gain halves the step size,
-    and one that diverges is taken back.
+    Without held-out rows the training loss decides. A pass that gains less than the tolerance shrinks
+    the step, and one that diverges is taken back. Only passes without a new low count towards stopping.
 
     `floor` is the part of the summed training and held-out losses that merging equal rows took away.
     """
+    # With fewer examples per update than levels, the shared layers would outrun the levels and the copies drift apart.
+    schedule = schedule._replace(batch_size=max(schedule.batch_size, network.sizes[0]))
     epochs_per_pass = math.ceil(_UPDATES_PER_PASS / math.ceil(training_examples / shards.count / schedule.batch_size))
     history, best, lowest, stalled, epochs = [], network, math.inf, 0, 0
     while True:
         stretch = range(epochs, min(epochs + epochs_per_pass, schedule.max_epochs))
         total = shards.total(functools.partial(_measure_and_improve, network, loss, schedule, stretch))
-        losses, weights, parameters = total[:2] + floor, total[2:4], total[4:]
+        losses, weights = total[:2] + floor, total[2:4]
         means = [float(part / weight) if weight else None for part, weight in zip(losses, weights)]
         history.append(Progress(epochs, *means))
         _log.info("%s", history[-1])
 
         score = history[-1].score
-        if lowest - score > schedule.tolerance * abs(score):
-            stalled = 0
-        else:
-            stalled, schedule = stalled + 1, schedule._replace(step_size=schedule.step_size / 2)
-        if score < lowest:
-            best, lowest = network, score
+        if not lowest - score > schedule.tolerance * abs(score):
+            schedule = schedule._replace(step_size=schedule.step_size / _STEP_SHRINKAGE)
+        best, lowest, stalled = (network, score, 0) if score < lowest else (best, lowest, stalled + 1)
         if stalled >= schedule.patience or not stretch:
             return best, history
-        averaged = Network(network.sizes, (parameters / weights[0]).astype(np.float32))
+        averaged = _moved_by_mean(network, *np.split(total[4:], [network.sizes[0] + 1]))
         network = averaged if np.isfinite(averaged.parameters).all() else best
         epochs = stretch.stop
 
 
+def _moved_by_mean(network: Network, node_weights: np.ndarray, weighted_changes: np.ndarray) -> Network:
+    changes = weighted_changes / _per_parameter(network, node_weights).clip(min=1)
+    return Network(network.sizes, (network.parameters + changes).astype(np.float32))
+
+
+def _per_parameter(network: Network, node_weights: np.ndarray) -> np.ndarray:
+    """How many rows use each parameter, given how many use each input node and, last, the bias."""
+    first_layer = np.repeat(node_weights, network.sizes[1])
+    return np.pad(first_layer, (0, len(network.parameters) - len(first_layer)), mode="edge")
+
+
 def _measure_and_improve(network: Network, loss: Loss, schedule: Schedule, epochs: range, shard: Shard) -> np.ndarray:
-    """The shard's summed losses and weights before training, then its trained parameters times its weight."""
-    row_losses = loss.value(network.output(shard.inputs), shard.label) * shard.weight
+    """The shard's summed losses and weights before training, its rows per input node, and its weighted changes."""
+    output = np.concatenate([network.output(shard.inputs.take(rows)) for rows in shard.chunks()])
+    row_losses = loss.value(output, shard.label) * shard.weight
     losses, weights = (np.bincount(shard.held_out, values, minlength=2) for values in (row_losses, shard.weight))
 
     training_rows = np.flatnonzero(~shard.held_out)
-    network = Network(network.sizes, network.parameters.copy())
-    momentum, square, updates = np.zeros_like(network.parameters), np.zeros_like(network.parameters), 0
+    copy = Network(network.sizes, network.parameters.copy())
+    first_layer = copy.layers()[0]
+    inputs, later_layers, updates = _Adam(first_layer), _Adam(copy.parameters[None, first_layer.size :]), 0
     for epoch in epochs if len(training_rows) else ():
         order = np.random.default_rng([schedule.seed, epoch, shard.number]).permutation(training_rows)
         batches = np.array_split(order, math.ceil(len(order) / schedule.batch_size))
         for rows in batches:
             label, share = shard.label[rows], shard.weight[rows] * len(batches) / weights[0]
-            gradient = network.gradient(shard.inputs.take(rows), lambda output: loss.slope(output, label) * share)
-            updates += 1
-            momentum += (1 - _MOMENTUM_DECAY) * (gradient - momentum)
-            square += (1 - _SQUARE_DECAY) * (gradient * gradient + _GUARD**2 - square)
+            batch = shard.inputs.take(rows)
+            nodes, *gradients = copy.sparse_gradient(batch, lambda output: loss.slope(output, label) * share)
             # Steps shrink to zero over the pass, so that the copies have settled when they are averaged.
-            remaining = 1 - (updates - 1) / (len(epochs) * len(batches))
-            step = schedule.step_size * remaining * math.sqrt(1 - _SQUARE_DECAY**updates)
-            network.parameters[:] -= step * momentum / np.sqrt(square)
-    return np.concatenate([losses, weights, network.parameters * weights[0]])
+            step = schedule.step_size * (1 - updates / (len(epochs) * len(batches)))
+            inputs.update(nodes, gradients[0], step)
+            later_layers.update(slice(None), gradients[1], step)
+            updates += 1
+
+    nodes = shard.inputs.nodes[training_rows]
+    node_weights = np.zeros(len(first_layer))
+    np.add.at(node_weights, nodes, shard.weight[training_rows, None])
+    node_weights[: shard.inputs.numbers.shape[1]] = node_weights[-1] = weights[0]
+    changes = (copy.parameters - network.parameters) * _per_parameter(network, node_weights)
+    return np.concatenate([losses, weights, node_weights, changes])
+
+
+class _Adam:
+    """Adam on a matrix of weights, in place. Each row keeps its own time, so unused rows cost nothing."""
+
+    def __init__(self, weights: np.ndarray):
+        self._weights, self._updates = weights, np.zeros((len(weights), 1), weights.dtype)
+        self._momentum, self._square = np.zeros_like(weights), np.zeros_like(weights)
+
+    def update(self, rows: np.ndarray | slice, gradient: np.ndarray, step: float) -> None:
+        self._updates[rows] += 1
+        momentum = self._momentum[rows] = _MOMENTUM_DECAY * self._momentum[rows] + (1 - _MOMENTUM_DECAY) * gradient
+        guarded = gradient**2 + _GUARD**2
+        square = self._square[rows] = _SQUARE_DECAY * self._square[rows] + (1 - _SQUARE_DECAY) * guarded
+        self._weights[rows] -= step * np.sqrt(1 - _SQUARE_DECAY ** self._updates[rows]) * momentum / np.sqrt(square)

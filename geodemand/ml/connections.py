@@ -18,9 +18,6 @@ from geodemand.ml.network import Encoding, Network
 
 BIAS, OUTPUT = "bias", "out"
 
-# Every task holds a copy of the parameters, so their number is bounded.
-MOST_PARAMETERS = 5_000_000
-
 
 class Wiring(NamedTuple):
     """The names of a network's nodes, layer by layer, and which of its parameters are real connections."""
@@ -48,15 +45,14 @@ class Wiring(NamedTuple):
 
 
 class Connections:
-    """A table of connections, read into memory after a check of its size.
+    """A table of connections, read into memory as the model that it is.
 
     Layer sizes and category levels come from the table. `numbers` gives the centre and scale of each
     number column, and `categories` names the category columns.
     """
 
     def __init__(self, table: DataFrame, numbers: Mapping[str, Sequence[float]], categories: Sequence[str]):
-        self._rows = table.limit(MOST_PARAMETERS + 1).toArrow().sort_by("layer_no")
-        check_parameter_count(len(self._rows))
+        self._rows = table.toArrow().sort_by("layer_no")
         depth = pc.max(self._rows["layer_no"]).as_py() or 1
         layers = [self._rows.filter(pc.field("layer_no") == layer_no) for layer_no in range(1, depth + 1)]
 
@@ -69,7 +65,6 @@ class Connections:
             row, column = _places(layer["from_node"], [*below, BIAS]), _places(layer["to_node"], above)
             places.append(parameter_count + row * len(above) + column)
             parameter_count += (len(below) + 1) * len(above)
-        check_parameter_count(parameter_count)
         self._places = np.concatenate(places)
         self.wiring = Wiring(nodes, np.bincount(self._places, minlength=parameter_count) > 0)
 
@@ -84,12 +79,6 @@ class Connections:
         return Network([len(layer) for layer in self.wiring.nodes], self.vector("weight"))
 
 
-def check_parameter_count(count: int) -> None:
-    """Refuse a network that is too large to be copied to every task."""
-    if count > MOST_PARAMETERS:
-        raise ValueError(f"A network may have {MOST_PARAMETERS:,} parameters at most.")
-
-
 def _distinct(names: pa.ChunkedArray) -> list[str]:
     return sorted(names.unique().to_pylist())
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from geodemand.ml.connections import BIAS, OUTPUT
 from geodemand.ml.evaluation import regression_metrics
 from geodemand.ml.model import NeuralRegressionModel
+from geodemand.ml.network import Network
 from geodemand.operators.columns import union_all
 from geodemand.operators.ranking import with_position
 from geodemand.storage import pin, small_table
@@ -42,8 +43,9 @@ def importances_on_rows(model: NeuralRegressionModel, rows: DataFrame) -> DataFr
     """The `importance` of each `input_name`: its share of how far predictions move without its weights.
 
     After a short training, the sizes of weights still mostly show their random start. Their effect on
-    the predictions for real rows does not. A null value takes an input's weights out of the sum.
+    the predictions for real rows does not. A null value puts an average level or number in an input's place.
     """
+    model = _centred(model)
     columns, prediction = model.encoding.columns, model.getPredictionCol()
 
     def without(name: str) -> Column:
@@ -102,3 +104,15 @@ def shuffled_errors(model: NeuralRegressionModel, rows: DataFrame, keys: Sequenc
         F.col("mse").alias("shuffled_mse"),
         F.try_divide("mse", unshuffled).alias("error_factor"),
     )
+
+
+def _centred(model: NeuralRegressionModel) -> NeuralRegressionModel:
+    """The same model, with what all levels of a column share moved to the biases, since that is no level's doing."""
+    network = Network(model.network.sizes, model.network.parameters.copy())
+    first_layer, start = network.layers()[0], len(model.encoding.numbers)
+    for count in filter(None, map(len, model.encoding.categories.values())):
+        shared = first_layer[start : start + count].mean(axis=0)
+        first_layer[start : start + count] -= shared
+        first_layer[-1] += shared
+        start += count
+    return NeuralRegressionModel(model.encoding, network, model.log_output).setPredictionCol(model.getPredictionCol())

@@ -94,18 +94,27 @@ class Network:
 
     def gradient(self, inputs: Encoded, slope_at) -> np.ndarray:
         """The derivative by each parameter of a loss whose derivative by the outputs is `slope_at(outputs)`."""
+        nodes, of_nodes, of_later_layers = self.sparse_gradient(inputs, slope_at)
+        first = np.zeros_like(self.layers()[0])
+        first[nodes] = of_nodes
+        return np.append(first, of_later_layers)
+
+    def sparse_gradient(self, inputs: Encoded, slope_at) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first-layer rows that the inputs use, the `gradient` of these rows, and that of all later layers.
+
+        Time and memory follow the number of input rows, whatever the number of levels.
+        """
         *hidden, output = self._activations(inputs)
-        result = Network(self.sizes, np.zeros_like(self.parameters))
-        first, *later = result.layers()
-        slope = slope_at(output[:, 0]).astype(output.dtype)[:, None]
-        for weights, derivative, below in reversed(list(zip(self.layers()[1:], later, hidden))):
-            derivative[:-1], derivative[-1] = below.T @ slope, slope.sum(axis=0)
+        slope, later = slope_at(output[:, 0]).astype(output.dtype)[:, None], []
+        for weights, below in reversed(list(zip(self.layers()[1:], hidden))):
+            later = [(below.T @ slope).ravel(), slope.sum(axis=0), *later]
             slope = (slope @ weights[:-1].T) * (below > 0)
-        first[: inputs.numbers.shape[1]], first[-1] = inputs.numbers.T @ slope, slope.sum(axis=0)
-        for nodes in inputs.nodes.T:
-            used = np.unique(nodes[nodes >= 0])
-            first[used] = (used[:, None] == nodes).astype(slope.dtype) @ slope
-        return result.parameters
+        rows, columns = np.nonzero(inputs.nodes >= 0)
+        order = np.argsort(inputs.nodes[rows, columns], kind="stable")
+        levels, starts = np.unique(inputs.nodes[rows, columns][order], return_index=True)
+        of_nodes = np.vstack((inputs.numbers.T @ slope, np.add.reduceat(slope[rows[order]], starts), slope.sum(axis=0)))
+        nodes = np.concatenate((np.arange(inputs.numbers.shape[1]), levels, [self.sizes[0]]))
+        return nodes, of_nodes.astype(slope.dtype), np.concatenate([*later, np.zeros(0, slope.dtype)])
 
     def _activations(self, inputs: Encoded, row_by_row: bool = False) -> list[np.ndarray]:
         first, *later = self.layers()

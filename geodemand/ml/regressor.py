@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from geodemand.functions.values import is_finite, quoted
 from geodemand.ml.averaging import Schedule, initial_network, train
-from geodemand.ml.connections import check_parameter_count
 from geodemand.ml.model import NeuralRegressionModel
 from geodemand.ml.network import Encoding, Loss, Network
 from geodemand.ml.shards import HELD_OUT, LABEL, SCATTER, WEIGHT, Shards, merge_equal_rows
@@ -54,7 +53,8 @@ class NeuralRegressor(
 
     `inputCols` defaults to all other columns. Text columns are categories, and the others are numbers,
     which are standardised. Rows flagged by `validationIndicatorCol` are not trained on; they decide when
-    to stop and which weights to keep. Rows with a missing label are ignored.
+    to stop and which weights to keep. Rows with a missing label are ignored. Every level that a training row
+    has gets an input node. An averaging that gains less than `tol` shrinks the step.
 
     `loss` is "squared" for the mean, "poisson" for a positive mean of counts, or "quantile".
     """
@@ -62,9 +62,8 @@ class NeuralRegressor(
     hiddenLayers = _param("hiddenLayers", "the number of nodes in each hidden layer", TypeConverters.toListInt)
     quantile = _param("quantile", "the quantile that the quantile loss aims at", TypeConverters.toFloat)
     maxEpochs = _param("maxEpochs", "the most passes over the training rows", TypeConverters.toInt)
-    patience = _param("patience", "stop after this many averagings that gain less than tol", TypeConverters.toInt)
-    batchSize = _param("batchSize", "the number of examples per update", TypeConverters.toInt)
-    maxLevels = _param("maxLevels", "levels beyond this many per column count as unknown", TypeConverters.toInt)
+    patience = _param("patience", "stop after this many averagings in a row without a new low", TypeConverters.toInt)
+    batchSize = _param("batchSize", "examples per update, but at least one per input", TypeConverters.toInt)
 
     @keyword_only
     def __init__(self, **params):
@@ -78,7 +77,6 @@ class NeuralRegressor(
             tol=0.01,
             stepSize=0.01,
             batchSize=256,
-            maxLevels=5_000,
             seed=0,
         )
         self._set(**params)
@@ -91,10 +89,9 @@ class NeuralRegressor(
         facts = _summarise(examples, numbers)
         encoding = Encoding(
             {name: _centre_and_scale(*facts.numbers[place]) for place, name in enumerate(numbers)},
-            {name: _commonest_levels(examples, name, self.getOrDefault("maxLevels")) for name in categories},
+            {name: _levels(examples, name) for name in categories},
         )
         network = initial_network(encoding, self.getOrDefault("hiddenLayers"), self.getSeed())
-        check_parameter_count(len(network.parameters))
 
         centre, scale = (0.0, facts.label.mean or 1.0) if loss.name == "poisson" else _centre_and_scale(*facts.label)
         history = []
@@ -158,11 +155,10 @@ def _centre_and_scale(mean: float | None, square: float | None) -> tuple[float,
     return float(np.float32(mean)), float(np.float32(variance**0.5)) if variance > 1e-12 * square else 1.0
 
 
-def _commonest_levels(examples: DataFrame, column: str, most: int) -> list[str]:
-    """Up to `most` levels of a category column among the training rows, in code point order."""
-    levels = examples.where(f"NOT {HELD_OUT}").selectExpr(f"{quoted(column)} AS level", WEIGHT).dropna()
-    counted = levels.groupBy("level").agg(F.sum(WEIGHT).alias("rows"))
-    return sorted(row.level for row in counted.orderBy(F.desc("rows"), "level").take(most))
+def _levels(examples: DataFrame, column: str) -> list[str]:
+    """The levels of a category column among the training rows, in code point order."""
+    levels = examples.where(f"NOT {HELD_OUT}").selectExpr(f"{quoted(column)} AS level").dropna().distinct()
+    return sorted(levels.toArrow()["level"].to_pylist())
 
 
 def _in_label_units(network: Network, loss: Loss, centre: float, scale: float) -> Network:

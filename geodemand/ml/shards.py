@@ -25,6 +25,7 @@ EXAMPLES_PER_SHARD = 100_000
 _USUAL_SHARDS, _LEAST_EXAMPLES_PER_SHARD = 4, 250
 # No task, and no collect, adds up more partial sums than this.
 _FAN_IN = 32
+_CHUNK_EXAMPLES = 8192
 _SUM_SCHEMA = "shard int, total binary"
 
 
@@ -37,6 +38,10 @@ class Shard(NamedTuple):
     weight: np.ndarray
     held_out: np.ndarray
 
+    def chunks(self) -> list[slice]:
+        """Stretches of rows whose activations take little memory."""
+        return [slice(start, start + _CHUNK_EXAMPLES) for start in range(0, len(self.label), _CHUNK_EXAMPLES)]
+
 
 def merge_equal_rows(rows: DataFrame, keys: Sequence[str], keep_labels_apart: bool = False) -> DataFrame:
     """Turn rows with equal `keys` into one example with their number, mean label and scatter around it.

@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -93,13 +94,27 @@ def test_weights_depend_neither_on_partitioning_nor_on_held_out_labels(planted):
     np.testing.assert_allclose(first.network.parameters, second.network.parameters, atol=1e-4)
 
 
-def test_rare_levels_beyond_the_limit_count_as_unknown(spark):
-    labelled = [("a", 1.0)] * 3 + [("b", 5.0)] * 2 + [("c", 9.0), ("d", 9.0), ("e", None)]
-    rows = small_table(spark, labelled, "x string, label double")
-    model = NeuralRegressor(hiddenLayers=[16], maxLevels=2, maxEpochs=300).fit(rows)
-    assert model.encoding.input_names == ["x=a", "x=b"]
-    predictions = dict(model.transform(rows).select("x", "prediction").collect())
-    assert predictions == pytest.approx({"a": 1, "b": 5, "c": 9, "d": 9, "e": 9}, abs=0.3)
+def test_each_of_twenty_thousand_levels_is_learnt(spark):
+    rows = spark.range(20_000).selectExpr("string(id) AS x", "double(pmod(hash(id), 3)) AS label")
+    model = NeuralRegressor(hiddenLayers=[32, 16], maxEpochs=660).fit(rows)
+    assert len(model.encoding.input_names) == 20_000
+    assert model.transform(rows).where("round(prediction) <> label").count() == 0
+
+
+def test_a_gradient_needs_no_matrix_of_levels_by_rows():
+    random, levels, rows = np.random.default_rng(1), 2_000, 100_000
+    network = Network([levels, 8, 1], random.normal(size=(levels + 1) * 8 + 9))
+    inputs = Encoded(np.zeros((rows, 0)), random.integers(levels, size=(rows, 1)))
+    tracemalloc.start()
+    network.gradient(inputs, lambda output: output)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak_bytes < levels * rows / 4
+
+
+def test_training_ends_only_with_passes_that_set_no_new_low(model):
+    *earlier, next_to_last, last = (entry.validation_loss for entry in model.history)
+    assert min(next_to_last, last) >= min(earlier)
 
 
 def test_weight_shares_of_a_deep_network_equal_a_product_of_matrices(spark, planted):
@@ -141,7 +156,7 @@ def test_shards_that_are_lost_from_the_cache_come_back_the_same(spark):
         assert spread.count > 1 and spread.total(fingerprint) == before
 
 
-@pytest.mark.parametrize("params", [{"loss": "hinge"}, {"hiddenLayers": []}, {"hiddenLayers": [3000, 3000]}])
+@pytest.mark.parametrize("params", [{"loss": "hinge"}, {"hiddenLayers": []}])
 def test_impossible_networks_are_refused(planted, params):
     with pytest.raises(ValueError, match="A network"):
         NeuralRegressor(**params).fit(planted)

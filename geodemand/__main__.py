@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geodemand.functions.times import CALL_TIME_FORMATS, TimeFormat
 from geodemand.plans import audits, full_run, geography, ingest, models, reports, staging, streams
 from geodemand.session import build_session
 
@@ -41,6 +42,15 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--map-file", default=full_run.MAP_FILE)
     train.add_argument("--stage-names", nargs=2, default=staging.StageNames(), metavar=("MATCHES", "COUNTS"))
     train.add_argument("--reuse", action="store_true", help="keep the complete stages of an earlier run")
+    train.add_argument("--single-files", action="store_true", help="save each stage as one CSV file, not a folder")
+    train.add_argument("--zone", default="UTC", help="the clock of the months, and of times without an offset")
+    train.add_argument(
+        "--time-format",
+        nargs=2,
+        action="append",
+        metavar=("MARKER", "PATTERN"),
+        help="read times that contain MARKER with this Spark datetime pattern; may be repeated, and order counts",
+    )
     train.add_argument("--save-model", metavar="PATH", help="a new folder for the trained model")
     train.add_argument("--sql", help="a question to answer over the stages")
     train.set_defaults(command=_train)
@@ -56,7 +66,17 @@ def _parser() -> argparse.ArgumentParser:
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     files, names = (options.calls_file, options.map_file), staging.StageNames(*options.stage_names)
-    run = full_run.run_from_files(spark, options.data_folder, *files, names, force=not options.reuse)
+    formats = [TimeFormat(pattern, marker, pattern) for marker, pattern in options.time_format or ()]
+    run = full_run.run_from_files(
+        spark,
+        options.data_folder,
+        *files,
+        names,
+        force=not options.reuse,
+        formats=formats or CALL_TIME_FORMATS,
+        zone=options.zone,
+        single_files=options.single_files,
+    )
     run.metrics.show()
     run.importances.orderBy("importance", ascending=False).show(truncate=False)
     if options.save_model:

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from geodemand.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 from geodemand.functions.values import as_column
 
 EARTH_RADIUS_KM = 6372.8
@@ -42,3 +47,10 @@ def map_cell(cells_per_degree: int, latitude: str = "latitude", longitude: str =
 
 def _haversine(degrees: Column) -> Column:
     return F.pow(F.sin(F.radians(degrees) * 0.5), 2)
+
+
+def array_distance_km(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
+    """`haversine_km` for NumPy arrays inside a task."""
+    north_south, east_west = (np.sin(np.radians(degrees) / 2) ** 2 for degrees in (lat2 - lat1, lon2 - lon1))
+    total = north_south + east_west * np.cos(np.radians(lat1)) * np.cos(np.radians(lat2))
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.clip(total, 0, 1)))

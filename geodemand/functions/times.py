@@ -17,13 +17,15 @@ DAY_SECONDS = 24 * HOUR_SECONDS
 class TimeFormat(NamedTuple):
     """A Spark datetime `pattern` for the texts that contain `marker`.
 
-    `zone` is the clock on which texts are read if the pattern has no offset.
+    `zone` is the clock on which texts are read if the pattern has no offset; by default the job's own, or UTC.
+    Without `remarks`, the text must end where the pattern does.
     """
 
     name: str
     marker: str
     pattern: str
-    zone: str = "UTC"
+    zone: str | None = None
+    remarks: bool = True
 
     def tokens(self) -> list[str]:
         """The pattern's fields, quoted texts and single other characters."""
@@ -36,6 +38,14 @@ CALL_TIME_FORMATS = (
     TimeFormat("dash", "-", "yyyy-MM-dd'T'HH:mm:ss Z"),
 )
 
+# The same forms without an offset, or as a date alone, as written by systems that keep local time.
+LOCAL_TIME_FORMATS = (
+    TimeFormat("local slash", "/", "MM/dd/yyyy hh:mm:ss a", remarks=False),
+    TimeFormat("slash date", "/", "MM/dd/yyyy", remarks=False),
+    TimeFormat("local dash", "-", "yyyy-MM-dd'T'HH:mm:ss", remarks=False),
+    TimeFormat("dash date", "-", "yyyy-MM-dd", remarks=False),
+)
+
 # For each field, a lenient Spark pattern and the exact shape of the texts that it is allowed to read.
 _FIELDS = {
     "yyyy": ("yyyy", r"\d{4}"),
@@ -60,11 +70,13 @@ def time_form(text: str, formats: Sequence[TimeFormat] = CALL_TIME_FORMATS) -> C
 def parse_time(text: str, formats: Sequence[TimeFormat] = CALL_TIME_FORMATS, strict: bool = False) -> Column:
     """The instant named by column `text`, or null if it is unreadable.
 
-    The first format whose marker occurs in the text decides; no other is tried. Two-digit fields may
-    have one digit, and `Z` stands for any of Z, ±hh, ±hhmm and ±hh:mm. Letter case, outer spaces and
+    The first marker that occurs in the text decides: its formats are tried in order, and no others. Two-digit
+    fields may have one digit, and `Z` stands for any of Z, ±hh, ±hhmm and ±hh:mm. Letter case, outer spaces and
     remarks after a space are ignored. With `strict`, text without any marker fails the job.
     """
-    instant = by_marker(text, formats, [_read(text, form) for form in formats])
+    one_per_marker = list({form.marker: form for form in formats}.values())
+    tries = [[_read(text, form) for form in formats if form.marker == chosen.marker] for chosen in one_per_marker]
+    instant = by_marker(text, one_per_marker, [F.coalesce(*readings) for readings in tries])
     if strict:
         return instant.when(F.isnotnull(text), F.raise_error(F.concat(F.lit("No time format fits: "), text)))
     return instant
@@ -100,10 +112,10 @@ def _calendar_fields(instant: str, zone: str) -> dict[str, Column]:
 
 def _read(text: str, form: TimeFormat) -> Column:
     pattern, shape = ("".join(parts) for parts in zip(*map(_pattern_and_shape, form.tokens())))
-    shape = rf"(?i)\A *({shape})(?: |\z)"
+    shape = rf"(?i)\A *({shape})" + (r"(?: |\z)" if form.remarks else r" *\z")
     bare = F.regexp_extract(text, shape, 1)
     if not any(token[0] in _ZONE_LETTERS for token in form.tokens()):
-        bare, pattern = F.concat(bare, F.lit(f" {form.zone}")), f"{pattern} VV"
+        bare, pattern = F.concat(bare, F.lit(f" {form.zone or 'UTC'}")), f"{pattern} VV"
     return F.when(F.regexp_like(text, F.lit(shape)), F.try_to_timestamp(bare, F.lit(pattern)))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from geodemand.operators.ranking import with_position
 from geodemand.operators.skew import look_up
-from geodemand.sources.editions import current_edition, new_edition
+from geodemand.sources.replacing import write_parquet
 
 _SCHEMA = "column_name string, level string, code int"
 
@@ -32,13 +32,13 @@ class CategoryCodes:
         starts = numbered.groupBy("column_name").agg(F.min("position").alias("start"))
         code = F.expr("int(position - start) AS code")
         codes = numbered.join(F.broadcast(starts), "column_name").select("column_name", "level", code)
-        codes.write.parquet(new_edition(rows.sparkSession, path))
+        write_parquet(codes, path)
         return cls.load(rows.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> CategoryCodes:
         """The codes that `fit` saved."""
-        return cls(spark.read.schema(_SCHEMA).parquet(current_edition(spark, path)))
+        return cls(spark.read.schema(_SCHEMA).parquet(path))
 
     def encode(self, rows: DataFrame, code_columns: Mapping[str, str]) -> DataFrame:
         """Append a code column for each text column in `code_columns`. Null and unseen texts get the next code."""

@@ -16,7 +16,7 @@ from geodemand.functions.values import quoted
 from geodemand.ml.averaging import Progress
 from geodemand.ml.connections import Connections, Wiring
 from geodemand.ml.network import Encoding, Network
-from geodemand.sources.editions import SUCCESS_MARKER, current_edition, new_edition
+from geodemand.sources.replacing import replacing
 from geodemand.sources.tables import WEIGHT_SCHEMA
 
 
@@ -69,14 +69,14 @@ class NeuralRegressionModel(Model, HasPredictionCol, MLReadable, MLWritable):
 
 
 def publish_model(spark: SparkSession, model: NeuralRegressionModel, target: str) -> None:
-    """Save a model as the new edition of `target`."""
-    model.write().session(spark).save(new_edition(spark, target))
+    """Save a model in the place of what `target` held."""
+    with replacing(spark, target) as draft:
+        model.write().session(spark).save(draft)
 
 
 def published_model(spark: SparkSession, target: str) -> NeuralRegressionModel:
     """Load the model that was last published to `target`."""
-    folder = current_edition(spark, target, f"metadata/{SUCCESS_MARKER}")
-    return NeuralRegressionModel.read().session(spark).load(folder)
+    return NeuralRegressionModel.read().session(spark).load(target)
 
 
 class _ModelWriter(MLWriter):

@@ -76,6 +76,11 @@ def level_mask(level: int) -> int:
     return _cell_id(level, corner_bits, corner_bits)
 
 
+def level_of(cell: str) -> Column:
+    """The level of the cell id or level mask in column `cell`."""
+    return F.shiftright(cell, 2 * _AXIS_BITS).cast("int")
+
+
 # These helpers are shared by both builders, and take numbers, NumPy arrays or columns alike.
 
 

@@ -20,8 +20,9 @@ _NEEDED_OF_A_CALL = ("call_type", "latitude", "longitude", "incident_number")
 _NEEDED_OF_A_FACILITY = ("city_feature", "common_name", "latitude", "longitude")
 
 
-def with_call_time(calls: DataFrame, formats: Sequence[TimeFormat] = CALL_TIME_FORMATS) -> DataFrame:
-    """Append `call_time`, parsed from `datetime_text`; null where that is unreadable."""
+def with_call_time(calls: DataFrame, formats: Sequence[TimeFormat] = CALL_TIME_FORMATS, zone: str = "UTC") -> DataFrame:
+    """Append `call_time`, parsed from `datetime_text`, or null. Times without an offset are read in `zone`."""
+    formats = [form._replace(zone=form.zone or zone) for form in formats]
     packed = with_costly_column(calls, "_bytes", F.expr("binary(datetime_text)"))
     packed = with_costly_column(packed, "_digits", packed_digits("datetime_text", "_bytes", formats))
     fields = unpacked_fields("_digits")
@@ -31,8 +32,12 @@ def with_call_time(calls: DataFrame, formats: Sequence[TimeFormat] = CALL_TIME_F
 
 def clean_calls(calls: DataFrame, formats: Sequence[TimeFormat] = CALL_TIME_FORMATS, zone: str = "UTC") -> DataFrame:
     """The calls with a type, a point, a number and a readable time, plus that time and its calendar fields."""
-    timed = with_call_time(drop_incomplete(calls, _NEEDED_OF_A_CALL), formats)
-    return timed.where(F.isnotnull("call_time")).withColumns(calendar_fields("call_time", zone))
+    return _with_calendar(with_call_time(drop_incomplete(calls, _NEEDED_OF_A_CALL), formats, zone), zone)
+
+
+def clean_timed_calls(timed: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Like `clean_calls`, for calls that already have their `call_time`."""
+    return _with_calendar(drop_incomplete(timed, _NEEDED_OF_A_CALL), zone)
 
 
 def with_faults(calls: DataFrame) -> DataFrame:
@@ -73,3 +78,7 @@ def located_stations(city_map: DataFrame, feature: str = FIRE_STATIONS) -> DataF
 def stations(city_map: DataFrame, feature: str = FIRE_STATIONS) -> DataFrame:
     """The facilities whose kind is LIKE `feature` and that have no gap in any column. Repeats stay."""
     return drop_incomplete(located_stations(city_map, feature))
+
+
+def _with_calendar(timed: DataFrame, zone: str) -> DataFrame:
+    return timed.where(F.isnotnull("call_time")).withColumns(calendar_fields("call_time", zone))

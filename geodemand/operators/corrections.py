@@ -39,15 +39,25 @@ class Takeover(NamedTuple):
     displaced: DataFrame
 
 
+def table_by_incident(spark: SparkSession, folder: str, schema: str) -> KeyedTable:
+    """A table keyed by incident number. Numbers mostly rise, so a batch falls into few runs of 10,000."""
+    all_but_last_digits = F.left("incident_number", F.length("incident_number") - 4)
+    return KeyedTable(spark, folder, schema, ["incident_number"], all_but_last_digits)
+
+
+def standing_deliveries(deliveries: DataFrame, last_wins: bool = True) -> DataFrame:
+    """Each incident number's last delivery in arrival order, or its first."""
+    order = [F.desc(name) if last_wins else F.asc(name) for name in ARRIVAL]
+    return first_rows(deliveries.where(has_text("incident_number")), ["incident_number"], order).drop("place")
+
+
 def challenge(deliveries: DataFrame, stored: KeyedTable, version: int, last_wins: bool = True) -> Takeover:
     """Take each number's last delivery in arrival order, or its first, unless the table has that one or a better.
 
     Of the table, only the rows of the delivered numbers go beyond the scan.
     """
     number, arrival = ["incident_number"], f"struct({', '.join(ARRIVAL)})"
-    order = [F.desc(name) if last_wins else F.asc(name) for name in ARRIVAL]
-    numbered = deliveries.where(has_text("incident_number"))
-    best = materialize(first_rows(numbered, number, order).drop("place"), "deliveries")
+    best = materialize(standing_deliveries(deliveries, last_wins), "deliveries")
     if version < 0:
         return Takeover(best, stored.read(version))
 
@@ -69,9 +79,13 @@ class StoredLog:
     """The call log as a table in `folder`, into which deliveries are merged."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._calls = KeyedTable(spark, f"{folder}/calls", FEED_SCHEMA, ["incident_number"])
+        self._calls = table_by_incident(spark, f"{folder}/calls", FEED_SCHEMA)
         self._set_aside = BatchTable(spark, f"{folder}/unnumbered", FEED_SCHEMA)
 
+    def is_empty(self) -> bool:
+        """Whether nothing has been loaded or merged yet."""
+        return self._calls.version() < 0
+
     def load(self, calls: DataFrame) -> None:
         """Make `calls` the whole log."""
         self._calls.replace(_not_from_feed(calls), self._calls.version() + 1)
@@ -100,7 +114,7 @@ class StoredCounts:
 
     def __init__(self, spark: SparkSession, folder: str, stations: SiteIndex):
         # A row without a station records the standing delivery of its number.
-        self._matches = KeyedTable(spark, f"{folder}/matches", f"{MATCH_SCHEMA}, {ARRIVAL_SCHEMA}", ["incident_number"])
+        self._matches = table_by_incident(spark, f"{folder}/matches", f"{MATCH_SCHEMA}, {ARRIVAL_SCHEMA}")
         self._counts = KeyedTable(spark, f"{folder}/counts", COUNT_SCHEMA, COUNT_KEYS)
         self._stations = stations
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from geodemand.functions.times import DAY_SECONDS, HOUR_SECONDS, calendar_date
 from geodemand.operators.grids import repeat_for_each
 from geodemand.operators.matching import COUNT_KEYS
+from geodemand.operators.skew import spread
 from geodemand.storage import materialize
 
 _MONTH_NO = "call_year * 12 + call_month - 1"
@@ -24,8 +25,8 @@ def month_span(counts: DataFrame) -> range:
 
 
 def types_by_stations(counts: DataFrame, stations: DataFrame) -> DataFrame:
-    """Every counted `call_type` with every `station_name`, whether or not that station has a count."""
-    return repeat_for_each(counts.select("call_type").distinct(), stations.select("station_name"))
+    """Every counted `call_type` with every `station_name`, counted or not, dealt evenly to be repeated further."""
+    return spread(repeat_for_each(spread(stations.select("station_name").distinct()), counts.select("call_type")))
 
 
 def fill_quiet_months(counts: DataFrame, stations: DataFrame) -> DataFrame:
@@ -74,7 +75,8 @@ def count_by_hour_of_week(matches: DataFrame) -> DataFrame:
     """The `occurrences`, zeros included, for every year, station, weekday and hour."""
     keys = ["call_year", "station_name", "week_day", "hour_of_day"]
     counts = materialize(matches.groupBy(*keys).agg(F.count("*").alias("occurrences")), "hourly-counts")
-    grid = with_each_hour_of_week(repeat_for_each(counts.select("station_name").distinct(), counts.select("call_year")))
+    stations = spread(counts.select("station_name").distinct())
+    grid = with_each_hour_of_week(repeat_for_each(stations, counts.select("call_year")))
     padded = counts.unionByName(grid.withColumn("occurrences", F.lit(0)))
     return padded.groupBy(*keys).agg(F.sum("occurrences").alias("occurrences"))
 

@@ -1,51 +1,67 @@
 """Districts that keep distances short while no station gets more than its cap.
 
-This is a transportation problem from map cells to station names. It is solved by aggregation and
-disaggregation (Zipkin, 1980). Spark sums the cells into zones that prefer the same stations; the few
-zone totals are shared out exactly, which also puts a price on each full station; and Spark deals the
-shares back to the cells. The prices give a lower bound on the best possible total distance. Zones are
-split by their cells' preferences at those prices until the dealt total is close enough to the bound.
+This is a transportation problem from map cells to station names. The cells stay on the executors: at given
+prices (see `pricing`) each tile of cells chooses among the names that can compete there, and only a few totals
+per name come back. Once choices are nearly clear they are rounded to whole calls, and the few calls over a cap
+move on to names with room. The prices also bound the best total from below, which proves the result good enough.
 """
 
 from __future__ import annotations
 
+import functools
 import math
+from collections.abc import Iterator
 from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geodemand.functions.geo import haversine_km, map_cell
+from geodemand.functions.geo import array_distance_km, map_cell
 from geodemand.operators.cleaning import STATION_COLUMNS
-from geodemand.operators.grids import repeat_for_each
-from geodemand.operators.skew import spread_if_small
-from geodemand.operators.transport import share_out
+from geodemand.operators.pricing import Survey, Tariff, settled_tariffs
+from geodemand.operators.skew import look_up
+from geodemand.shipping import ship_with_tasks
 from geodemand.storage import materialize, small_table
 
-# The zone totals have one distance per zone and station name.
-MOST_ZONE_DISTANCES = 20_000_000
+ship_with_tasks(__name__)
+ship_with_tasks(Tariff.__module__)
 
 _CELL = ["cell_row", "cell_col"]
-# Costs are whole micrometres in the solver, so that its comparisons are exact.
-_UNITS_PER_KM = 1e9
-_TIE_KM = 1e-7
+_TILE_BITS = 3
+# A name that costs this many softnesses more than the cheapest would get less than a billionth of a cell.
+_REACH = 21
+_SOURCES_PER_NAME = 32
+_SURVEY_COLUMNS = ("flow", "km", "soft_cost", "least_cost")
+_SHARE_SCHEMA = "cell_row int, cell_col int, name_no bigint, calls bigint, distance_km double"
 
 
-class _Zones(NamedTuple):
-    """Per zone: its id, its calls, and their mean distance to each station name."""
+class _Sites(NamedTuple):
+    """The stations in the order of their names' numbers, and the grid of the cells."""
 
-    ids: np.ndarray
-    calls: np.ndarray
-    mean_km: np.ndarray
+    name_no: np.ndarray
+    latitude: np.ndarray
+    longitude: np.ndarray
+    cells_per_degree: int
+
+
+class _Choices(NamedTuple):
+    """A tile's cells, the names that compete for them, and per cell and name the distance, cost and share."""
+
+    cells: pa.RecordBatch
+    names: np.ndarray
+    km: np.ndarray
+    cost: np.ndarray
+    share: np.ndarray
 
 
 def draw_districts(
     calls: DataFrame,
     stations: DataFrame,
     load_factor: float = 1.5,
-    tolerance: float = 0.04,
+    tolerance: float = 0.045,
     cells_per_degree: int = 256,
 ) -> DataFrame:
     """Share out each map cell's calls among the station names.
@@ -53,90 +69,114 @@ def draw_districts(
     No name gets more than `load_factor` times the mean load, rounded up, and the total distance from
     the cells' centres is proven to be within `tolerance` of the least possible.
     """
-    if load_factor <= 1:
-        raise ValueError("The load factor must be above 1.")
-    cells = materialize(_zoned_cells(calls, stations, cells_per_degree), "zoned-cells")
-    zones = _sum_zones(cells)
-    if not len(zones.ids):
-        return _deal(cells, [])
-    cap = math.ceil(Fraction(load_factor) * int(zones.calls.sum()) / zones.mean_km.shape[1])
-
-    while True:
-        flow, prices = share_out(zones.calls, np.rint(zones.mean_km * _UNITS_PER_KM).astype(np.int64), cap)
-        prices = prices / _UNITS_PER_KM
-        dealt, priced = _deal(cells, _stretches(zones, flow)), _with_prices(cells, prices)
-        dealt_km, priced_km = (
-            dealt.selectExpr("calls * distance_km AS dealt_km", "0D AS priced_km")
-            .union(priced.selectExpr("0D", "calls * array_min(priced_km)"))
-            .selectExpr("sum(dealt_km)", "sum(priced_km)")
-            .first()
-        )
-        if dealt_km <= (1 + tolerance) * (priced_km - cap * prices.sum()):
-            return dealt
-
-        preferences = f"transform(priced_km, km -> km <= array_min(priced_km) + {_TIE_KM})"
-        split = priced.withColumn("zone", F.expr(f"xxhash64(zone, {preferences})")).drop("priced_km")
-        cells, zone_count = materialize(split, "zoned-cells"), len(zones.ids)
-        zones = _sum_zones(cells)
-        # If no zone splits, every cell got a name that it prefers, which is optimal.
-        if len(zones.ids) == zone_count:
-            return dealt
-
-
-def _zoned_cells(calls: DataFrame, stations: DataFrame, cells_per_degree: int) -> DataFrame:
-    """Each cell's `calls`, its `options` as `name, km` in the order of names, and a `zone` by its nearest three."""
+    if load_factor <= 1 or tolerance <= 0:
+        raise ValueError("The load factor must be above 1, and the tolerance above 0.")
+    spark, tile = calls.sparkSession, [F.shiftright(axis, _TILE_BITS) for axis in _CELL]
     cells = calls.groupBy(*map_cell(cells_per_degree)).agg(F.count("*").alias("calls"))
-    centre = [(F.col(axis) + 0.5) / cells_per_degree for axis in _CELL]
-    nearest = "transform(slice(sort_array(options.km), 1, 3), km -> array_position(options.km, km))"
-    return (
-        repeat_for_each(spread_if_small(cells, *_CELL), stations.select(*STATION_COLUMNS))
-        .groupBy(*_CELL, "calls", F.col("station_name").alias("name"))
-        .agg(F.min(haversine_km("station_latitude", "station_longitude", *centre)).alias("km"))
-        .groupBy(*_CELL, "calls")
-        .agg(F.expr("sort_array(collect_list(struct(name, km))) AS options"))
-        .withColumn("zone", F.expr(f"xxhash64({nearest})"))
-    )
-
-
-def _with_prices(cells: DataFrame, prices: np.ndarray) -> DataFrame:
-    """Append `priced_km`: each option's distance plus the price of its name."""
-    return cells.withColumn("priced_km", F.zip_with("options.km", F.lit(prices), lambda km, price: km + price))
-
-
-def _sum_zones(cells: DataFrame) -> _Zones:
-    totals = (
-        cells.selectExpr("zone", "calls", "posexplode(options.km) AS (place, km)")
-        .groupBy("zone", "place")
-        .agg(F.sum("calls").alias("calls"), F.expr("sum(calls * km) / sum(calls) AS mean_km"))
-        .limit(MOST_ZONE_DISTANCES + 1)
-        .toArrow()
-        .sort_by([("zone", "ascending"), ("place", "ascending")])
-    )
-    if len(totals) > MOST_ZONE_DISTANCES:
-        raise ValueError("There are too many stations to balance together; draw districts region by region.")
-    zone, place, calls, mean_km = (column.to_numpy() for column in totals.columns)
-    return _Zones(zone[place == 0], calls[place == 0], mean_km.reshape(-1, place.max(initial=0) + 1))
-
-
-def _stretches(zones: _Zones, flow: np.ndarray) -> list[tuple]:
-    """Each name's share of a zone as a start and an end among that zone's calls."""
-    ends = flow.cumsum(axis=1)
-    starts = ends - flow
-    return [(zones.ids[zone], place, starts[zone, place], ends[zone, place]) for zone, place in np.argwhere(flow)]
-
-
-def _deal(cells: DataFrame, stretches: list[tuple]) -> DataFrame:
-    """Lay each zone's calls end to end, cell by cell, and give each name its stretch of that line."""
-    shares = small_table(cells.sparkSession, stretches, "zone bigint, place int, share_start bigint, share_end bigint")
-    line = Window.partitionBy("zone").orderBy(*_CELL).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        cells.withColumn("cell_end", F.sum("calls").over(line))
-        .join(shares, "zone")
-        .selectExpr(
-            *_CELL,
-            "options[place].name AS station_name",
-            "least(cell_end, share_end) - greatest(cell_end - calls, share_start) AS calls",
-            "options[place].km AS distance_km",
-        )
-        .where("calls > 0")
-    )
+    cells = materialize(cells.repartition(*tile).sortWithinPartitions(*tile, *_CELL), "cells")
+    places = stations.select(*STATION_COLUMNS).distinct().toArrow().sort_by("station_name")
+    names = places["station_name"].combine_chunks().dictionary_encode()
+    total = cells.agg(F.sum("calls")).first()[0]
+
+    shares = small_table(spark, [], _SHARE_SCHEMA)
+    if total and len(places):
+        points = (places[axis].to_numpy() for axis in STATION_COLUMNS[1:])
+        sites = _Sites(names.indices.to_numpy().astype(np.int64), *points, cells_per_degree)
+        cap = math.ceil(Fraction(load_factor) * total / len(names.dictionary))
+        shares = _proven_shares(cells, sites, cap, tolerance)
+    numbered = small_table(spark, enumerate(names.dictionary.to_pylist()), "name_no bigint, station_name string")
+    return look_up(shares, numbered, ["name_no"]).select(*_CELL, "station_name", "calls", "distance_km")
+
+
+def _proven_shares(cells: DataFrame, sites: _Sites, cap: int, tolerance: float) -> DataFrame:
+    """Lower the softness until whole shares come within `tolerance` of the bound that the prices give."""
+    spacing_km = np.median(array_distance_km(sites.latitude[0], sites.longitude[0], sites.latitude, sites.longitude))
+    survey, name_count, least_km = functools.partial(_survey, cells, sites), sites.name_no[-1] + 1, 0.0
+    softness = max(spacing_km / math.sqrt(name_count), 0.01)
+    for tariff, found in settled_tariffs(survey, name_count, cap, softness, slack=tolerance / 5):
+        least_km = max(least_km, found.least_cost - cap * tariff.prices.sum())
+        if found.km <= (1 + tolerance / 2) * least_km:
+            shares = _whole_shares(cells, sites, tariff, cap)
+            if shares.agg(F.sum(F.col("calls") * F.col("distance_km"))).first()[0] <= (1 + tolerance) * least_km:
+                return shares
+    raise ArithmeticError(f"No districts could be proven to lie within {tolerance:%} of the best; allow more.")
+
+
+def _survey(cells: DataFrame, sites: _Sites, tariff: Tariff) -> Survey:
+    """One Spark aggregate, which returns one row per name."""
+    schema = "name_no bigint, favourite bigint, " + ", ".join(f"{column} double" for column in _SURVEY_COLUMNS)
+    flows = cells.mapInArrow(functools.partial(_sum_flows, sites, tariff), schema)
+    sources = F.sort_array(F.collect_list(F.struct("flow", "name_no", "favourite")), asc=False)
+    largest = F.slice(sources, 1, _SOURCES_PER_NAME)
+    sums = [F.sum(column).alias(column) for column in _SURVEY_COLUMNS]
+    totals = flows.groupBy("name_no").agg(*sums, largest.alias("sources")).toArrow().sort_by("name_no")
+    flow, name, favourite = (field.to_numpy() for field in totals["sources"].combine_chunks().flatten().flatten())
+    load = np.bincount(totals["name_no"], totals["flow"], len(tariff.prices))
+    return Survey(*(totals[column].to_numpy().sum() for column in _SURVEY_COLUMNS[1:]), load, name, favourite, flow)
+
+
+def _whole_shares(cells: DataFrame, sites: _Sites, tariff: Tariff, cap: int) -> DataFrame:
+    """Round the cells' choices. A name over its cap gives up its farthest calls, which choose again without it."""
+    by_distance = Window.partitionBy("name_no").orderBy("distance_km", *_CELL)
+    nearest_first = by_distance.rowsBetween(Window.unboundedPreceding, -1)
+    room = F.greatest(F.lit(0), cap - F.coalesce(F.sum("calls").over(nearest_first), F.lit(0)))
+    kept, prices = small_table(cells.sparkSession, [], _SHARE_SCHEMA), tariff.prices.copy()
+    while True:
+        chosen = cells.mapInArrow(functools.partial(_round, sites, tariff._replace(prices=prices)), _SHARE_SCHEMA)
+        shares = kept.union(chosen).groupBy(*_CELL, "name_no")
+        shares = shares.agg(F.sum("calls").alias("calls"), F.min("distance_km").alias("distance_km"))
+        shares = materialize(shares, "shares")
+        name_no, load = (column.to_numpy() for column in shares.groupBy("name_no").sum("calls").toArrow().columns)
+        if load.max() <= cap:
+            return shares
+        prices[name_no[load >= cap]] = np.inf
+        judged = shares.withColumn("staying", F.least("calls", room))
+        kept = judged.where("staying > 0").select(*_CELL, "name_no", F.col("staying").alias("calls"), "distance_km")
+        cells = judged.where("staying < calls").selectExpr(*_CELL, "calls - staying AS calls")
+
+
+def _choices(sites: _Sites, tariff: Tariff, batches: Iterator[pa.RecordBatch]) -> Iterator[_Choices]:
+    """Within a tile, a name's cost differs from that at the first cell by at most the tile's radius."""
+    for batch in batches:
+        grid = np.stack([batch[axis].to_numpy() for axis in _CELL])
+        cuts = [0, *np.flatnonzero(np.diff(grid >> _TILE_BITS).any(axis=0)) + 1, len(batch)]
+        for start, end in zip(cuts, cuts[1:]):
+            centres = (grid[:, start:end] + 0.5) / sites.cells_per_degree
+            radius = array_distance_km(*centres[:, 0], *centres).max()
+            rough = array_distance_km(*centres[:, 0], sites.latitude, sites.longitude) + tariff.prices[sites.name_no]
+            in_reach = rough <= rough.min() + 2 * radius + _REACH * tariff.softness
+            may_win = np.isin(sites.name_no, sites.name_no[in_reach])
+            names, firsts = np.unique(sites.name_no[may_win], return_index=True)
+            to_sites = array_distance_km(*centres[..., None], sites.latitude[may_win], sites.longitude[may_win])
+            km = np.minimum.reduceat(to_sites, firsts, axis=1)
+            cost = km + tariff.prices[names]
+            appeal = np.exp((cost.min(axis=1, keepdims=True) - cost) / tariff.softness)
+            yield _Choices(batch[start:end], names, km, cost, appeal / appeal.sum(axis=1, keepdims=True))
+
+
+def _sum_flows(sites: _Sites, tariff: Tariff, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        tiles = []
+        for cells, names, km, cost, share in _choices(sites, tariff, [batch]):
+            flow, least = cells["calls"].to_numpy()[:, None] * share, cost.min(axis=1, keepdims=True)
+            soft = least + tariff.softness * np.log(share.max(axis=1, keepdims=True))
+            favourites, group = np.unique(names[cost.argmin(axis=1)], return_inverse=True)
+            sums = [(np.eye(len(favourites))[:, group] @ (flow * value)).ravel() for value in (1, km, soft, least)]
+            keys = [np.tile(names, len(favourites)), np.repeat(favourites, len(names))]
+            flows = pa.record_batch([*keys, *sums], ["name_no", "favourite", *_SURVEY_COLUMNS])
+            tiles.append(flows.filter(sums[0] > 1e-12))
+        by_source = pa.Table.from_batches(tiles).group_by(["name_no", "favourite"], use_threads=False)
+        summed = by_source.aggregate([(column, "sum") for column in _SURVEY_COLUMNS])
+        yield from summed.rename_columns([name.removesuffix("_sum") for name in summed.column_names]).to_batches()
+
+
+def _round(sites: _Sites, tariff: Tariff, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Systematic rounding from a start that varies from cell to cell, so that tied names are served alike."""
+    for cells, names, km, _, share in _choices(sites, tariff, batches):
+        row, col, calls = (cells[name].to_numpy()[:, None] for name in (*_CELL, "calls"))
+        start = (row * math.sqrt(2) + col * math.sqrt(3) + math.log(tariff.softness)) % 1
+        running = np.cumsum(share, axis=1)
+        whole = np.diff(np.floor(calls * (running / running[:, -1:]) + 0.999 * start), prepend=0).astype(np.int64)
+        cell, name = np.nonzero(whole)
+        shares = {"name_no": names[name], "calls": whole[cell, name], "distance_km": km[cell, name]}
+        yield pa.record_batch({**{axis: cells[axis].take(cell) for axis in _CELL}, **shares})

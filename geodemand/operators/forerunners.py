@@ -11,16 +11,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geodemand.functions.geo import EARTH_RADIUS_KM
+from geodemand.functions.geo import EARTH_RADIUS_KM, array_distance_km
 from geodemand.operators.proximity import own_cube, with_cubes_in_reach, with_space_position
-from geodemand.operators.skew import first_rows, look_up
+from geodemand.operators.skew import first_rows, look_up, task_count
 from geodemand.shipping import ship_with_tasks
-from geodemand.storage import materialize, pin
+from geodemand.storage import materialize
 
 ship_with_tasks(__name__)
 
+LANE_REPORTS = 50_000
+
 # Blocks are about this many times as wide as the search, in space and in time.
 _BLOCK_WIDTH = 10
+_ROUNDING_MARGIN_KM = 1e-9
+_BLOCK = ["_cube", "_period"]
+_GROUP = [*_BLOCK, "_lanes"]
 _SPOT = ["second", "latitude", "longitude"]
 _ENTRANTS_PER_SPOT = 3
 _ANSWERED = ["incident_number", *_SPOT, "place"]
@@ -30,26 +35,34 @@ _ANSWER_SCHEMA = (
 )
 
 
-def latest_forerunners(calls: DataFrame, radius_km: float = 0.2, lookback_seconds: int = 600) -> DataFrame:
+def latest_forerunners(
+    calls: DataFrame, radius_km: float = 0.2, lookback_seconds: int = 600, lane_reports: int = LANE_REPORTS
+) -> DataFrame:
     """One row per distinct report that has a forerunner, with its `earlier_incident` and `gap_seconds`.
 
     A forerunner has another incident number, lies within the radius and is 0 to `lookback_seconds`
     older. The latest wins, then the smallest number.
 
     Pairs of reports are never listed. Reports are sorted into blocks of space and time, and each searches
-    its block backwards until the first hit. At one spot, meaning one point and second, all reports but
-    the one with the smallest number have the same forerunner. So only the first three take part, and
-    any others copy the answer of the third.
+    its block through a tree of boxes. At one spot, meaning one point and second, all reports but the one
+    with the smallest number have the same forerunner. So only the first three take part, and any others
+    copy the answer of the third. No task searches much more than twice `lane_reports` reports at once.
     """
     reports = calls.withColumn("second", F.unix_seconds("call_time")).select("incident_number", *_SPOT)
     reports = materialize(reports.distinct(), "reports")
     entrants = first_rows(reports, _SPOT, ["incident_number"], _ENTRANTS_PER_SPOT)
     search = functools.partial(_search_blocks, radius_km, lookback_seconds)
-    blocks = _in_sorted_blocks(entrants, radius_km, lookback_seconds)
-    answers = materialize(blocks.mapInArrow(search, _ANSWER_SCHEMA), "forerunners")
+    in_blocks = functools.partial(_in_blocks, radius_km=radius_km, lookback_seconds=lookback_seconds)
+    crowds = in_blocks(reports).groupBy(*_BLOCK).agg(F.ceil(F.count("*") / lane_reports).alias("lane_count"))
+    groups = _in_pairs_of_lanes(in_blocks(entrants), materialize(crowds.where("lane_count > 1"), "crowds"))
+    groups = groups.repartition(task_count(calls), *_GROUP)
+    groups = groups.sortWithinPartitions(*_GROUP, F.desc("second"), "incident_number")
+    offers = groups.mapInArrow(search, _ANSWER_SCHEMA).groupBy(*_ANSWERED)
+    answers = offers.agg(F.min(F.struct("gap_seconds", "earlier_incident")).alias("best")).select(*_ANSWERED, "best.*")
+    answers = materialize(answers, "forerunners")
 
     last_entrants = answers.where(F.col("place") == _ENTRANTS_PER_SPOT).withColumnRenamed("incident_number", "last")
-    followers = look_up(reports, pin(last_entrants, "crowded-spots"), _SPOT).where("incident_number > last")
+    followers = look_up(reports, materialize(last_entrants, "crowded-spots"), _SPOT).where("incident_number > last")
     return answers.unionByName(followers.drop("last")).select(
         "incident_number",
         F.timestamp_seconds("second").alias("call_time"),
@@ -60,7 +73,7 @@ def latest_forerunners(calls: DataFrame, radius_km: float = 0.2, lookback_second
     )
 
 
-def _in_sorted_blocks(reports: DataFrame, radius_km: float, lookback_seconds: int) -> DataFrame:
+def _in_blocks(reports: DataFrame, radius_km: float, lookback_seconds: int) -> DataFrame:
     """Copy each report to every block where it could be a forerunner. It is `at_home` in one of them."""
     level = F.lit(max(0, round(math.log2(radius_km * _BLOCK_WIDTH))))
     period_seconds = max(1, lookback_seconds) * _BLOCK_WIDTH
@@ -70,12 +83,19 @@ def _in_sorted_blocks(reports: DataFrame, radius_km: float, lookback_seconds: in
         with_cubes_in_reach(with_space_position(reports), F.lit(radius_km), level)
         .withColumn("_period", F.explode(periods))
         .withColumn("at_home", (F.col("_cube") == own_cube(level)) & (F.col("_period") == own_period))
-        .select("_cube", "_period", "at_home", *_ANSWERED)
-        .repartition("_cube", "_period")
-        .sortWithinPartitions("_period", "_cube", F.desc("second"), "incident_number")
+        .select(*_BLOCK, "at_home", *reports.columns)
     )
 
 
+def _in_pairs_of_lanes(blocks: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Deal a crowded block into lanes, and let every two lanes be searched together as one group."""
+    rows = look_up(blocks, crowds, _BLOCK, "left").fillna({"lane_count": 1})
+    rows = rows.withColumn("other_lane", F.explode(F.sequence(F.lit(0), F.col("lane_count") - 1)))
+    lanes = F.pmod(F.hash("incident_number", *_SPOT), "lane_count"), F.col("other_lane")
+    pair = F.least(*lanes) * F.col("lane_count") + F.greatest(*lanes)
+    return rows.select(*blocks.columns, pair.alias("_lanes"))
+
+
 def _search_blocks(radius_km: float, lookback_seconds: int, batches: Iterator[pa.RecordBatch]):
     """Regroup sorted batches so that they end where a block does, and search each."""
     held = []
@@ -93,27 +113,13 @@ def _search(rows: pa.RecordBatch, radius_km: float, lookback_seconds: int) -> pa
     """Answer the reports that are at home. Within a block, rows come in the order in which they would win."""
     second, latitude, longitude = (rows[name].to_numpy() for name in _SPOT)
     number = rows["incident_number"].dictionary_encode().indices.to_numpy()
-    block = np.cumsum(_starts_block(rows))
-    starts_second = _starts_run(block) | _starts_run(second)
-    first_of_second = np.flatnonzero(starts_second)[np.cumsum(starts_second) - 1]
-    starts_number = _starts_run(number)
-    next_other_number = np.append(np.flatnonzero(starts_number), len(rows))[np.cumsum(starts_number)]
-
-    forerunner = np.full(len(rows), -1)
+    # A clock that runs backwards through each block, and jumps by more than the lookback between two.
+    clock = np.cumsum(np.where(_starts_block(rows), lookback_seconds + 1, -np.diff(second, prepend=0)))
+    first, end = np.searchsorted(clock, clock), np.searchsorted(clock, clock + lookback_seconds, "right")
     asking = np.flatnonzero(rows["at_home"].to_numpy(zero_copy_only=False))
-    tried = first_of_second[asking]
-    while len(asking):
-        in_time = (block[tried] == block[asking]) & (second[asking] - second[tried] <= lookback_seconds)
-        asking, tried = asking[in_time], tried[in_time]
-        is_own = number[tried] == number[asking]
-        is_near = _distance_km(latitude[tried], longitude[tried], latitude[asking], longitude[asking]) <= radius_km
-        hit = is_near & ~is_own
-        forerunner[asking[hit]] = tried[hit]
-        tried = np.where(is_own, next_other_number[tried], tried + 1)
-        goes_on = ~hit & (tried < len(rows))
-        asking, tried = asking[goes_on], tried[goes_on]
-
-    answered = np.flatnonzero(forerunner >= 0)
+    forerunner = _first_in_reach(asking, first, end, number, np.stack((latitude, longitude)), radius_km)
+
+    answered = np.flatnonzero(forerunner < end)
     return (
         rows.select(_ANSWERED)
         .take(answered)
@@ -122,15 +128,50 @@ def _search(rows: pa.RecordBatch, radius_km: float, lookback_seconds: int) -> pa
     )
 
 
+def _first_in_reach(
+    asking: np.ndarray, first: np.ndarray, end: np.ndarray, number: np.ndarray, points: np.ndarray, radius_km: float
+) -> np.ndarray:
+    """For each asking row, the first row from `first` that is in reach and has another number; else `end`.
+
+    A row tries only the first eligible row of a box. If that is too far, the box is halved, and the halves that
+    are out of reach or can no longer beat the best so far are dropped. So a crowd out of reach costs one test.
+    """
+    north, east = np.radians(points)
+    across = np.cos(north)
+    position = EARTH_RADIUS_KM * np.column_stack((across * np.cos(east), across * np.sin(east), np.sin(north)))
+    best, tried, box = end.copy(), first[asking], np.zeros(len(asking), np.int64)
+    members, box_of = np.arange(len(first)), np.zeros(len(first), np.int64)
+    while len(asking):
+        starts_number = _starts_run(number[members])
+        next_number = np.append(np.flatnonzero(starts_number), len(members))[np.cumsum(starts_number)]
+        place = np.searchsorted(box_of << 32 | members, box << 32 | tried)
+        is_own = number[members].take(place, mode="clip") == number[asking]
+        place = np.where(is_own, next_number.take(place, mode="clip"), place)
+        tried = np.append(members, 0)[place]
+        may_win = (np.append(box_of, -1)[place] == box) & (tried < best[asking])
+        asking, tried, box = asking[may_win], tried[may_win], box[may_win]
+        is_near = array_distance_km(*points[:, tried], *points[:, asking]) <= radius_km
+        np.minimum.at(best, asking[is_near], tried[is_near])
+
+        box_starts = np.flatnonzero(_starts_run(box_of))
+        low, high = (edge.reduceat(position[members], box_starts) for edge in (np.minimum, np.maximum))
+        outside = position[asking] - position[asking].clip(low[box], high[box])
+        goes_on = (tried < best[asking]) & (np.linalg.norm(outside, axis=1) <= radius_km + _ROUNDING_MARGIN_KM)
+        axis = (high - low).argmax(axis=1)[box_of]
+        half_of = 2 * box_of + (position[members, axis] > (low + high)[box_of, axis] / 2)
+        halves = np.append(2 * box[goes_on], 2 * box[goes_on] + 1)
+        is_live = (np.bincount(halves, minlength=2 * len(low)) > 0) & (np.bincount(half_of, minlength=2 * len(low)) > 0)
+        order, renumbered = np.argsort(half_of, kind="stable"), np.cumsum(is_live) - 1
+        order = order[is_live[half_of[order]]]
+        members, box_of = members[order], renumbered[half_of[order]]
+        asking, tried = (np.tile(values[goes_on], 2)[is_live[halves]] for values in (asking, tried + 1))
+        box = renumbered[halves[is_live[halves]]]
+    return best
+
+
 def _starts_block(rows: pa.RecordBatch) -> np.ndarray:
-    return _starts_run(rows["_cube"].to_numpy()) | _starts_run(rows["_period"].to_numpy())
+    return np.logical_or.reduce([_starts_run(rows[name].to_numpy()) for name in _GROUP])
 
 
 def _starts_run(values: np.ndarray) -> np.ndarray:
     return np.append(True, values[1:] != values[:-1])[: len(values)]
-
-
-def _distance_km(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
-    north_south, east_west = (np.sin(np.radians(degrees) / 2) ** 2 for degrees in (lat2 - lat1, lon2 - lon1))
-    total = north_south + east_west * np.cos(np.radians(lat1)) * np.cos(np.radians(lat2))
-    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.clip(total, 0, 1)))

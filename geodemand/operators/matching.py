@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geodemand.functions.geo import haversine_km, in_range
+from geodemand.functions.times import CALL_TIME_FORMATS, TimeFormat
 from geodemand.operators.cleaning import STATION_COLUMNS, clean_calls
 from geodemand.operators.grids import repeat_for_each
 from geodemand.operators.site_index import SiteIndex
-from geodemand.operators.skew import hot_keys, rows_at_minimum, spread_if_small
+from geodemand.operators.skew import hot_keys, rows_at_minimum, spread
 
 LOCAL_RADIUS_KM = 50.0
 
@@ -19,18 +22,27 @@ COUNT_KEYS = ("call_year", "call_month", "call_type", "station_name")
 COUNT_SCHEMA = "call_year int, call_month int, call_type string, station_name string, occurrences bigint"
 
 
-def match_calls(calls: DataFrame, stations: SiteIndex, keep_ties: bool = True) -> DataFrame:
+def match_calls(
+    calls: DataFrame,
+    stations: SiteIndex,
+    keep_ties: bool = True,
+    formats: Sequence[TimeFormat] = CALL_TIME_FORMATS,
+    zone: str = "UTC",
+) -> DataFrame:
     """Clean raw calls and pair them with stations at the smallest distance found for their incident number.
 
     The minimum is per number, so of several calls with one number only the closest are matched. Tied
     stations, repeated stations and repeated calls each add a row. A match has its clean call's columns
     and those of `SiteIndex.all_nearest`. Without `keep_ties`, a call gets only the smallest tied name.
-    An index with several sets of stations gives a separate matching for each.
+    An index with several sets of stations gives a separate matching for each. Times are read with the
+    `formats`, and years and months are those of the clock in `zone`.
     """
-    clean = clean_calls(calls)
-    pairs = stations.all_nearest(clean) if keep_ties else stations.nearest(clean)
-    hot = hot_keys(calls, "incident_number")
-    return rows_at_minimum(pairs, "incident_number", "distance_km", hot, stations.per_columns)
+    return _match(clean_calls(calls, formats, zone), stations, keep_ties, hot_keys(calls, "incident_number"))
+
+
+def match_clean_calls(clean: DataFrame, stations: SiteIndex, keep_ties: bool = True) -> DataFrame:
+    """Like `match_calls`, for stored calls that are already clean."""
+    return _match(clean, stations, keep_ties, hot_keys(clean, "incident_number"))
 
 
 def count_by_month(matches: DataFrame) -> DataFrame:
@@ -48,8 +60,8 @@ def with_home_station(points: DataFrame, stations: SiteIndex, radius_km: float =
 
 
 def call_points(calls: DataFrame) -> DataFrame:
-    """The distinct points of some calls, each with its number of `calls`."""
-    return spread_if_small(calls.groupBy("latitude", "longitude").agg(F.count("*").alias("calls")))
+    """The distinct points of some calls, each with its number of `calls`, dealt evenly for the work on them."""
+    return spread(calls.groupBy("latitude", "longitude").agg(F.count("*").alias("calls")))
 
 
 def least_distances(clean: DataFrame, stations: SiteIndex) -> DataFrame:
@@ -63,3 +75,8 @@ def distance_matrix(calls: DataFrame, stations: DataFrame) -> DataFrame:
     grid = repeat_for_each(call_points(calls).drop("calls"), stations.select(*STATION_COLUMNS))
     distance = haversine_km("station_latitude", "station_longitude", "latitude", "longitude")
     return grid.withColumn("distance_km", distance)
+
+
+def _match(clean: DataFrame, stations: SiteIndex, keep_ties: bool, hot_numbers: Sequence[str]) -> DataFrame:
+    pairs = stations.all_nearest(clean) if keep_ties else stations.nearest(clean)
+    return rows_at_minimum(pairs, "incident_number", "distance_km", hot_numbers, stations.per_columns)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from geodemand.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
 from geodemand.operators.columns import with_costly_column
-from geodemand.operators.skew import broadcast_if_small
+from geodemand.operators.skew import look_up
+from geodemand.storage import materialize
 
 # Cubes of level l have sides of 2^l km. At the finest level, 18 bits hold a position along an axis.
 _FINEST_LEVEL = -3
@@ -66,13 +67,13 @@ class RangeIndex:
             own_cube(F.col("_level")).alias("_cube"),
             *[F.col(axis).alias(f"_site{axis}") for axis in _AXES],
         )
-        self._filed = broadcast_if_small(filed)
+        self._filed = materialize(filed, "filed-sites")
 
     def within(self, points: DataFrame, radius_km: Column) -> DataFrame:
         """One row for each point and site at most `radius_km` apart, with their `distance_km`."""
         level = F.least(F.greatest(F.floor(F.log2(radius_km * 2)), self._finest), self._coarsest)
         positions = with_costly_column(with_space_position(points), "_level", level)
-        pairs = with_cubes_in_reach(positions, radius_km, F.col("_level")).join(self._filed, "_cube")
+        pairs = look_up(with_cubes_in_reach(positions, radius_km, F.col("_level")), self._filed, ["_cube"])
         straight_km = F.expr(f"sqrt({' + '.join(f'({a} - _site{a}) * ({a} - _site{a})' for a in _AXES)})")
         near = pairs.where(straight_km <= radius_km + _ROUNDING_MARGIN_KM)
         near = with_costly_column(near, "distance_km", haversine_km(*self._site_point, "latitude", "longitude"))

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from geodemand.functions.geo import map_cell
 from geodemand.operators.skew import look_up
 from geodemand.shipping import ship_with_tasks
-from geodemand.storage import materialize, pin
+from geodemand.storage import materialize
 
 ship_with_tasks(__name__)
 
 # A cell id orders cells by row, then by column. The shift makes both positive.
 _SHIFT = 1 << 29
 _ROW_STEP = 2 * _SHIFT
-_FIRST_TILE_CELLS = 512
+_FIRST_TILE_CELLS = 32
 _TILE_GROWTH = 16
 # East, north-west, north and north-east: with these, each touching pair is found once.
 _NEIGHBOUR_STEPS = [1, _ROW_STEP - 1, _ROW_STEP, _ROW_STEP + 1]
@@ -45,17 +45,17 @@ def label_regions(cells: DataFrame) -> DataFrame:
         .join(cells.selectExpr("part AS b"), "b", "left_semi")
     )
     tile_cells = _FIRST_TILE_CELLS
-    while not (links := pin(links, "links")).isEmpty():
+    while not (links := materialize(links, "links")).isEmpty():
         tiled = links.withColumns({"tile": _tile("a", tile_cells), "other_tile": _tile("b", tile_cells)})
         inside = tiled.where("tile = other_tile").groupBy("tile")
-        merges = pin(inside.applyInArrow(_merge_linked_parts, "part bigint, root bigint"), "merges")
+        merges = materialize(inside.applyInArrow(_merge_linked_parts, "part bigint, root bigint"), "merges")
         cells = _follow(cells, "part", merges)
         crossing = tiled.where("tile <> other_tile").select("a", "b")
         links = _follow(_follow(crossing, "a", merges), "b", merges).distinct()
         tile_cells *= _TILE_GROWTH
 
     regions = cells.groupBy("part").agg(F.count("*").alias("region_cells"), F.sum("calls").alias("region_calls"))
-    return look_up(cells, pin(regions, "regions"), ["part"]).selectExpr(
+    return look_up(cells, materialize(regions, "regions"), ["part"]).selectExpr(
         "cell_row",
         "cell_col",
         "calls",

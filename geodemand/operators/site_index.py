@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,10 +13,13 @@ from geodemand.functions.geo import haversine_km
 from geodemand.operators import cell_tree
 from geodemand.operators.cleaning import STATION_COLUMNS
 from geodemand.operators.columns import drop_incomplete, with_costly_column
-from geodemand.operators.skew import broadcast_if_small
+from geodemand.operators.skew import fits_broadcast, task_count
 
 BROADCAST_SITES = 5_000
 
+# The most rows that salting may add to one level of a shuffled index.
+_SALTED_LEAVES = 100_000
+_SALTS_PER_TASK = 4
 # Candidates are listed by name, so the first one at the smallest distance has the smallest name.
 _FIRST_NEAREST = "int(array_position(_distances, distance_km)) - 1"
 
@@ -45,13 +49,14 @@ class SiteIndex:
         sites = sites.select(F.col(per) if per else F.lit(0), *columns).toDF("kind", "name", "latitude", "longitude")
         sites = drop_incomplete(sites)
         rows = sites.take(broadcast_sites + 1)
-        if len(rows) <= broadcast_sites:
+        is_few = len(rows) <= broadcast_sites
+        if is_few:
             cover = cell_tree.cover_few_sites(sites, rows, names_wanted)
-            leaves = F.broadcast(cover.leaves)
         else:
             cover = cell_tree.cover_many_sites(sites, names_wanted)
-            leaves = broadcast_if_small(cover.leaves)
-        self._leaves = leaves.toDF("_cell", "_kind", "_candidates")
+        leaves = cover.leaves.toDF("_cell", "_kind", "_candidates")
+        is_small = is_few or fits_broadcast(leaves)
+        self._leaves, self._is_its_copy = (F.broadcast(leaves), F.lit(True)) if is_small else _salted(leaves)
         self._levels, self._usual_size = cover.levels, cover.usual_size
 
     def nearest(self, rows: DataFrame) -> DataFrame:
@@ -101,7 +106,7 @@ class SiteIndex:
         return (
             rows.withColumn("_code", cell_tree.position_code("latitude", "longitude"))
             .withColumn("_mask", F.expr(f"explode(array({masks}))"))
-            .join(self._leaves, F.expr("_code & _mask = _cell"))
+            .join(self._leaves, F.expr("_code & _mask = _cell") & self._is_its_copy)
             .withColumn("_distances", _candidate_distances(self._usual_size))
         )
 
@@ -112,6 +117,19 @@ class SiteIndex:
         return [*rows.columns, *[F.col("_kind").alias(name) for name in self.per_columns]]
 
 
+def _salted(leaves: DataFrame) -> tuple[DataFrame, Column]:
+    """Copies of the leaves for a shuffle join, and the condition by which a row picks one copy.
+
+    At a coarse level a whole city lies in one cell. Such levels have few leaves, so they can afford many copies.
+    """
+    leaf_counts = dict(leaves.groupBy(cell_tree.level_of("_cell")).count().collect())
+    most = _SALTS_PER_TASK * task_count(leaves)
+    by_level = {level: max(1, min(most, _SALTED_LEAVES // count)) for level, count in leaf_counts.items()}
+    copies = F.create_map(*map(F.lit, itertools.chain(*by_level.items())))
+    copied = leaves.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies[cell_tree.level_of("_cell")] - 1)))
+    return copied.hint("merge"), F.col("_salt") == F.pmod(F.hash("_code"), copies[cell_tree.level_of("_mask")])
+
+
 @functools.cache
 def _candidate_distances(usual_size: int) -> Column:
     """The distance to each candidate, possibly followed by nulls.

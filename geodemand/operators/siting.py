@@ -10,7 +10,7 @@ from geodemand.operators.columns import drop_incomplete, with_costly_column
 from geodemand.operators.matching import LOCAL_RADIUS_KM, call_points
 from geodemand.operators.proximity import RangeIndex
 from geodemand.operators.site_index import SiteIndex
-from geodemand.operators.skew import spread_if_small
+from geodemand.operators.skew import spread
 from geodemand.storage import materialize, pin, small_table
 
 _SITE = ["site_latitude", "site_longitude"]
@@ -27,12 +27,12 @@ def pick_sites(local: DataFrame, places: DataFrame, count: int = 5) -> DataFrame
     again, to take back what the other places can no longer save on them.
     """
     points = local.groupBy("latitude", "longitude", F.col("distance_km").alias("cost")).agg(F.count("*").alias("calls"))
-    points = materialize(spread_if_small(points), "call-points")
+    points = materialize(points, "call-points")
     sites = pin(drop_incomplete(places.select("latitude", "longitude")).distinct().toDF(*_SITE), "places")
     index = RangeIndex(sites, *_SITE, 0.0, LOCAL_RADIUS_KM)
 
     def helpers(of: DataFrame) -> DataFrame:
-        return index.within(of, F.col("cost")).where("distance_km < cost")
+        return index.within(spread(of), F.col("cost")).where("distance_km < cost")
 
     entries = helpers(points).selectExpr(*_SITE, "calls AS calls_won", "calls * (cost - distance_km) AS saved_km")
     picks = []

@@ -18,7 +18,8 @@ _SAMPLED_ROWS_PER_HOT_KEY = 50
 _MOST_HOT_KEYS = 10_000
 _SALTS_PER_CORE = 4
 _SURELY_SMALL_BYTES = 512 << 10
-_WORTH_SPREADING_BYTES = 2 << 20
+_TEXT_BYTES_PER_STORED_BYTE = 10
+_MOST_LISTED_VALUES = 1_000
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
@@ -38,16 +39,17 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 def rows_at_minimum(rows: DataFrame, key: str, value: str, hot: Sequence = (), per: Sequence[str] = ()) -> DataFrame:
     """Keep the rows whose `value` is the smallest of their `key` and `per` columns, ties and repeats included.
 
-    Rows are shuffled once, except those of the `hot` keys. Their few minima are aggregated and
-    broadcast, so that the rows themselves can be filtered where they lie.
+    Rows are shuffled once. The few minima of the `hot` keys come from a scan of those keys alone and are
+    broadcast, so that the rows of such a key need not meet in one task.
     """
-    is_hot = F.col(key).isin(*hot)
-    ordinary = rows.where(F.isnull(key) | ~is_hot) if hot else rows
-    with_minimum = ordinary.withColumn("_minimum", F.min(value).over(Window.partitionBy(key, *per)))
+    groups, minimum = [key, *per], F.col(value)
     if hot:
-        minima = rows.where(is_hot).groupBy(key, *per).agg(F.min(value).alias("_minimum"))
-        with_minimum = with_minimum.unionByName(rows.where(is_hot).join(F.broadcast(minima), [key, *per]))
-    return with_minimum.where(F.col(value) == F.col("_minimum")).drop("_minimum")
+        minima = rows.where(F.col(key).isin(*hot)).groupBy(*groups).agg(F.min(value).alias("_minimum"))
+        rows = rows.join(F.broadcast(minima), groups, "left").select(*rows.columns, "_minimum")
+        rows = rows.withColumn("_salt", F.when(F.isnotnull("_minimum"), F.spark_partition_id()))
+        groups, minimum = [*groups, "_salt"], F.coalesce("_minimum", value)
+    with_minimum = rows.withColumn("_minimum", F.min(minimum).over(Window.partitionBy(*groups)))
+    return with_minimum.where(F.col(value) == F.col("_minimum")).drop("_minimum", "_salt")
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1) -> DataFrame:
@@ -79,16 +81,26 @@ def core_count(table: DataFrame) -> int:
     return table.sparkSession.sparkContext.defaultParallelism
 
 
-def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal the rows of a small input to all cores before costly work. A large input is spread already."""
-    if _WORTH_SPREADING_BYTES <= input_bytes(rows) <= ONE_TASK_BYTES:
-        return rows.repartition(core_count(rows), *keys)
-    return rows
+def task_count(table: DataFrame) -> int:
+    """How many tasks share a large piece of work: the session's shuffle partitions, and at least its cores."""
+    return max(core_count(table), int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Count a join side, and mark it for a broadcast if it has few rows and for a shuffle join if not."""
-    return table.hint("broadcast" if _has_few_rows(table) else "merge")
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows evenly before work that is large for their size. By size alone, Spark would use few tasks."""
+    return rows.repartition(task_count(rows))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether a table has few enough rows and bytes to be broadcast. Bytes are those of its rows as text."""
+    rows, text_bytes = table.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return rows <= BROADCAST_ROWS and (text_bytes or 0) <= _TEXT_BYTES_PER_STORED_BYTE * BROADCAST_BYTES
+
+
+def among_values_of(column: DataFrame) -> Column:
+    """A filter that Parquet scans can skip by. It keeps at least the values that a one-column table has."""
+    values = [value for (value,) in column.distinct().take(_MOST_LISTED_VALUES + 1)]
+    return F.col(*column.columns).isin(values) if len(values) <= _MOST_LISTED_VALUES else F.lit(True)
 
 
 def _has_few_rows(table: DataFrame) -> bool:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geodemand.operators import cleaning, quality
 from geodemand.plans.inputs import Inputs
-from geodemand.sources.editions import new_edition
+from geodemand.sources.replacing import write_parquet
 from geodemand.storage import output_path
 
 
@@ -15,10 +15,10 @@ def quarantine_rejected_calls(spark: SparkSession, data_dir: str, out_dir: str |
 
     One pass writes whole rows to `rejected=false` and `rejected=true` under `<out_dir>/validated_calls`.
     """
-    path = new_edition(spark, output_path(spark, out_dir, "validated_calls"))
+    path = output_path(spark, out_dir, "validated_calls")
     checked = cleaning.with_faults(Inputs(spark, data_dir).calls())
     checked = checked.withColumn("rejected", cleaning.has_fault())
-    checked.write.partitionBy("rejected").parquet(path)
+    write_parquet(checked, path, partition_by="rejected")
     rejected = spark.read.schema(checked.schema).parquet(path).where("rejected")
     return rejected.select("incident_number", "call_type", "datetime_text", *cleaning.FAULTS)
 

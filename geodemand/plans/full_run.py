@@ -2,32 +2,44 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from geodemand.functions.times import CALL_TIME_FORMATS, LOCAL_TIME_FORMATS, TimeFormat
 from geodemand.ml import demand_model, importance
 from geodemand.operators import cleaning
-from geodemand.operators.matching import match_calls
+from geodemand.operators.matching import count_by_month, match_clean_calls
 from geodemand.operators.site_index import SiteIndex
+from geodemand.plans.ingest import CITY_ZONE
 from geodemand.plans.inputs import Inputs
 from geodemand.plans.staging import StageNames, Stages, run_stages
 from geodemand.sources import call_files
-from geodemand.sources.csv_tables import write_csv
+from geodemand.sources.csv_tables import read_csv, write_csv
 from geodemand.sources.line_tables import unpack_lines
 from geodemand.sources.map_file import read_city_map
-from geodemand.storage import materialize, pin, scratch_folder
+from geodemand.sources.strict_csv import RECORD
+from geodemand.storage import materialize, scratch_folder
 
 CALLS_FILE, MAP_FILE = "calls.csv", "city_map.csv"
 
+_log = logging.getLogger(__name__)
+
 
 class DemandRun(NamedTuple):
-    """What a run leaves behind: its stages, the fitted model, its errors and its inputs' importances."""
+    """What a run leaves behind: its stages, the fitted model, its errors and its inputs' importances.
+
+    `unreadable_times` counts the records with a time that no format reads; None if no calls had to be read.
+    """
 
     stages: Stages
     fit: demand_model.Fit
     metrics: DataFrame
     importances: DataFrame
+    unreadable_times: int | None = None
 
 
 def run_from_files(
@@ -37,36 +49,95 @@ def run_from_files(
     map_file: str = MAP_FILE,
     names: StageNames = StageNames(),
     force: bool = True,
+    formats: Sequence[TimeFormat] = CALL_TIME_FORMATS,
+    zone: str = "UTC",
+    single_files: bool = False,
     **params,
 ) -> DemandRun:
     """Match, count and train on two CSV inputs in `data_folder`; each may be a file or a folder of files.
 
-    The stages are saved there as `<name>.csv` and stay open to SQL under their names. Unless `force`,
-    complete stages of an earlier run are reused and the inputs are not read. The model's errors and
-    importances are written to `model_metrics.csv` and `model_importances.csv`. `params` go to
-    `NeuralRegressor`.
+    Times are read with the `formats` and counted by the months of `zone`. The stages are saved in the folder
+    as `<name>.csv`, with `single_files` each as one file, and stay open to SQL under their names. Unless
+    `force`, complete stages of an earlier run or of another tool are reused and the inputs are not read. The
+    model's errors and importances are written to `model_metrics.csv` and `model_importances.csv`. `params` go
+    to `NeuralRegressor`.
     """
+    unreadable_times = None
 
     def match() -> DataFrame:
+        nonlocal unreadable_times
         stations = SiteIndex(cleaning.stations(read_city_map(spark, f"{data_folder}/{map_file}")))
-        lines = call_files.read_call_lines(spark, f"{data_folder}/{calls_file}")
-        lines = materialize(lines.drop("address", "report_location"), "call-lines")
-        call_files.require_call_columns(lines)
-        return match_calls(call_files.records(lines), stations)
+        records = _timed_records(spark, f"{data_folder}/{calls_file}", formats, zone)
+        unreadable_times = records.where("is_unreadable").count()
+        level = logging.WARNING if unreadable_times else logging.INFO
+        _log.log(level, "%d records have a time that no format reads", unreadable_times)
+        return match_clean_calls(cleaning.clean_timed_calls(records, zone), stations)
 
-    stages = run_stages(spark, data_folder, match, force, names)
-    stages.register(names)
-    fit = demand_model.fit(stages.counts.table, **params)
-    metrics = pin(fit.metrics(), "metrics")
-    importances = importance.importances_on_rows(fit.model, fit.rows)
-    write_csv(metrics, f"{data_folder}/model_metrics.csv")
-    write_csv(importances, f"{data_folder}/model_importances.csv")
-    return DemandRun(stages, fit, metrics, importances)
+    stages = run_stages(spark, data_folder, match, force, names, single_files)
+    return _train(stages, data_folder, names, params)._replace(unreadable_times=unreadable_times)
 
 
 def demand_model_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run from the archived call and map files, and give every monthly count with its subset and prediction."""
-    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "run")
+    return run_from_files(spark, _unpacked_files(spark, data_dir)).fit.scored()
+
+
+def run_on_local_clock(spark: SparkSession, data_dir: str, zone: str = CITY_ZONE) -> DataFrame:
+    """Like `demand_model_from_files`, by the city's own months, also reading times without an offset and bare dates.
+
+    The matches and the counts are each saved as one file, for tools that cannot open a folder of parts.
+    """
+    folder, formats = _unpacked_files(spark, data_dir), (*CALL_TIME_FORMATS, *LOCAL_TIME_FORMATS)
+    return run_from_files(spark, folder, formats=formats, zone=zone, single_files=True).fit.scored()
+
+
+def train_from_saved_stages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train on the `matches.csv` or `counts.csv` that any tool left in `out_dir`, and hand back what is missing.
+
+    The log is matched only if there are no matches. Counts are handed back as one file without the year. The
+    result is every monthly count with its subset and prediction.
+    """
+    folder, match = out_dir or scratch_folder(spark, "stages"), Inputs(spark, data_dir).matches
+    stages = run_stages(spark, folder, match, force=False, single_files=True, keep_year=False)
+    return _train(stages, folder, StageNames(), {}).fit.scored()
+
+
+def _unpacked_files(spark: SparkSession, tables: str) -> str:
+    inputs, folder = Inputs(spark, tables), scratch_folder(spark, "run")
     unpack_lines(inputs.table("call_lines"), f"{folder}/{CALLS_FILE}")
     unpack_lines(inputs.table("map_lines"), f"{folder}/{MAP_FILE}")
-    return run_from_files(spark, folder).fit.scored()
+    return folder
+
+
+def _timed_records(spark: SparkSession, path: str, formats: Sequence[TimeFormat], zone: str) -> DataFrame:
+    """Parse the call files once, and store only the typed fields that matching needs.
+
+    The header check, the count of unreadable times and the search for hot numbers each read a column or two of
+    this table. Without it, each would split and parse all the text again.
+    """
+    lines = call_files.with_numeric_point(call_files.read_call_lines(spark, path))
+    timed = cleaning.with_call_time(lines, formats, zone)
+    timed = timed.withColumn("is_unreadable", F.isnotnull("datetime_text") & F.isnull("call_time"))
+    stored = materialize(timed.drop("address", "report_location", "datetime_text"), "calls")
+    call_files.require_call_columns(stored)
+    return stored.where(F.col("kind") == RECORD)
+
+
+def _train(stages: Stages, folder: str, names: StageNames, params: dict) -> DemandRun:
+    def report(table: DataFrame, name: str) -> DataFrame:
+        write_csv(table, f"{folder}/{name}.csv", single_file=True)
+        return read_csv(table.sparkSession, f"{folder}/{name}.csv", table.schema)
+
+    stages.register(names)
+    fit = demand_model.fit(_counts_by_year(stages), **params)
+    importances = importance.importances_on_rows(fit.model, fit.rows)
+    return DemandRun(stages, fit, report(fit.metrics(), "model_metrics"), report(importances, "model_importances"))
+
+
+def _counts_by_year(stages: Stages) -> DataFrame:
+    """The counts with their year, which is null if they were handed over without it."""
+    if "call_year" in stages.counts.table.columns:
+        return stages.counts.table
+    if stages.counts.reused:
+        return stages.counts.table.select(F.lit(None).cast("int").alias("call_year"), "*")
+    return materialize(count_by_month(stages.matches.table), "counts")

@@ -12,7 +12,7 @@ from geodemand.operators import cleaning
 from geodemand.plans.inputs import Inputs
 from geodemand.sources import call_files
 from geodemand.sources.csv_tables import read_csv, write_csv
-from geodemand.sources.editions import new_edition
+from geodemand.sources.replacing import write_parquet
 from geodemand.sources.strict_csv import MALFORMED, split_lines
 from geodemand.sources.tables import CALL_COLUMNS, CALL_SCHEMA
 from geodemand.storage import output_path
@@ -26,10 +26,12 @@ def load_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.select("city_feature", *cleaning.STATION_COLUMNS, "address", "website", "map_location")
 
 
-def load_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean calls in the call CSV files, with their time expanded into calendar fields."""
+def load_incidents(
+    spark: SparkSession, data_dir: str, formats: Sequence[TimeFormat] = CALL_TIME_FORMATS, zone: str = "UTC"
+) -> DataFrame:
+    """The clean calls in the call CSV files, with their time expanded into calendar fields on the clock of `zone`."""
     lines = call_files.read_call_lines(spark, Inputs(spark, data_dir).files("call_lines"))
-    return cleaning.clean_calls(call_files.records(lines)).select(*cleaning.incident_columns())
+    return cleaning.clean_calls(call_files.records(lines), formats, zone).select(*cleaning.incident_columns())
 
 
 def scan_call_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -37,7 +39,7 @@ def scan_call_files(spark: SparkSession, data_dir: str, out_dir: str | None = No
     lines = call_files.read_call_lines(spark, Inputs(spark, data_dir).files("call_lines"))
     lines = lines.withColumn("file_id", F.col("file").cast("bigint"))
     malformed = lines.where(F.col("kind") == MALFORMED).select("file_id", "line")
-    malformed.write.parquet(new_edition(spark, output_path(spark, out_dir, "malformed_lines")))
+    write_parquet(malformed, output_path(spark, out_dir, "malformed_lines"))
     return call_files.records(lines).select("file_id", *CALL_COLUMNS)
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geodemand.operators import cleaning, matching
 from geodemand.operators.site_index import SiteIndex
-from geodemand.operators.skew import spread_if_small
 from geodemand.sources.line_tables import unpack_lines
 from geodemand.sources.map_file import read_city_map
 from geodemand.sources.tables import MAP_COLUMNS, read_table
@@ -43,8 +42,8 @@ class Inputs:
         return SiteIndex(self.stations())
 
     def calls(self) -> DataFrame:
-        """The call log, ready to be parsed on all cores."""
-        return spread_if_small(self.table("call_log"))
+        """The call log."""
+        return self.table("call_log")
 
     def clean_calls(self) -> DataFrame:
         """The clean calls of the log."""

@@ -11,13 +11,15 @@ from geodemand.ml import demand_model, importance, selection
 from geodemand.ml.adadelta import continue_training
 from geodemand.ml.codes import CategoryCodes
 from geodemand.ml.demand_model import CATEGORIES, GIVEN_NUMBERS
+from geodemand.ml.drift import input_drift
 from geodemand.ml.evaluation import regression_metrics
 from geodemand.ml.model import publish_model, published_model
 from geodemand.ml.splitting import USUAL_RATIOS, split_exactly
+from geodemand.operators.corrections import standing_deliveries
 from geodemand.operators.demand import count_by_hour_of_week
-from geodemand.operators.matching import COUNT_KEYS, count_by_month
+from geodemand.operators.matching import COUNT_KEYS, count_by_month, match_calls
 from geodemand.plans.inputs import Inputs
-from geodemand.sources.editions import new_edition
+from geodemand.sources.replacing import write_parquet
 from geodemand.sources.versioned import BatchTable
 from geodemand.storage import materialize, output_path
 
@@ -71,6 +73,13 @@ def predict_requests(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return demand_model.answer_requests(inputs.table("forecast_requests"), published_model(spark, path), counts)
 
 
+def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the months, types and stations of the live feed's matches differ from those of the log's."""
+    inputs = Inputs(spark, data_dir)
+    live = match_calls(materialize(standing_deliveries(inputs.table("call_feed")), "deliveries"), inputs.station_index)
+    return input_drift(inputs.matches(), live, demand_model.INPUTS)
+
+
 def forecast_next_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Forecast next year's calls per month, type and station, replacing that year in `<out_dir>/forecasts`."""
     inputs = Inputs(spark, data_dir)
@@ -98,8 +107,7 @@ def demand_upper_bounds(spark: SparkSession, data_dir: str, quantile: float = 0.
 def cross_validate_demand_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict each year's counts from the other years. The error of each year goes to `<out_dir>/fold_errors`."""
     scored = materialize(selection.cross_validate(Inputs(spark, data_dir).counts()), "folds")
-    path = new_edition(spark, output_path(spark, out_dir, "fold_errors"))
-    regression_metrics(scored, ["call_year"]).write.parquet(path)
+    write_parquet(regression_metrics(scored, ["call_year"]), output_path(spark, out_dir, "fold_errors"))
     return scored
 
 

@@ -14,7 +14,7 @@ from geodemand.operators.site_index import SiteIndex
 from geodemand.plans.inputs import Inputs
 from geodemand.sources.stages import Stage, register_tables, saved_stage
 from geodemand.sources.tables import CALL_COLUMNS
-from geodemand.storage import output_path, scratch_folder
+from geodemand.storage import materialize, output_path, scratch_folder
 
 # Each year is an observation of its own, but the year is no input to the model.
 TRAINING_COLUMNS = ("occurrences", "call_month", "call_type", "station_name")
@@ -68,17 +68,22 @@ def run_stages(
     match: Callable[[], DataFrame],
     force: bool = True,
     names: StageNames = StageNames(),
+    single_files: bool = False,
+    keep_year: bool = True,
 ) -> Stages:
-    """Save the matches and their monthly counts as CSV in `folder`. `match` is only called if needed."""
-    matches = saved_stage(spark, f"{folder}/{names.matches}.csv", matching.MATCH_SCHEMA, match, force)
-    counts = saved_stage(
-        spark,
-        f"{folder}/{names.counts}.csv",
-        matching.COUNT_SCHEMA,
-        lambda: matching.count_by_month(matches.table),
-        force,
-        built_from=matches,
-    )
+    """Save the matches and their monthly counts as CSV in `folder`. `match` is only called if needed.
+
+    Each stage is a folder of parts, or with `single_files` one file. Without `keep_year`, counts are saved as
+    a training table: still one row per year, but not saying which.
+    """
+
+    def count() -> DataFrame:
+        counts = matching.count_by_month(matches.table)
+        return counts if keep_year else counts.drop("call_year")
+
+    matches_path, counts_path = (f"{folder}/{name}.csv" for name in names)
+    matches = saved_stage(spark, matches_path, matching.MATCH_SCHEMA, match, force, single_file=single_files)
+    counts = saved_stage(spark, counts_path, matching.COUNT_SCHEMA, count, force, matches, single_files, ["call_year"])
     return Stages(matches, counts)
 
 
@@ -107,7 +112,8 @@ def reuse_or_rebuild_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def run(run_no: int, match: Callable[[], DataFrame], force: bool) -> DataFrame:
         counts = run_stages(spark, folder, match, force).counts
-        return counts.table.selectExpr(f"{run_no} AS run_no", f"{counts.reused} AS reused", *TRAINING_COLUMNS)
+        saved = counts.table.selectExpr(f"{run_no} AS run_no", f"{counts.reused} AS reused", *TRAINING_COLUMNS)
+        return materialize(saved, "saved-counts")
 
     return run(1, inputs.matches, False).union(run(2, match_on_new_map, False)).union(run(3, match_on_new_map, True))
 
@@ -132,19 +138,24 @@ def sql_over_stages(
 
 
 def merge_feed_into_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the call log in `out_dir` and merge the feed's new and corrected calls into it."""
+    """Merge the feed's new and corrected calls into the log stored in `out_dir`, storing the log first if none is."""
     inputs = Inputs(spark, data_dir)
     log = StoredLog(spark, out_dir or scratch_folder(spark, "log"))
-    log.load(inputs.table("call_log"))
+    if log.is_empty():
+        log.load(inputs.table("call_log"))
     log.merge(inputs.table("call_feed"))
     return log.calls().select(*CALL_COLUMNS, "delivery_id")
 
 
 def refresh_stages_from_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The monthly counts before and after the feed is applied to the matches and counts stored in `out_dir`."""
+    """The monthly counts before and after the feed is applied to the matches and counts stored in `out_dir`.
+
+    The log is matched only if nothing is stored there yet.
+    """
     inputs = Inputs(spark, data_dir)
     stored = StoredCounts(spark, out_dir or scratch_folder(spark, "stages"), inputs.station_index)
-    stored.load(inputs.calls())
+    if stored.version() < 0:
+        stored.load(inputs.calls())
     before = stored.counts()
     stored.apply(inputs.table("call_feed"))
     return compare_counts(before, stored.counts())

@@ -45,6 +45,8 @@ def require_call_columns(lines: DataFrame) -> None:
     is merely damaged does no harm, since fields are taken by position.
     """
     commas = F.regexp_count(F.regexp_replace("line", '"[^"]*"', ""), F.lit(","))
+    if lines.where((F.col("kind") == HEADER) & (commas < _COMMAS)).isEmpty():
+        return
     header = F.when(F.col("kind") == HEADER, F.col("line"))
     shapes = lines.select("file", "kind", commas.alias("commas"), header.alias("header")).distinct()
     files = shapes.groupBy("file").agg(

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from geodemand.operators.columns import missing_to_null
-from geodemand.sources.editions import current_edition, new_edition
+from geodemand.sources.replacing import is_plain_file, replacing
 
 # A value may hold line breaks, so a file cannot be read in splits. Its size is bounded instead.
 ROWS_PER_FILE = 1_000_000
@@ -21,24 +22,39 @@ _DIALECT = {
 }
 
 
-def write_csv(table: DataFrame, target: str, single_file: bool = False) -> str:
-    """Write a table as the new edition of `target`, which replaces what that held, and return its folder.
+def write_csv(table: DataFrame, target: str, single_file: bool = False) -> None:
+    """Write a table to the folder `target`, in the place of what was there (see `replacing`).
 
-    Every file has a header, and missing values are empty fields. `single_file` sends all rows through
-    one task, and is meant for handing small tables to other tools.
+    Every file has a header, and missing values are empty fields. With `single_file`, `target` is itself the
+    file. That sends all rows through one task, and is meant for handing tables to other tools.
     """
-    rows, folder = missing_to_null(table), new_edition(table.sparkSession, target)
-    writer = rows.repartition(1).write if single_file else rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
-    writer.options(**_DIALECT, lineSep="\n").csv(folder)
-    return folder
+    rows = missing_to_null(table)
+    writer = rows.repartition(1).write if single_file else rows.write
+    with replacing(table.sparkSession, target, single_file) as draft:
+        writer.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=0 if single_file else ROWS_PER_FILE).csv(draft)
 
 
 def read_csv(spark: SparkSession, target: str, schema: StructType | str) -> DataFrame:
-    """Read what `write_csv` last wrote. A header or a value that does not fit `schema` fails the job."""
-    reader = spark.read.options(**_DIALECT, lineSep="\n", multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.schema(schema).csv(current_edition(spark, target))
+    """Read what `write_csv` wrote. A header or a value that does not fit `schema` fails the job."""
+    return _strict_reader(spark, target).option("enforceSchema", False).schema(schema).csv(target)
+
+
+def read_csv_as_text(spark: SparkSession, target: str) -> DataFrame:
+    """Read well-formed CSV as text columns that are named by its header."""
+    return _strict_reader(spark, target).csv(target)
 
 
 def read_any_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read well-formed CSV of unknown layout, taking names from the header and types from a first pass."""
     return spark.read.options(**_DIALECT, inferSchema=True).csv(path)
+
+
+def _strict_reader(spark: SparkSession, target: str) -> DataFrameReader:
+    """A single file may be large, or end its lines otherwise. It is read in splits unless a value spans lines."""
+    reader = spark.read.options(**_DIALECT, mode="FAILFAST")
+    if not is_plain_file(spark, target):
+        return reader.options(multiLine=True, lineSep="\n")
+    if spark.read.text(target).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
+        return reader
+    header = spark.read.text(target, lineSep="\n").first().value
+    return reader.options(multiLine=True, lineSep="\r\n" if header.endswith("\r") else "\n")

@@ -1,25 +1,31 @@
-"""Intermediate results that are saved as CSV, so that a later run can pick them up."""
+"""Intermediate results that are saved as CSV, so that a later run or another tool can pick them up."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from geodemand.sources.csv_tables import read_csv, write_csv
-from geodemand.sources.editions import current_edition, finished_at, last_started
+from geodemand.operators.columns import MissingColumnError
+from geodemand.sources.csv_tables import read_csv, read_csv_as_text, write_csv
+from geodemand.sources.replacing import finished_at, is_plain_file
 
 _log = logging.getLogger(__name__)
 
+# A spelling of the count's header that older tools use.
+_OTHER_SPELLINGS = {"ocurrences": "occurrences"}
+
 
 class Stage(NamedTuple):
-    """A saved table, the folder of its files, and whether this run found it there."""
+    """A saved table, its path, and whether this run found it there."""
 
     table: DataFrame
-    edition: str
+    path: str
     reused: bool
 
 
@@ -30,23 +36,43 @@ def saved_stage(
     build: Callable[[], DataFrame],
     force: bool = True,
     built_from: Stage | None = None,
+    single_file: bool = False,
+    optional: Sequence[str] = (),
 ) -> Stage:
     """Read the stage at `path`, first building and saving it unless it can be reused.
 
-    It is reused if the run is not forced, its last write finished, and it is no older than the stage it
-    is `built_from`. The last rule catches a forced run that stopped between two stages.
+    An unforced run reuses a plain CSV file as it is, whoever wrote it. It reuses a folder if its write finished
+    and it is no older than the stage it is `built_from`, which catches a forced run that stopped between two
+    stages. The `optional` columns of `schema` may be absent, from what `build` gives as from a reused stage.
     """
-    saved_at = finished_at(spark, last_started(spark, path))
+    saved_at, fields = finished_at(spark, path), StructType.fromDDL(schema)
     reused = not force and saved_at is not None
-    if reused and built_from:
-        reused = built_from.reused and saved_at >= finished_at(spark, built_from.edition)
+    if reused and built_from and not is_plain_file(spark, path):
+        reused = built_from.reused and saved_at >= finished_at(spark, built_from.path)
     _log.info("%s the stage at %s", "Reusing" if reused else "Building", path)
-    if not reused:
-        write_csv(build().select(*StructType.fromDDL(schema).names), path)
-    return Stage(read_csv(spark, path, schema), current_edition(spark, path), reused)
+    if reused:
+        return Stage(_by_header(read_csv_as_text(spark, path), fields, optional, path), path, True)
+    built = build()
+    fields = StructType([field for field in fields if field.name in built.columns or field.name not in optional])
+    write_csv(built.select(*fields.names), path, single_file)
+    return Stage(read_csv(spark, path, fields), path, False)
 
 
 def register_tables(tables: Mapping[str, DataFrame]) -> None:
     """Open tables to SQL under the given names, for the rest of the session."""
     for name, table in tables.items():
         table.createOrReplaceTempView(name)
+
+
+def _by_header(texts: DataFrame, fields: StructType, optional: Sequence[str], path: str) -> DataFrame:
+    """Find and type the `fields` in any order and spelling: `Month` is `call_month`, `StationName` `station_name`."""
+    texts = texts.toDF(*map(_bare_name, texts.columns))
+    found = [field for field in fields if _bare_name(field.name) in texts.columns]
+    if absent := [field.name for field in fields if field not in found and field.name not in optional]:
+        raise MissingColumnError(f"{path} lacks {', '.join(absent)}.")
+    return texts.select(*(F.col(_bare_name(field.name)).cast(field.dataType).alias(field.name) for field in found))
+
+
+def _bare_name(header: str) -> str:
+    name = re.sub(r"[\W_]", "", header).lower().removeprefix("call")
+    return _OTHER_SPELLINGS.get(name, name)

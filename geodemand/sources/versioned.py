@@ -1,24 +1,27 @@
 """Parquet tables that change by adding numbered folders.
 
-A folder counts once Spark has marked its write as finished. So a write that stops halfway is invisible,
-and repeating it under the same number is safe. Each table must have one writer at a time.
+A folder appears only when its write has finished. So a write that stops halfway is invisible, and repeating it
+under the same number is safe. Each table must have one writer at a time.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from geodemand.operators.skew import look_up
-from geodemand.sources.editions import EDITIONS, SUCCESS_MARKER, new_edition
-from geodemand.storage import materialize, modification_times, small_table
+from geodemand.operators.skew import among_values_of, look_up
+from geodemand.sources.replacing import SUCCESS_MARKER, write_parquet
+from geodemand.storage import locate, materialize, modification_times, small_table
 
-CHANGES_PER_SNAPSHOT = 32
+LAYERS_PER_TIER = 8
+
+_SNAPSHOT_TIER = 99
 
 
 class BatchTable:
@@ -27,46 +30,41 @@ class BatchTable:
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self._spark, self._folder, self._schema = spark, folder, schema
 
-    def batches(self, among: Iterable[int] | None = None) -> list[int]:
-        """The numbers of the finished batches, of all or `among` some, in rising order."""
-        return sorted(self._current_editions(among))
+    def batches(self) -> list[int]:
+        """The numbers of the finished batches, in rising order."""
+        markers = modification_times(self._spark, self._folder, f"batch=*/{SUCCESS_MARKER}")
+        return sorted(_number("batch", marker) for marker in markers)
 
     def latest(self, at_most: float = math.inf) -> int:
-        """The highest number of a finished batch, or -1. Older batches are not looked into."""
-        started = sorted(map(_batch_number, modification_times(self._spark, self._folder, "batch=*")), reverse=True)
-        return next((batch for batch in started if batch <= at_most and self.batches([batch])), -1)
+        """The highest number of a finished batch, or -1."""
+        return max((batch for batch in self.batches() if batch <= at_most), default=-1)
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store a batch, which replaces any earlier one of that number."""
-        rows.select(*StructType.fromDDL(self._schema).names).write.parquet(self.next_folder(batch))
+        write_parquet(rows.select(*StructType.fromDDL(self._schema).names), f"{self._folder}/batch={batch}")
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of some batches, or of all finished ones, with their `batch` number."""
-        schema = f"{self._schema}, batch bigint"
-        folders = self._current_editions(batches).values()
-        if not folders:
-            return small_table(self._spark, [], schema)
-        return self._spark.read.schema(schema).option("basePath", self._folder).parquet(*folders).drop("edition")
-
-    def next_folder(self, batch: int) -> str:
-        """Where the next write of a batch goes."""
-        return new_edition(self._spark, f"{self._folder}/batch={batch}")
+        parts = [f"batch={batch}" for batch in (self.batches() if batches is None else batches)]
+        return _read_parts(self._spark, self._folder, parts, f"{self._schema}, batch bigint")
 
-    def _current_editions(self, batches: Iterable[int] | None) -> dict[int, str]:
-        numbers = "*" if batches is None else "{" + ",".join(map(str, batches)) + "}"
-        markers = modification_times(self._spark, self._folder, f"batch={numbers}/{EDITIONS}/{SUCCESS_MARKER}")
-        return {_batch_number(marker): marker.rpartition("/")[0] for marker in sorted(markers)}
 
+class _Layer(NamedTuple):
+    version: int
+    tier: int
 
-def _batch_number(path: str) -> int:
-    return int(re.findall(r"/batch=(\d+)", path)[-1])
+    def __str__(self) -> str:
+        return f"tier={self.tier}/batch={self.version}"
 
 
 class KeyedTable:
     """A table whose rows are replaced key by key, without rewriting the rest.
 
-    An upsert stores only the new rows, and reading lays them over the last full snapshot. A new snapshot
-    is taken after `changes_per_snapshot` upserts, which keeps reads cheap. Earlier versions stay readable.
+    An upsert stores only the new rows, as a layer over the earlier ones. When a tier has `layers_per_tier` layers
+    they merge into one of the next, so n upserts leave about log n layers and rewrite each row about log n times.
+    Files are sorted by `bucket`, a text that neighbouring keys share, so that a lookup skips all other buckets.
+
+    The latest version and the one before stay readable. Older layers are removed if this object wrote them.
     """
 
     def __init__(
@@ -75,16 +73,17 @@ class KeyedTable:
         folder: str,
         schema: str,
         keys: Sequence[str],
-        changes_per_snapshot: int = CHANGES_PER_SNAPSHOT,
+        bucket: Column | None = None,
+        layers_per_tier: int = LAYERS_PER_TIER,
     ):
-        self._snapshots = BatchTable(spark, f"{folder}/snapshots", schema)
-        self._changes = BatchTable(spark, f"{folder}/changes", schema)
-        self._columns, self._keys = StructType.fromDDL(schema).names, list(keys)
-        self._changes_per_snapshot = changes_per_snapshot
+        self._spark, self._folder, self._schema, self._keys = spark, folder, schema, list(keys)
+        self._columns = StructType.fromDDL(schema).names
+        self._bucket = (F.lit("") if bucket is None else bucket.cast("string")).alias("bucket")
+        self._layers_per_tier, self._own_layers = layers_per_tier, set()
 
     def version(self) -> int:
         """The number of the last finished write; -1 before the first."""
-        return max(self._snapshots.latest(), self._changes.latest())
+        return max((layer.version for layer in self._stored_layers()), default=-1)
 
     def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table as of `version`, by default the latest.
@@ -92,37 +91,71 @@ class KeyedTable:
         `only` is a stored table with one row per wanted key. Rows of other keys are dropped at the scan,
         and its further columns are appended.
         """
-
-        def wanted(stored: DataFrame) -> DataFrame:
-            return stored if only is None else look_up(stored, only, self._keys)
-
-        snapshot, changes = self._parts(self.version() if version is None else version)
-        rows = wanted(self._snapshots.read([snapshot])).drop("batch")
-        if not changes:
-            return rows
-        changed = wanted(self._changes.read(changes))
-        if snapshot >= 0:
+        layers = self._layers(self.version() if version is None else version)
+        changes = [layer for layer in layers if layer.tier != _SNAPSHOT_TIER]
+        rows, changed = self._rows(layers[len(changes) :]), self._rows(changes)
+        if only is not None:
+            is_near = among_values_of(only.select(self._bucket))
+            rows, changed = (look_up(part.where(is_near), only, self._keys) for part in (rows, changed))
+        if changes and changes != layers:
             changed = changed if only is None else materialize(changed, "changes")
             rows = look_up(rows, changed.select(*self._keys), self._keys, "left_anti").select(*rows.columns)
-        if len(changes) > 1:
-            age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch")))
-            changed = changed.withColumn("_age", age).where("_age = 1")
-        return rows.union(changed.select(*rows.columns))
+        return rows.union(self._newest(changed) if len(changes) > 1 else changed).drop("bucket", "tier", "batch")
+
+    def ever_stored(self, version: int) -> DataFrame:
+        """The rows as of `version` and some that they replaced. Unlike `read`, any filter reaches the scan."""
+        return self._rows(self._layers(version)).select(*self._columns)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make `rows` the whole table as of `version`."""
-        self._snapshots.write(rows, version)
+        self._write(rows, _Layer(version, _SNAPSHOT_TIER))
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """As of `version`, let `rows` take the place of all rows that have one of their keys."""
-        if len(self._parts(version - 1)[1]) < self._changes_per_snapshot:
-            self._changes.write(rows, version)
-        else:
-            rows = materialize(rows.select(*self._columns), "changes")
-            untouched = look_up(self.read(version - 1), rows.select(*self._keys), self._keys, "left_anti")
-            self.replace(rows.unionByName(untouched), version)
-
-    def _parts(self, version: int) -> tuple[int, list[int]]:
-        """The snapshot, or -1, and the changes after it that make up a version."""
-        snapshot = self._snapshots.latest(version)
-        return snapshot, self._changes.batches(range(snapshot + 1, version + 1))
+        below, tier = self._layers(version - 1), 0
+        while sum(layer.tier == tier for layer in below) + 1 >= self._layers_per_tier:
+            tier += 1
+        if tier:
+            merged = self._rows([layer for layer in below if layer.tier < tier]).select(*self._columns, "batch")
+            rows = self._newest(merged.union(rows.select(*self._columns, F.lit(version))))
+        self._write(rows, _Layer(version, tier))
+
+    def _write(self, rows: DataFrame, layer: _Layer) -> None:
+        tier = BatchTable(self._spark, f"{self._folder}/tier={layer.tier}", f"{self._schema}, bucket string")
+        tier.write(rows.select(*self._columns, self._bucket).sortWithinPartitions("bucket"), layer.version)
+        self._own_layers.add(layer)
+        for expired in self._own_layers - {*self._layers(layer.version), *self._layers(layer.version - 1)}:
+            files, path = locate(self._spark.sparkContext, f"{self._folder}/{expired}")
+            files.delete(path, True)
+            self._own_layers.remove(expired)
+
+    def _stored_layers(self) -> list[_Layer]:
+        markers = modification_times(self._spark, self._folder, f"tier=*/batch=*/{SUCCESS_MARKER}")
+        return sorted((_Layer(_number("batch", marker), _number("tier", marker)) for marker in markers), reverse=True)
+
+    def _layers(self, version: int) -> list[_Layer]:
+        """The layers of a version, newest first. A layer has absorbed all older ones of lower tiers."""
+        stored, layers = self._stored_layers(), []
+        if len({layer.version for layer in stored if layer.version > version}) > 1:
+            raise ValueError(f"Version {version} of {self._folder} has expired.")
+        for layer in stored:
+            if layer.version <= version and (not layers or _SNAPSHOT_TIER != layers[-1].tier <= layer.tier):
+                layers.append(layer)
+        return layers
+
+    def _rows(self, layers: Sequence[_Layer]) -> DataFrame:
+        return _read_parts(self._spark, self._folder, layers, f"{self._schema}, bucket string, tier int, batch bigint")
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
+def _read_parts(spark: SparkSession, folder: str, parts: Sequence, schema: str) -> DataFrame:
+    if not parts:
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).option("basePath", folder).parquet(*(f"{folder}/{part}" for part in parts))
+
+
+def _number(name: str, path: str) -> int:
+    return int(re.findall(rf"/{name}=(\d+)", path)[-1])

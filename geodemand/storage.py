@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SMALL_TABLE_ROWS = 10_000
 
+_SMALL_TABLE_BYTES = 1 << 20
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
@@ -37,7 +38,7 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _block_folder.reset(token)
-        file_system, location = _locate(spark.sparkContext, folder)
+        file_system, location = locate(spark.sparkContext, folder)
         file_system.delete(location, True)
 
 
@@ -59,10 +60,10 @@ def materialize(table: DataFrame, label: str) -> DataFrame:
 
 def pin(table: DataFrame, label: str, small_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """Like `materialize`, for results that are usually tiny: up to `small_rows` rows stay in memory."""
-    head = table.limit(small_rows + 1).toArrow()
-    if head.num_rows > small_rows:
-        return materialize(table, label)
-    return table.sparkSession.createDataFrame(head, table.schema)
+    stored = materialize(table, label)
+    if input_bytes(stored) > _SMALL_TABLE_BYTES or len(head := stored.limit(small_rows + 1).toArrow()) > small_rows:
+        return stored
+    return table.sparkSession.createDataFrame(head, stored.schema)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -85,11 +86,12 @@ def estimated_bytes(table: DataFrame) -> int:
 def modification_times(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
     """The paths below `folder` that match a glob pattern, with their times in epoch milliseconds."""
     literal_folder = re.sub(r"[*?\[\]{}]", r"\\\g<0>", folder)
-    file_system, paths = _locate(spark.sparkContext, f"{literal_folder}/{pattern}")
+    file_system, paths = locate(spark.sparkContext, f"{literal_folder}/{pattern}")
     return {found.getPath().toString(): found.getModificationTime() for found in file_system.globStatus(paths) or []}
 
 
-def _locate(context: SparkContext, path: str):
+def locate(context: SparkContext, path: str):
+    """The Hadoop file system of a path, and the path as that file system takes it."""
     location = context._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
@@ -106,7 +108,7 @@ def _shared_folder(spark: SparkSession) -> str:
 @functools.cache
 def _application_folder(context: SparkContext, shared_folder: str) -> str:
     """Make a private folder inside the shared one. Only this new folder is removed at exit."""
-    file_system, location = _locate(context, f"{shared_folder}/geodemand-{uuid.uuid4().hex}")
+    file_system, location = locate(context, f"{shared_folder}/geodemand-{uuid.uuid4().hex}")
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return location.toString()

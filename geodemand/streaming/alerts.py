@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geodemand.operators.cleaning import clean_calls
-from geodemand.operators.corrections import ARRIVAL, ARRIVAL_SCHEMA, challenge
+from geodemand.operators.corrections import ARRIVAL, ARRIVAL_SCHEMA, challenge, table_by_incident
 from geodemand.operators.matching import with_home_station
 from geodemand.operators.ranking import values_at_ranks
 from geodemand.operators.site_index import SiteIndex
-from geodemand.operators.skew import look_up
+from geodemand.operators.skew import among_values_of, look_up
 from geodemand.sources.versioned import KeyedTable
-from geodemand.storage import pin
+from geodemand.storage import materialize, pin
 from geodemand.streaming.batch_job import BatchJob
 
 _GROUP = ["station_name", "call_year", "call_month"]
@@ -46,7 +46,7 @@ class DemandAlerts(BatchJob):
         super().__init__(folder)
         self._stations, self._records = stations, pin(records, "records")
         firsts_schema = f"incident_number string, {_GROUP_SCHEMA}, {ARRIVAL_SCHEMA}"
-        self._firsts = KeyedTable(spark, f"{folder}/first_deliveries", firsts_schema, ["incident_number"])
+        self._firsts = table_by_incident(spark, f"{folder}/first_deliveries", firsts_schema)
         self._alerts = KeyedTable(spark, f"{folder}/alerts", _ALERT_SCHEMA, _GROUP)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
@@ -55,7 +55,7 @@ class DemandAlerts(BatchJob):
         self._firsts.upsert(winners, batch_no)
 
         touched = pin(winners.unionByName(displaced).select(*_GROUP).distinct(), "months")
-        members = look_up(self._firsts.read(batch_no), touched, _GROUP, "left_semi")
+        members = self._members(touched, batch_no)
         unchanged = self._alerts.read(batch_no - 1).join(touched, _GROUP, "left_anti")
         self._alerts.replace(unchanged.unionByName(self._broken_records(members)), batch_no)
 
@@ -63,6 +63,14 @@ class DemandAlerts(BatchJob):
         """The current alerts."""
         return self._alerts.read()
 
+    def _members(self, groups: DataFrame, version: int) -> DataFrame:
+        """The incidents in some groups. Only the stored rows of those months are read."""
+        in_months = among_values_of(groups.select("call_year")) & among_values_of(groups.select("call_month"))
+        once_there = look_up(self._firsts.ever_stored(version).where(in_months), groups, _GROUP, "left_semi")
+        numbers = materialize(once_there.select("incident_number").distinct(), "numbers")
+        current = self._firsts.read(version, only=numbers)
+        return materialize(look_up(current, groups, _GROUP, "left_semi"), "members")
+
     def _broken_records(self, members: DataFrame) -> DataFrame:
         over_record = (
             members.groupBy(*_GROUP)

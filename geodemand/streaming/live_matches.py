@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from geodemand.operators.cleaning import clean_calls
 from geodemand.operators.site_index import SiteIndex
 from geodemand.operators.skew import look_up
-from geodemand.sources.versioned import BatchTable
+from geodemand.sources.versioned import KeyedTable
+from geodemand.storage import materialize
 from geodemand.streaming.batch_job import BatchJob
 
 _SCHEMA = (
@@ -22,16 +23,17 @@ class LiveMatches(BatchJob):
 
     def __init__(self, spark: SparkSession, folder: str, stations: SiteIndex):
         super().__init__(folder)
-        self._stations, self._matches = stations, BatchTable(spark, f"{folder}/matches", _SCHEMA)
+        self._stations = stations
+        # Ids mostly rise, so a batch falls into few ranges of ids, and an old redelivery adds just one.
+        id_range = F.shiftright("delivery_id", 16)
+        self._matches = KeyedTable(spark, f"{folder}/matches", _SCHEMA, ["delivery_id"], id_range)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        # Ids mostly rise, so Parquet statistics let this range skip the files of nearly all earlier batches.
-        first, last = batch.select(F.min("delivery_id"), F.max("delivery_id")).first()
-        earlier = self._matches.read().where((F.col("batch") < batch_no) & F.col("delivery_id").between(first, last))
-        unseen = look_up(batch, earlier.select("delivery_id"), ["delivery_id"], "left_anti")
+        earlier = self._matches.read(batch_no - 1, only=materialize(batch.select("delivery_id").distinct(), "ids"))
+        unseen = look_up(batch, materialize(earlier.select("delivery_id"), "redelivered"), ["delivery_id"], "left_anti")
         matched = self._stations.all_nearest(clean_calls(unseen))
-        self._matches.write(matched.select(*earlier.drop("batch").columns).distinct(), batch_no)
+        self._matches.upsert(matched.select(*earlier.columns).distinct(), batch_no)
 
     def matches(self) -> DataFrame:
         """The rows appended so far."""
-        return self._matches.read().drop("batch")
+        return self._matches.read()

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geodemand.functions.times import DAY_SECONDS, HOUR_SECONDS
 from geodemand.operators.cleaning import clean_calls
 from geodemand.operators.matching import with_home_station
 from geodemand.operators.site_index import SiteIndex
+from geodemand.operators.skew import among_values_of
 from geodemand.sources.versioned import BatchTable, KeyedTable
+from geodemand.storage import materialize
 from geodemand.streaming.batch_job import BatchJob
 
 _DELIVERY_SCHEMA = (
     "delivery_id bigint, received_at timestamp, incident_number string, station_name string, second bigint"
 )
+_COUNTED_SCHEMA = f"{_DELIVERY_SCHEMA}, day bigint, batch_no bigint"
 _LOAD_SCHEMA = "station_name string, window_start timestamp, deliveries bigint, incidents bigint"
 _WINDOW = ["station_name", "window_start"]
 
@@ -23,8 +26,8 @@ class StationLoad(BatchJob):
     """Keeps a table of sliding windows over the call times of local deliveries.
 
     A delivery is late by its own two times, not by a watermark, so the result does not depend on how
-    the feed is batched. Each batch recounts the windows it touches. The table is thus always complete,
-    and no window waits for later input to be released.
+    the feed is batched. Each batch recounts the windows it touches, reading only their days. The table is thus
+    always complete, and no window waits for later input to be released.
     """
 
     def __init__(
@@ -40,35 +43,32 @@ class StationLoad(BatchJob):
         self._stations, self._window_seconds = stations, window_seconds
         self._windows = F.window(F.timestamp_seconds("second"), f"{window_seconds} seconds", f"{slide_seconds} seconds")
         self._is_late = F.col("received_at") > F.timestamp_seconds(F.col("second") + late_after_seconds)
-        self._local = BatchTable(spark, f"{folder}/deliveries", _DELIVERY_SCHEMA)
+        self._counted = KeyedTable(spark, f"{folder}/deliveries", _COUNTED_SCHEMA, ["day", "delivery_id"], F.col("day"))
         self._late = BatchTable(spark, f"{folder}/late", _DELIVERY_SCHEMA)
         self._loads = KeyedTable(spark, f"{folder}/loads", _LOAD_SCHEMA, _WINDOW)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         local = with_home_station(clean_calls(batch), self._stations)
-        self._local.write(local.withColumn("second", F.unix_seconds("call_time")), batch_no)
-        arrived = self._local.read([batch_no])
+        seconds = F.unix_seconds("call_time").alias("second")
+        arrived = local.select("delivery_id", "received_at", "incident_number", "station_name", seconds)
+        arrived = materialize(arrived, "local-deliveries")
         self._late.write(arrived.where(self._is_late), batch_no)
+        in_time = arrived.where(~self._is_late).distinct()
+        self._counted.upsert(in_time.withColumns({"day": _day(0), "batch_no": F.lit(batch_no).cast("long")}), batch_no)
 
-        first, last = arrived.where(~self._is_late).select(F.min("second"), F.max("second")).first()
-        if first is None:
-            return
-        # Parquet statistics let this range skip the files of all but the most recent batches.
-        in_reach = F.col("second").between(first - self._window_seconds, last + self._window_seconds)
+        days_in_reach = F.explode(F.sequence(_day(-self._window_seconds), _day(self._window_seconds))).alias("day")
         recounted = (
-            self._local.read()
-            .where(in_reach & ~self._is_late)
-            .groupBy("delivery_id", "incident_number", "station_name", "second")
-            .agg(F.max("batch").alias("batch"))
+            self._counted.read(batch_no)
+            .where(among_values_of(in_time.select(days_in_reach)))
             .withColumn("window", self._windows)
             .groupBy("station_name", F.col("window.start").alias("window_start"))
             .agg(
                 F.count("*").alias("deliveries"),
                 F.count_distinct("incident_number").alias("incidents"),
-                F.max("batch").alias("batch"),
+                F.max("batch_no").alias("batch_no"),
             )
         )
-        self._loads.upsert(recounted.where(F.col("batch") == batch_no), batch_no)
+        self._loads.upsert(recounted.where(F.col("batch_no") == batch_no), batch_no)
 
     def loads(self) -> DataFrame:
         """The `deliveries` and `incidents` of every station and window that has any."""
@@ -78,3 +78,7 @@ class StationLoad(BatchJob):
         """The local deliveries that came too late to be counted, each once."""
         late = self._late.read().withColumn("call_time", F.timestamp_seconds("second"))
         return late.drop("second", "batch").distinct()
+
+
+def _day(seconds_later: int) -> Column:
+    return F.floor((F.col("second") + seconds_later) / DAY_SECONDS)

@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from geodemand.plans import sql
 from geodemand.sources.tables import SCHEMAS
@@ -68,6 +69,12 @@ def plan_of(table: DataFrame, mode: str = "formatted") -> str:
     return text.getvalue()
 
 
+def largest_task_share(table: DataFrame) -> float:
+    """The share of all rows that the largest partition has."""
+    sizes = [row["count"] for row in table.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def distances_km(points: np.ndarray, sites: np.ndarray) -> np.ndarray:
     """The distance from every point to every site, both given as rows of latitude and longitude."""
     points, sites = np.asarray(points, float)[:, None], np.asarray(sites, float)[None]

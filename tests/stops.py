@@ -6,22 +6,21 @@ import contextlib
 
 import pytest
 
-from geodemand.sources.versioned import BatchTable
+from geodemand.sources import versioned
 
 
 @contextlib.contextmanager
 def stopped_at_write(number: int):
     """Expect the enclosed job to die in its n-th table write, leaving that write's files but no marker."""
-    write, attempts = BatchTable.write, []
+    write, attempts = versioned.write_parquet, []
 
-    def write_or_die(table, rows, batch):
-        attempts.append(batch)
+    def write_or_die(rows, target):
+        attempts.append(target)
         if len(attempts) == number:
-            unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-            unmarked.parquet(table.next_folder(batch))
+            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(target)
             raise RuntimeError("stopped on purpose")
-        write(table, rows, batch)
+        write(rows, target)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-        patch.setattr(BatchTable, "write", write_or_die)
+        patch.setattr(versioned, "write_parquet", write_or_die)
         yield

@@ -1,13 +1,15 @@
 import pytest
+from pyspark.sql import functions as F
 
 from geodemand.operators.corrections import StoredCounts, StoredLog, compare_counts
 from geodemand.operators.matching import count_by_month
-from geodemand.plans import sql
+from geodemand.plans import sql, staging
 from geodemand.plans.inputs import Inputs
 from geodemand.sources.tables import CALL_COLUMNS
 from geodemand.sources.versioned import KeyedTable
-from geodemand.storage import small_table
+from geodemand.storage import materialize, small_table
 from tests.compare import ask, assert_same_rows, rows_of, run_sql
+from tests.odd_city import odd_tables, write_tables
 from tests.stops import stopped_at_write
 
 
@@ -16,15 +18,47 @@ def inputs(spark, odd_city):
     return Inputs(spark, odd_city)
 
 
-def test_upserts_replace_all_rows_of_a_key_before_and_after_a_new_snapshot(spark, tmp_path):
+def test_upserts_replace_all_rows_of_a_key_before_and_after_layers_merge(spark, tmp_path):
     schema = "key string, value int"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], changes_per_snapshot=2)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], layers_per_tier=2)
     table.replace(small_table(spark, [("a", 0), ("a", 0), ("b", 0), (None, 0)], schema), 0)
     for version, keys in enumerate(["a", "aac", "b", "c"], 1):
         table.upsert(small_table(spark, [(key, version) for key in keys], schema), version)
-    assert (tmp_path / "snapshots/batch=3").exists()
     assert rows_of(table.read()) == [("a", 2), ("a", 2), ("b", 3), ("c", 4), (None, 0)]
-    assert rows_of(table.read(2)) == [("a", 2), ("a", 2), ("b", 0), ("c", 2), (None, 0)]
+    assert rows_of(table.read(3)) == [("a", 2), ("a", 2), ("b", 3), ("c", 2), (None, 0)]
+    with pytest.raises(ValueError, match="expired"):
+        table.read(2)
+
+
+def test_files_read_and_kept_stay_level_over_fifty_batches(spark, tmp_path):
+    table, files_read = KeyedTable(spark, str(tmp_path), "id long, value int", ["id"], F.floor(F.col("id") / 10)), []
+    for version in range(50):
+        ids = spark.range(10 * version, 10 * version + 11, numPartitions=1)
+        table.upsert(ids.withColumn("value", F.lit(version)), version)
+        files_read.append(len(table.ever_stored(version).inputFiles()))
+    assert max(files_read) <= 12 and len(list(tmp_path.glob("tier=*/batch=*"))) == files_read[-1]
+    wanted = small_table(spark, [(5,), (80,), (500,)], "id long")
+    assert rows_of(table.read(only=wanted)) == [(5, 0), (80, 8), (500, 49)]
+
+
+def test_layers_that_an_earlier_run_wrote_are_never_removed(spark, tmp_path):
+    for version in range(4):
+        table = KeyedTable(spark, str(tmp_path), "id long", ["id"])
+        table.replace(spark.range(version), version)
+    assert len(list(tmp_path.glob("tier=*/batch=*"))) == 4 and table.read().count() == 3
+
+
+def test_two_successive_feeds_into_one_store_both_stand(spark, odd_city, tmp_path_factory):
+    tables, out_dir = odd_tables(), tmp_path_factory.mktemp("store")
+    first = {**tables, "call_feed": tables["call_feed"][::2]}
+    second = {**tables, "call_feed": tables["call_feed"][1::2], "call_log": []}
+    for city in (write_tables(tmp_path_factory.mktemp("city"), part) for part in (first, second)):
+        log = staging.merge_feed_into_log(spark, city, f"{out_dir}/log")
+        counts = staging.refresh_stages_from_feed(spark, city, f"{out_dir}/stages")
+    assert_same_rows(log, run_sql(odd_city, sql.statement("merge_feed_into_log")))
+    both = sql.statement("refresh_stages_from_feed")
+    rebuilt = f"SELECT * EXCLUDE occurrences_before FROM ({both}) WHERE occurrences_after > 0"
+    assert_same_rows(counts.drop("occurrences_before").where("occurrences_after > 0"), run_sql(odd_city, rebuilt))
 
 
 def test_the_merged_log_is_the_same_after_a_stop_repeats_and_reordering(spark, odd_city, inputs, tmp_path):
@@ -48,7 +82,7 @@ def test_stored_counts_agree_with_their_matches_whenever_an_update_stops(spark,
         stored.load(inputs.calls())
     with stopped_at_write(3):
         stored.apply(feed)
-    before = stored.counts()
+    before = materialize(stored.counts(), "counts")
     assert_same_rows(before, count_by_month(stored.matches()))
 
     stored.apply(feed.where("year(received_at) >= 2020"))

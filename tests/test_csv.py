@@ -2,10 +2,8 @@ import csv
 import math
 import random
 import re
-from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
 
 from geodemand.operators.columns import MissingColumnError
 from geodemand.sources import call_files
@@ -24,10 +22,6 @@ def garbled(chance, alphabet, longest):
     return "".join(chance.choices(alphabet, k=chance.randrange(longest)))
 
 
-def part_files(folder):
-    return sorted(Path(folder).glob("part-*"))
-
-
 def test_only_well_quoted_lines_with_the_right_number_of_fields_are_records(spark):
     chance = random.Random(2)
     alphabet = ['"', '""', ",", ",", "a", " ", "\\", "é", "\ufeff", "\0", "#", "NA"]
@@ -67,33 +61,26 @@ def test_long_archived_files_are_unpacked_in_pieces_under_their_header(spark, tm
     assert pieces == [["1", "2"], ["1", "3", "4", "5"], ["1", "6", "7"]]
 
 
-def test_any_text_and_number_survive_an_export(spark, tmp_path):
+@pytest.mark.parametrize("single_file", [False, True])
+def test_any_text_and_number_survive_an_export(spark, tmp_path, single_file):
     chance, schema = random.Random(3), "a string, b double, c string"
     alphabet = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "0", "#", "'", "é", "\ufeff", "\u2028", "\0", "null"]
     numbers = [chance.gauss() * 10 ** chance.randint(-30, 30) for _ in range(20_000)]
     rows = [(garbled(chance, alphabet, 5), number, garbled(chance, alphabet, 5)) for number in [*numbers, None]]
     rows += [("x,\n" * 50_000, 5e-324, None), (None, None, None), ("", math.nan, ""), ("", math.inf, "")]
-    write_csv(small_table(spark, rows, schema), str(tmp_path))
+    write_csv(small_table(spark, rows, schema), f"{tmp_path}/table.csv", single_file)
     expected = [(a or None, b if b and math.isfinite(b) else None, c or None) for a, b, c in rows]
-    assert rows_of(read_csv(spark, str(tmp_path), schema)) == in_order(expected)
+    assert rows_of(read_csv(spark, f"{tmp_path}/table.csv", schema)) == in_order(expected)
 
 
 def test_an_export_replaces_the_old_one_and_has_a_header_in_every_file(spark, tmp_path):
     numbers = spark.range(0, 9, numPartitions=3).selectExpr("id", "'' AS note")
-    first = write_csv(numbers, str(tmp_path))
-    assert [path.read_text().split()[0] for path in part_files(first)] == ["id,note"] * 3
-    second = write_csv(numbers.where("id IN (1, 8)"), str(tmp_path), single_file=True)
-    assert [sorted(path.read_text().split()) for path in part_files(second)] == [["1,", "8,", "id,note"]]
-    assert rows_of(read_csv(spark, str(tmp_path), numbers.schema)) == [(1, None), (8, None)]
-
-
-def test_a_failed_export_leaves_the_old_one_and_other_files_alone(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep")
-    write_csv(spark.range(2), str(tmp_path))
-    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
-        write_csv(spark.range(9).selectExpr("1 div (id - 8) AS id"), str(tmp_path))
-    assert rows_of(read_csv(spark, str(tmp_path), "id bigint")) == [(0,), (1,)]
-    assert (tmp_path / "notes.txt").read_text() == "keep"
+    target = tmp_path / "numbers.csv"
+    write_csv(numbers, str(target))
+    assert [path.read_text().split()[0] for path in sorted(target.glob("part-*"))] == ["id,note"] * 3
+    write_csv(numbers.where("id IN (1, 8)"), str(target), single_file=True)
+    assert sorted(target.read_text().split()) == ["1,", "8,", "id,note"]
+    assert rows_of(read_csv(spark, str(target), numbers.schema)) == [(1, None), (8, None)]
 
 
 def test_names_and_types_of_an_unknown_file_are_inferred(spark, tmp_path):

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from geodemand.operators.forerunners import latest_forerunners
+from geodemand.operators.forerunners import LANE_REPORTS, latest_forerunners
 from geodemand.storage import small_table
 from tests.compare import distances_km, rows_of
 
@@ -38,9 +38,22 @@ def search_all_pairs(reports):
         pytest.param(crowd((89.995, 0), (0.005, 180), range(-9000, 9000)), id="around the pole"),
     ],
 )
-def test_forerunners_equal_a_search_of_all_pairs(spark, settings, reports):
+@pytest.mark.parametrize("lane_reports", [LANE_REPORTS, 150])
+def test_forerunners_equal_a_search_of_all_pairs(spark, settings, reports, lane_reports):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
     rows = [(number, datetime.fromtimestamp(second, UTC), *point) for number, second, *point in reports]
     calls = small_table(spark, rows * 2, SCHEMA)
-    found = latest_forerunners(calls).withColumn("call_time", F.unix_seconds("call_time"))
+    found = latest_forerunners(calls, lane_reports=lane_reports).withColumn("call_time", F.unix_seconds("call_time"))
     assert rows_of(found) == list(search_all_pairs(reports))
+
+
+def test_two_large_crowds_in_one_block_are_searched_without_trying_all_pairs(spark):
+    """The crowds are 550 m apart in one second. Trying their ten billion pairs would take a quarter of an hour."""
+    calls = spark.range(200_000).selectExpr(
+        "format_string('F%06d', id) AS incident_number",
+        "timestamp_seconds(3000) AS call_time",
+        "44.2D + 0.005 * (id div 100000) + id % 400 * 1e-6 AS latitude",
+        "-131.5D + (id % 100000 div 400) * 1e-6 AS longitude",
+    )
+    found = latest_forerunners(calls).groupBy("earlier_incident").count()
+    assert rows_of(found) == [("F000000", 99_999), ("F000001", 1), ("F100000", 99_999), ("F100001", 1)]

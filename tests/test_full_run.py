@@ -1,8 +1,8 @@
 from geodemand.__main__ import main
+from geodemand.functions.times import CALL_TIME_FORMATS, LOCAL_TIME_FORMATS
 from geodemand.ml.model import NeuralRegressionModel
 from geodemand.plans import full_run, sql
 from geodemand.sources.csv_tables import read_any_csv
-from geodemand.sources.editions import current_edition
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 # Made-up files in the layout that cities publish.
@@ -30,7 +30,41 @@ def test_plain_files_become_stages_a_model_and_reports(spark, tmp_path, capsys):
     rerun = full_run.run_from_files(spark, str(tmp_path), calls_file="not read", force=False, maxEpochs=1)
     assert rows_of(rerun.stages.counts.table) == [(2011, 11, "Aid", "01", 2), (2011, 12, "Fire", "02", 1)]
     for report, column in [("model_metrics.csv", "rmse"), ("model_importances.csv", "importance")]:
-        assert column in read_any_csv(spark, current_edition(spark, f"{tmp_path}/{report}")).columns
+        assert column in read_any_csv(spark, f"{tmp_path}/{report}").columns
+
+
+def write_calls_at(folder, times):
+    """Made-up calls next to station 01, one at each time."""
+    records = [f"Elm Av,Aid,{time},10.01,20.01,,F{number}" for number, time in enumerate(times)]
+    (folder / "calls.csv").write_text("\n".join([CALLS.splitlines()[0], *records]))
+    (folder / "city_map.csv").write_text(CITY_MAP)
+
+
+def test_a_third_date_format_and_a_zone_reach_from_the_command_line_to_the_model(spark, tmp_path):
+    write_calls_at(tmp_path, ["31.01.2020 23:30", "01.02.2020 00:10", "2.2.2020 8:00"])
+    options = ["--time-format", ".", "dd.MM.yyyy HH:mm", "--zone", "Asia/Tokyo", "--save-model", f"{tmp_path}/model"]
+    main(["train", str(tmp_path), *options], spark)
+    assert rows_of(spark.table("counts")) == [(2020, 1, "Aid", "01", 1), (2020, 2, "Aid", "01", 2)]
+    assert "station_name=01" in NeuralRegressionModel.load(f"{tmp_path}/model").encoding.input_names
+
+
+def test_local_times_keep_their_month_and_a_rerun_replaces_the_single_files(spark, tmp_path):
+    options = {"formats": (*CALL_TIME_FORMATS, *LOCAL_TIME_FORMATS), "zone": "America/Los_Angeles", "maxEpochs": 1}
+    (tmp_path / "counts.csv").write_text("from,an,older,run\n")
+    in_june = ["2017-07-01T03:00:00 Z", "6/30/2017 11:59:59 pm ", "2017-6-30"]
+    in_march = ["2017-03-12T02:30:00", " 03/01/2017"]
+    unreadable = ["7/04/2017 13:00:00 PM", "2017-07-04T10:00:00 +25", "2017-07-04 noon", "2017-02-30", "soon"]
+    write_calls_at(tmp_path, [*in_june, *in_march, *unreadable, ""])
+    run = full_run.run_from_files(spark, str(tmp_path), single_files=True, **options)
+    assert run.unreadable_times == len(unreadable)
+    assert sorted((tmp_path / "counts.csv").read_text().split()[1:]) == ["2017,3,Aid,01,2", "2017,6,Aid,01,3"]
+    assert len((tmp_path / "matches.csv").read_text().split()) == 6
+
+
+def test_handed_counts_without_a_year_are_trained_on(spark, odd_city, tmp_path):
+    (tmp_path / "counts.csv").write_text("Ocurrences,Month,Type,Station_Name\n5,1,Aid,01\n7,2,Aid,01\n")
+    scored = full_run.train_from_saved_stages(spark, odd_city, str(tmp_path))
+    assert rows_of(scored.drop("subset", "predicted")) == [(None, 1, "Aid", "01", 5), (None, 2, "Aid", "01", 7)]
 
 
 def test_the_model_from_archived_files_is_trained_on_their_counts(spark, small_city):
@@ -54,4 +88,4 @@ def test_the_model_from_archived_files_is_trained_on_their_counts(spark, small_c
 def test_a_job_runs_from_the_command_line(spark, odd_city, tmp_path):
     main(["job", "monthly_counts", odd_city, "--out-dir", str(tmp_path), "--result", f"{tmp_path}/result"], spark)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), run_sql(odd_city, sql.statement("monthly_counts")))
-    assert current_edition(spark, f"{tmp_path}/counts.csv")
+    assert (tmp_path / "counts.csv/_SUCCESS").exists()

@@ -10,7 +10,7 @@ from geodemand.operators.site_index import SiteIndex
 from geodemand.plans.inputs import Inputs
 from geodemand.sources.tables import CALL_SCHEMA, MAP_SCHEMA
 from geodemand.storage import small_table
-from tests.compare import in_order, plan_of, rows_of
+from tests.compare import in_order, largest_task_share, plan_of, rows_of
 from tests.odd_city import call_row, map_row
 
 STATIONS = [map_row("A", 0.0, 0.0), map_row("B", 0.0, 2.0), map_row("C", 10.0, 10.0)]
@@ -36,11 +36,6 @@ def matches(spark, stations):
     return match_calls(small_table(spark, CALLS, CALL_SCHEMA), stations)
 
 
-def largest_task_share(table):
-    sizes = [row["count"] for row in table.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 def test_ties_and_repeats_stay_and_only_the_closest_call_of_a_number_is_matched(matches):
     pairs = ["".join(pair) for pair in rows_of(matches.select("incident_number", "station_name"))]
     assert pairs == ["I1A", "I2A", "I2B", "I3A", "I4B", "I5C", "I5C", "I6A"]
@@ -81,6 +76,7 @@ def test_copies_of_a_hot_key_are_spread_over_tasks(skewed):
     assert skew.hot_keys(skewed, "key") == [0]
     plain, spread = (skew.rows_at_minimum(skewed, "key", "value", hot) for hot in ([], [0]))
     assert rows_of(spread) == rows_of(plain)
+    assert plan_of(skew.rows_at_minimum(skewed, "key", "value", [0]), "simple").count("Range (") == 2
     assert largest_task_share(spread) < 0.15 < 0.4 < largest_task_share(plain)
 
 

@@ -9,7 +9,6 @@ from geodemand.ml.demand_model import INPUTS
 from geodemand.ml.model import published_model
 from geodemand.operators.matching import COUNT_KEYS
 from geodemand.plans import models
-from geodemand.sources.editions import current_edition
 from geodemand.sources.versioned import BatchTable
 from geodemand.storage import small_table
 from tests.compare import ask, rows_of
@@ -95,7 +94,8 @@ def test_the_forecast_matches_history_with_its_zeros_and_replaces_only_its_year(
     for older_year in (year - 1, year):
         saved.write(small_table(spark, [(older_year, 1, "Aid", "A", -1.0)], models.FORECAST_SCHEMA), older_year)
     forecast = models.forecast_next_year(spark, small_city, str(tmp_path)).toPandas()
-    assert rows_of(saved.read().where("predicted < 0").select("forecast_year")) == [(year - 1,)]
+    plainly_read = spark.read.parquet(f"{tmp_path}/forecasts")
+    assert rows_of(plainly_read.where("predicted < 0").select("forecast_year")) == [(year - 1,)]
     assert (forecast.forecast_year == year).all()
     assert len(forecast) == 12 * counts.call_type.nunique() * ask(small_city, "FROM stations").station_name.nunique()
 
@@ -130,7 +130,7 @@ def test_each_year_is_predicted_from_the_others(spark, small_city, counts, tmp_p
     folds = models.cross_validate_demand_model(spark, small_city, str(tmp_path)).toPandas()
     assert_same_counts(folds, counts)
     assert error_ratio(folds, folds.baseline) <= 0.5
-    report = spark.read.parquet(current_edition(spark, f"{tmp_path}/fold_errors"))
+    report = spark.read.parquet(f"{tmp_path}/fold_errors")
     reported = dict(report.select("call_year", "mse").collect())
     for year, fold in folds.groupby("call_year"):
         np.testing.assert_allclose(fold.baseline, counts[counts.call_year != year].occurrences.mean())
@@ -152,3 +152,9 @@ def test_the_hourly_model_learns_from_a_complete_grid(spark, small_city):
     assert len(scored) == busy.call_year.nunique() * busy.station_name.nunique() * 168
     assert sorted(scored[scored.occurrences > 0].iloc[:, :5].to_numpy().tolist()) == sorted(busy.to_numpy().tolist())
     assert validation_error_ratio(scored, ["station_name", "week_day", "hour_of_day"]) <= 0.8
+
+
+def test_shuffling_the_type_or_the_station_raises_the_validation_error(spark, small_city):
+    errors = models.shuffled_input_errors(spark, small_city)
+    factors = dict(errors.select("source_column", "error_factor").collect())
+    assert factors.keys() == set(INPUTS) and min(factors["call_type"], factors["station_name"]) > 1.5

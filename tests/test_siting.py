@@ -5,10 +5,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings, strategies
 
-from geodemand.operators.transport import share_out
+from geodemand.operators.districts import draw_districts
 from geodemand.plans import geography
+from geodemand.storage import small_table
 from tests.compare import ask, distances_km, rows_of
 from tests.odd_city import call_row, map_row, write_tables
+from tests.transport import share_out
 
 
 @pytest.fixture(params=["odd_city", "tiny_city"])
@@ -72,6 +74,38 @@ def test_districts_share_out_every_cell_under_the_cap_at_nearly_the_least_distan
     assert (shares * km).sum() <= 1.05 * lower_bound(cells[:, 2], km, cap)
 
 
+def test_two_thousand_stations_share_a_hot_cell_within_the_cap_and_the_bound(spark):
+    """Prices that fall off like a cone around the hot cell give a lower bound that owes nothing to the library."""
+    sites = np.random.default_rng(2).uniform(0, 24 / 256, (2000, 2))
+    cells = np.array(list(itertools.product(range(24), repeat=2)))
+    calls = np.where((cells == 12).all(axis=1), 200_000, 700)
+    station_schema = "station_name string, station_latitude double, station_longitude double"
+    stations = small_table(spark, [(str(number), *site) for number, site in enumerate(sites)], station_schema)
+    points = small_table(spark, zip(*((cells + 0.5) / 256).T, calls), "latitude double, longitude double, calls int")
+    shares = draw_districts(points.selectExpr("*", "explode(sequence(1, calls))"), stations).toPandas()
+
+    cap, km = math.ceil(1.5 * calls.sum() / 2000), distances_km((cells + 0.5) / 256, sites)
+    assert shares.groupby("station_name").calls.sum().max() <= cap
+    assert shares.groupby(["cell_row", "cell_col"]).calls.sum().tolist() == calls.tolist()
+    assert shares.calls @ shares.distance_km <= 1.05 * ascended_bound(calls, km, cap)
+
+
+def ascended_bound(calls, km, cap):
+    """The best lower bound met while raising the prices of full names by plain supergradient steps."""
+    from_hot_cell = km[calls.argmax()]
+    cones = (np.maximum(radius - from_hot_cell, 0) for radius in np.linspace(0, from_hot_cell.max(), 30))
+    prices = max(cones, key=lambda prices: calls @ (km + prices).min(axis=1) - cap * prices.sum())
+    best, drift = 0, 0
+    for step in np.geomspace(0.02, 0.0005, 600):
+        cost = km + prices
+        cheapest = cost.argmin(axis=1)
+        best = max(best, calls @ cost[np.arange(len(calls)), cheapest] - cap * prices.sum())
+        drift = 0.8 * drift + 0.2 * np.clip(np.bincount(cheapest, calls, km.shape[1]) / cap - 1, -1, 5)
+        prices = np.maximum(prices + step * drift, 0)
+        prices = np.maximum(prices, np.sort(from_hot_cell + prices)[calls.max() // cap] - from_hot_cell)
+    return best
+
+
 ZONE = strategies.tuples(strategies.integers(1, 2), *[strategies.integers(0, 6)] * 3)
 
 

@@ -1,3 +1,4 @@
+import csv
 import os
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from geodemand import storage
 from geodemand.operators import matching
+from geodemand.operators.columns import MissingColumnError
 from geodemand.plans import staging
 from tests.compare import plan_of, rows_of
 
@@ -22,7 +24,7 @@ def run(spark, tmp_path):
 
 
 def folder_of(stage):
-    return Path(stage.edition.removeprefix("file:"))
+    return Path(stage.path)
 
 
 def files_of(stage):
@@ -36,13 +38,40 @@ def test_an_unforced_run_neither_recomputes_nor_rewrites(spark, tmp_path, run):
     assert rows_of(again.matches.table) == [("007", "old", " Aid ", 1, 2020)] * 2
 
 
-def test_a_forced_run_leaves_no_old_rows(run):
-    run("old", force=False)
-    summary = rows_of(run("new", force=True).summary())
-    assert summary == [("counts", "new", False, 1, 2), ("matches", "new", False, 2, 2)]
+def plainly_read_stations(spark, stages):
+    return [rows_of(spark.read.csv(stage.path, header=True).select("station_name")) for stage in stages]
 
 
-def test_a_restart_rebuilds_only_the_stage_whose_write_failed(run, monkeypatch):
+def test_a_forced_run_leaves_no_old_rows(spark, run):
+    run("old", force=False)
+    stages = run("new", force=True)
+    assert rows_of(stages.summary()) == [("counts", "new", False, 1, 2), ("matches", "new", False, 2, 2)]
+    assert plainly_read_stations(spark, stages) == [[("new",)] * 2, [("new",)]]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("call_type", [' Aid, "urgent" ', "two\nlines"])
+def test_a_plain_file_of_matches_is_reused_untouched(spark, tmp_path, line_end, call_type):
+    handed = tmp_path / "matches.csv"
+    with handed.open("w", newline="") as file:
+        rows = [("Year", "IncidentNumber", "Station_Name", "Type", "Month"), *[(2020, "007", "01", call_type, 3)] * 2]
+        csv.writer(file, lineterminator=line_end).writerows(rows)
+    written_at = handed.stat().st_mtime_ns
+    stages = staging.run_stages(spark, str(tmp_path), pytest.fail, force=False, single_files=True, keep_year=False)
+    assert rows_of(stages.matches.table) == [("007", "01", call_type, 3, 2020)] * 2
+    assert handed.stat().st_mtime_ns == written_at
+    with (tmp_path / "counts.csv").open(newline="") as file:
+        header = ["call_month", "call_type", "station_name", "occurrences"]
+        assert list(csv.reader(file)) == [header, ["3", call_type, "01", "2"]]
+
+
+def test_a_handed_stage_without_a_column_is_refused_by_name(spark, tmp_path):
+    (tmp_path / "matches.csv").write_text("IncidentNumber,Type,Month,Year\n")
+    with pytest.raises(MissingColumnError, match="lacks station_name"):
+        staging.run_stages(spark, str(tmp_path), pytest.fail, force=False)
+
+
+def test_a_restart_rebuilds_only_the_stage_whose_write_failed(spark, run, monkeypatch):
     count_by_month = matching.count_by_month
 
     def count_and_fail(matches):
@@ -51,8 +80,9 @@ def test_a_restart_rebuilds_only_the_stage_whose_write_failed(run, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(PySparkException, match="lost"):
         patch.setattr(matching, "count_by_month", count_and_fail)
         run("first", force=True)
-    summary = rows_of(run("second", force=False).summary())
-    assert summary == [("counts", "first", False, 1, 2), ("matches", "first", True, 2, 2)]
+    stages = run("second", force=False)
+    assert rows_of(stages.summary()) == [("counts", "first", False, 1, 2), ("matches", "first", True, 2, 2)]
+    assert plainly_read_stations(spark, stages) == [[("first",)] * 2, [("first",)]]
 
 
 def test_counts_older_than_their_matches_are_not_reused(run):
@@ -93,3 +123,14 @@ def test_only_small_results_are_pinned_in_memory(spark):
     small, large = (storage.pin(spark.range(count), "numbers", small_rows=3) for count in (3, 4))
     assert "LocalTableScan" in plan_of(small) and "Scan parquet" in plan_of(large)
     assert (small.count(), large.count()) == (3, 4)
+
+
+def test_a_large_pinned_table_is_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    assert storage.pin(spark.range(20_000).mapInArrow(count_rows, "id long"), "numbers").count() == computed.value

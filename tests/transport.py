@@ -1,4 +1,4 @@
-"""An exact solver for the small transportation problem that is left once cells are summed into zones."""
+"""An exact solver for small transportation problems, against which the districts are judged."""
 
 from __future__ import annotations
 

@@ -1,6 +1,7 @@
 import pytest
 
-from geodemand.llm import jobs, sql
+from geodemand.llm import sql
+from geodemand.llm.__main__ import main
 from geodemand.llm.bloom import FILTER_BYTES, filter_of_repeated_keys
 from geodemand.llm.exact_dedup import drop_exact_copies, exact_copies
 from geodemand.llm.tables import read_corpus_table
@@ -16,10 +17,11 @@ def test_odd_rows_are_judged_as_in_sql_with_a_roomy_or_a_full_filter(spark, smal
     assert_same_rows(exact_copies(docs, filter_bytes), run_corpus_sql(sql.EXACT_COPIES, documents=docs))
 
 
-def test_the_job_matches_its_statement(spark):
+def test_the_job_run_from_the_command_line_matches_its_statement(spark, tmp_path):
     docs = read_corpus_table(spark, data_dir("sf0.01"), "documents")
     expected = run_corpus_sql(sql.EXACT_COPIES, documents=docs)
-    assert_same_rows(jobs.find_exact_copies(spark, data_dir("sf0.01")), expected)
+    main(["find_exact_copies", data_dir("sf0.01"), f"{tmp_path}/result"], spark)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), expected)
 
 
 def test_the_filter_passes_all_repeats_across_partitions_and_few_other_keys(spark):

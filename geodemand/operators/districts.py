@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from geodemand.functions.geo import array_distance_km, map_cell
 from geodemand.operators.cleaning import STATION_COLUMNS
-from geodemand.operators.pricing import Survey, Tariff, settled_tariffs
+from geodemand.operators.pricing import Uptake, Tariff, settled_tariffs
 from geodemand.operators.skew import look_up
 from geodemand.shipping import ship_with_tasks
 from geodemand.storage import materialize, small_table
@@ -34,7 +34,7 @@ _TILE_BITS = 3
 # A name that costs this many softnesses more than the cheapest would get less than a billionth of a cell.
 _REACH = 21
 _SOURCES_PER_NAME = 32
-_SURVEY_COLUMNS = ("flow", "km", "soft_cost", "least_cost")
+_UPTAKE_COLUMNS = ("flow", "km", "soft_cost", "least_cost")
 _SHARE_SCHEMA = "cell_row int, cell_col int, name_no bigint, calls bigint, distance_km double"
 
 
@@ -91,9 +91,9 @@ def draw_districts(
 def _proven_shares(cells: DataFrame, sites: _Sites, cap: int, tolerance: float) -> DataFrame:
     """Lower the softness until whole shares come within `tolerance` of the bound that the prices give."""
     spacing_km = np.median(array_distance_km(sites.latitude[0], sites.longitude[0], sites.latitude, sites.longitude))
-    survey, name_count, least_km = functools.partial(_survey, cells, sites), sites.name_no[-1] + 1, 0.0
+    measure, name_count, least_km = functools.partial(_measure, cells, sites), sites.name_no[-1] + 1, 0.0
     softness = max(spacing_km / math.sqrt(name_count), 0.01)
-    for tariff, found in settled_tariffs(survey, name_count, cap, softness, slack=tolerance / 5):
+    for tariff, found in settled_tariffs(measure, name_count, cap, softness, slack=tolerance / 5):
         least_km = max(least_km, found.least_cost - cap * tariff.prices.sum())
         if found.km <= (1 + tolerance / 2) * least_km:
             shares = _whole_shares(cells, sites, tariff, cap)
@@ -102,17 +102,17 @@ def _proven_shares(cells: DataFrame, sites: _Sites, cap: int, tolerance: float)
     raise ArithmeticError(f"No districts could be proven to lie within {tolerance:%} of the best; allow more.")
 
 
-def _survey(cells: DataFrame, sites: _Sites, tariff: Tariff) -> Survey:
+def _measure(cells: DataFrame, sites: _Sites, tariff: Tariff) -> Uptake:
     """One Spark aggregate, which returns one row per name."""
-    schema = "name_no bigint, favourite bigint, " + ", ".join(f"{column} double" for column in _SURVEY_COLUMNS)
+    schema = "name_no bigint, favourite bigint, " + ", ".join(f"{column} double" for column in _UPTAKE_COLUMNS)
     flows = cells.mapInArrow(functools.partial(_sum_flows, sites, tariff), schema)
     sources = F.sort_array(F.collect_list(F.struct("flow", "name_no", "favourite")), asc=False)
     largest = F.slice(sources, 1, _SOURCES_PER_NAME)
-    sums = [F.sum(column).alias(column) for column in _SURVEY_COLUMNS]
+    sums = [F.sum(column).alias(column) for column in _UPTAKE_COLUMNS]
     totals = flows.groupBy("name_no").agg(*sums, largest.alias("sources")).toArrow().sort_by("name_no")
     flow, name, favourite = (field.to_numpy() for field in totals["sources"].combine_chunks().flatten().flatten())
     load = np.bincount(totals["name_no"], totals["flow"], len(tariff.prices))
-    return Survey(*(totals[column].to_numpy().sum() for column in _SURVEY_COLUMNS[1:]), load, name, favourite, flow)
+    return Uptake(*(totals[column].to_numpy().sum() for column in _UPTAKE_COLUMNS[1:]), load, name, favourite, flow)
 
 
 def _whole_shares(cells: DataFrame, sites: _Sites, tariff: Tariff, cap: int) -> DataFrame:
@@ -163,10 +163,10 @@ def _sum_flows(sites: _Sites, tariff: Tariff, batches: Iterator[pa.RecordBatch])
             favourites, group = np.unique(names[cost.argmin(axis=1)], return_inverse=True)
             sums = [(np.eye(len(favourites))[:, group] @ (flow * value)).ravel() for value in (1, km, soft, least)]
             keys = [np.tile(names, len(favourites)), np.repeat(favourites, len(names))]
-            flows = pa.record_batch([*keys, *sums], ["name_no", "favourite", *_SURVEY_COLUMNS])
+            flows = pa.record_batch([*keys, *sums], ["name_no", "favourite", *_UPTAKE_COLUMNS])
             tiles.append(flows.filter(sums[0] > 1e-12))
         by_source = pa.Table.from_batches(tiles).group_by(["name_no", "favourite"], use_threads=False)
-        summed = by_source.aggregate([(column, "sum") for column in _SURVEY_COLUMNS])
+        summed = by_source.aggregate([(column, "sum") for column in _UPTAKE_COLUMNS])
         yield from summed.rename_columns([name.removesuffix("_sum") for name in summed.column_names]).to_batches()
 
 

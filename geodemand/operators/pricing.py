@@ -18,7 +18,7 @@ _LEAST_SOFTNESS_KM = 1e-9
 _ACTIVE_SET_ROUNDS, _SOLVER_ROUNDS = 12, 300
 
 
-class Survey(NamedTuple):
+class Uptake(NamedTuple):
     """What the cells do at some prices, summed over all of them.
 
     `km` is their distance; `soft_cost` and `least_cost` are the soft and the true minimum of distance plus price.
@@ -43,18 +43,18 @@ class Tariff(NamedTuple):
 
 
 def settled_tariffs(
-    survey: Callable[[Tariff], Survey], names: int, cap: int, softness: float, slack: float
-) -> Iterator[tuple[Tariff, Survey]]:
-    """Yield ever harder tariffs, each with its survey, at which about `slack` of all calls at most are misplaced."""
+    measure: Callable[[Tariff], Uptake], names: int, cap: int, softness: float, slack: float
+) -> Iterator[tuple[Tariff, Uptake]]:
+    """Yield ever harder tariffs, each with its uptake, at which about `slack` of all calls at most are misplaced."""
     tariff, damping = Tariff(np.zeros(names), softness), 1 / softness
     while tariff.softness >= _LEAST_SOFTNESS_KM:
-        found = survey(tariff)
+        found = measure(tariff)
         for _ in range(_STEPS_PER_SOFTNESS):
             excess = found.load - cap
             if np.abs(excess[(tariff.prices > 0) | (excess > 0)]).sum() <= slack * found.load.sum():
                 break
             step, promised = _newton_step(found, excess, tariff, damping * np.maximum(found.load, cap))
-            trial = survey(moved := tariff._replace(prices=tariff.prices + step))
+            trial = measure(moved := tariff._replace(prices=tariff.prices + step))
             gained = trial.soft_cost - found.soft_cost - cap * step.sum()
             if gained > 0:
                 tariff, found = moved, trial
@@ -63,7 +63,7 @@ def settled_tariffs(
         tariff, damping = tariff._replace(softness=tariff.softness / _COOLING), damping * _COOLING
 
 
-def _newton_step(found: Survey, excess: np.ndarray, tariff: Tariff, damping: np.ndarray) -> tuple[np.ndarray, float]:
+def _newton_step(found: Uptake, excess: np.ndarray, tariff: Tariff, damping: np.ndarray) -> tuple[np.ndarray, float]:
     """The change that is expected to remove the excess without making a price negative, and its expected gain."""
     names = len(excess)
     favoured = np.bincount(found.favourite, found.flow, names)

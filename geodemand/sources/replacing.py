@@ -15,7 +15,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geodemand.storage import locate, modification_times
+from geodemand.storage import locate
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -32,15 +32,15 @@ def replacing(spark: SparkSession, target: str, single_file: bool = False) -> It
     files, path = locate(spark.sparkContext, target)
     path = files.makeQualified(path)
     _require_replaceable(files, path)
-    _, draft = locate(spark.sparkContext, f"{path.getParent().toString()}/_drafts/{uuid.uuid4().hex}")
+    _, draft = locate(spark.sparkContext, f"{path.getParent().toString()}/_draft-{uuid.uuid4().hex}")
     try:
         yield draft.toString()
         files.createNewFile(draft.suffix(f"/{SUCCESS_MARKER}"))
-        (finished,) = modification_times(spark, draft.toString(), "part-*") if single_file else [draft.toString()]
+        finished = _only_part(files, draft) if single_file else draft
         if files.exists(path):
             moment = datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%fZ")
             _rename(spark, path.toString(), f"{path.getParent().toString()}/_replaced/{path.getName()}/{moment}")
-        _rename(spark, finished, path.toString())
+        _rename(spark, finished.toString(), path.toString())
     finally:
         files.delete(draft, True)
 
@@ -71,6 +71,13 @@ def _require_replaceable(files, path) -> None:
                 raise FileExistsError(f"{path.toString()} holds {name}, which is no saved result. Choose another path.")
 
 
+def _only_part(files, draft):
+    """The draft's one part, less the checksum file that would make it unreadable once another tool edits it."""
+    (part,) = (entry.getPath() for entry in files.listStatus(draft) if entry.getPath().getName().startswith("part-"))
+    files.delete(draft.suffix(f"/.{part.getName()}.crc"), False)
+    return part
+
+
 def _rename(spark: SparkSession, source: str, destination: str) -> None:
     (files, old), (_, new) = (locate(spark.sparkContext, path) for path in (source, destination))
     if not (files.mkdirs(new.getParent()) and files.rename(old, new)):

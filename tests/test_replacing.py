@@ -49,7 +49,12 @@ def test_a_failed_write_leaves_the_old_result_and_no_draft(spark, tmp_path):
     with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
         write_csv(spark.range(0, 9, numPartitions=1).selectExpr("1 div (id - 8) AS id"), f"{tmp_path}/numbers.csv")
     assert rows_of(plain_read(spark, tmp_path / "numbers.csv")) == [("0",), ("1",)]
-    assert not list((tmp_path / "_drafts").iterdir())
+    assert [path.name for path in tmp_path.iterdir()] == ["numbers.csv"]
+
+
+def test_a_single_file_has_no_side_files(spark, tmp_path):
+    write_csv(spark.range(0), f"{tmp_path}/numbers.csv", single_file=True)
+    assert [(path.name, path.read_text()) for path in tmp_path.iterdir()] == [("numbers.csv", "id\n")]
 
 
 def test_a_folder_of_other_files_is_refused(spark, tmp_path):

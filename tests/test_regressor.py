@@ -96,7 +96,7 @@ def test_weights_depend_neither_on_partitioning_nor_on_held_out_labels(planted):
 
 def test_each_of_twenty_thousand_levels_is_learnt(spark):
     rows = spark.range(20_000).selectExpr("string(id) AS x", "double(pmod(hash(id), 3)) AS label")
-    model = NeuralRegressor(hiddenLayers=[32, 16], maxEpochs=660).fit(rows)
+    model = NeuralRegressor(hiddenLayers=[64, 16], maxEpochs=480).fit(rows)
     assert len(model.encoding.input_names) == 20_000
     assert model.transform(rows).where("round(prediction) <> label").count() == 0
 

@@ -19,7 +19,7 @@ from geodemand.storage import locate
 
 SUCCESS_MARKER = "_SUCCESS"
 
-_PART_OF_A_TABLE = re.compile(r"[_.]|part-|\w+=")
+_PART_OF_A_TABLE = re.compile(r"_temporary$|\..+\.crc$|part-|\w+=")
 
 
 @contextlib.contextmanager

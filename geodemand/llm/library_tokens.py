@@ -29,8 +29,9 @@ class LibraryTokens:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(self._whole)
-        probe = pa.array([_PROBE])
+        self._cache = WordCache(self._new_words)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([_PROBE, *(f"a{token}z {token.upper()}." for token in added)])
         self.encode = self._word_by_word if self._word_by_word(probe).equals(self._whole(probe)) else self._whole
 
     def _whole(self, texts: pa.Array) -> pa.ListArray:
@@ -46,3 +47,10 @@ class LibraryTokens:
     def _words(self, words: pa.Array) -> pa.ListArray:
         is_latin = pc.match_substring_regex(words, _LATIN_WORD)
         return encode_without_marks(pc.if_else(is_latin, pc.utf8_lower(words), words), is_latin, self._cache)
+
+    def _new_words(self, words: pa.Array) -> pa.ListArray:
+        """Words of the letters a to z need no normalising or splitting, which take most of the library's time."""
+        is_bare, tokenize = pc.match_substring_regex(words, "^[a-z]+$"), self._tokenizer.model.tokenize
+        bare = ([token.id for token in tokenize(word)] for word in words.filter(is_bare).to_pylist())
+        bare_first = pa.concat_arrays([pa.array(bare, TOKEN_IDS), self._whole(words.filter(pc.invert(is_bare)))])
+        return bare_first.take(pc.sort_indices(pc.sort_indices(pc.invert(is_bare))))

@@ -58,17 +58,21 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", sizes: str | None = None
+) -> DataFrame:
     """Join `rows`, which may be skewed, with a stored `table` that has few rows per key.
 
-    The table is broadcast if its size allows. If not, `rows` is scanned for hot keys, which are salted.
+    The table is broadcast if its size allows. If not, hot keys are salted. They are read from the table's
+    column `sizes`, if it has one that counts the rows of each key, and otherwise found by a scan of `rows`.
     """
     size = estimated_bytes(table)
     # Compressed files can hide many rows, so all but the smallest tables are counted too.
     if size <= BROADCAST_BYTES and (size <= _SURELY_SMALL_BYTES or _has_few_rows(table)):
         return rows.join(F.broadcast(table), list(keys), how)
     key_hash = F.xxhash64(*keys)
-    if not (hot := hot_keys(rows.withColumn("_hash", key_hash), "_hash")):
+    hot = _largest_keys(table, key_hash, sizes) if sizes else hot_keys(rows.withColumn("_hash", key_hash), "_hash")
+    if not hot:
         return rows.join(table, list(keys), how)
     salts = F.when(key_hash.isin(*hot), _SALTS_PER_CORE * core_count(rows)).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
@@ -103,5 +107,10 @@ def among_values_of(column: DataFrame) -> Column:
     return F.col(*column.columns).isin(values) if len(values) <= _MOST_LISTED_VALUES else F.lit(True)
 
 
+def _largest_keys(table: DataFrame, key: Column, sizes: str) -> list:
+    largest = table.where(F.col(sizes) >= HOT_KEY_ROWS).orderBy(F.desc(sizes))
+    return [value for (value,) in largest.select(key).take(_MOST_HOT_KEYS)]
+
+
 def _has_few_rows(table: DataFrame) -> bool:
     return table.count() <= BROADCAST_ROWS

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from geodemand.operators import demand, matching, regions
+from geodemand.operators import demand, matching, regions, skew
 from geodemand.operators.site_index import SiteIndex
 from geodemand.storage import input_bytes, materialize
 from tests.compare import largest_task_share
@@ -33,6 +33,15 @@ def test_the_grid_of_types_and_stations_is_dealt_evenly_before_months_are_added(
     assert largest_task_share(demand.types_by_stations(counts, stations)) < 0.3
 
 
+@pytest.mark.parametrize("sizes", [None, "count"], ids=["sampled", "counted"])
+def test_a_hot_key_is_looked_up_in_several_tasks(spark, everything_is_large, settings, sizes):
+    settings({"spark.sql.shuffle.partitions": "11"})
+    rows = spark.range(0, 1200, numPartitions=12).selectExpr("if(id % 4 = 0, id, -1) AS key")
+    found = skew.look_up(rows, materialize(rows.groupBy("key").count(), "counts"), ["key"], sizes=sizes)
+    assert dict(found.groupBy("count").agg(F.count("*")).collect()) == {1: 300, 900: 900}
+    assert largest_task_share(found) < 0.35
+
+
 def test_a_city_falls_into_many_first_tiles(large_log):
     cells = regions.dense_cells(large_log, factor=0)
     cell_ids = cells.selectExpr(f"cell_row * {regions._ROW_STEP}L + cell_col AS cell")

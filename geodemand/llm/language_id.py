@@ -83,7 +83,7 @@ class LanguageModel:
             has_words = totals[:, -1] > 0
             means = totals[has_words, :-1] / totals[has_words, -1:]
             names[has_words] = np.array(self.languages, object)[means.argmax(axis=1)]
-            confidence[has_words] = 1 / np.exp(means - means.max(axis=1, keepdims=True)).sum(axis=1)
+            confidence[has_words] = means.any(axis=1) / np.exp(means - means.max(axis=1, keepdims=True)).sum(axis=1)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(confidence)], ["lang_pred", "score"])
 
     def _text_totals(self, texts: pa.Array) -> np.ndarray:
@@ -128,8 +128,8 @@ def fit_language_model(
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its `score` between 0 and 1, from the whole `text` and nothing else.
 
-    A text that is null or has no letter is `und` with score 0. Ties, as for a script that no language knows,
-    go to the first language by name, with a score of one over the number of tied languages.
+    A text that is null or has no letter is `und` with score 0. Ties go to the first language by name. So does
+    a text of which no language knows a single letter, but with score 0, however few the languages are.
     """
     return with_fields(docs, _prediction(model))
 

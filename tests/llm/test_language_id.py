@@ -68,6 +68,13 @@ def test_texts_without_letters_are_undetermined_and_dropped_with_unknown_scripts
     assert sorted(row.doc_id for row in kept.where("doc_id IN (0, 1, 2, 20, 30, 31, 32)").collect()) == [20, 20, 31]
 
 
+def test_an_unknown_script_is_dropped_also_by_a_model_of_one_language(spark):
+    model = fit_language_model(documents(spark, LESSONS[:3], SCHEMA))
+    docs = documents(spark, [(1, "kalo mine"), (2, "你好 世界")])
+    assert rows_of(with_language(docs, model).select("doc_id", "lang_pred", "score")) == [(1, "aa", 1), (2, "aa", 0)]
+    assert rows_of(drop_unclear_languages(docs, model).select("doc_id")) == [(1,)]
+
+
 def test_a_model_of_nothing_determines_nothing(spark):
     empty = documents(spark, [], SCHEMA)
     model = fit_language_model(empty)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geodemand.operators.skew import look_up
 from geodemand.storage import materialize
 
 
@@ -13,21 +14,22 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In a step, every node takes the name of the first of itself and its neighbours in a pseudo-random order, and
     nodes of one name merge. The graph shrinks by a constant factor each time, so even long chains take few steps.
-    Every step is stored, which bounds the work after a lost executor and lets Spark split the joins of hubs.
+    Every step is stored, which bounds the work after a lost executor, and the joins on hubs are salted.
     """
     links, steps = _stored(links), []
     while not steps or not links.isEmpty():
         both_ways = links.union(links.select("other", "node"))
         first = F.least(_precedence("node", len(steps)), _precedence("other", len(steps)))
-        names = materialize(both_ways.groupBy("node").agg(F.min(first)["name"].alias("label")), "names")
+        names = both_ways.groupBy("node").agg(F.min(first)["name"].alias("label"), F.count("*").alias("degree"))
+        names = materialize(names, "names")
         steps.append(names)
         for _ in ("node", "other"):
-            links = links.join(names, "node").select(F.col("other").alias("node"), F.col("label").alias("other"))
+            links = look_up(links, names, ["node"], sizes="degree").selectExpr("other AS node", "label AS other")
         links = _stored(links)
 
-    labels = steps.pop()
+    labels = steps.pop().drop("degree")
     for names in reversed(steps):
-        renamed = names.join(labels.toDF("label", "later"), "label", "left")
+        renamed = look_up(names, labels.toDF("label", "later"), ["label"], "left")
         labels = materialize(renamed.select("node", F.coalesce("later", "label").alias("label")), "labels")
     return labels
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from geodemand.llm.bloom import FILTER_BYTES, filter_of_repeated_keys
 from geodemand.llm.columns import WHITE_SPACE, text_or_empty, text_version
 from geodemand.llm.survivors import surviving_documents
+from geodemand.operators.skew import look_up
 from geodemand.storage import materialize
 
 
@@ -50,8 +51,7 @@ def _decide(docs: DataFrame, filter_bytes: int) -> DataFrame:
     precedence = F.struct(-F.col("length"), F.isnull("doc_id"), "doc_id", "version", "row")
     groups = suspects.groupBy("text_sha256").agg(F.min(precedence).alias("best"), F.count("*").alias("group_size"))
     groups = groups.selectExpr("text_sha256", "group_size", "best.doc_id AS keep_id", "best.row AS keep_row")
-    # Spark splits the partition of a very large group only in a join of two stored tables.
-    compared = suspects.join(materialize(groups, "groups"), "text_sha256")
+    compared = look_up(suspects, materialize(groups, "groups"), ["text_sha256"], sizes="group_size")
 
     alone = {"group_size": F.lit(1).cast("long"), "keep_id": F.col("doc_id"), "keep_row": F.col("row")}
     decided = digests.where(~is_suspect).withColumns(alone).unionByName(compared)

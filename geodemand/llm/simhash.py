@@ -23,6 +23,7 @@ from geodemand.llm.columns import in_chunks, text_or_empty, text_version
 from geodemand.llm.components import connected_components
 from geodemand.llm.survivors import surviving_documents
 from geodemand.llm.trie_join import spanning_links
+from geodemand.operators.skew import look_up
 from geodemand.storage import materialize
 
 SHINGLE_WORDS = 3
@@ -78,11 +79,12 @@ def _classify(docs: DataFrame, shingle_words: int, max_distance: int, trie_rows:
     distinct = materialize(distinct, "distinct-simhashes")
 
     labels = connected_components(hamming_links(distinct, max_distance, trie_rows)).toDF("fingerprint", "label")
-    own_label = F.coalesce("label", "fingerprint")
+    grouped = distinct.join(labels, "fingerprint", "left").where(F.isnotnull("label") | (F.col("copies") > 1))
+    grouped = materialize(grouped.withColumn("label", F.coalesce("label", "fingerprint")), "grouped-simhashes")
     totals = F.min("first").alias("first"), F.sum("copies").alias("component_size")
-    components = distinct.join(labels, "fingerprint", "left").groupBy(own_label.alias("label")).agg(*totals)
-    components = materialize(components.where(F.col("component_size") > 1), "components")
-    joined = prints.join(labels, "fingerprint", "left").withColumn("label", own_label).join(components, "label", "left")
+    components = materialize(grouped.groupBy("label").agg(*totals), "components")
+    members = look_up(grouped.drop("first"), components, ["label"], sizes="component_size").drop("label")
+    joined = look_up(prints, materialize(members, "members"), ["fingerprint"], "left", sizes="copies")
     return joined.withColumn("first", F.coalesce("first", _precedence())).fillna({"component_size": 1})
 
 

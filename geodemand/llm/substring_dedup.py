@@ -34,6 +34,7 @@ from geodemand.llm.arrays import (
 from geodemand.llm.columns import IS_SPACE_BYTE, free_name, text_version
 from geodemand.llm.relative_lz import long_factors
 from geodemand.llm.shared_hashes import shared_hashes
+from geodemand.operators.skew import look_up
 from geodemand.storage import materialize
 
 WINDOW_WORDS = 13
@@ -61,8 +62,8 @@ def duplicate_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFr
     firsts = _finish(firsts.withColumn("place", F.xxhash64("digest")), "first-blocks")
     factors = _finish(_parse_against_earlier_blocks(firsts, window_words), "factors")
 
-    copies = blocks.join(firsts.selectExpr("digest", "doc_id AS source_id"), "digest").where("source_id < doc_id")
-    whole = copies.select("doc_id", "version", "start", "end", "source_id")
+    copies = look_up(blocks, firsts.selectExpr("digest", "doc_id AS source_id"), ["digest"])
+    whole = copies.where("source_id < doc_id").select("doc_id", "version", "start", "end", "source_id")
     partial = blocks.join(factors, ["digest", "doc_id"])
     partial = partial.selectExpr("doc_id", "version", "start + first_word", "start + end_word", "source_id")
     return whole.union(partial).distinct()
@@ -109,10 +110,10 @@ def _suspect_blocks(texts: DataFrame, window: int) -> DataFrame:
 def _parse_against_earlier_blocks(blocks: DataFrame, window: int) -> DataFrame:
     """The long factors of distinct blocks. A block meets at most two references for each of its windows."""
     pairs = shared_hashes(blocks.select(*_BLOCK, "text"), functools.partial(_window_entries, window))
-    pairs = pairs.where(F.col("first_doc_id") < F.col("doc_id")).distinct()
+    pairs = _finish(pairs.where(F.col("first_doc_id") < F.col("doc_id")).distinct(), "block-pairs")
     sources = blocks.select(F.col("doc_id").alias("first_doc_id"), F.col("place").alias("first_place"), "text")
     in_order = F.sort_array(F.collect_list(F.struct("first_doc_id", "text"))).alias("references")
-    references = pairs.join(sources, ["first_doc_id", "first_place"]).groupBy(*_BLOCK).agg(in_order)
+    references = look_up(pairs, sources, ["first_doc_id", "first_place"]).groupBy(*_BLOCK).agg(in_order)
     parse = functools.partial(_parse_blocks, window)
     return blocks.join(references, _BLOCK).mapInArrow(parse, from_arrow_schema(_FACTORS))
 

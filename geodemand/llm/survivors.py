@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geodemand.llm.bloom import filter_of_keys
-from geodemand.llm.columns import free_name, text_version
+from geodemand.llm.columns import text_version
+from geodemand.operators.skew import look_up
 from geodemand.storage import materialize
 
 
@@ -16,11 +17,12 @@ def surviving_documents(docs: DataFrame, contested: DataFrame) -> DataFrame:
     `contested` has `doc_id`, `version` (see `text_version`) and `kept` for the members of all groups of
     two or more. Only documents whose ids pass a Bloom filter of these are shuffled.
     """
-    same_id, version, same_version, kept = (free_name(docs, name) for name in ("_id", "_version", "_same", "_kept"))
-    decisions = materialize(contested.groupBy("doc_id", "version").agg(F.bool_or("kept").alias("kept")), "decisions")
+    verdict = F.bool_or("kept").alias("kept"), F.count("*").alias("repeats")
+    decisions = materialize(contested.groupBy("doc_id", "version").agg(*verdict), "decisions")
     is_suspect = filter_of_keys(decisions, "doc_id").might_hold("doc_id")
-    suspects = docs.where(is_suspect).withColumn(version, text_version())
-    is_same_row = F.col("doc_id").eqNullSafe(F.col(same_id)) & (F.col(version) == F.col(same_version))
-    judged = suspects.join(decisions.toDF(same_id, same_version, kept), is_same_row, "left")
-    winners = judged.where(F.coalesce(kept, F.lit(True))).dropDuplicates(["doc_id", version])
-    return docs.where(~is_suspect).union(winners.drop(version, same_id, same_version, kept))
+    # With one key that is never null, the join's partitioning also serves to drop repeated rows.
+    key = F.concat_ws(":", "doc_id", "version").alias("key")
+    suspects = docs.where(is_suspect).select("doc_id", text_version().alias("version"), F.struct("*").alias("row"))
+    judged = look_up(suspects.select(key, "row"), decisions.select(key, "kept", "repeats"), ["key"], "left", "repeats")
+    winners = judged.where(F.coalesce("kept", F.lit(True))).dropDuplicates(["key"])
+    return docs.where(~is_suspect).union(winners.select("row.*"))

@@ -23,7 +23,7 @@ from geodemand.llm.arrays import CHUNK_BYTES, chunk_slices
 from geodemand.llm.capture_index import BLOCK_LINES, search_index, url_key, write_index
 from geodemand.llm.columns import WHITE_SPACE, text_or_empty
 from geodemand.llm.warc_records import REVISIT_PROFILE, format_record, parse_record
-from geodemand.operators.skew import task_count
+from geodemand.operators.skew import look_up, task_count
 from geodemand.storage import materialize, modification_times
 
 LEAST_REVISIT_BYTES = 100
@@ -65,7 +65,8 @@ def write_archive(
 
     responses = captures.where(F.col("record_type") == "response")
     originals = responses.where(F.isnotnull("shared_id")).groupBy("shared_id").agg(F.min("record").alias("original"))
-    revisits = captures.where(F.col("record_type") == "revisit").join(materialize(originals, "originals"), "shared_id")
+    revisits = captures.where(F.col("record_type") == "revisit")
+    revisits = look_up(revisits, materialize(originals, "originals"), ["shared_id"])
     entries = responses.unionByName(revisits, allowMissingColumns=True).select(
         url_key(F.col("url")).alias("key"), F.to_json(F.struct("url", "record", "original")).alias("entry")
     )
@@ -122,10 +123,10 @@ def _plan_records(pages: DataFrame, least_revisit_bytes: int) -> DataFrame:
     first = F.min(F.struct(F.isnull("page_id"), "page_id", "url", "record_id")).alias("first")
     worth_sharing = pages.where(F.col("payload_bytes") >= least_revisit_bytes)
     groups = worth_sharing.groupBy("digest").agg(first, F.count("*").alias("copies"))
-    repeated = groups.where(F.col("copies") > 1).select("digest", "first.page_id", "first.url", "first.record_id")
-    repeated = materialize(repeated.toDF("digest", "shared_page", "shared_url", "shared_id"), "payloads")
+    shared = "first.page_id AS shared_page", "first.url AS shared_url", "first.record_id AS shared_id"
+    repeated = materialize(groups.where(F.col("copies") > 1).selectExpr("digest", "copies", *shared), "payloads")
     is_revisit = F.isnotnull("shared_id") & ~F.col("page_id").eqNullSafe(F.col("shared_page"))
-    return pages.join(repeated, "digest", "left").withColumns(
+    return look_up(pages, repeated, ["digest"], "left", sizes="copies").withColumns(
         {
             "record_type": F.when(is_revisit, "revisit").otherwise("response"),
             "payload": F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")),

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geodemand.llm.arrays import chunk_slices, run_numbers, run_offsets
+from geodemand.operators.skew import task_count
 
 BUCKET_TEXT_BYTES = 4 << 20
 
 _HASH, _DOC = 0, 1
-_BUCKETS_PER_PARTITION = 4
 _FIELDS = ("doc_id", "place", "first_doc_id", "first_place")
 
 
@@ -29,8 +29,8 @@ def shared_hashes(rows: DataFrame, entries_of: Callable[[pa.RecordBatch], np.nda
     and places. Wherever a document with a smaller id has the hash, some result row names one such as the first.
     """
     text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(text_bytes // BUCKET_TEXT_BYTES, _BUCKETS_PER_PARTITION * partitions)
+    tasks = task_count(rows)
+    buckets = tasks * (text_bytes // (tasks * BUCKET_TEXT_BYTES) + 1)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -38,8 +38,10 @@ def shared_hashes(rows: DataFrame, entries_of: Callable[[pa.RecordBatch], np.nda
                 yield _parcels(entries_of(batch[part]), buckets)
 
     # An entry's route depends on its neighbours, so a repeated task must meet the rows in the same order.
-    parcels = rows.sortWithinPartitions(F.xxhash64(*rows.columns)).mapInArrow(send, "bucket long, parcel binary")
-    return parcels.groupBy("bucket").applyInArrow(_match, ", ".join(f"{field} long" for field in _FIELDS))
+    parcels = rows.sortWithinPartitions(F.xxhash64(*rows.columns)).mapInArrow(send, "bucket int, parcel binary")
+    # Hashing so few buckets would give some tasks several times their share.
+    by_bucket = parcels.repartitionById(tasks, "bucket").groupBy("bucket")
+    return by_bucket.applyInArrow(_match, ", ".join(f"{field} long" for field in _FIELDS))
 
 
 def _parcels(entries: np.ndarray, buckets: int) -> pa.RecordBatch:
@@ -57,7 +59,7 @@ def _parcels(entries: np.ndarray, buckets: int) -> pa.RecordBatch:
     bucket, planes = bucket[order], np.ascontiguousarray(entries.T[chosen[order]]).view(np.uint8).T.copy()
     cuts = run_offsets(bucket).tolist()
     packed = [planes[:, start:end].tobytes() for start, end in zip(cuts, cuts[1:])]
-    return pa.record_batch({"bucket": bucket[cuts[:-1]], "parcel": pa.array(packed, pa.binary())})
+    return pa.record_batch({"bucket": bucket[cuts[:-1]].astype(np.int32), "parcel": pa.array(packed, pa.binary())})
 
 
 def _match(parcels: pa.Table) -> pa.Table:

@@ -1,11 +1,13 @@
 """One group holds most rows and nothing may be broadcast: results stay whole, and no task gets the group."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from geodemand.llm import jobs, sql
 from geodemand.llm.components import connected_components
 from geodemand.llm.exact_dedup import drop_exact_copies, exact_copies
+from geodemand.llm.shared_hashes import shared_hashes
 from geodemand.llm.simhash import near_copies
 from geodemand.llm.warc import _plan_records
 from geodemand.storage import materialize
@@ -54,6 +56,17 @@ def test_hubs_keep_all_their_neighbours(spark):
     assert rows_of(components.drop("label")) == [(151, 1), (151, 1)]
 
 
+def test_hash_buckets_are_dealt_by_number_in_one_shuffle(spark):
+    def pairwise_hashes(batch):
+        ids = batch["doc_id"].to_numpy()
+        return np.stack(((ids + 1) // 2, ids, 0 * ids))
+
+    shared = shared_hashes(documents(spark, ROWS).select("doc_id", "text"), pairwise_hashes)
+    assert plan_of(shared, "simple").count("Exchange") == 1
+    assert rows_of(shared.select("doc_id", "first_doc_id")) == [(doc, doc - 1 | 1) for doc, _ in ROWS]
+    assert largest_task_share(shared) < 0.12
+
+
 def test_a_passage_is_cut_from_most_documents_whether_alone_or_among_other_words(spark, as_folder):
     docs = documents(spark, [(doc, f"{prose(9, -doc)} {text} {doc}" if doc % 2 else text) for doc, text in ROWS])
     found = jobs.remove_repeated_passages(spark, as_folder(documents=docs))

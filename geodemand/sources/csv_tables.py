@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from geodemand.operators.columns import missing_to_null
+from geodemand.sources.joined_files import join_parts
 from geodemand.sources.replacing import is_plain_file, replacing
 
 # A value may hold line breaks, so a file cannot be read in splits. Its size is bounded instead.
@@ -26,12 +27,17 @@ def write_csv(table: DataFrame, target: str, single_file: bool = False) -> None:
     """Write a table to the folder `target`, in the place of what was there (see `replacing`).
 
     Every file has a header, and missing values are empty fields. With `single_file`, `target` is itself the
-    file. That sends all rows through one task, and is meant for handing tables to other tools.
+    file, for handing a table to other tools. Its rows are still written by all tasks, as parts that are then
+    joined (see `join_parts`), so it takes twice its space until it is finished.
     """
     rows = missing_to_null(table)
-    writer = rows.repartition(1).write if single_file else rows.write
     with replacing(table.sparkSession, target, single_file) as draft:
-        writer.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=0 if single_file else ROWS_PER_FILE).csv(draft)
+        if single_file:
+            _write_parts(rows.limit(0), f"{draft}/header")
+            _write_parts(rows, f"{draft}/rows", header=False)
+            join_parts(table.sparkSession, [f"{draft}/header", f"{draft}/rows"], f"{draft}/part-all.csv")
+        else:
+            _write_parts(rows, draft)
 
 
 def read_csv(spark: SparkSession, target: str, schema: StructType | str) -> DataFrame:
@@ -49,6 +55,10 @@ def read_any_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_DIALECT, inferSchema=True).csv(path)
 
 
+def _write_parts(rows: DataFrame, folder: str, header: bool = True) -> None:
+    rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(folder, header=header)
+
+
 def _strict_reader(spark: SparkSession, target: str) -> DataFrameReader:
     """A single file may be large, or end its lines otherwise. It is read in splits unless a value spans lines."""
     reader = spark.read.options(**_DIALECT, mode="FAILFAST")

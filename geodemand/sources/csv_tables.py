@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from geodemand.operators import skew
 from geodemand.operators.columns import missing_to_null
 from geodemand.sources.joined_files import join_parts
+from geodemand.sources.record_pieces import cut_between_records
 from geodemand.sources.replacing import is_plain_file, replacing
+from geodemand.storage import input_bytes
 
 # A value may hold line breaks, so a file cannot be read in splits. Its size is bounded instead.
 ROWS_PER_FILE = 1_000_000
@@ -42,12 +45,14 @@ def write_csv(table: DataFrame, target: str, single_file: bool = False) -> None:
 
 def read_csv(spark: SparkSession, target: str, schema: StructType | str) -> DataFrame:
     """Read what `write_csv` wrote. A header or a value that does not fit `schema` fails the job."""
-    return _strict_reader(spark, target).option("enforceSchema", False).schema(schema).csv(target)
+    reader, path = _strict_reader(spark, target)
+    return reader.option("enforceSchema", False).schema(schema).csv(path)
 
 
 def read_csv_as_text(spark: SparkSession, target: str) -> DataFrame:
     """Read well-formed CSV as text columns that are named by its header."""
-    return _strict_reader(spark, target).csv(target)
+    reader, path = _strict_reader(spark, target)
+    return reader.csv(path)
 
 
 def read_any_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -59,12 +64,21 @@ def _write_parts(rows: DataFrame, folder: str, header: bool = True) -> None:
     rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(folder, header=header)
 
 
-def _strict_reader(spark: SparkSession, target: str) -> DataFrameReader:
-    """A single file may be large, or end its lines otherwise. It is read in splits unless a value spans lines."""
+def _strict_reader(spark: SparkSession, target: str) -> tuple[DataFrameReader, str]:
+    """A reader, and the path to give it.
+
+    A single file may be large, or end its lines otherwise. It is read in splits. If a value spans lines, Spark
+    cannot split it, so a large one is first cut into pieces.
+    """
     reader = spark.read.options(**_DIALECT, mode="FAILFAST")
     if not is_plain_file(spark, target):
-        return reader.options(multiLine=True, lineSep="\n")
-    if spark.read.text(target).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
-        return reader
-    header = spark.read.text(target, lineSep="\n").first().value
-    return reader.options(multiLine=True, lineSep="\r\n" if header.endswith("\r") else "\n")
+        return reader.options(multiLine=True, lineSep="\n"), target
+    lines = spark.read.text(target)
+    if lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
+        return reader, target
+    carriage_return = "\r" if spark.read.text(target, lineSep="\n").first().value.endswith("\r") else ""
+    reader = reader.options(multiLine=True, lineSep=f"{carriage_return}\n")
+    if input_bytes(lines) <= skew.ONE_TASK_BYTES:
+        return reader, target
+    header = ",".join('"' + name.replace('"', '""') + '"' for name in reader.csv(target).columns)
+    return reader.option("recursiveFileLookup", True), cut_between_records(spark, target, header + carriage_return)

@@ -1,12 +1,13 @@
-"""A single CSV file is written by many tasks, and reads as if one had written it."""
+"""A single CSV file is written and read by many tasks, with the same rows as if one had done it."""
 
 import csv
+import random
 
 import pytest
 
 from geodemand.sources import csv_tables, joined_files
-from geodemand.sources.csv_tables import read_csv, write_csv
-from tests.compare import rows_of
+from geodemand.sources.csv_tables import read_csv, read_csv_as_text, write_csv
+from tests.compare import in_order, largest_task_share, rows_of
 
 # Made-up text with characters that need quoting or take several bytes.
 NOTE = ' 007, "é"\n€ '
@@ -58,3 +59,31 @@ def test_parts_are_joined_in_a_store_that_only_spark_reaches(spark, tmp_path, no
 def test_a_table_whose_partitions_are_all_empty_leaves_its_header(tmp_path, notes, everything_is_large):
     write_csv(notes.where("id < 0"), f"{tmp_path}/notes.csv", single_file=True)
     assert (tmp_path / "notes.csv").read_text() == "id,note\n"
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_file_whose_values_span_lines_is_read_by_many_tasks(spark, tmp_path, everything_is_large, settings, line_end):
+    settings({"spark.sql.files.maxPartitionBytes": "1000"})
+    # Made-up text in which the characters that matter to CSV are frequent. One value is longer than three splits.
+    chance, alphabet = random.Random(5), ['"', ",", "\n", "\n\n", "é", " ", "a"]
+    rows = [(str(n), *("".join(chance.choices(alphabet, k=chance.randint(1, 6))) for _ in "ab")) for n in range(1500)]
+    rows[700] = ("700", "long,\n" * 600, "z")
+    target = tmp_path / "notes.csv"
+    with target.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("id", "a", "b"), *rows])
+        file.write("last,no,end")
+    table = read_csv_as_text(spark, str(target))
+    assert table.columns == ["id", "a", "b"] and rows_of(table) == in_order([*rows, ("last", "no", "end")])
+    assert largest_task_share(table) < 0.1
+    assert list(tmp_path.iterdir()) == [target]
+
+
+def test_a_quote_inside_a_bare_field_moves_no_cut(spark, tmp_path, everything_is_large, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "200"})
+    # Made-up fields, as they stand in the file and as they read.
+    chance, fields = random.Random(6), {'5" hose': '5" hose', '"two\nlines"': "two\nlines", "plain": "plain"}
+    records = [chance.choices(list(fields), k=2) for _ in range(300)]
+    (tmp_path / "notes.csv").write_text('\na,"b\nc"\n' + "".join(f"{a},{b}\n" for a, b in records))
+    table = read_csv(spark, f"{tmp_path}/notes.csv", "a string, `b\nc` string")
+    assert rows_of(table) == in_order((fields[a], fields[b]) for a, b in records)
+    assert largest_task_share(table) < 0.1

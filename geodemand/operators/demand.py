@@ -1,7 +1,7 @@
 """Reports on how demand spreads over time, stations and call types.
 
-Every window function here runs over counts, whose number depends on the calendar and on the number of
-stations and types but not on the number of calls.
+Every window function here runs over the matches of one incident, or over counts, whose number depends on the
+calendar and on the number of stations and types but not on the number of calls.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from geodemand.functions.times import DAY_SECONDS, HOUR_SECONDS, calendar_date
 from geodemand.operators.grids import repeat_for_each
 from geodemand.operators.matching import COUNT_KEYS
-from geodemand.operators.skew import spread
+from geodemand.operators.skew import gather, hot_keys, spread
 from geodemand.storage import materialize
 
 _MONTH_NO = "call_year * 12 + call_month - 1"
@@ -91,19 +91,32 @@ def count_by_week(matches: DataFrame) -> DataFrame:
     )
 
 
-def roll_up(matches: DataFrame) -> DataFrame:
+def roll_up(matches: DataFrame, hot_numbers: Sequence[str] | None = None) -> DataFrame:
     """Matches and distinct incidents for every subset of year, station and type.
 
     A cube copies each input row eight times. Most incidents lie in a single finest group and therefore
-    add up, so they are summed first, and only the others enter the cube with their number.
+    add up, so they are summed first, and only the others enter the cube with their number. One window tells
+    them apart, in the order that matching leaves, so no task keeps a table of its incidents.
+
+    The `hot_numbers` always enter with their number, so their matches need not meet in one task. They change
+    no result, and unless given are found by a further pass over `matches`.
     """
-    dimensions = ["call_year", "station_name", "call_type"]
-    per_incident = matches.groupBy("incident_number", *dimensions).agg(F.count("*").alias("matches"))
-    is_spread = F.count("*").over(Window.partitionBy("incident_number")) > 1
+    dimensions, keys, is_hot = ["call_year", "station_name", "call_type"], ["incident_number"], F.lit(False)
+    hot = hot_keys(matches, "incident_number") if hot_numbers is None else hot_numbers
+    if hot:
+        keys, is_hot = [*keys, "_salt"], F.col("incident_number").isin(*hot)
+        matches = matches.withColumn("_salt", F.when(is_hot, F.spark_partition_id()))
+    incident, group = Window.partitionBy(*keys), F.struct(*dimensions)
+    is_spread = is_hot | (F.min(group).over(incident) != F.max(group).over(incident))
     return (
-        per_incident.withColumn("spread_number", F.when(is_spread, F.col("incident_number")))
-        .groupBy(*dimensions, "spread_number")
-        .agg(F.sum("matches").alias("matches"), F.expr("count_if(spread_number IS NULL) AS plain_incidents"))
+        gather(matches, keys)
+        .select(
+            *dimensions,
+            F.when(is_spread, F.col("incident_number")).alias("spread_number"),
+            F.count("*").over(incident).alias("copies"),
+        )
+        .groupBy(*dimensions, "spread_number", "copies")
+        .agg(F.count("*").alias("matches"), F.expr("count_if(spread_number IS NULL) div copies AS plain_incidents"))
         .cube(*dimensions)
         .agg(
             F.sum("matches").alias("matches"),

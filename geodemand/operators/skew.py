@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,8 @@ from geodemand.storage import estimated_bytes, input_bytes
 
 HOT_KEY_ROWS = 50_000
 ONE_TASK_BYTES = 8 << 20
+# Rows take about ten times their stored size while a task sorts or groups them.
+SOURCE_BYTES_PER_TASK = 8 << 20
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 10 << 20
 
@@ -20,6 +23,9 @@ _SALTS_PER_CORE = 4
 _SURELY_SMALL_BYTES = 512 << 10
 _TEXT_BYTES_PER_STORED_BYTE = 10
 _MOST_LISTED_VALUES = 1_000
+_MOST_TASKS = 100_000
+# What Spark reports for a source whose size it does not know.
+_UNKNOWN_BYTES = (1 << 63) - 1
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
@@ -39,8 +45,8 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 def rows_at_minimum(rows: DataFrame, key: str, value: str, hot: Sequence = (), per: Sequence[str] = ()) -> DataFrame:
     """Keep the rows whose `value` is the smallest of their `key` and `per` columns, ties and repeats included.
 
-    Rows are shuffled once. The few minima of the `hot` keys come from a scan of those keys alone and are
-    broadcast, so that the rows of such a key need not meet in one task.
+    Rows are shuffled once (see `gather`). The few minima of the `hot` keys come from a scan of those keys alone
+    and are broadcast, so that the rows of such a key need not meet in one task.
     """
     groups, minimum = [key, *per], F.col(value)
     if hot:
@@ -48,7 +54,7 @@ def rows_at_minimum(rows: DataFrame, key: str, value: str, hot: Sequence = (), p
         rows = rows.join(F.broadcast(minima), groups, "left").select(*rows.columns, "_minimum")
         rows = rows.withColumn("_salt", F.when(F.isnotnull("_minimum"), F.spark_partition_id()))
         groups, minimum = [*groups, "_salt"], F.coalesce("_minimum", value)
-    with_minimum = rows.withColumn("_minimum", F.min(minimum).over(Window.partitionBy(*groups)))
+    with_minimum = gather(rows, groups).withColumn("_minimum", F.min(minimum).over(Window.partitionBy(*groups)))
     return with_minimum.where(F.col(value) == F.col("_minimum")).drop("_minimum", "_salt")
 
 
@@ -95,6 +101,17 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(task_count(rows))
 
 
+def gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Prepare a window over `keys`, so that a larger source makes more tasks and not larger ones.
+
+    Spark never uses more tasks than the session's shuffle partitions, and merges them by their compressed size,
+    which says little of the memory they take. Small sources, and those of unknown size, are left to it.
+    """
+    size = input_bytes(rows)
+    tasks = min(math.ceil(size / SOURCE_BYTES_PER_TASK), _MOST_TASKS)
+    return rows.repartition(tasks, *keys) if tasks > core_count(rows) and size < _UNKNOWN_BYTES else rows
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table has few enough rows and bytes to be broadcast. Bytes are those of its rows as text."""
     rows, text_bytes = table.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()

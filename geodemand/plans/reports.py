@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from geodemand.operators import demand, sketches
 from geodemand.operators.episodes import call_episodes
 from geodemand.operators.forerunners import latest_forerunners
+from geodemand.operators.skew import hot_keys
 from geodemand.plans.inputs import Inputs
 
 
@@ -28,7 +29,8 @@ def weekly_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches and distinct incidents for every combination of year, station and type, with subtotals."""
-    return demand.roll_up(Inputs(spark, data_dir).matches())
+    inputs = Inputs(spark, data_dir)
+    return demand.roll_up(inputs.matches(), hot_keys(inputs.calls(), "incident_number"))
 
 
 def top_types_per_station(spark: SparkSession, data_dir: str) -> DataFrame:

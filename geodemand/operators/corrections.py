Merge a feed without rereading the loaded log (merge_feed_into_log)

Symptom: Every merge joined the stored log to the feed, although a loaded call always gives way to a delivery.
Evidence: On 1.8 million calls and 374,115 deliveries, that lookup took 9 of 18 stages and read 3,183,452 rows, and it turned no delivery away.
Fix: Deliveries are compared only with earlier deliveries, and the lookup is skipped while there are none.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 556 -> 475 s, shuffle 3.17 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 2.14 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2076 -> 1450 s, shuffle 19.30 -> 10.39 GB, spill 0.00 -> 0.00 GB, read 18.87 -> 12.94 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 560 -> 466 s, shuffle 3.08 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.08 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -51,17 +51,20 @@ def standing_deliveries(deliveries: DataFrame, last_wins: bool = True) -> DataFr
     return first_rows(deliveries.where(has_text("incident_number")), ["incident_number"], order).drop("place")
 
 
-def challenge(deliveries: DataFrame, stored: KeyedTable, version: int, last_wins: bool = True) -> Takeover:
+def challenge(
+    deliveries: DataFrame, stored: KeyedTable, version: int, last_wins: bool = True, upserts_only: bool = False
+) -> Takeover:
     """Take each number's last delivery in arrival order, or its first, unless the table has that one or a better.
 
-    Of the table, only the rows of the delivered numbers go beyond the scan.
+    Of the table, only the rows of the delivered numbers go beyond the scan. With `upserts_only`, the rows that it
+    was loaded with give way unread, and are not listed as displaced.
     """
     number, arrival = ["incident_number"], f"struct({', '.join(ARRIVAL)})"
     best = materialize(standing_deliveries(deliveries, last_wins), "deliveries")
-    if version < 0:
-        return Takeover(best, stored.read(version))
+    if version < 0 or (upserts_only and not stored.has_upserts(version)):
+        return Takeover(best, stored.read(version, upserts_only=upserts_only))
 
-    held = stored.read(version, only=best.selectExpr(*number, f"{arrival} AS challenger"))
+    held = stored.read(version, only=best.selectExpr(*number, f"{arrival} AS challenger"), upserts_only=upserts_only)
     holds_out = F.expr(f"delivery_id IS NOT NULL AND {arrival} {'>=' if last_wins else '<='} challenger")
     held = materialize(held.withColumn("holds_out", holds_out).drop("challenger"), "held-rows")
     unchanged = held.where("holds_out").select(*number)
@@ -94,7 +97,8 @@ class StoredLog:
         """Upsert deliveries, clean or not. Those without a number are set aside."""
         version = self._calls.version()
         self._set_aside.write(deliveries.where(~has_text("incident_number")), version + 1)
-        self._calls.upsert(challenge(deliveries, self._calls, version).winners, version + 1)
+        # A loaded call gives way to any delivery, so only earlier deliveries need to be looked at.
+        self._calls.upsert(challenge(deliveries, self._calls, version, upserts_only=True).winners, version + 1)
 
     def calls(self) -> DataFrame:
         """The current calls. `delivery_id` and `received_at` are null for those that no delivery replaced."""

@@ -85,14 +85,19 @@ class KeyedTable:
         """The number of the last finished write; -1 before the first."""
         return max((layer.version for layer in self._stored_layers()), default=-1)
 
-    def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
+    def has_upserts(self, version: int) -> bool:
+        """Whether `version` holds any upsert, and not just the rows of the last `replace`."""
+        return any(layer.tier != _SNAPSHOT_TIER for layer in self._layers(version))
+
+    def read(self, version: int | None = None, only: DataFrame | None = None, upserts_only: bool = False) -> DataFrame:
         """The table as of `version`, by default the latest.
 
         `only` is a stored table with one row per wanted key. Rows of other keys are dropped at the scan,
-        and its further columns are appended.
+        and its further columns are appended. With `upserts_only`, the rows of the last `replace` are left out.
         """
         layers = self._layers(self.version() if version is None else version)
         changes = [layer for layer in layers if layer.tier != _SNAPSHOT_TIER]
+        layers = changes if upserts_only else layers
         rows, changed = self._rows(layers[len(changes) :]), self._rows(changes)
         if only is not None:
             is_near = among_values_of(only.select(self._bucket))

@@ -1,3 +1,5 @@
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,12 +7,13 @@ from geodemand.operators.corrections import StoredCounts, StoredLog, compare_cou
 from geodemand.operators.matching import count_by_month
 from geodemand.plans import sql, staging
 from geodemand.plans.inputs import Inputs
-from geodemand.sources.tables import CALL_COLUMNS
+from geodemand.sources.tables import CALL_COLUMNS, CALL_SCHEMA, FEED_SCHEMA
 from geodemand.sources.versioned import KeyedTable
 from geodemand.storage import materialize, small_table
 from tests.compare import ask, assert_same_rows, rows_of, run_sql
-from tests.odd_city import odd_tables, write_tables
+from tests.odd_city import call_row, odd_tables, write_tables
 from tests.stops import stopped_at_write
+from tests.unreadable import unreadable
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +79,43 @@ def test_the_merged_log_is_the_same_after_a_stop_repeats_and_reordering(spark, o
     assert log.unnumbered().count() == len(unnumbered) > 0
 
 
+def logged(spark, numbers):
+    return small_table(spark, [call_row(number, 0.0, 0.0) for number in numbers], CALL_SCHEMA)
+
+
+def delivered(spark, *deliveries):
+    """Made-up deliveries from pairs of id and incident number. They arrive in the order of their ids."""
+    rows = [(day, datetime(2024, 1, day, tzinfo=UTC), *call_row(number, 1.0, 1.0)) for day, number in deliveries]
+    return small_table(spark, rows, FEED_SCHEMA)
+
+
+def origins(log):
+    return rows_of(log.calls().select("incident_number", "delivery_id"))
+
+
+@pytest.mark.parametrize("large", [False, True], ids=["broadcast", "shuffled"])
+def test_merging_does_not_read_the_loaded_calls(spark, request, tmp_path, large):
+    if large:
+        request.getfixturevalue("everything_is_large")
+    log = StoredLog(spark, str(tmp_path))
+    log.load(logged(spark, ["A", "A", "B", "C", "C", "", None, None]))
+    with unreadable(tmp_path):
+        log.merge(delivered(spark, (5, "A"), (5, "A"), (3, "A"), (6, "D"), (7, None), (8, "")))
+        log.merge(delivered(spark))
+        log.merge(delivered(spark, (4, "A"), (1, "B"), (9, "D"), (7, None)))
+    assert origins(log) == [("", None), ("A", 5), ("B", 1), *[("C", None)] * 2, ("D", 9), *[(None, None)] * 2]
+    assert rows_of(log.unnumbered().select("delivery_id")) == [(7,), (8,)]
+
+
+def test_deliveries_from_before_a_new_load_do_not_hold_out(spark, tmp_path):
+    log = StoredLog(spark, str(tmp_path))
+    log.merge(delivered(spark, (8, "A"), (9, "B")))
+    log.load(logged(spark, ["A", "B"]))
+    log.merge(delivered(spark, (1, "A")))
+    log.merge(delivered(spark, (2, "B")))
+    assert origins(log) == [("A", 1), ("B", 2)]
+
+
 def test_stored_counts_agree_with_their_matches_whenever_an_update_stops(spark, odd_city, inputs, tmp_path):
     feed, stored = inputs.table("call_feed"), StoredCounts(spark, str(tmp_path), inputs.station_index)
     with stopped_at_write(2):

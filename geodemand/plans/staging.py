@@ -52,14 +52,18 @@ class Stages(NamedTuple):
         """Open both stages to SQL."""
         register_tables({name: stage.table for name, stage in zip(names, self)})
 
-    def summary(self) -> DataFrame:
-        """Per stage and station: whether the stage was reused, its saved rows, and the calls they stand for."""
-        matches, counts = (
-            stage.table.select(F.lit(name).alias("stage"), "station_name", F.lit(stage.reused).alias("reused"), calls)
-            for name, stage, calls in zip(self._fields, self, (F.lit(1).alias("calls"), "occurrences"))
-        )
-        by_station = matches.union(counts).groupBy("stage", "station_name", "reused")
-        return by_station.agg(F.count("*").alias("saved_rows"), F.sum("calls").alias("calls"))
+    def summary(self, tally: DataFrame | None = None) -> DataFrame:
+        """Per stage and station: whether the stage was reused, its saved rows, and the calls they stand for.
+
+        A `tally` has the `occurrences` that this run counted in the saved matches, and spares reading them again.
+        The saved counts are always read, so rows that they lost or doubled show as a difference between the stages.
+        """
+        rows, copies = (self.matches.table, "1") if tally is None else (tally, "occurrences")
+        matches = rows.selectExpr("'matches'", "station_name", f"{self.matches.reused}", copies, copies)
+        counts = self.counts.table.selectExpr("'counts'", "station_name", f"{self.counts.reused}", "1", "occurrences")
+        both = matches.union(counts).toDF("stage", "station_name", "reused", "saved_rows", "calls")
+        by_station = both.groupBy("stage", "station_name", "reused")
+        return by_station.agg(F.sum("saved_rows").alias("saved_rows"), F.sum("calls").alias("calls"))
 
 
 def run_stages(
@@ -70,15 +74,17 @@ def run_stages(
     names: StageNames = StageNames(),
     single_files: bool = False,
     keep_year: bool = True,
+    count_matches: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Stages:
     """Save the matches and their monthly counts as CSV in `folder`. `match` is only called if needed.
 
     Each stage is a folder of parts, or with `single_files` one file. Without `keep_year`, counts are saved as
-    a training table: still one row per year, but not saying which.
+    a training table: still one row per year, but not saying which. If the counts need building, `count_matches`
+    makes them from the saved matches; by default that is `count_by_month`.
     """
 
     def count() -> DataFrame:
-        counts = matching.count_by_month(matches.table)
+        counts = (count_matches or matching.count_by_month)(matches.table)
         return counts if keep_year else counts.drop("call_year")
 
     matches_path, counts_path = (f"{folder}/{name}.csv" for name in names)
@@ -119,9 +125,19 @@ def reuse_or_rebuild_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_stages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Finish a run that stopped in `out_dir`, keeping its complete stages, and summarise what is saved."""
-    folder = out_dir or scratch_folder(spark, "stages")
-    return run_stages(spark, folder, Inputs(spark, data_dir).matches, force=False).summary()
+    """Finish a run that stopped in `out_dir`, keeping its complete stages, and summarise what is saved.
+
+    The saved matches are read once: if they are counted anew, that tally serves the summary too.
+    """
+    folder, tally = out_dir or scratch_folder(spark, "stages"), None
+
+    def count_and_keep(matches: DataFrame) -> DataFrame:
+        nonlocal tally
+        tally = materialize(matching.count_by_month(matches), "tally")
+        return tally
+
+    stages = run_stages(spark, folder, Inputs(spark, data_dir).matches, force=False, count_matches=count_and_keep)
+    return stages.summary(tally)
 
 
 def sql_over_stages(

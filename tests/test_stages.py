@@ -11,7 +11,9 @@ from geodemand import storage
 from geodemand.operators import matching
 from geodemand.operators.columns import MissingColumnError
 from geodemand.plans import staging
+from geodemand.sources.csv_tables import write_csv
 from tests.compare import plan_of, rows_of
+from tests.unreadable import unreadable
 
 
 @pytest.fixture
@@ -85,6 +87,42 @@ def test_a_restart_rebuilds_only_the_stage_whose_write_failed(spark, run, monkey
     assert plainly_read_stations(spark, stages) == [[("first",)] * 2, [("first",)]]
 
 
+# Made-up matches with a repeated row, a number at two stations, and missing values in every column.
+ODD_MATCHES = [
+    *[("1", "A", "Aid", 1, 2020)] * 2,
+    ("1", "B", "two\nlines", 1, 2020),
+    (None, "A", None, None, None),
+    ("2", "", "Aid", 1, 2020),
+    ("", None, "Aid", 2, 2020),
+]
+
+
+def save_matches(spark, folder, rows):
+    write_csv(storage.small_table(spark, rows, matching.MATCH_SCHEMA), f"{folder}/matches.csv")
+
+
+@pytest.mark.parametrize(
+    "rows, stations", [(ODD_MATCHES, [("A", 2, 3), ("B", 1, 1), (None, 2, 2)]), ([], [])], ids=["odd", "empty"]
+)
+def test_a_restart_does_not_read_the_matches_again_for_its_summary(spark, odd_city, tmp_path, rows, stations):
+    def expected(counts_reused):
+        counts = [("counts", name, counts_reused, groups, calls) for name, groups, calls in stations]
+        return counts + [("matches", name, True, calls, calls) for name, _, calls in stations]
+
+    save_matches(spark, tmp_path, rows)
+    summary = staging.resume_stages(spark, odd_city, str(tmp_path))
+    with unreadable(tmp_path / "matches.csv"):
+        assert rows_of(summary) == expected(counts_reused=False)
+    assert rows_of(staging.resume_stages(spark, odd_city, str(tmp_path))) == expected(counts_reused=True)
+
+
+def test_the_summary_of_a_restart_shows_counts_that_were_saved_twice(spark, odd_city, tmp_path, monkeypatch):
+    save_matches(spark, tmp_path, ODD_MATCHES)
+    monkeypatch.setattr("geodemand.sources.stages.write_csv", lambda rows, *where: write_csv(rows.union(rows), *where))
+    summary = staging.resume_stages(spark, odd_city, str(tmp_path))
+    assert rows_of(summary.groupBy("stage").sum("calls")) == [("counts", 12), ("matches", 6)]
+
+
 def test_counts_older_than_their_matches_are_not_reused(run):
     os.utime(folder_of(run("old", force=True).counts) / "_SUCCESS", (1, 1))
     assert [stage.reused for stage in run("new", force=False)] == [True, False]

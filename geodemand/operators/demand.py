@@ -1,7 +1,7 @@
 """Reports on how demand spreads over time, stations and call types.
 
-Every window function here runs over the matches of one incident, or over counts, whose number depends on the
-calendar and on the number of stations and types but not on the number of calls.
+Every window function here runs over the matches of one incident or of one station's uncrowded day, or over counts,
+whose number depends on the calendar and on the number of stations and types but not on the number of calls.
 """
 
 from __future__ import annotations
@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geodemand.functions.times import DAY_SECONDS, HOUR_SECONDS, calendar_date
+from geodemand.operators.cleaning import clean_calls
 from geodemand.operators.grids import repeat_for_each
 from geodemand.operators.matching import COUNT_KEYS
-from geodemand.operators.skew import gather, hot_keys, spread
+from geodemand.operators.site_index import SiteIndex
+from geodemand.operators.skew import gather, has_hot_key, hot_keys, spread
 from geodemand.storage import materialize
 
 _MONTH_NO = "call_year * 12 + call_month - 1"
@@ -178,20 +180,33 @@ def surge_days(matches: DataFrame, history_days: int = 28, factor: float = 2.0,
     )
 
 
-def peak_loads(matches: DataFrame, span_seconds: int = HOUR_SECONDS) -> DataFrame:
+def has_crowded_day(calls: DataFrame, stations: SiteIndex) -> bool:
+    """Whether very many raw calls fall to one station on one day, as under a placeholder time and point."""
+
+    def station_days(sample: DataFrame) -> DataFrame:
+        return stations.all_nearest(clean_calls(sample)).select("station_name", calendar_date("call_time").alias("day"))
+
+    return has_hot_key(calls, station_days)
+
+
+def peak_loads(matches: DataFrame, span_seconds: int = HOUR_SECONDS, crowded: bool = True) -> DataFrame:
     """The most matches that each station had in any span starting at one of its calls, per year.
 
-    Matches are counted per second and summed one station and day at a time, together with the start of
-    the next day. So a window holds at most one row per second of that stretch, however busy the station.
+    Matches are summed one station and day at a time, together with the start of the next day. If a day may be
+    `crowded` (see `has_crowded_day`), they are first counted per second, so that a window holds at most one row per
+    second however busy the station. That changes no result, but costs a shuffle and merges few rows on other days.
     """
-    per_second = matches.groupBy("station_name", "call_year", F.unix_seconds("call_time").alias("second")).count()
+    moments = matches.select("station_name", "call_year", F.unix_seconds("call_time").alias("second"))
+    copies = F.lit(1)
+    if crowded:
+        moments, copies = moments.groupBy(*moments.columns).count(), F.col("count")
     own_day = F.floor(F.col("second") / DAY_SECONDS)
     days_served = F.sequence(F.floor((F.col("second") - span_seconds + 1) / DAY_SECONDS), own_day)
     stretch = Window.partitionBy("station_name", "day").orderBy("second")
-    through_span = F.sum("count").over(stretch.rangeBetween(Window.unboundedPreceding, span_seconds - 1))
-    before = F.sum("count").over(stretch.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("count")
+    through_span = F.sum(copies).over(stretch.rangeBetween(Window.unboundedPreceding, span_seconds - 1))
+    before = F.coalesce(F.sum(copies).over(stretch.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return (
-        per_second.withColumn("day", F.explode(days_served))
+        gather(moments.withColumn("day", F.explode(days_served)), ["station_name", "day"], headroom=2)
         .withColumn("load", through_span - before)
         .where(F.col("day") == own_day)
         .groupBy("station_name", "call_year", "load")

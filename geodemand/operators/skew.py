@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,6 +42,15 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in commonest.take(_MOST_HOT_KEYS)]
 
 
+def has_hot_key(rows: DataFrame, keys_of: Callable[[DataFrame], DataFrame]) -> bool:
+    """Whether any key is hot, judged as in `hot_keys`. `keys_of` derives the key columns, from the sample alone."""
+    if input_bytes(rows) <= ONE_TASK_BYTES:
+        return False
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
+    seen = keys_of(rows.sample(fraction, seed=0))
+    return not seen.groupBy(*seen.columns).count().where(F.col("count") >= fraction * HOT_KEY_ROWS).isEmpty()
+
+
 def rows_at_minimum(rows: DataFrame, key: str, value: str, hot: Sequence = (), per: Sequence[str] = ()) -> DataFrame:
     """Keep the rows whose `value` is the smallest of their `key` and `per` columns, ties and repeats included.
 
@@ -101,14 +110,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(task_count(rows))
 
 
-def gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def gather(rows: DataFrame, keys: Sequence[str], headroom: int = 1) -> DataFrame:
     """Prepare a window over `keys`, so that a larger source makes more tasks and not larger ones.
 
     Spark never uses more tasks than the session's shuffle partitions, and merges them by their compressed size,
     which says little of the memory they take. Small sources, and those of unknown size, are left to it.
+    `headroom` multiplies the number of tasks, for keys whose groups are large and so fill them unevenly.
     """
     size = input_bytes(rows)
-    tasks = min(math.ceil(size / SOURCE_BYTES_PER_TASK), _MOST_TASKS)
+    tasks = min(math.ceil(headroom * size / SOURCE_BYTES_PER_TASK), _MOST_TASKS)
     return rows.repartition(tasks, *keys) if tasks > core_count(rows) and size < _UNKNOWN_BYTES else rows
 
 

@@ -50,7 +50,8 @@ def daily_demand_surges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's busiest 60 minutes of each year, for sizing its crews."""
-    return demand.peak_loads(Inputs(spark, data_dir).matches())
+    inputs = Inputs(spark, data_dir)
+    return demand.peak_loads(inputs.matches(), crowded=demand.has_crowded_day(inputs.calls(), inputs.station_index))
 
 
 def baseline_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
